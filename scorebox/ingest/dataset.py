@@ -141,7 +141,7 @@ def _with_load_order(rows: DataFrame) -> DataFrame:
 
 def _numbered(people: DataFrame) -> DataFrame:
     """Number the register's lines in sorted order; identical lines take consecutive numbers."""
-    lines = people.groupBy(F.struct("*").alias("line")).count()
+    lines = people.select(F.struct("*").alias("line")).groupBy("line").count()
     counted = OrderedGroups.of(lines, (), ["line"]).with_running_totals(through=F.col("count"))
     numbers = F.sequence(F.col("through") - F.col("count"), F.col("through") - 1)
     return counted.rows.select(F.explode(numbers).alias("index"), "line.*")

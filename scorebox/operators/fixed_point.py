@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from scorebox.sources.scratch import saved, saved_and_measured
 
-_MEMORY = 10
+_MEMORY = 16
 _MOST_STEPS = 500
 # A blend whose error is this many times the best so far is abandoned.
 _TOLERATED_SETBACK = 4.0
+# Keeps the blend defined when the recent errors are linearly dependent.
+_RIDGE = 1e-13
 
 
 @dataclass(frozen=True)
@@ -37,7 +39,8 @@ class _History:
     def blend(self) -> DataFrame:
         """The weighted mean of the results that minimises the same mean of their errors."""
         scale = 1 / np.sqrt(np.diag(self.products))
-        weights = scale * np.linalg.lstsq(self.products * np.outer(scale, scale), scale, 1e-13)[0]
+        cosines = self.products * np.outer(scale, scale)
+        weights = scale * np.linalg.solve(cosines + _RIDGE * np.eye(len(scale)), scale)
         # An array of weights, unlike separate numbers, lets Spark reuse its generated code.
         literal = ", ".join(f"{weight!r}D" for weight in (weights / weights.sum()).tolist())
         terms = f"zip_with(results, array({literal}), (result, weight) -> result * weight)"

@@ -19,7 +19,12 @@ def stated_jobs() -> list[str]:
     return list(_files())
 
 
+def with_shared_queries(statement: str) -> str:
+    """Make a query that reads the shared ones self-contained."""
+    shared = ",\n".join(path.read_text("utf-8").strip() for path in sorted(_SHARED.glob("*.sql")))
+    return f"WITH\n{shared}\nSELECT * FROM (\n{statement})"
+
+
 def expected_sql(job: str) -> str:
     """One self-contained query for the rows of the job."""
-    shared = ",\n".join(path.read_text("utf-8").strip() for path in sorted(_SHARED.glob("*.sql")))
-    return f"WITH\n{shared}\nSELECT * FROM (\n{_files()[job].read_text('utf-8')})"
+    return with_shared_queries(_files()[job].read_text("utf-8"))

@@ -1,23 +1,27 @@
-"""A Spark session for running the library on one machine."""
+"""Spark sessions for running the library. Any session of your own works just as well."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_SETTINGS = {
+    "spark.app.name": "scorebox",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+}
+
 
 def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a local session in UTC, with one shuffle partition per core and no web UI.
+    """A session on this machine, in UTC, with one shuffle partition per core and no web UI."""
+    local = {"spark.driver.memory": "8g", "spark.sql.shuffle.partitions": str(cores)}
+    builder = SparkSession.builder.master(f"local[{cores}]")
+    return builder.config(map={**_SETTINGS, **local, **(settings or {})}).getOrCreate()
+
 
-    On a cluster, pass the library your own session instead, with ``spark.checkpoint.dir`` set.
-    """
-    return (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName("scorebox")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "8g")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(cores))
-        .config(map=dict(settings or {}))
-        .getOrCreate()
-    )
+def command_line_session() -> SparkSession:
+    """The session that ``spark-submit`` has set up, or else a local one."""
+    if "PYSPARK_GATEWAY_PORT" in os.environ:
+        return SparkSession.builder.config(map=_SETTINGS).getOrCreate()
+    return SparkSession.getActiveSession() or local_session(os.cpu_count() or 1)

@@ -7,7 +7,7 @@ import duckdb
 import pyarrow as pa
 
 from scorebox.plans.catalogue import jobs
-from scorebox.plans.expected import expected_sql
+from scorebox.plans.expected import expected_sql, with_shared_queries
 from scorebox.sources.schemas import TABLES
 
 # Free text, which SQL does not state.
@@ -23,6 +23,11 @@ def connect(data_dir):
     return connection
 
 
+def query(data_dir, statement):
+    """The rows of a DuckDB query over the folder's tables and the shared queries."""
+    return connect(data_dir).sql(with_shared_queries(statement)).fetchall()
+
+
 def rows_of(frame):
     """The rows of a Spark DataFrame or an Arrow table, as tuples."""
     table = frame if isinstance(frame, pa.Table) else frame.toArrow()

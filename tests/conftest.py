@@ -3,7 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from scorebox import local_session
+from scorebox import Database, local_session
+from tests.awkward import awkward_tables
+from tests.building import write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +20,23 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    """The folder that holds the data folders sf0.001, sf0.01 and sf0.1."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_folder():
+    """The sample tables. TEST_DATA_DIR names the folder that holds sf0.001, sf0.01 and sf0.1."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_folder(spark, tmp_path_factory):
+    return write_data_folder(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(params=["sample_folder", "awkward_folder"])
+def data_folder(request):
+    """Each of the two data folders in turn."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def database(spark, tmp_path):
+    """An empty database with several shards, as it would have on a cluster."""
+    return Database.open(spark, str(tmp_path / "my database"), shards=3)
