@@ -136,7 +136,7 @@ def expected_runs(delivery: DataFrame, extras: DataFrame, match: DataFrame) -> D
         total_before("wickets").cast("int").alias("wickets_down"),
     )
     moves = saved(
-        join_on(ball_rows(delivery, extras), first_innings, INNINGS)
+        join_on(ball_rows(delivery, ("total_runs", "wickets"), extras), first_innings, INNINGS)
         .withColumn("state", state)
         .withColumn("next_state", F.lead("state").over(in_ball_order()))
         .groupBy("state", "next_state")

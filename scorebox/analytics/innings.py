@@ -10,6 +10,7 @@ from scorebox.keys import BALL, BALL_ORDER, INNINGS, MATCH
 from scorebox.operators.relational import join_on, with_rank
 from scorebox.scoring import scorecards
 from scorebox.scoring.balls import (
+    BALL_COUNTS,
     ball_rows,
     extras_with_balls,
     in_ball_order,
@@ -46,7 +47,7 @@ def innings_of(match: DataFrame, side: str, *columns: Column | str) -> DataFrame
 def totals(delivery: DataFrame, extras: DataFrame) -> DataFrame:
     """The team score of every innings: runs, extras, wickets, overs and run rate."""
     return (
-        ball_rows(delivery, extras)
+        ball_rows(delivery, BALL_COUNTS, extras)
         .withColumnRenamed("runs", "bat_runs")
         .groupBy(*INNINGS)
         .agg(*_sums("total_runs", "bat_runs", "extras", "wickets"), _legal_balls())
@@ -59,7 +60,7 @@ def overs(delivery: DataFrame, extras: DataFrame) -> DataFrame:
     """Each over's scoring, under the bowler who began it, with maidens and running totals."""
     so_far = Window.partitionBy(*INNINGS).orderBy("over")
     by_over = (
-        ball_rows(delivery, extras)
+        ball_rows(delivery, ("bowler", "runs", "total_runs", "wickets"), extras)
         .groupBy(*INNINGS, "over")
         .agg(
             F.min_by("bowler", "number").alias("bowler"),
@@ -85,7 +86,8 @@ def chases(delivery: DataFrame, extras: DataFrame, match: DataFrame, *keep: str)
     quota = cricket.overs_as_balls(F.col("target_overs")).alias("quota")
     with_target = match.dropna(subset=["target_runs", "target_overs"])
     targets = innings_of(with_target, "chasing", "target_runs", quota, *keep)
-    states = join_on(ball_rows(delivery, extras), targets, INNINGS).select(
+    balls = ball_rows(delivery, ("total_runs", "wickets"), extras)
+    states = join_on(balls, targets, INNINGS).select(
         *BALL,
         *keep,
         (F.col("target_runs") - total_so_far("total_runs")).alias("runs_needed"),
@@ -104,8 +106,9 @@ def batting_order(delivery: DataFrame) -> DataFrame:
         "entry_score": total_before("total_runs"),
         "entry_wickets": total_before("wickets"),
     }
+    balls = ball_rows(delivery, ("batter", "non_striker", "total_runs", "wickets"))
     return (
-        scorecards.crease_appearances(ball_rows(delivery).withColumns(entry))
+        scorecards.crease_appearances(balls.withColumns(entry))
         .groupBy(*INNINGS, "player_id")
         .agg(*scorecards.first_seen(), *[F.min_by(name, "sequence").alias(name) for name in entry])
         .select(*INNINGS, "player_id", scorecards.batting_position().alias("position"), *entry)
@@ -116,7 +119,7 @@ def fall_of_wickets(delivery: DataFrame, wickets: DataFrame) -> DataFrame:
     """The score at which each wicket fell, and the runs added since the one before."""
     in_order = Window.partitionBy(*INNINGS).orderBy(*BALL_ORDER, "player_out", "type")
     return (
-        ball_rows(delivery, wickets=wickets)
+        ball_rows(delivery, ["total_runs"], wickets=wickets)
         .withColumn("score", total_so_far("total_runs"))
         .select("*", F.inline("dismissals"))
         .select(
@@ -137,7 +140,7 @@ def partnerships(delivery: DataFrame) -> DataFrame:
     new_pair = ~pair.eqNullSafe(F.lag(pair).over(in_ball_order()))
     batter, runs = F.col("batter"), F.col("runs")
     return (
-        ball_rows(delivery)
+        ball_rows(delivery, ("batter", "non_striker", "runs", "total_runs", "wickets"))
         .withColumn("player_a", F.least("batter", "non_striker"))
         .withColumn("player_b", F.greatest("batter", "non_striker"))
         .withColumn("begins", new_pair.cast("int"))
@@ -158,7 +161,7 @@ def spells(delivery: DataFrame, extras: DataFrame, wickets: DataFrame) -> DataFr
     own_overs = Window.partitionBy(*INNINGS, "bowler").orderBy("over")
     rested = F.col("over").cast("long") - F.lag("over").over(own_overs) > SPELL_GAP
     return (
-        ball_rows(delivery, extras, wickets)
+        ball_rows(delivery, ("bowler", "runs"), extras, wickets)
         .groupBy(*INNINGS, "bowler", "over")
         .agg(
             F.sum(cricket.counted_balls()).alias("balls"),
@@ -181,7 +184,7 @@ def wicket_streaks(delivery: DataFrame, wickets: DataFrame) -> DataFrame:
     """Two or more wickets from a bowler's consecutive deliveries, even across overs."""
     strikes = cricket.credited_wickets() > 0
     return (
-        ball_rows(delivery, wickets=wickets)
+        ball_rows(delivery, ["bowler"], wickets=wickets)
         .withColumn("misses", total_so_far((~strikes).cast("int"), "bowler"))
         .where(strikes)
         .groupBy(*INNINGS, "bowler", "misses")
@@ -199,7 +202,7 @@ def wicket_streaks(delivery: DataFrame, wickets: DataFrame) -> DataFrame:
 def milestones(delivery: DataFrame, extras: DataFrame) -> DataFrame:
     """The ball that brought up each fifty and hundred, ranked by balls faced within the season."""
     reached = (
-        ball_rows(delivery, extras)
+        ball_rows(delivery, ("batter", "runs"), extras)
         .withColumn("score", total_so_far("runs", "batter"))
         .withColumn("balls_faced", total_so_far(cricket.counted_balls(), "batter"))
         .withColumn("milestone", F.explode(F.lit(list(MILESTONES))))
@@ -236,7 +239,7 @@ def phase_cube(delivery: DataFrame, extras: DataFrame) -> DataFrame:
     )
     cell = ("season", "team_batting", "phase")
     return (
-        ball_rows(delivery, extras)
+        ball_rows(delivery, ("batter", "runs", "total_runs", "wickets"), extras)
         .withColumn("phase", phase)
         .groupBy(*cell, "batter")
         .agg(

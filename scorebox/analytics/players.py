@@ -13,7 +13,7 @@ from scorebox.functions.numbers import rate
 from scorebox.keys import BALL, MATCH
 from scorebox.operators.relational import join_on
 from scorebox.scoring.balls import ball_rows, dismissals_with_balls, total_before
-from scorebox.scoring.scorecards import player_figures
+from scorebox.scoring.scorecards import SCORED_VALUES, player_figures
 from scorebox.sources.scratch import checkpointed
 from scorebox.warehouse.register import with_name
 
@@ -30,7 +30,8 @@ _FIELDING_KINDS = {"catches": "caught", "stumpings": "stumped", "run_outs": RUN_
 
 def match_scores(delivery: DataFrame) -> DataFrame:
     """The ``score`` of every batter who faced a ball in a match."""
-    return ball_rows(delivery).groupBy(*MATCH, "batter").agg(F.sum("runs").alias("score"))
+    balls = ball_rows(delivery, ("batter", "runs"))
+    return balls.groupBy(*MATCH, "batter").agg(F.sum("runs").alias("score"))
 
 
 def career_batting(
@@ -39,7 +40,7 @@ def career_batting(
     """Each player's batting over all the matches in which they came to the crease."""
     score = F.col("runs_scored")
     careers = (
-        player_figures(ball_rows(delivery, extras, wickets), MATCH)
+        player_figures(ball_rows(delivery, SCORED_VALUES, extras, wickets), MATCH)
         .where(F.isnotnull("first_ball"))
         .groupBy("player_id")
         .agg(
@@ -64,7 +65,7 @@ def career_bowling(
     """Each bowler's career, with their best match: most wickets, then fewest runs."""
     best = F.max(F.struct("wickets", (-F.col("runs_conceded")).alias("thrift")))
     careers = (
-        ball_rows(delivery, extras, wickets)
+        ball_rows(delivery, ("bowler", "runs"), extras, wickets)
         .groupBy(*MATCH, F.col("bowler").alias("player_id"))
         .agg(
             F.sum(cricket.counted_balls()).alias("balls"),
@@ -120,7 +121,7 @@ def season_leaders(
     # Spark keeps only the top places of each partition before this window's shuffle.
     place = F.rank().over(Window.partitionBy("season", "board").orderBy(F.desc("total")))
     leaders = (
-        ball_rows(delivery, wickets=wickets)
+        ball_rows(delivery, ("batter", "bowler", "runs"), wickets=wickets)
         .select("season", F.inline(F.array(*entries)))
         .where("gain <> 0")
         .groupBy("season", "board", "player_id")
@@ -146,7 +147,7 @@ def matchups(delivery: DataFrame, extras: DataFrame, wickets: DataFrame) -> Data
     }
     sums = [F.sum(name).alias(name) for name in per_ball]
     return (
-        ball_rows(delivery, extras, wickets)
+        ball_rows(delivery, ("batter", "bowler", "runs"), extras, wickets)
         .withColumns(per_ball)
         .groupBy(*MATCH, "batter", "bowler")
         .agg(*sums)
@@ -185,7 +186,7 @@ def runs_above_par(delivery: DataFrame) -> DataFrame:
     """
     situation = ["season", "over", "wickets_down"]
     tallies = checkpointed(
-        ball_rows(delivery)
+        ball_rows(delivery, ("batter", "runs", "wickets"))
         .withColumn("wickets_down", total_before("wickets"))
         .groupBy(*situation, "batter")
         .agg(F.count("*").alias("deliveries"), F.sum("runs").alias("runs"))

@@ -141,7 +141,7 @@ def adjusted_rates(delivery: DataFrame, shrinkage: int = 200) -> DataFrame:
     the other's have a closed form, so the fit alternates between them.
     """
     pairs, overall = saved_and_measured(
-        ball_rows(delivery)
+        ball_rows(delivery, ("batter", "bowler", "runs"))
         .groupBy("batter", "bowler")
         .agg(F.count("*").alias("deliveries"), F.sum("runs").alias("runs")),
         mean=F.coalesce(F.sum("runs") / F.sum("deliveries"), F.lit(0.0)),

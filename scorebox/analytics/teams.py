@@ -114,7 +114,8 @@ def city_profile(match: DataFrame, delivery: DataFrame) -> DataFrame:
         F.nullif(F.lower(F.trim("city")), F.lit("")).alias("city"),
         (cricket.victor() == F.col("chasing")).alias("chase_won"),
     )
-    totals = ball_rows(delivery).groupBy(*INNINGS).agg(F.sum("total_runs").alias("total"))
+    balls = ball_rows(delivery, ["total_runs"])
+    totals = balls.groupBy(*INNINGS).agg(F.sum("total_runs").alias("total"))
     percentiles = F.percentile("total", [0.5, 0.9])
     return (
         join_on(totals, first_innings, INNINGS)

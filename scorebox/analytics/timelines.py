@@ -61,7 +61,7 @@ def bowler_workload(delivery: DataFrame, match: DataFrame) -> DataFrame:
         for days in WORKLOAD_PERIODS
     }
     return (
-        with_start_date(ball_rows(delivery).groupBy(*MATCH, "bowler").count(), match)
+        with_start_date(ball_rows(delivery, ["bowler"]).groupBy(*MATCH, "bowler").count(), match)
         .groupBy("bowler", F.col("start_date").alias("day"))
         .agg(F.sum("count").alias("deliveries"))
         .withColumns({**periods, "rest_days": F.datediff("day", F.lag("day").over(by_day)) - 1})
@@ -122,7 +122,8 @@ def record_scores(delivery: DataFrame, match: DataFrame) -> DataFrame:
 
     A record beats every earlier date's scores and is not beaten on its own date.
     """
-    scores = ball_rows(delivery).groupBy(*INNINGS, "batter").agg(F.sum("runs").alias("score"))
+    balls = ball_rows(delivery, ("batter", "runs"))
+    scores = balls.groupBy(*INNINGS, "batter").agg(F.sum("runs").alias("score"))
     entries = (
         checkpointed(with_start_date(scores, match))
         .withColumn("scope", F.explode(F.lit(["all", "team"])))

@@ -13,6 +13,7 @@ from scorebox.session import command_line_session
 from scorebox.sources.match_folder import read_match_folder
 from scorebox.warehouse import publishing
 from scorebox.warehouse.database import Database
+from scorebox.warehouse.seasonal import SeasonalPublication
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -50,7 +51,7 @@ def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _publish_seasons(spark: SparkSession, arguments: argparse.Namespace) -> None:
     archive = Archive.from_folder(spark, arguments.folder)
-    publishing.SeasonalPublication(archive, Database.open(spark, arguments.database)).publish()
+    SeasonalPublication(archive, Database.open(spark, arguments.database)).publish()
 
 
 def _upsert(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:

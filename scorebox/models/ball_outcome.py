@@ -40,7 +40,8 @@ def situations(delivery: DataFrame) -> DataFrame:
         .otherwise("other")
     )
     wickets_down = total_before("wickets").alias("wickets_down")
-    return ball_rows(delivery).select(*BALL, "batter", "bowler", wickets_down, outcome.alias("outcome"))
+    balls = ball_rows(delivery, ("batter", "bowler", "runs", "wickets"))
+    return balls.select(*BALL, "batter", "bowler", wickets_down, outcome.alias("outcome"))
 
 
 @dataclass(frozen=True)

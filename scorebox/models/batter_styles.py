@@ -19,7 +19,7 @@ def profiles(delivery: DataFrame, fewest_deliveries: int = 60) -> DataFrame:
     faced = F.count("*")
     shares = [(F.count_if(F.col("runs") == n) / faced).alias(name) for name, n in SHARES.items()]
     return (
-        ball_rows(delivery)
+        ball_rows(delivery, ("batter", "runs"))
         .groupBy("batter")
         .agg(*shares, faced.alias("faced"))
         .where(F.col("faced") >= fewest_deliveries)

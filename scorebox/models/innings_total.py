@@ -20,7 +20,7 @@ def halfway_scores(delivery: DataFrame, match: DataFrame) -> DataFrame:
     """The score after ten overs and at the end, of each first innings that went on and was chased."""
     early = F.col("over") < KNOWN_OVERS
     scores = (
-        ball_rows(delivery)
+        ball_rows(delivery, ("total_runs", "wickets"))
         .groupBy(*INNINGS)
         .agg(
             sum_if(early, F.col("total_runs")).alias("runs_at_ten"),

@@ -47,8 +47,9 @@ def ball_swings(
             F.lit(FULL_INNINGS_BALLS).alias("quota"),
         ),
     ]
+    balls = ball_rows(delivery, ("batter", "bowler", "total_runs", "wickets"), extras, wickets)
     states = checkpointed(
-        join_on(ball_rows(delivery, extras, wickets), union_all(sides), INNINGS)
+        join_on(balls, union_all(sides), INNINGS)
         .withColumn("legal", cricket.is_legal().cast("int"))
         .select(
             *BALL,

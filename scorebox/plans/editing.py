@@ -15,15 +15,18 @@ from scorebox.warehouse import inventory, maintenance, publishing, register
 from scorebox.warehouse.database import Database
 
 _BOWLER_FIELDER_PAIRS = """
-    WITH combinations AS (
-        SELECT DISTINCT f.*, d.bowler
-        FROM (SELECT DISTINCT * FROM fielder_wickets) f
-        LEFT SEMI JOIN wickets w
-          ON w.type = :kind AND w.season = f.season AND w.match_number <=> f.match_number
-         AND w.team_batting = f.team_batting AND w.over = f.over AND w.number = f.number
-        JOIN delivery d
-          ON d.season = f.season AND d.match_number <=> f.match_number
-         AND d.team_batting = f.team_batting AND d.over = f.over AND d.number = f.number
+    WITH taken AS (
+        SELECT DISTINCT d.season, d.match_number, d.team_batting, d.over, d.number, d.bowler
+        FROM delivery d
+        LEFT SEMI JOIN (SELECT DISTINCT * FROM wickets WHERE type = :kind) w
+          ON w.season = d.season AND w.match_number <=> d.match_number
+         AND w.team_batting = d.team_batting AND w.over = d.over AND w.number = d.number
+    ), combinations AS (
+        SELECT t.season, t.match_number, t.bowler, f.id
+        FROM taken t
+        JOIN (SELECT DISTINCT * FROM fielder_wickets) f
+          ON f.season = t.season AND f.match_number <=> t.match_number
+         AND f.team_batting = t.team_batting AND f.over = t.over AND f.number = t.number
     ), pairs AS (
         SELECT c.bowler, c.id AS fielder, count(*) AS balls, min(m.start_date) AS first_date
         FROM combinations c

@@ -13,7 +13,7 @@ from scorebox.sources.scratch import checkpointed
 from scorebox.sources.tables import SNAPSHOT_NAMES, read_snapshot, read_table
 from scorebox.warehouse import inventory, publishing
 from scorebox.warehouse.database import Database
-from scorebox.warehouse.publishing import PUBLISHED_SEASONS, SeasonalPublication
+from scorebox.warehouse.seasonal import PUBLISHED_SEASONS, SeasonalPublication
 
 
 def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +60,7 @@ def resume_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     interrupted = SeasonalPublication(archive, database)
     seasons = interrupted.pending()
     interrupted.publish(seasons[: len(seasons) // 2])
-    for season in interrupted.pending()[:1]:
-        interrupted.write(season, MATCH_TABLES[: len(MATCH_TABLES) // 2])
+    interrupted.write(interrupted.pending()[:1], MATCH_TABLES[: len(MATCH_TABLES) // 2])
 
     reopened = Database.open(spark, database.location)
     SeasonalPublication(archive, reopened).publish()

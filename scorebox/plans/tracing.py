@@ -1,7 +1,6 @@
 """Single steps of loading and scoring, for tracing a surprising figure back to its cause.
 
-Each runs the same code as the full build and stops early. Spark prunes whatever a step does not
-show, so one figure costs less than the whole scorecard.
+Each runs the same code as the full build and stops early.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,7 +12,7 @@ from scorebox.ingest.documents import REGULATION_INNINGS, parse_documents
 from scorebox.keys import BALL, BALL_ORDER, INNINGS, MATCH
 from scorebox.plans import _inputs
 from scorebox.scoring import balls, scorecards
-from scorebox.scoring.scorecards import FIGURES, ROSTER, STRIKER
+from scorebox.scoring.scorecards import FIGURES, ROSTER, SCORED_VALUES, STRIKER
 from scorebox.sources.tables import read_table, read_tables
 
 
@@ -22,7 +21,8 @@ def _summaries(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 
 def _balls(spark: SparkSession, data_dir: str, *details: str) -> DataFrame:
-    return balls.ball_rows(*read_tables(spark, data_dir, "db_delivery", *details))
+    delivery = read_table(spark, data_dir, "db_delivery")
+    return balls.ball_rows(delivery, SCORED_VALUES, *read_tables(spark, data_dir, *details))
 
 
 def _roster_and_balls(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

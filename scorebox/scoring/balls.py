@@ -1,16 +1,18 @@
 """Put stored deliveries back together with their extras and dismissals.
 
-Most jobs start from *ball rows*: one row per ball key, with the delivery table's values and
+Most jobs start from *ball rows*: one row per ball key, with values from the delivery table and
 
 - ``sequence``, which orders the balls of an innings;
-- ``has_extras`` and the five kinds of extras, 0 where none are recorded;
+- the five kinds of extras, 0 where none are recorded;
 - ``dismissals``, a list of (player_out, type), empty if nobody was out.
 
 Stored tables can hold copies of rows and rows whose ball is missing. Here copies count once and
 such orphans are left out. What remains of an innings once fitted in one match document, so windows
-over an innings stay small however the data is skewed.
+over an innings stay small however often a team plays or a row was copied.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -22,51 +24,82 @@ from scorebox.operators.parallel import spread
 from scorebox.operators.relational import join_on, union_all
 
 BALL_PLAYERS = ("batter", "bowler", "non_striker")
-BALL_VALUES = (*BALL_PLAYERS, "extras", "runs", "total_runs", "wickets")
+BALL_COUNTS = ("extras", "runs", "total_runs", "wickets")
+BALL_VALUES = (*BALL_PLAYERS, *BALL_COUNTS)
+
+# A block spans 2**6 overs of 2**6 numbers each, which is a whole limited-overs innings.
+_BLOCK_BITS = 6
 
 
 def ball_rows(
-    delivery: DataFrame, extras: DataFrame | None = None, wickets: DataFrame | None = None
+    delivery: DataFrame,
+    values: Sequence[str],
+    extras: DataFrame | None = None,
+    wickets: DataFrame | None = None,
 ) -> DataFrame:
-    """Ball rows, with the extras and dismissal columns if their tables are given.
+    """Ball rows with the named delivery values, and extras and dismissals if their tables are given.
 
-    The tables are stacked and grouped by ball key, which removes copies and joins them in a single
-    shuffle. Copies collapse before that shuffle, and columns that a job ignores are never read.
+    One shuffle both removes copies and joins the tables: they are stacked and gathered into sets,
+    per block of an innings. Copies collapse before the shuffle, a block has at most 4,096 balls
+    whatever the data, and its key travels once. Its balls then come out together and in order, so
+    the next aggregate shrinks them on the spot.
     """
-    parts = [delivery.select(*BALL, *BALL_VALUES, F.lit(True).alias("stored"))]
-    values = [_given(name).alias(name) for name in (*BALL_VALUES, "stored")]
+    tables = {"_balls": delivery, "_extras": extras, "_wickets": wickets}
+    entries = {
+        "_balls": F.struct(*BALL_ORDER, *values),
+        "_extras": _entry_of(*EXTRA_KINDS),
+        "_wickets": _entry_of("player_out", "type"),
+    }
+    given = [name for name, table in tables.items() if table is not None]
+    stacked = union_all(tables[name].select(*BALL, entries[name].alias(name)) for name in given)
+    blocks = (
+        spread(stacked, *MATCH)
+        .groupBy(*INNINGS, *[F.shiftright(part, _BLOCK_BITS) for part in BALL_ORDER])
+        .agg(*[F.sort_array(F.collect_set(name)).alias(name) for name in given])
+        .withColumns({f"{name}_on": F.col(name)["sequence"] for name in given[1:]})
+    )
+    details = []
     if extras is not None:
-        parts.append(extras.select(*BALL, *EXTRA_KINDS, F.lit(True).alias("has_extras")))
-        values.append(_given("has_extras").isNotNull().alias("has_extras"))
-        values += [or_zero(_given(kind)).alias(kind) for kind in EXTRA_KINDS]
+        recorded = F.get("_extras", F.array_position("_extras_on", F.col("sequence")) - 1)["row"]
+        details += [or_zero(recorded[kind]).alias(kind) for kind in EXTRA_KINDS]
     if wickets is not None:
-        on_ball = F.collect_set(F.struct("player_out", "type")).alias("dismissals")
-        parts.append(wickets.groupBy(*BALL).agg(on_ball))
-        values.append(F.coalesce(_given("dismissals"), F.array()).alias("dismissals"))
-    merged = spread(union_all(parts), *MATCH).groupBy(*BALL).agg(*values)
-    return merged.where("stored").drop("stored").withColumn("sequence", cricket.ball_sequence())
+        details.append(_dismissals_on_ball().alias("dismissals"))
+    return (
+        blocks.select("*", F.inline("_balls"))
+        .withColumn("sequence", cricket.ball_sequence())
+        .select(*BALL, "sequence", *values, *details)
+    )
+
 
+def _entry_of(*columns: str) -> Column:
+    return F.struct(cricket.ball_sequence().alias("sequence"), F.struct(*columns).alias("row"))
 
-def _given(column: str) -> Column:
-    return F.first(column, ignorenulls=True)
+
+def _dismissals_on_ball() -> Column:
+    """The block's dismissals are sorted by ball, so those of one ball lie side by side."""
+    sequence = F.col("sequence")
+    first = F.array_position("_wickets_on", sequence)
+    count = F.array_size("_wickets_on") - F.array_size(F.array_remove("_wickets_on", sequence))
+    return F.when(first > 0, F.slice("_wickets", first, count)["row"]).otherwise(F.array())
+
+
+def _balls_of(details: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The few deliveries that have a row in ``details``; a semi-join never broadcasts them all."""
+    return join_on(delivery, details.select(*BALL).distinct(), BALL, "left_semi")
 
 
 def extras_with_balls(delivery: DataFrame, extras: DataFrame) -> DataFrame:
     """Each extras row with its ball's batter, bowler and runs, marked as wide or no-ball."""
-    balls = delivery.select(*BALL, "batter", "bowler", "runs", "extras")
-    return (
-        join_on(balls, extras.select(*BALL, *EXTRA_KINDS).distinct(), BALL)
-        .distinct()
-        .withColumns({"is_wide": cricket.is_wide(), "is_noball": cricket.is_noball()})
-    )
+    values = ("batter", "bowler", "runs", "extras")
+    balls = ball_rows(_balls_of(extras, delivery), values, extras).drop("sequence")
+    return balls.withColumns({"is_wide": cricket.is_wide(), "is_noball": cricket.is_noball()})
 
 
 def dismissals_with_balls(delivery: DataFrame, wickets: DataFrame) -> DataFrame:
     """Each dismissal with its ball's batter and bowler, and whether the bowler is credited."""
-    dismissals = wickets.select(*BALL, "player_out", "type").distinct()
     return (
-        join_on(dismissals, delivery.select(*BALL, "batter", "bowler"), BALL)
-        .distinct()
+        ball_rows(_balls_of(wickets, delivery), ("batter", "bowler"), wickets=wickets)
+        .select(*BALL, F.inline("dismissals"), "batter", "bowler")
         .withColumn("credited", cricket.is_credited(F.col("type")))
     )
 

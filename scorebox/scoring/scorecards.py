@@ -13,7 +13,7 @@ from scorebox.functions import cricket
 from scorebox.functions.numbers import or_zero, sum_if
 from scorebox.keys import INNINGS, MATCH
 from scorebox.operators.relational import join_on
-from scorebox.scoring.balls import ball_rows
+from scorebox.scoring.balls import BALL_PLAYERS, ball_rows
 
 ROSTER = ("name", "player_id", *MATCH, "team")
 
@@ -34,6 +34,9 @@ COUNTED_FIGURES = (
 )
 FIGURES = (*COUNTED_FIGURES, "position")
 
+# The values of the delivery table that the figures come from.
+SCORED_VALUES = (*BALL_PLAYERS, "runs")
+
 # A person's role on a ball. Everyone dismissed on it comes after the bowler.
 STRIKER, NON_STRIKER, BOWLER = range(3)
 
@@ -126,7 +129,8 @@ def scorecards_from_tables(
     roster: DataFrame, delivery: DataFrame, extras: DataFrame, wickets: DataFrame
 ) -> DataFrame:
     """The player_match table, computed from stored tables that may hold copies and orphans."""
-    return scorecards(roster.select(*ROSTER).distinct(), ball_rows(delivery, extras, wickets))
+    balls = ball_rows(delivery, SCORED_VALUES, extras, wickets)
+    return scorecards(roster.select(*ROSTER).distinct(), balls)
 
 
 def _by_role(balls: DataFrame, people: Column) -> DataFrame:

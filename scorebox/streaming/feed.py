@@ -23,7 +23,7 @@ from scorebox.scoring.scorecards import player_figures
 from scorebox.streaming import messages
 from scorebox.streaming.live_table import LiveTable
 from scorebox.streaming.running import start_stream
-from scorebox.streaming.state import fold_groups, unfolded
+from scorebox.streaming.state import fold_groups, unfolded, without_copies
 from scorebox.warehouse.register import with_name
 
 RECENT_BALLS = 12
@@ -167,12 +167,16 @@ def traffic(length: str = "30 minutes", slide: str = "10 minutes") -> FeedJob:
     """Messages, wickets, late messages and the worst delay, in sliding windows of playing time."""
 
     def windows(feed: DataFrame) -> DataFrame:
-        delay = (F.unix_micros("sent_at") - F.unix_micros("bowled_at")) / _MICROSECONDS
-        has_wicket = F.array_size("wickets") > 0
+        facts = feed.select(
+            "event_id",
+            F.unix_micros("bowled_at").alias("bowled_at"),
+            ((F.unix_micros("sent_at") - F.unix_micros("bowled_at")) / _MICROSECONDS).alias("delay"),
+            (or_zero(F.array_size("wickets")) > 0).alias("wicket"),
+        )
+        window = F.window(F.timestamp_micros("bowled_at"), length, slide)
         return (
-            feed.select("event_id", "bowled_at", delay.alias("delay"), has_wicket.alias("wicket"))
-            .dropDuplicates(["event_id"])
-            .groupBy(F.window("bowled_at", length, slide)["start"].alias("window_start"))
+            without_copies(facts, "event_id")
+            .groupBy(window["start"].alias("window_start"))
             .agg(
                 F.count("*").alias("messages"),
                 F.count_if("wicket").alias("wicket_messages"),
@@ -197,7 +201,7 @@ def play_sessions() -> FeedJob:
             F.col("innings").alias("first_innings"),
             F.col("innings").alias("last_innings"),
         )
-        once_each = moments.dropDuplicates(["event_id"]).drop("event_id")
+        once_each = without_copies(moments, "event_id").drop("event_id")
         return fold_groups(once_each, MATCH, _merged_sessions)
 
     def sessions(matches: DataFrame) -> DataFrame:

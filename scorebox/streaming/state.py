@@ -1,4 +1,4 @@
-"""A stateful fold over the groups of a stream."""
+"""Stateful stream operators that shrink a flood of messages for one key before shuffling it."""
 
 from collections.abc import Callable, Iterator, Sequence
 
@@ -11,6 +11,19 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 Reducer = Callable[[pd.DataFrame], pd.DataFrame]
 
 
+def without_copies(stream: DataFrame, id_column: str) -> DataFrame:
+    """Each row once, however late its copies come. Numbers in the rows must not be null.
+
+    Spark's own operator sends every copy to the one task that remembers the id, so the copies that
+    arrive together are dropped first.
+    """
+
+    def distinct_each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (batch.drop_duplicates(id_column) for batch in batches)
+
+    return stream.mapInPandas(distinct_each, stream.schema).dropDuplicates([id_column])
+
+
 def fold_groups(stream: DataFrame, keys: Sequence[str], reduce: Reducer) -> DataFrame:
     """Keep each group's rows in reduced form, and emit all of them whenever they change.
 

@@ -10,7 +10,7 @@ from scorebox.functions.numbers import or_zero
 from scorebox.keys import BALL, MATCH
 from scorebox.operators.parallel import spread
 from scorebox.operators.relational import join_on, union_all
-from scorebox.scoring.balls import BALL_PLAYERS, ball_rows
+from scorebox.scoring.balls import BALL_COUNTS, BALL_PLAYERS, ball_rows
 from scorebox.sources.scratch import checkpointed
 
 _BALL_DETAILS = ("wickets", "extras", "fielder_wickets")
@@ -110,7 +110,7 @@ def unreconciled_balls(delivery: DataFrame, extras: DataFrame, wickets: DataFram
         for field, value in derived.items()
     ]
     return (
-        ball_rows(delivery, extras, wickets)
+        ball_rows(delivery, BALL_COUNTS, extras, wickets)
         .select(*BALL, F.inline(F.array(*checks)))
         .where("stated <> derived")
     )

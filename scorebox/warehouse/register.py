@@ -85,7 +85,7 @@ def merged_ids(changes: DataFrame, delivery: DataFrame) -> DataFrame:
     )
     ends = follow_pointers(pointers.where(F.isnotnull("target")))
     on_ball = F.explode(F.array_distinct(F.array(*BALL_PLAYERS))).alias("node")
-    uses = ball_rows(delivery).select(on_ball).groupBy("node").count()
+    uses = ball_rows(delivery, BALL_PLAYERS).select(on_ball).groupBy("node").count()
     return ends.join(uses, "node", "left").select(
         F.col("node").alias("identifier"),
         F.col("end").alias("surviving_id"),

@@ -8,7 +8,7 @@ from its own rows.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import Any
 
@@ -123,11 +123,11 @@ class StoredTable:
         """Replace all rows."""
         self._overwrite(self._partitions_of(self._stored()), self._arranged(rows))
 
-    def overwrite_season(self, season: str, rows: DataFrame) -> None:
-        """Replace one season's rows with others of that season."""
-        in_season = F.col(SEASON) == (season or _EMPTY_SEASON)
-        partitions = self._partitions_of(self._stored().where(in_season))
-        self._overwrite(partitions, self._arranged(rows, within=in_season))
+    def overwrite_seasons(self, seasons: Iterable[str], rows: DataFrame) -> None:
+        """Replace the rows of some seasons with others of those seasons."""
+        in_scope = F.col(SEASON).isin([season or _EMPTY_SEASON for season in seasons])
+        partitions = self._partitions_of(self._stored().where(in_scope))
+        self._overwrite(partitions, self._arranged(rows, within=in_scope))
 
     def rewrite(self, touching: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Pass the rows of some partitions through ``change`` and store the result in their place.
