@@ -1,4 +1,4 @@
-"""Ball-by-ball cricket on Spark: load match documents, score them, store them and report on them."""
+"""Ball-by-ball cricket on Spark: load, score, store and report on match documents."""
 
 import sys
 

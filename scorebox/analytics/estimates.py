@@ -42,7 +42,9 @@ def distinct_matchups(sketches: DataFrame) -> DataFrame:
     )
 
 
-def score_quantiles(delivery: DataFrame, percentiles: Sequence[int] = SCORE_PERCENTILES) -> DataFrame:
+def score_quantiles(
+    delivery: DataFrame, percentiles: Sequence[int] = SCORE_PERCENTILES
+) -> DataFrame:
     """Percentiles of individual scores per season and overall, within 0.01% of the true rank."""
     scores = F.percentile_approx("score", [percentile / 100 for percentile in percentiles])
     return (

@@ -49,11 +49,11 @@ def teammate_pairs(roster: DataFrame, match: DataFrame) -> DataFrame:
 
 
 def _memberships(roster: DataFrame) -> DataFrame:
-    return roster.select(F.col("player_id").alias("node"), F.struct(*SIDE).alias("group")).distinct()
+    return roster.select("player_id", F.struct(*SIDE)).toDF("node", "group").distinct()
 
 
 def teammate_components(roster: DataFrame) -> DataFrame:
-    """The pool of players that each one is connected to by team sheets, named by its smallest id."""
+    """The pool that team sheets connect each player to, named by its smallest id."""
     members = _memberships(roster)
     # Linking everyone to one member of their side connects the same players as linking all pairs.
     anchors = members.groupBy("group").agg(F.min("node").alias("a"))

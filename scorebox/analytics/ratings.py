@@ -21,7 +21,7 @@ ELO_SEASON_STEP = 200
 
 
 def team_strength(match: DataFrame, prior_wins: int = 5) -> DataFrame:
-    """Bradley-Terry strengths: a team of strength s beats one of strength t with chance s / (s + t).
+    """Bradley-Terry strengths: strength s beats strength t with chance s / (s + t).
 
     Each team also gets ``prior_wins`` wins and as many losses against a team of strength 1, which
     fixes the scale and keeps the unbeaten finite. The fit is Zermelo's iteration on log strengths.
@@ -79,7 +79,7 @@ def team_elo(match: DataFrame) -> DataFrame:
 
 
 def _elo_period(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Every team's rating before and after one season's pairs; ``played`` is null if it was idle."""
+    """Every team's rating before and after one season; ``played`` is null if it was idle."""
     before = ratings.toDF("team", "rating_before")
     expected = f"1 / (1 + pow(10, (opponent_rating - rating_before) / {ELO_SCALE}))"
     results = (

@@ -69,7 +69,8 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def _parser() -> argparse.ArgumentParser:
-    folder, database, building, showing = [argparse.ArgumentParser(add_help=False) for _ in range(4)]
+    shared = [argparse.ArgumentParser(add_help=False) for _ in range(4)]
+    folder, database, building, showing = shared
     folder.add_argument("folder", help="a folder of *.json match files with people.csv")
     database.add_argument("database", help="the location of the database")
     building.add_argument("--strict", action="store_true", help="refuse if any file is rejected")
@@ -88,7 +89,7 @@ def _parser() -> argparse.ArgumentParser:
     command("validate", _validate, "list the rules that match files break", folder, showing)
     export = command("export", _export, "write the seven tables as CSV", folder, building)
     export.add_argument("destination", help="the folder to export to")
-    export.add_argument("--quarantine", help="write the rejected files to this folder")
+    export.add_argument("--quarantine", help="add the rejected files to this Parquet folder")
     command("publish", _publish, "replace the seven tables", folder, database, building)
     command("publish-seasons", _publish_seasons, "publish by season, or resume", folder, database)
     command("upsert", _upsert, "add and replace whole matches", folder, database, showing)

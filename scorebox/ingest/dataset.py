@@ -72,7 +72,7 @@ class Dataset:
 
         Args:
             archive: The match files and the register.
-            quarantine: Where to write the rejected files with the rules they break.
+            quarantine: A Parquet folder to add the rejected files to, with the rules they break.
             strict: Refuse the whole archive if any file is rejected.
             index: Start each table with ``index``, its rows' dense 0-based load order. The
                 register has no load order and is numbered by its columns.

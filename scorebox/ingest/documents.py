@@ -107,6 +107,7 @@ def _typed(files: DataFrame, info: StructField, innings: StructField) -> DataFra
     """
     body = F.col("body")
     schema = StructType().add(info.name, typed_json.with_variants(info.dataType)).add(innings)
+    doubtful = typed_json.may_be_mistyped("document.innings", innings)
     reread = typed_json.parse(body, typed_json.with_variants(StructType([innings])))
     unreadable = F.coalesce(
         F.when(F.isnull("document"), _NOT_A_MATCH_OBJECT),
@@ -117,7 +118,7 @@ def _typed(files: DataFrame, info: StructField, innings: StructField) -> DataFra
     return (
         files.select(*FILE, body, typed_json.parse(body, schema).alias("parsed"))
         .withColumn("document", typed_json.only_object("parsed"))
-        .withColumn("reread", F.when(typed_json.may_be_mistyped("document.innings", innings), reread))
+        .withColumn("reread", F.when(doubtful, reread))
         .withColumn("unreadable", unreadable)
         .select(
             *FILE,

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from scorebox.ingest.documents import FILE, is_sound, parse_documents
 from scorebox.keys import MATCH
 from scorebox.operators.relational import join_on, latest
+from scorebox.sources import filesystem
 from scorebox.sources.scratch import checkpointed
 
 # Of several sound files for one match, the greatest by these columns is the current one.
@@ -13,12 +14,11 @@ FILE_VERSION = ("received_at", "file_id")
 
 
 class InvalidMatchFiles(ValueError):
-    """A strict load was refused because some match files break a rule."""
+    """A strict load was refused. ``rejected`` lists the ``faulty_files`` with their faults."""
 
-    def __init__(self, faulty_files: int, file_name: str, rule: str, detail: str) -> None:
-        super().__init__(
-            f"{faulty_files} match file(s) cannot be loaded; {file_name} breaks {rule}: {detail}"
-        )
+    def __init__(self, rejected: DataFrame, faulty_files: int, example: str) -> None:
+        super().__init__(f"{faulty_files} match file(s) cannot be loaded; {example}")
+        self.rejected = rejected
         self.faulty_files = faulty_files
 
 
@@ -39,8 +39,8 @@ def rejected_files(documents: DataFrame) -> DataFrame:
     current = latest(sound, MATCH, FILE_VERSION).select(
         *MATCH, F.struct("file_id", "file_name").alias("current")
     )
-    replaced_by = F.format_string("replaced by %s (file %d)", "current.file_name", "current.file_id")
-    fault = F.struct(F.lit("duplicate_match").alias("rule"), replaced_by.alias("detail"))
+    detail = F.format_string("replaced by %s (file %d)", "current.file_name", "current.file_id")
+    fault = F.struct(F.lit("duplicate_match").alias("rule"), detail.alias("detail"))
     superseded = (
         join_on(sound, current, MATCH)
         .where(F.col("file_id") != F.col("current.file_id"))
@@ -69,7 +69,7 @@ def load_matches(
 
     Args:
         files: Rows of (file_id, file_name, received_at, body).
-        quarantine: Where to write :func:`rejected_files` as Parquet, replacing an earlier report.
+        quarantine: A Parquet folder to add the :func:`rejected_files` to, each only once.
         strict: Raise :class:`InvalidMatchFiles` if any file is rejected, even as a duplicate.
     """
     documents = parse_documents(files)
@@ -77,15 +77,23 @@ def load_matches(
         documents = checkpointed(documents)
         rejected = rejected_files(documents)
         if quarantine:
-            rejected.write.mode("overwrite").parquet(quarantine)
+            _set_aside(rejected, quarantine)
         if strict:
             _refuse_any(rejected)
     return checkpointed(current_matches(documents))
 
 
+def _set_aside(rejected: DataFrame, quarantine: str) -> None:
+    spark, new = rejected.sparkSession, rejected
+    if filesystem.exists(spark, quarantine):
+        known = spark.read.schema(rejected.schema).parquet(quarantine)
+        new = rejected.join(known, list(FILE), "left_anti")
+    new.hint("rebalance").write.mode("append").parquet(quarantine)
+
+
 def _refuse_any(rejected: DataFrame) -> None:
     fault = F.get("faults", 0)
-    example = F.min(F.struct("file_name", fault["rule"], fault["detail"]))
-    count, first = rejected.agg(F.count("*"), example).first()
+    described = F.format_string("%s breaks %s: %s", "file_name", fault["rule"], fault["detail"])
+    count, example = rejected.agg(F.count("*"), F.min(described)).first()
     if count:
-        raise InvalidMatchFiles(count, *first)
+        raise InvalidMatchFiles(rejected, count, example)

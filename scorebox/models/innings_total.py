@@ -17,7 +17,7 @@ KNOWN_OVERS = 10
 
 
 def halfway_scores(delivery: DataFrame, match: DataFrame) -> DataFrame:
-    """The score after ten overs and at the end, of each first innings that went on and was chased."""
+    """The score at ten overs and at the end of each first innings that went on and was chased."""
     early = F.col("over") < KNOWN_OVERS
     scores = (
         ball_rows(delivery, ("total_runs", "wickets"))

@@ -30,11 +30,10 @@ def weighted_examples(rows: DataFrame, features: Sequence[Column], label: Column
     Match situations recur, so this stays small however many matches there are, and a fit can
     iterate over it cheaply.
     """
-    examples = rows.groupBy(
-        F.array(*features).cast("array<double>").alias("values"), label.cast("double").alias("label")
-    ).agg(F.count("*").cast("double").alias("weight"))
+    labelled = rows.select(F.array(*features).cast("array<double>"), label.cast("double"))
+    examples = labelled.toDF("values", "label").groupBy("values", "label").count()
     fallback = rows.sparkSession.range(0, 2, numPartitions=1).select(
-        F.array_repeat(F.lit(0.0), len(features)), F.col("id").cast("double"), F.lit(_FALLBACK_WEIGHT)
+        F.array_repeat(F.lit(0.0), len(features)), "id", F.lit(_FALLBACK_WEIGHT)
     )
-    vectors = array_to_vector(F.col("values")).alias("features")
-    return checkpointed(examples.union(fallback).select(vectors, "label", "weight"))
+    vectors = examples.union(fallback).select(array_to_vector(F.col("values")), "label", "count")
+    return checkpointed(vectors.toDF("features", "label", "weight"))

@@ -61,7 +61,9 @@ def first_innings_features(
     return _scaled(runs, balls_left, wickets_down, balls_after=quota)
 
 
-def _scaled(lead: Column, balls_left: Column, wickets_down: Column, balls_after: int) -> list[Column]:
+def _scaled(
+    lead: Column, balls_left: Column, wickets_down: Column, balls_after: int
+) -> list[Column]:
     balls = F.greatest(balls_left, F.lit(0))
     wickets = F.least(wickets_down, F.lit(WICKETS_PER_INNINGS))
     spread = F.sqrt(balls + balls_after)

@@ -118,8 +118,8 @@ def communities(links: DataFrame) -> DataFrame:
     """
     strengths = links.groupBy("neighbour").agg(F.sum("weight").alias("strength"))
     # Whole numbers add up the same in any order, which keeps ties independent of partitioning.
-    share = (F.col("weight") / F.col("strength") * _WHOLE_VOTE).cast("long")
-    votes = saved(links.join(strengths, "neighbour").select("node", "neighbour", share.alias("vote")))
+    share = (F.col("weight") / F.col("strength") * _WHOLE_VOTE).cast("long").alias("vote")
+    votes = saved(links.join(strengths, "neighbour").select("node", "neighbour", share))
     labels = votes.select("node", F.col("node").alias("label")).distinct()
     for sweep in range(_MOST_SWEEPS):
         # If all nodes moved at once, two neighbours could swap labels for ever.

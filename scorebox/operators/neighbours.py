@@ -40,8 +40,8 @@ def nearest_neighbours(points: DataFrame, k: int, cell_size: int = _POINTS_PER_C
     for cuts in levels:
         visitors = _descend(visitors, cuts, F.col("radius")).select(*visitors.columns)
 
-    found = F.arrays_zip(F.col("neighbours").alias("neighbour"), F.col("distances").alias("distance"))
-    candidates = _search_cells(visitors, residents, wanted).select("point", F.inline(found))
+    found = F.inline(F.arrays_zip("neighbours", "distances")).alias("neighbour", "distance")
+    candidates = _search_cells(visitors, residents, wanted).select("point", found)
     order = ["distance", "neighbour"]
     nearest = _first(candidates, "point", order, wanted).drop("place")
     others = points.join(nearest, "point").where("id <> neighbour")
@@ -104,7 +104,7 @@ def _descend(rows: DataFrame, cuts: DataFrame, radius: Column) -> DataFrame:
 
 
 def _search_cells(visitors: DataFrame, residents: DataFrame, wanted: int) -> DataFrame:
-    """Add to each visitor the nearest ``neighbours`` living in its cell, and their ``distances``."""
+    """Add to each visitor the nearest ``neighbours`` in its cell, and their ``distances``."""
 
     def search(visiting: pd.DataFrame, living: pd.DataFrame) -> pd.DataFrame:
         living = living.explode("ids").sort_values("ids")

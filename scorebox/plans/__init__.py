@@ -1,5 +1,5 @@
 """Complete jobs over a data folder of Parquet tables, each a function of (spark, data_dir).
 
 A job that stores something does so in a new folder under the shared scratch folder, and reads its
-result back from there. ``sql/`` states what each job must return; see :mod:`scorebox.plans.expected`.
+result back from there. The files in ``sql/`` state what each job must return.
 """

@@ -68,7 +68,8 @@ def _rows_before_and_after(snapshot: Mapping[str, DataFrame], database: Database
 
 def sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parameterised SQL over stored tables: bowlers and fielders with at least two catches."""
-    database = _restored(spark, data_dir, "match", "player", "delivery", "wickets", "fielder_wickets")
+    tables = ("match", "player", "delivery", "wickets", "fielder_wickets")
+    database = _restored(spark, data_dir, *tables)
     return database.sql(_BOWLER_FIELDER_PAIRS, {"kind": "caught", "minimum": 2})
 
 

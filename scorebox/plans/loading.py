@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scorebox.functions.numbers import or_zero
 from scorebox.ingest import dataset, documents, revisions, validation
 from scorebox.ingest.dataset import CSV_NAMES, REGISTER_FILE, Dataset
+from scorebox.ingest.documents import FILE
 from scorebox.keys import BALL, MATCH
 from scorebox.plans import _inputs
 from scorebox.sources.csv_files import read_csv, write_csv
@@ -49,8 +50,8 @@ def scan_match_json(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = posixpath.join(workspace, "files")
     write_match_folder(read_table(spark, data_dir, "match_files"), folder)
     parsed = documents.parse_documents(read_match_folder(spark, folder))
-    outlined = checkpointed(parsed.select(*documents.FILE, "readable", "faults", documents.outline()))
-    unreadable = outlined.where("NOT readable").select(*documents.FILE, F.inline("faults"))
+    outlined = checkpointed(parsed.select(*FILE, "readable", "faults", documents.outline()))
+    unreadable = outlined.where("NOT readable").select(*FILE, F.inline("faults"))
     unreadable.write.parquet(posixpath.join(workspace, "unreadable"))
     return outlined.where("readable").select("file_id", "outline.*")
 

@@ -7,7 +7,7 @@ from scorebox.ingest.dataset import Archive
 from scorebox.ingest.flatten import MATCH_TABLES
 from scorebox.ingest.validation import InvalidMatchFiles
 from scorebox.keys import MATCH
-from scorebox.operators.relational import join_on
+from scorebox.operators.relational import join_on, union_all
 from scorebox.plans import _inputs
 from scorebox.sources.scratch import checkpointed
 from scorebox.sources.tables import SNAPSHOT_NAMES, read_snapshot, read_table
@@ -15,6 +15,12 @@ from scorebox.warehouse import inventory, publishing
 from scorebox.warehouse.database import Database
 from scorebox.warehouse.seasonal import PUBLISHED_SEASONS, SeasonalPublication
 
+_ATTEMPT = """
+    SELECT :number AS attempt, :faulty = 0 AS published, BIGINT(:faulty) AS faulty_files,
+           (SELECT count(*) FROM match) AS match_rows,
+           (SELECT count(*) FROM delivery) AS delivery_rows
+"""
+
 
 def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh a database that has an old match table and a user's copy of it; count all rows."""
@@ -30,25 +36,18 @@ def strict_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per attempt, with the sizes of the stored match and delivery tables right after it.
     """
     database = _inputs.new_database(spark, read_snapshot(spark, data_dir, "match", "delivery"))
-
-    def attempt(number: int, archive: Archive) -> DataFrame:
+    archive, attempts = _inputs.archive(spark, data_dir), []
+    for number in (1, 2):
         faulty_files = 0
         try:
             publishing.publish(archive, database, strict=True)
         except InvalidMatchFiles as refusal:
             faulty_files = refusal.faulty_files
-        outcome = """
-            SELECT :number AS attempt, :faulty = 0 AS published, BIGINT(:faulty) AS faulty_files,
-                   (SELECT count(*) FROM match) AS match_rows,
-                   (SELECT count(*) FROM delivery) AS delivery_rows
-        """
-        return checkpointed(database.sql(outcome, {"number": number, "faulty": faulty_files}))
-
-    everything = _inputs.archive(spark, data_dir)
-    first = attempt(1, everything)
-    rejected = spark.read.parquet(publishing.quarantine_folder(database))
-    accepted = everything.files.join(rejected, "file_id", "left_anti")
-    return first.union(attempt(2, Archive(accepted, everything.people)))
+            accepted = archive.files.join(refusal.rejected, "file_id", "left_anti")
+            archive = Archive(accepted, archive.people)
+        outcome = database.sql(_ATTEMPT, {"number": number, "faulty": faulty_files})
+        attempts.append(checkpointed(outcome))
+    return union_all(attempts)
 
 
 def resume_publish(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 WITH reissued AS (
-    SELECT older.season, older.match_number, older.file_id AS old_file_id, newer.file_id AS new_file_id
+    SELECT
+        older.season, older.match_number,
+        older.file_id AS old_file_id, newer.file_id AS new_file_id
     FROM sound_files older
     JOIN current_files newer
       ON (older.season, older.match_number) IS NOT DISTINCT FROM (newer.season, newer.match_number)

@@ -5,6 +5,9 @@ WITH RECURSIVE links AS (
     UNION
     SELECT mate, origin FROM reach JOIN links USING (player_id)
 )
-SELECT player_id, min(origin) AS component, count(*) OVER (PARTITION BY min(origin)) AS component_size
+SELECT
+    player_id,
+    min(origin) AS component,
+    count(*) OVER (PARTITION BY min(origin)) AS component_size
 FROM reach
 GROUP BY player_id

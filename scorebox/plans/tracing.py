@@ -139,7 +139,8 @@ def batter_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
 def appearance_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those appearances numbered within their innings: by ball, the striker first."""
     in_order = Window.partitionBy(*INNINGS).orderBy(*BALL_ORDER, F.desc("on_strike"))
-    return batter_appearances(spark, data_dir).withColumn("appearance", F.row_number().over(in_order))
+    appearances = batter_appearances(spark, data_dir)
+    return appearances.withColumn("appearance", F.row_number().over(in_order))
 
 
 def first_appearance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ def ball_rows(
     extras: DataFrame | None = None,
     wickets: DataFrame | None = None,
 ) -> DataFrame:
-    """Ball rows with the named delivery values, and extras and dismissals if their tables are given.
+    """Ball rows with the named delivery values, and with extras and dismissals if given.
 
     One shuffle both removes copies and joins the tables: they are stacked and gathered into sets,
     per block of an innings. Copies collapse before the shuffle, a block has at most 4,096 balls

@@ -1,8 +1,12 @@
 """CSV that keeps text exactly: outer spaces, commas, quotes, backslashes and line breaks."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from scorebox.sources import filesystem
+
 # RFC 4180: a header line, and a quote inside a field written doubled.
 _DIALECT = {
     "header": True,
@@ -11,10 +15,17 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_WRITTEN_BY_SPARK = re.compile(r"part-.*\.csv|_SUCCESS|_temporary")
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write a folder of CSV parts, replacing an earlier one. Null and '' are both empty fields."""
+    """Write a folder of CSV parts, in which null and '' are both empty fields.
+
+    An earlier export there is replaced. A folder that holds anything else is refused.
+    """
+    for name in filesystem.list_names(rows.sparkSession, folder):
+        if not _WRITTEN_BY_SPARK.fullmatch(name):
+            raise FileExistsError(f"{folder} holds {name}, which is not part of an earlier export.")
     rows.write.options(**_DIALECT, emptyValue="").mode("overwrite").csv(folder)
 
 

@@ -80,7 +80,7 @@ def deliveries() -> FeedJob:
 def _over_current_balls(
     keys: Sequence[str], report: Callable[[DataFrame], DataFrame], super_overs: bool = False
 ) -> FeedJob:
-    """A job that works a report out afresh for each changed group, so corrections need no undoing."""
+    """Work a report out afresh for each changed group, so that corrections need no undoing."""
 
     def changes(feed: DataFrame) -> DataFrame:
         counted = feed if super_overs else messages.without_super_overs(feed)
@@ -167,10 +167,11 @@ def traffic(length: str = "30 minutes", slide: str = "10 minutes") -> FeedJob:
     """Messages, wickets, late messages and the worst delay, in sliding windows of playing time."""
 
     def windows(feed: DataFrame) -> DataFrame:
+        bowled_at = F.unix_micros("bowled_at")
         facts = feed.select(
             "event_id",
-            F.unix_micros("bowled_at").alias("bowled_at"),
-            ((F.unix_micros("sent_at") - F.unix_micros("bowled_at")) / _MICROSECONDS).alias("delay"),
+            bowled_at.alias("bowled_at"),
+            ((F.unix_micros("sent_at") - bowled_at) / _MICROSECONDS).alias("delay"),
             (or_zero(F.array_size("wickets")) > 0).alias("wicket"),
         )
         window = F.window(F.timestamp_micros("bowled_at"), length, slide)

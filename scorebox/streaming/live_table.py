@@ -2,6 +2,7 @@
 
 import math
 import posixpath
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,9 +17,9 @@ from scorebox.sources import filesystem
 class LiveTable:
     """Parquet folders, one per batch, in which a key's rows are those of its newest batch.
 
-    Every ``snapshot_every``-th batch holds the whole table, so a reader never needs older folders
-    than that one and they may be expired. A replayed batch writes its own folder again with the same
-    rows, which changes nothing.
+    Folders are only ever added, and readers take one complete folder per batch, so a batch that is
+    replayed or half written changes nothing. Every ``snapshot_every``-th batch holds the whole
+    table; nothing older than the last of those is read, so it may be expired.
     """
 
     spark: SparkSession
@@ -31,42 +32,38 @@ class LiveTable:
         changes = rows.withColumn("is_row", F.lit(True))
         if keys is not None:
             changes = union_all([changes, keys.withColumn("is_row", F.lit(False))])
-        if batch_id % self.snapshot_every == 0 and (earlier := self._batches(before=batch_id)):
+        if self._is_snapshot(batch_id) and (earlier := self._batch_folders(before=batch_id)):
             changed_keys = changes.select(*self.keys)
             unchanged = join_on(self._merged(earlier), changed_keys, self.keys, "left_anti")
             changes = unchanged.unionByName(rows).withColumn("is_row", F.lit(True))
-        changes.write.mode("overwrite").parquet(self._batch_folder(batch_id))
+        folder = posixpath.join(self.folder, f"{batch_id:012d}-{uuid.uuid4().hex}")
+        changes.withColumn("batch", F.lit(batch_id).cast("long")).write.parquet(folder)
 
     def read(self) -> DataFrame:
         """The table as of the last complete batch."""
-        if batch_ids := self._batches():
-            return self._merged(batch_ids)
+        if folders := self._batch_folders():
+            return self._merged(folders)
         raise FileNotFoundError(f"No batch has been published to {self.folder} yet.")
 
-    def _merged(self, batch_ids: list[int]) -> DataFrame:
+    def _merged(self, folders: list[str]) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("batch"))
         return (
-            self.spark.read.option("basePath", self.folder)
-            .parquet(*map(self._batch_folder, batch_ids))
+            self.spark.read.parquet(*folders)
             .withColumn("age", F.rank().over(newest_first))
             .where("age = 1 AND is_row")
             .drop("age", "is_row", "batch")
         )
 
-    def _batches(self, before: float = math.inf) -> list[int]:
-        """The complete batches, from the newest back to the last snapshot."""
-        names = filesystem.list_names(self.spark, self.folder)
-        needed = []
-        for batch_id in sorted((int(name.removeprefix("batch=")) for name in names), reverse=True):
-            if batch_id < before and self._is_complete(batch_id):
-                needed.append(batch_id)
-                if batch_id % self.snapshot_every == 0:
+    def _batch_folders(self, before: float = math.inf) -> list[str]:
+        """One complete folder for each batch, from the newest back to the last snapshot."""
+        found = {}
+        for name in reversed(filesystem.list_names(self.spark, self.folder)):
+            batch_id, folder = int(name.partition("-")[0]), posixpath.join(self.folder, name)
+            if batch_id < before and filesystem.exists(self.spark, f"{folder}/_SUCCESS"):
+                found[batch_id] = folder
+                if self._is_snapshot(batch_id):
                     break
-        return needed
+        return list(found.values())
 
-    def _is_complete(self, batch_id: int) -> bool:
-        marker = posixpath.join(self._batch_folder(batch_id), "_SUCCESS")
-        return filesystem.exists(self.spark, marker)
-
-    def _batch_folder(self, batch_id: int) -> str:
-        return posixpath.join(self.folder, f"batch={batch_id}")
+    def _is_snapshot(self, batch_id: int) -> bool:
+        return batch_id % self.snapshot_every == 0

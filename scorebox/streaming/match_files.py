@@ -13,7 +13,7 @@ from scorebox.operators.relational import join_on
 from scorebox.sources.scratch import checkpointed
 from scorebox.streaming.running import start_stream
 from scorebox.warehouse.database import Database
-from scorebox.warehouse.publishing import replace_matches
+from scorebox.warehouse.publishing import quarantine_folder, replace_matches
 
 # The table that records which file each match was loaded from.
 LOADED_FILES = "loaded_files"
@@ -21,25 +21,18 @@ LOADED_FILES = "loaded_files"
 
 def start_loading(files: DataFrame, database: Database, **trigger: Any) -> StreamingQuery:
     """Start or resume loading a stream of (file_id, file_name, received_at, body) rows."""
-    writer = files.writeStream.foreachBatch(
-        lambda batch, batch_id: load_batch(database, batch, batch_id)
-    )
+    writer = files.writeStream.foreachBatch(lambda batch, _: load_batch(database, batch))
     progress = posixpath.join(database.location, "stream-progress")
     return start_stream(files.sparkSession, writer, progress, **trigger)
 
 
-def rejected_folder(database: Database) -> str:
-    """Where the stream sets rejected files aside, in a subfolder per batch."""
-    return posixpath.join(database.location, "stream-rejected-files")
-
-
-def load_batch(database: Database, files: DataFrame, batch_id: int) -> None:
+def load_batch(database: Database, files: DataFrame) -> None:
     """Load the batch's sound files, other than those for which a later file is already loaded.
 
     The record of loaded files is written last. If the job stops before that, the replayed batch
     replaces the same matches again; if it stops after, the replay finds nothing newer to load.
     """
-    matches = load_matches(files, posixpath.join(rejected_folder(database), f"batch={batch_id}"))
+    matches = load_matches(files, quarantine_folder(database))
     if LOADED_FILES in database:
         version = F.struct(*FILE_VERSION)
         loaded = database.table(LOADED_FILES).select(*MATCH, version.alias("loaded"))

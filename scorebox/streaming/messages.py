@@ -78,7 +78,7 @@ def _current_messages(messages: pd.DataFrame) -> pd.DataFrame:
 
 
 def current_balls(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Unpack a batch of :func:`changed_groups` into ball rows; missing numbers and lists count 0."""
+    """Unpack a batch of :func:`changed_groups` into ball rows; what is missing counts 0."""
     feed_schema = StructType.fromDDL(TABLES["ball_feed"])
     play = F.from_json("play", StructType([feed_schema[name] for name in _PLAY]))
     wickets = F.coalesce("wickets", F.array())

@@ -1,5 +1,6 @@
 """Start streams, and replay a recorded table through one."""
 
+import threading
 from collections.abc import Callable, Iterable
 from typing import Any
 
@@ -10,8 +11,8 @@ from pyspark.sql.types import StructType
 
 from scorebox.sources.scratch import new_folder
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_starting = threading.Lock()
 
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -24,19 +25,27 @@ def start_stream(
 ) -> StreamingQuery:
     """Start a stream that saves its progress in the folder, and resumes from what is there.
 
-    State here never expires, so it is kept on disk by RocksDB rather than on the executors' heaps,
-    unless the session has chosen a state store itself.
+    State here never expires, so by default it is kept on disk by RocksDB rather than on the heap,
+    in one partition per core. A session's own choice of either is respected.
     """
     writer = writer.option("checkpointLocation", progress_folder)
     if trigger:
         writer = writer.trigger(**trigger)
-    if spark.conf.get(_STATE_STORE, None):
-        return writer.start()
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(_STATE_STORE)
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+    }
+    # A stream copies the session's settings as it starts, so they are only needed until then.
+    with _starting:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        try:
+            return writer.start()
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def in_instalments(recorded: DataFrame, arrival: str, count: int = 3) -> list[DataFrame]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, StructField, StructType
 
+Batches = Iterator[pd.DataFrame]
 Reducer = Callable[[pd.DataFrame], pd.DataFrame]
 
 
@@ -18,7 +19,7 @@ def without_copies(stream: DataFrame, id_column: str) -> DataFrame:
     arrive together are dropped first.
     """
 
-    def distinct_each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def distinct_each(batches: Batches) -> Batches:
         return (batch.drop_duplicates(id_column) for batch in batches)
 
     return stream.mapInPandas(distinct_each, stream.schema).dropDuplicates([id_column])
@@ -40,10 +41,10 @@ def fold_groups(stream: DataFrame, keys: Sequence[str], reduce: Reducer) -> Data
     state_schema = StructType([StructField(f.name, ArrayType(f.dataType)) for f in values])
     output_schema = StructType([*[stream.schema[key] for key in keys], *state_schema])
 
-    def reduce_each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def reduce_each(batches: Batches) -> Batches:
         return map(reduce, batches)
 
-    def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def fold(key: tuple, batches: Batches, state: GroupState) -> Batches:
         group = dict(zip(keys, key))
         before = tuple(state.get) if state.exists else None
         kept = pd.DataFrame({**group, **dict(zip(names, before))}) if before else None

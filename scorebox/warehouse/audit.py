@@ -79,8 +79,9 @@ def _tally_balls(tables: Mapping[str, DataFrame]) -> DataFrame:
             *[F.sum(name).alias(name) for name in tallies],
         )
     )
+    no_ball = F.col("delivery") == 0
     orphans = {
-        **{f"{name}_no_ball": F.when(F.col("delivery") == 0, F.col(name)) for name in _BALL_DETAILS},
+        **{f"{name}_no_ball": F.when(no_ball, F.col(name)) for name in _BALL_DETAILS},
         "no_dismissal": F.when(F.isnull("wickets"), F.col("fielder_wickets")),
     }
     by_ball = balls.withColumns(orphans).drop("team_batting", "over", "number")
@@ -89,7 +90,8 @@ def _tally_balls(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def _off_roster(trios: DataFrame, roster: DataFrame) -> DataFrame:
     player = (*MATCH, "player_id")
-    involved = trios.where("delivery > 0").withColumn("player_id", F.explode(F.array(*BALL_PLAYERS)))
+    stored = trios.where("delivery > 0")
+    involved = stored.withColumn("player_id", F.explode(F.array(*BALL_PLAYERS)))
     return (
         join_on(involved, roster.select(*player).distinct(), player, "left_anti")
         .select(*MATCH, *BALL_PLAYERS, F.col("delivery").alias("not_on_roster"))
@@ -99,7 +101,7 @@ def _off_roster(trios: DataFrame, roster: DataFrame) -> DataFrame:
 
 
 def unreconciled_balls(delivery: DataFrame, extras: DataFrame, wickets: DataFrame) -> DataFrame:
-    """One row per ball and field whose ``stated`` value is not the one ``derived`` from its parts."""
+    """One row per ball and field whose ``stated`` value differs from the ``derived`` one."""
     derived = {
         "total_runs": _added("runs", "extras"),
         "extras": _added(*EXTRA_KINDS),

@@ -133,7 +133,7 @@ class StoredTable:
         """Pass the rows of some partitions through ``change`` and store the result in their place.
 
         Those are the partitions that the rows of ``touching`` belong in, or all of them if it lacks
-        the columns to tell. No other is read, and a changed row that belongs in another is an error.
+        the columns to tell. No other is read, and a new row that belongs in another is an error.
         """
         if not self.layout.placing_columns <= set(touching.columns):
             self.overwrite(change(self._stored().selectExpr(*self._given_columns())))
@@ -146,7 +146,7 @@ class StoredTable:
         return self.spark.table(self.identifier)
 
     def _overwrite(self, partitions: set[str], arranged: DataFrame) -> None:
-        """Overwrite the partitions that get rows, then empty those of ``partitions`` that did not."""
+        """Overwrite the partitions that get rows, then empty the rest of ``partitions``."""
         written = Observation()
         filled = F.to_json(F.collect_set(self._partition())).alias("filled")
         self._insert(arranged.observe(written, filled), overwrite=True)
@@ -189,7 +189,7 @@ class StoredTable:
         """Rebalancing gives a small partition one file and splits a large one over many tasks."""
         placed = self._placed(rows)
         if within is not None:
-            stray = F.raise_error(f"A row falls outside the partitions of {self.identifier} in hand.")
+            stray = F.raise_error("A row falls outside the partitions that are being rewritten.")
             placed = placed.withColumn(SHARD, F.when(within, F.col(SHARD)).otherwise(stray))
         partition_columns = self.layout.partition_columns
         in_order = placed.select(*map(quoted, self.layout.file_schema.names), *partition_columns)

@@ -55,7 +55,7 @@ def test_busiest_players_of_the_sample(spark, sample_folder):
 
 
 def test_a_busy_player_is_found_among_more_players_than_the_sketch_tracks(spark):
-    player = "CASE WHEN id % 200 = 0 THEN 'busy' WHEN id % 260 = 1 THEN 'not quite' ELSE string(id) END"
+    player = "IF(id % 200 = 0, 'busy', IF(id % 260 = 1, 'not quite', string(id)))"
     delivery = spark.range(400_000).selectExpr(f"{player} AS batter", "string(id) AS bowler")
     [(role, player_id, deliveries)] = rows_of(estimates.busiest_players(delivery))
     assert (role, player_id) == ("batter", "busy")

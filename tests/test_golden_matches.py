@@ -78,6 +78,14 @@ def test_export_writes_plain_csv_and_leaves_nothing_of_an_earlier_one(dataset, t
         assert_same_rows([row for _, part_rows in parts for row in part_rows], rows)
 
 
+def test_export_refuses_to_replace_a_folder_of_other_files(dataset, tmp_path):
+    (tmp_path / "match").mkdir()
+    (tmp_path / "match" / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        dataset.to_csv(str(tmp_path))
+    assert (tmp_path / "match" / "notes.txt").read_text() == "mine"
+
+
 def test_a_register_schema_gives_typed_columns(spark):
     schema = "identifier STRING, name STRING, external_key INT"
     people = Archive.from_folder(spark, str(GOLDEN_FOLDER), schema).people

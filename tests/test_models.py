@@ -1,4 +1,4 @@
-"""Models are judged on matches that they did not learn from."""
+"""Models are tested on matches that they did not learn from."""
 
 from collections import defaultdict
 
@@ -88,11 +88,13 @@ def test_ball_outcome_model_beats_the_overall_shares(spark, sample_folder):
 
 
 def test_predictions_do_not_see_what_happens_later(spark, sample_folder, tmp_path):
-    delivery, extras, match = read_tables(spark, sample_folder, "db_delivery", "db_extras", "db_match")
+    names = ("db_delivery", "db_extras", "db_match")
+    delivery, extras, match = read_tables(spark, sample_folder, *names)
     last_season = F.col("season") == delivery.agg(F.max("season")).first()[0]
     future = last_season & (F.col("over") >= 10)
+    results = ("runs", "total_runs", "wickets")
     other_ending = delivery.withColumns(
-        {name: F.when(future, 1).otherwise(F.col(name)) for name in ("runs", "total_runs", "wickets")}
+        {name: F.when(future, 1).otherwise(F.col(name)) for name in results}
     )
 
     def predictions(balls, folder):
@@ -114,7 +116,8 @@ def test_predictions_do_not_see_what_happens_later(spark, sample_folder, tmp_pat
 def test_similar_batters_are_the_true_nearest(spark, data_folder):
     profiles = {batter: np.array(shares) for batter, *shares in query(data_folder, PROFILES)}
     found = defaultdict(list)
-    for batter, place, neighbour, gap in sorted(rows_of(modelling.similar_batters(spark, data_folder))):
+    similar = rows_of(modelling.similar_batters(spark, data_folder))
+    for batter, place, neighbour, gap in sorted(similar):
         assert neighbour != batter and place == len(found[batter]) + 1
         assert gap == pytest.approx(np.linalg.norm(profiles[batter] - profiles[neighbour]))
         found[batter].append(gap)

@@ -85,14 +85,16 @@ def test_a_slowly_converging_iteration_settles_in_few_steps(spark):
         steps.append(values)
         return values.selectExpr("node", "(1 - pow(10, -node)) * value + 1 AS value")
 
-    solved = fixed_point(frame(spark, [(1, 0.0), (2, 0.0), (3, 0.0)], "node INT, value DOUBLE"), step)
+    start = frame(spark, [(1, 0.0), (2, 0.0), (3, 0.0)], "node INT, value DOUBLE")
+    solved = fixed_point(start, step)
     assert dict(rows_of(solved)) == pytest.approx({1: 10, 2: 100, 3: 1000})
     assert len(steps) < 25
 
 
 def test_expected_rewards_with_a_stay_and_a_cycle(spark):
     moves = [(0, 0, 1, 2), (0, 1, 3, 6), (1, 0, 1, 0), (1, None, 1, 4)]
-    values = expected_rewards(frame(spark, moves, "state INT, next_state INT, count INT, reward INT"))
+    columns = "state INT, next_state INT, count INT, reward INT"
+    values = expected_rewards(frame(spark, moves, columns))
     expected = np.linalg.solve([[3 / 4, -3 / 4], [-1 / 2, 1]], [2, 2])
     assert dict(rows_of(values)) == pytest.approx(dict(enumerate(expected)))
 

@@ -10,7 +10,7 @@ import pytest
 from scorebox.analytics import networks, ratings
 from scorebox.plans import modelling
 from tests.building import table
-from tests.comparing import assert_same_rows, query, rows_of
+from tests.comparing import assert_same_rows, query
 
 
 def numbered(keys):
@@ -29,7 +29,7 @@ def bradley_terry(results):
         slope = wins.sum(1) + 5 - 10 * prior - (played * chance).sum(1)
         weight = played * chance * (1 - chance)
         logs += np.linalg.solve(np.diag(weight.sum(1) + 10 * prior * (1 - prior)) - weight, slope)
-    return [(t, int(played[n].sum()), int(wins[n].sum()), np.exp(logs[n])) for t, n in teams.items()]
+    return list(zip(teams, map(int, played.sum(1)), map(int, wins.sum(1)), np.exp(logs)))
 
 
 def matches(spark, results):
@@ -58,7 +58,8 @@ def test_team_elo(spark, data_folder):
     fixtures = query(
         data_folder,
         """SELECT season, batting_first, chasing, victor FROM matches
-           WHERE batting_first <> chasing AND victor IN (batting_first, chasing, 'tie') ORDER BY 1""",
+           WHERE batting_first <> chasing AND victor IN (batting_first, chasing, 'tie')
+           ORDER BY 1""",
     )
     elo, expected = defaultdict(lambda: 1500.0), []
     for season, played in itertools.groupby(fixtures, key=lambda fixture: fixture[0]):
@@ -99,7 +100,8 @@ def test_opponent_adjusted_ratings(spark, data_folder):
     counts = gram.diagonal()
     effects = np.linalg.solve(gram + 200 * np.eye(len(roles)), totals - mean * counts)
     expected = [
-        (*role, int(counts[n]), totals[n] / counts[n], mean + effects[n]) for role, n in roles.items()
+        (*role, int(counts[n]), totals[n] / counts[n], mean + effects[n])
+        for role, n in roles.items()
     ]
     assert_same_rows(modelling.opponent_adjusted_ratings(spark, data_folder), expected)
 

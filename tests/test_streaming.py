@@ -105,8 +105,9 @@ def test_a_live_table_reads_no_further_back_than_its_last_snapshot(spark, tmp_pa
     live.upsert(1, rows([(None, 5)]))
     for _ in range(2):
         live.upsert(2, rows([("new", 6)]), keys=frame(spark, [("gone",)], "key STRING"))
-    live.upsert(3, rows([("new", 7)]))
-    (tmp_path / "batch=4").mkdir()
+    for _ in range(2):
+        live.upsert(3, rows([("new", 7)]))
+    (tmp_path / "000000000004-unfinished").mkdir()
 
     assert_same_rows(live.read(), [("kept", 1), (None, 5), ("new", 7)])
-    assert {path.split("/")[-2] for path in live.read().inputFiles()} == {"batch=2", "batch=3"}
+    assert {int(path.split("/")[-2][:12]) for path in live.read().inputFiles()} == {2, 3}
