@@ -126,7 +126,8 @@ def player_pagerank(delivery: DataFrame, wickets: DataFrame, damping: float = 0.
         received = flows.join(scores, "node").selectExpr("bowler", "share * value")
         return jumps.union(received).groupBy("node").agg(F.sum("value").alias("value"))
 
-    scores = fixed_point(jumps, pass_on)
+    # Passing scores on costs less than saving and blending them, so a step does it three times.
+    scores = fixed_point(jumps, lambda scores: pass_on(pass_on(pass_on(scores))))
     score = F.col("value") / scores.agg(F.sum("value")).scalar()
     return players.join(scores, "node").select(
         F.col("node").alias("player_id"), "wickets", "dismissals", score.alias("score")

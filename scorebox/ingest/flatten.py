@@ -6,12 +6,10 @@ file and ``place``, which orders the rows as the document does; :func:`as_table`
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from scorebox.functions import cricket
 from scorebox.functions.cricket import EXTRA_KINDS
-from scorebox.functions.numbers import or_zero
 from scorebox.ingest.documents import REGULATION_INNINGS
 from scorebox.keys import BALL, MATCH
 from scorebox.scoring.balls import BALL_PLAYERS, BALL_VALUES
@@ -43,61 +41,46 @@ MATCH_TABLES = tuple(COLUMNS)
 
 def as_table(rows: DataFrame, table: str) -> DataFrame:
     """Keep just the columns of the named table, in order."""
-    return rows.select(*COLUMNS[table])
+    return rows.selectExpr(*COLUMNS[table])
 
 
 def summaries(matches: DataFrame) -> DataFrame:
     """One row per match. The winner may be a result such as 'tie'; the date is the first listed."""
-    target = F.get("innings.target", 1)
-    return matches.select(
+    return matches.selectExpr(
         *SOURCE,
-        F.lit(0).alias("place"),
+        "0 AS place",
         *MATCH,
         "city",
-        F.get("dates", 0).alias("start_date"),
-        F.coalesce("outcome.winner", "outcome.result").alias("winner"),
-        F.get("innings.team", 0).alias("batting_first"),
-        F.get("innings.team", 1).alias("chasing"),
+        "get(dates, 0) AS start_date",
+        "coalesce(outcome.winner, outcome.result) AS winner",
+        "get(innings.team, 0) AS batting_first",
+        "get(innings.team, 1) AS chasing",
         "outcome.eliminator",
-        target["overs"].alias("target_overs"),
-        target["runs"].alias("target_runs"),
+        "get(innings.target, 1).overs AS target_overs",
+        "get(innings.target, 1).runs AS target_runs",
     )
 
 
 def registered_people(matches: DataFrame) -> DataFrame:
     """One row per registry entry, with the last team whose sheet lists the name, if any does."""
-    entries = matches.select(
-        *SOURCE, *MATCH, "sheets", F.posexplode("registry").alias("place", "name", "player_id")
+    listing_teams = "map_keys(map_filter(sheets, (team, names) -> array_contains(names, name)))"
+    return (
+        matches.selectExpr("*", "posexplode(registry) AS (place, name, player_id)")
+        .selectExpr("*", f"try_element_at({listing_teams}, -1) AS team")
+        .selectExpr(*SOURCE, "place", *ROSTER)
     )
-    listing = F.map_filter("sheets", lambda _, names: F.array_contains(names, F.col("name")))
-    team = F.try_element_at(F.map_keys(listing), F.lit(-1))
-    return entries.withColumn("team", team).select(*SOURCE, "place", *ROSTER)
 
 
 def roster(matches: DataFrame) -> DataFrame:
     """Who played for which team. Officials and substitutes are on no sheet and are left out."""
-    return registered_people(matches).where(F.isnotnull("team"))
+    return registered_people(matches).where("team IS NOT NULL")
 
 
 def regulation_innings(matches: DataFrame) -> DataFrame:
     """One row per innings other than super overs, with its ``overs`` still nested."""
-    played = F.posexplode(F.slice("innings", 1, REGULATION_INNINGS))
-    return matches.select("*", played.alias("innings_place", "played")).select(
-        "*", F.col("played.team").alias("team_batting"), "played.overs"
-    )
-
-
-def named_balls(matches: DataFrame) -> DataFrame:
-    """One row per ball, with its key and the ``ball`` as written, still naming people.
-
-    ``over`` is the document's own value; ``number`` is the place in the over, illegal balls too.
-    """
-    return (
-        regulation_innings(matches)
-        .select("*", F.posexplode("overs").alias("over_place", "bowled"))
-        .select("*", "bowled.over", F.posexplode("bowled.deliveries").alias("number", "ball"))
-        .withColumn("place", F.struct("innings_place", "over_place", "number"))
-    )
+    played = f"posexplode(slice(innings, 1, {REGULATION_INNINGS})) AS (innings_place, played)"
+    innings = matches.selectExpr("*", played)
+    return innings.selectExpr("*", "played.team AS team_batting", "played.overs")
 
 
 def balls(matches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -105,22 +88,25 @@ def balls(matches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     ``keep`` names further columns of the documents to copy to their balls.
     """
-    wickets = F.coalesce("ball.wickets", F.array())
-    return named_balls(matches).select(
+    keyed = _named_balls(matches).withColumns(
+        {"sequence": cricket.ball_sequence("over_place"), "match_id": cricket.match_id()}
+    )
+    wickets = "coalesce(ball.wickets, array())"
+    return keyed.selectExpr(
         *SOURCE,
         *keep,
-        "place",
+        _place(),
         *BALL,
-        cricket.ball_sequence("over_place").alias("sequence"),
-        *[_id_of(F.col("ball")[role]).alias(role) for role in BALL_PLAYERS],
-        F.col("ball.runs.extras").alias("extras"),
-        F.col("ball.runs.batter").alias("runs"),
-        F.col("ball.runs.total").alias("total_runs"),
-        F.array_size(wickets).alias("wickets"),
-        cricket.match_id().alias("match_id"),
-        F.isnotnull("ball.extras").alias("has_extras"),
-        *[or_zero(F.col("ball.extras")[kind]).alias(kind) for kind in EXTRA_KINDS],
-        F.transform(wickets, lambda wicket: F.struct(*_dismissal(wicket))).alias("dismissals"),
+        "sequence",
+        *[f"{_id_of(f'ball.{role}')} AS {role}" for role in BALL_PLAYERS],
+        "ball.runs.extras",
+        "ball.runs.batter AS runs",
+        "ball.runs.total AS total_runs",
+        f"array_size({wickets}) AS wickets",
+        "match_id",
+        "ball.extras IS NOT NULL AS has_extras",
+        *[f"coalesce(ball.extras.{kind}, 0) AS {kind}" for kind in EXTRA_KINDS],
+        f"transform({wickets}, wicket -> struct({', '.join(_dismissal())})) AS dismissals",
     )
 
 
@@ -131,51 +117,61 @@ def extras(matches: DataFrame) -> DataFrame:
 
 def dismissals(matches: DataFrame) -> DataFrame:
     """One row per dismissal, run-outs and retirements included."""
-    return _named_wickets(matches).select(*SOURCE, "place", *BALL, *_dismissal(F.col("wicket")))
+    return _named_wickets(matches).selectExpr(*SOURCE, _place("wicket_place"), *BALL, *_dismissal())
 
 
 def fielders(matches: DataFrame) -> DataFrame:
     """One row per fielder named in a dismissal, substitutes included."""
-    named = _named_wickets(matches).select(
-        "*", F.posexplode("wicket.fielders").alias("fielder_place", "fielder")
-    )
-    return named.select(
-        *SOURCE,
-        F.struct("place", "fielder_place").alias("place"),
-        *BALL,
-        _id_of(F.col("fielder.name")).alias("id"),
+    place = _place("wicket_place", "fielder_place")
+    return (
+        _named_wickets(matches)
+        .selectExpr("*", "posexplode(wicket.fielders) AS (fielder_place, fielder)")
+        .selectExpr(*SOURCE, place, *BALL, f"{_id_of('fielder.name')} AS id")
     )
 
 
 def mentions(matches: DataFrame) -> DataFrame:
     """One row each time a ball names someone, with their ``role``, ``name`` and ``player_id``."""
-    wickets = F.col("ball.wickets")
-    names_by_role = {
-        **{role: F.array(F.col("ball")[role]) for role in BALL_PLAYERS},
-        "player_out": wickets["player_out"],
-        "fielder": F.flatten(F.array_compact(wickets["fielders"]))["name"],
-    }
-    roles = [F.struct(F.lit(role), names.alias("names")) for role, names in names_by_role.items()]
+    names_by_role = """map(
+        'batter', array(ball.batter),
+        'bowler', array(ball.bowler),
+        'non_striker', array(ball.non_striker),
+        'player_out', ball.wickets.player_out,
+        'fielder', flatten(array_compact(ball.wickets.fielders)).name
+    )"""
     return (
-        named_balls(matches)
-        .select(*BALL, "registry", F.inline(F.array(*roles)).alias("role", "names"))
-        .withColumn("name", F.explode("names"))
-        .select(*BALL, "role", "name", _id_of(F.col("name")).alias("player_id"))
+        _named_balls(matches)
+        .selectExpr(*BALL, "registry", f"explode({names_by_role}) AS (role, names)")
+        .selectExpr("*", "explode(names) AS name")
+        .selectExpr(*BALL, "role", "name", f"{_id_of('name')} AS player_id")
     )
 
 
-def _named_wickets(matches: DataFrame) -> DataFrame:
+def _named_balls(matches: DataFrame) -> DataFrame:
+    """One row per ball, with its key and the ``ball`` as written, still naming people.
+
+    ``over`` is the document's own value; ``number`` is the place in the over, illegal balls too.
+    """
     return (
-        named_balls(matches)
-        .select("*", F.posexplode("ball.wickets").alias("wicket_place", "wicket"))
-        .withColumn("place", F.struct("place", "wicket_place"))
+        regulation_innings(matches)
+        .selectExpr("*", "posexplode(overs) AS (over_place, bowled)")
+        .selectExpr("*", "bowled.over", "posexplode(bowled.deliveries) AS (number, ball)")
     )
 
 
-def _dismissal(wicket: Column) -> tuple[Column, Column]:
-    return _id_of(wicket["player_out"]).alias("player_out"), wicket["kind"].alias("type")
+def _named_wickets(matches: DataFrame) -> DataFrame:
+    wickets = "posexplode(ball.wickets) AS (wicket_place, wicket)"
+    return _named_balls(matches).selectExpr("*", wickets)
+
+
+def _place(*within_ball: str) -> str:
+    return f"array({', '.join(('innings_place', 'over_place', 'number', *within_ball))}) AS place"
+
+
+def _dismissal() -> tuple[str, str]:
+    return f"{_id_of('wicket.player_out')} AS player_out", "wicket.kind AS type"
 
 
-def _id_of(name: Column) -> Column:
+def _id_of(name: str) -> str:
     """Names are not unique, so only the same file's registry can say who is meant."""
-    return F.try_element_at("registry", name)
+    return f"try_element_at(registry, {name})"

@@ -5,13 +5,12 @@ fielding side's goes to the bowler, less the fielders' share of a dismissal. The
 season's credits sum to zero. Nobody is credited with the step between the two innings.
 """
 
-import posixpath
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebox.analytics.innings import innings_of
 from scorebox.functions import cricket
+from scorebox.functions.cricket import EXTRA_KINDS
 from scorebox.functions.numbers import sum_if
 from scorebox.keys import BALL, INNINGS, MATCH
 from scorebox.models import win_chance
@@ -28,12 +27,11 @@ _DISCIPLINES = ("batting", "bowling", "fielding")
 
 
 def ball_swings(
-    delivery: DataFrame, extras: DataFrame, wickets: DataFrame, match: DataFrame, model_folder: str
+    delivery: DataFrame, extras: DataFrame, wickets: DataFrame, match: DataFrame
 ) -> DataFrame:
     """Each ball of the decided matches, with the ``swing`` in the batting side's win chance.
 
     The chances describe what happened rather than predict, so they are fitted on all those matches.
-    The two models, one for each innings, are saved in the folder.
     """
     decided = win_chance.decided_matches(match).where("batting_first <> chasing")
     decided = decided.dropna(subset=["target_runs", "target_overs"])
@@ -51,22 +49,19 @@ def ball_swings(
     states = checkpointed(
         join_on(balls, union_all(sides), INNINGS)
         .withColumn("legal", cricket.is_legal().cast("int"))
-        .select(
-            *BALL,
-            *("batter", "bowler", "dismissals", "total_runs", "legal", "wickets"),
-            *("won", "target_runs"),
-            total_so_far("total_runs").alias("score"),
-            (F.col("quota") - total_so_far("legal")).alias("balls_left"),
-            total_so_far("wickets").alias("wickets_down"),
+        .withColumns(
+            {
+                "score": total_so_far("total_runs"),
+                "balls_left": F.col("quota") - total_so_far("legal"),
+                "wickets_down": total_so_far("wickets"),
+            }
         )
+        .drop("sequence", "quota", *EXTRA_KINDS)
     )
-    return union_all(
-        _swings(states, chasing, posixpath.join(model_folder, name))
-        for name, chasing in (("first_innings", False), ("chase", True))
-    )
+    return _swings(states, chasing=False).union(_swings(states, chasing=True))
 
 
-def _swings(states: DataFrame, chasing: bool, model_folder: str) -> DataFrame:
+def _swings(states: DataFrame, chasing: bool) -> DataFrame:
     def features(score: str, balls_left: str, wickets_down: str) -> list[Column]:
         runs, *resources = map(F.expr, (score, balls_left, wickets_down))
         if chasing:
@@ -76,10 +71,9 @@ def _swings(states: DataFrame, chasing: bool, model_folder: str) -> DataFrame:
     after = features("score", "balls_left", "wickets_down")
     before = features("score - total_runs", "balls_left + legal", "wickets_down - wickets")
     balls = states.where(F.isnotnull("target_runs") == chasing)
-    WinModel.fit(balls, after).save(model_folder)
-    model = WinModel.load(model_folder)
-    scored = model.with_chance(model.with_chance(balls, before, "before"), after, "after")
-    return scored.selectExpr(*BALL, "batter", "bowler", "dismissals", "after - before AS swing")
+    model = WinModel.fit(balls, after)
+    swing = model.chance(after) - model.chance(before)
+    return balls.select(*BALL, "batter", "bowler", "dismissals", swing.alias("swing"))
 
 
 def season_credits(swings: DataFrame, fielders: DataFrame) -> DataFrame:
@@ -100,12 +94,11 @@ def season_credits(swings: DataFrame, fielders: DataFrame) -> DataFrame:
         join_on(swings, on_ball, BALL, "left")
         .select(*MATCH, F.inline(shares))
         .withColumn("player_id", F.explode("players"))
+        .groupBy(*MATCH, "player_id")
+        .agg(*[sum_if(F.col("discipline") == name, credit).alias(name) for name in _DISCIPLINES])
         .groupBy("season", "player_id")
-        .agg(
-            F.count_distinct(F.struct(*MATCH)).alias("match_count"),
-            *[sum_if(F.col("discipline") == name, credit).alias(name) for name in _DISCIPLINES],
-            F.sum(credit).alias("wins_added"),
-        )
+        .agg(F.count("*").alias("match_count"), *[F.sum(name).alias(name) for name in _DISCIPLINES])
+        .withColumn("wins_added", sum(map(F.col, _DISCIPLINES)))
         .withColumn("shortfall", -F.col("wins_added"))
     )
     ranked = OrderedGroups.of(seasons, ["season"], ("shortfall", "player_id"))

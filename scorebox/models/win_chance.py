@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,10 +42,11 @@ class WinModel:
         """Write the model to a folder that does not exist yet."""
         self.regression.save(folder)
 
-    def with_chance(self, states: DataFrame, features: Sequence[Column], name: str) -> DataFrame:
-        """Add the batting side's chance of winning under the given name."""
-        scored = self.regression.transform(training.with_features(states, features))
-        return scored.select(*states.columns, vector_to_array(F.col("probability"))[1].alias(name))
+    def chance(self, features: Sequence[Column]) -> Column:
+        """The batting side's chance of winning, as a plain expression that needs no vectors."""
+        terms = zip(self.regression.coefficients.toArray().tolist(), features, strict=True)
+        log_odds = sum((weight * feature for weight, feature in terms), self.regression.intercept)
+        return 1 / (1 + F.exp(-log_odds))
 
 
 def chase_features(runs_needed: Column, balls_left: Column, wickets_down: Column) -> list[Column]:
@@ -87,5 +87,5 @@ def score_later_chases(
     earlier, later = training.split_by_date(states.withColumnRenamed("chase_won", "won"), cutoff)
     features = chase_features(F.col("runs_needed"), F.col("balls_left"), F.col("wickets_down"))
     WinModel.fit(earlier, features).save(model_folder)
-    scored = WinModel.load(model_folder).with_chance(later, features, "win_chance")
-    return scored.select(*BALL, "won", "win_chance")
+    chance = WinModel.load(model_folder).chance(features)
+    return later.select(*BALL, "won", chance.alias("win_chance"))

@@ -5,6 +5,7 @@ acceleration (Walker and Ni, 2011) instead continues from the blend of recent re
 cancel best. The vectors stay distributed; only their inner products leave the executors.
 """
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -26,7 +27,8 @@ _RIDGE = 1e-13
 class _History:
     """Per node, recent ``results`` of the step and their ``errors``, newest first.
 
-    ``products`` holds the inner products of those error vectors.
+    ``products`` holds the inner products of the errors that are in use. The lists are always of
+    full length, so that every step has the same plan and Spark reuses its generated code.
     """
 
     rows: DataFrame
@@ -41,8 +43,8 @@ class _History:
         scale = 1 / np.sqrt(np.diag(self.products))
         cosines = self.products * np.outer(scale, scale)
         weights = scale * np.linalg.solve(cosines + _RIDGE * np.eye(len(scale)), scale)
-        # An array of weights, unlike separate numbers, lets Spark reuse its generated code.
-        literal = ", ".join(f"{weight!r}D" for weight in (weights / weights.sum()).tolist())
+        weights = np.pad(weights / weights.sum(), (0, _MEMORY - len(weights)))
+        literal = ", ".join(f"{weight!r}D" for weight in weights.tolist())
         terms = f"zip_with(results, array({literal}), (result, weight) -> result * weight)"
         return self.rows.withColumn("value", F.expr(f"reduce({terms}, 0D, (a, b) -> a + b)"))
 
@@ -74,26 +76,26 @@ def fixed_point(
 
 
 def _without_history(values: DataFrame) -> DataFrame:
-    nothing = F.array().cast("array<double>")
-    return values.withColumns({"results": nothing, "errors": nothing})
+    zeros = F.array_repeat(F.lit(0.0), _MEMORY)
+    return values.withColumns({"results": zeros, "errors": zeros})
 
 
 def _advance(
     guess: DataFrame, step: Callable[[DataFrame], DataFrame], products: np.ndarray
 ) -> tuple[_History, float]:
     """Take one step, and measure its error against the earlier ones in the same pass."""
-    kept = min(len(products), _MEMORY - 1)
-    stepped = step(guess.select("node", "value")).withColumnRenamed("value", "result")
+    stepped = step(guess.select("node", "value")).toDF("node", "result")
     extended = guess.join(stepped, "node").selectExpr(
         "node",
-        f"array_prepend(slice(results, 1, {kept}), result) AS results",
-        f"array_prepend(slice(errors, 1, {kept}), result - value) AS errors",
+        f"array_prepend(slice(results, 1, {_MEMORY - 1}), result) AS results",
+        f"array_prepend(slice(errors, 1, {_MEMORY - 1}), result - value) AS errors",
     )
+    sums = ", ".join(f"coalesce(sum(errors[0] * errors[{age}]), 0)" for age in range(_MEMORY))
     rows, measures = saved_and_measured(
         extended,
-        largest_move=F.expr("coalesce(max(abs(errors[0]) / greatest(1, abs(results[0]))), 0D)"),
-        **{f"product_{age}": F.expr(f"sum(errors[0] * errors[{age}])") for age in range(kept + 1)},
+        largest_move=F.expr("coalesce(max(abs(errors[0]) / greatest(1, abs(results[0]))), 0)"),
+        products=F.expr(f"to_json(array({sums}))"),
     )
-    grown = np.pad(products[:kept, :kept], (1, 0))
-    grown[0, :] = grown[:, 0] = [measures[f"product_{age}"] or 0.0 for age in range(kept + 1)]
+    grown = np.pad(products, (1, 0))[:_MEMORY, :_MEMORY]
+    grown[0, :] = grown[:, 0] = json.loads(measures["products"])[: len(grown)]
     return _History(rows, grown), measures["largest_move"]

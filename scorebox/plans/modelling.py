@@ -97,5 +97,5 @@ def ball_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def win_probability_added(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each season's players, ranked by how far they swung matches their side's way."""
     tables = read_tables(spark, data_dir, "db_delivery", "db_extras", "db_wickets", "db_match")
-    swings = win_added.ball_swings(*tables, new_folder(spark, "model"))
+    swings = win_added.ball_swings(*tables)
     return win_added.season_credits(swings, read_table(spark, data_dir, "db_fielders"))

@@ -83,7 +83,7 @@ def _dismissals_on_ball() -> Column:
     return F.when(first > 0, F.slice("_wickets", first, count)["row"]).otherwise(F.array())
 
 
-def _balls_of(details: DataFrame, delivery: DataFrame) -> DataFrame:
+def deliveries_of(details: DataFrame, delivery: DataFrame) -> DataFrame:
     """The few deliveries that have a row in ``details``; a semi-join never broadcasts them all."""
     return join_on(delivery, details.select(*BALL).distinct(), BALL, "left_semi")
 
@@ -91,14 +91,14 @@ def _balls_of(details: DataFrame, delivery: DataFrame) -> DataFrame:
 def extras_with_balls(delivery: DataFrame, extras: DataFrame) -> DataFrame:
     """Each extras row with its ball's batter, bowler and runs, marked as wide or no-ball."""
     values = ("batter", "bowler", "runs", "extras")
-    balls = ball_rows(_balls_of(extras, delivery), values, extras).drop("sequence")
+    balls = ball_rows(deliveries_of(extras, delivery), values, extras).drop("sequence")
     return balls.withColumns({"is_wide": cricket.is_wide(), "is_noball": cricket.is_noball()})
 
 
 def dismissals_with_balls(delivery: DataFrame, wickets: DataFrame) -> DataFrame:
     """Each dismissal with its ball's batter and bowler, and whether the bowler is credited."""
     return (
-        ball_rows(_balls_of(wickets, delivery), ("batter", "bowler"), wickets=wickets)
+        ball_rows(deliveries_of(wickets, delivery), ("batter", "bowler"), wickets=wickets)
         .select(*BALL, F.inline("dismissals"), "batter", "bowler")
         .withColumn("credited", cricket.is_credited(F.col("type")))
     )

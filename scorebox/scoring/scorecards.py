@@ -10,36 +10,36 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebox.functions import cricket
-from scorebox.functions.numbers import or_zero, sum_if
+from scorebox.functions.numbers import or_zero
 from scorebox.keys import INNINGS, MATCH
 from scorebox.operators.relational import join_on
 from scorebox.scoring.balls import BALL_PLAYERS, ball_rows
 
 ROSTER = ("name", "player_id", *MATCH, "team")
 
-# The scorecard's figures, in the order of the player_match table.
-COUNTED_FIGURES = (
-    "runs_scored",
-    "runs_conceded",
-    "wides",
-    "noballs",
-    "fours_scored",
-    "fours_conceded",
-    "sixes_scored",
-    "sixes_conceded",
-    "balls_faced",
-    "balls_delivered",
-    "wickets",
-    "out",
-)
-FIGURES = (*COUNTED_FIGURES, "position")
-
 # The values of the delivery table that the figures come from.
 SCORED_VALUES = (*BALL_PLAYERS, "runs")
 
 # A person's role on a ball. Everyone dismissed on it comes after the bowler.
 STRIKER, NON_STRIKER, BOWLER = range(3)
 
+# The scorecard's figures as aggregates over role rows, in the order of the player_match table.
+COUNTED_FIGURES = {
+    "runs_scored": f"sum(IF(role = {STRIKER}, runs, 0))",
+    "runs_conceded": f"sum(IF(role = {BOWLER}, charged, 0))",
+    "wides": f"sum(IF(role = {BOWLER}, wides, 0))",
+    "noballs": f"sum(IF(role = {BOWLER}, noballs, 0))",
+    "fours_scored": f"count_if(role = {STRIKER} AND runs = 4)",
+    "fours_conceded": f"count_if(role = {BOWLER} AND runs = 4)",
+    "sixes_scored": f"count_if(role = {STRIKER} AND runs = 6)",
+    "sixes_conceded": f"count_if(role = {BOWLER} AND runs = 6)",
+    "balls_faced": f"sum(IF(role = {STRIKER}, counted, 0))",
+    "balls_delivered": f"sum(IF(role = {BOWLER}, counted, 0))",
+    "wickets": f"sum(IF(role = {BOWLER}, credited, 0))",
+    "out": f"max(INT(role > {BOWLER}))",
+}
+FIGURES = (*COUNTED_FIGURES, "position")
+
 
 def crease_appearances(balls: DataFrame) -> DataFrame:
     """Two rows per ball, one for each end, so that a batter who never faces is still seen."""
@@ -48,10 +48,9 @@ def crease_appearances(balls: DataFrame) -> DataFrame:
 
 def first_seen() -> list[Column]:
     """Aggregates over role rows: the first ball at either end, and the first on strike."""
-    role, sequence = F.col("role"), F.col("sequence")
     return [
-        F.min(F.when(role <= NON_STRIKER, sequence)).alias("first_ball"),
-        F.min(F.when(role == STRIKER, sequence)).alias("first_on_strike"),
+        F.expr(f"min(IF(role <= {NON_STRIKER}, sequence, NULL)) AS first_ball"),
+        F.expr(f"min(IF(role = {STRIKER}, sequence, NULL)) AS first_on_strike"),
     ]
 
 
@@ -76,25 +75,12 @@ def player_figures(balls: DataFrame, keys: Sequence[str]) -> DataFrame:
         }
     )
     involved = F.concat(F.array("batter", "non_striker", "bowler"), "dismissals.player_out")
-    role, runs = F.col("role"), F.col("runs")
-    batting, bowling = role == STRIKER, role == BOWLER
     return (
         _by_role(scored, involved)
         .groupBy(*keys, "player_id")
         .agg(
-            sum_if(batting, runs).alias("runs_scored"),
-            sum_if(bowling, F.col("charged")).alias("runs_conceded"),
-            sum_if(bowling, F.col("wides")).alias("wides"),
-            sum_if(bowling, F.col("noballs")).alias("noballs"),
-            F.count_if(batting & (runs == 4)).alias("fours_scored"),
-            F.count_if(bowling & (runs == 4)).alias("fours_conceded"),
-            F.count_if(batting & (runs == 6)).alias("sixes_scored"),
-            F.count_if(bowling & (runs == 6)).alias("sixes_conceded"),
-            sum_if(batting, F.col("counted")).alias("balls_faced"),
-            sum_if(bowling, F.col("counted")).alias("balls_delivered"),
-            sum_if(bowling, F.col("credited")).alias("wickets"),
-            F.max((role > BOWLER).cast("int")).alias("out"),
-            F.bool_or(batting | bowling).alias("faced_or_bowled"),
+            *[F.expr(f"{aggregate} AS {figure}") for figure, aggregate in COUNTED_FIGURES.items()],
+            F.expr(f"bool_or(role IN ({STRIKER}, {BOWLER})) AS faced_or_bowled"),
             *first_seen(),
         )
     )
@@ -102,10 +88,14 @@ def player_figures(balls: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def match_figures(balls: DataFrame) -> DataFrame:
     """All 13 figures per match and ``player_id``, for everyone involved in a ball."""
-    by_innings = player_figures(balls, INNINGS).withColumn("position", batting_position())
-    across_innings = {"out": F.max, "position": F.min}
-    return by_innings.groupBy(*MATCH, "player_id").agg(
-        *[across_innings.get(figure, F.sum)(figure).alias(figure) for figure in FIGURES]
+    across_innings = {**dict.fromkeys(FIGURES, "sum"), "out": "max", "position": "min"}
+    return (
+        player_figures(balls, INNINGS)
+        # One shuffle by match serves both the window over each innings and the totals.
+        .repartition(*MATCH)
+        .withColumn("position", batting_position())
+        .groupBy(*MATCH, "player_id")
+        .agg(*[F.expr(f"{total}({name}) AS {name}") for name, total in across_innings.items()])
     )
 
 
@@ -122,7 +112,7 @@ def zero_filled(figures: DataFrame) -> DataFrame:
 def scorecards(roster: DataFrame, balls: DataFrame) -> DataFrame:
     """The roster with 13 integer figures added, given ball rows."""
     figures = zero_filled(roster_with_figures(roster, balls))
-    return figures.withColumns({figure: F.col(figure).cast("int") for figure in FIGURES})
+    return figures.withColumns({figure: F.expr(f"INT({figure})") for figure in FIGURES})
 
 
 def scorecards_from_tables(

@@ -1,7 +1,7 @@
 """Small metadata operations on any file system that the session can read."""
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -29,6 +29,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def input_files(rows: DataFrame) -> list[str]:
+    """Like ``rows.inputFiles()``, but fetched from the JVM in one call instead of one per file."""
+    strings = rows.sparkSession._jvm.org.apache.hadoop.util.StringUtils
+    return strings.join("\r\n", rows._jdf.inputFiles()).splitlines()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file."""
     file_system, location = _locate(spark, path)

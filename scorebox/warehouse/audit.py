@@ -1,16 +1,14 @@
 """Check the keys, links and totals that the stored tables cannot declare."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebox.functions.cricket import EXTRA_KINDS
-from scorebox.functions.numbers import or_zero
 from scorebox.keys import BALL, MATCH
-from scorebox.operators.parallel import spread
 from scorebox.operators.relational import join_on, union_all
-from scorebox.scoring.balls import BALL_COUNTS, BALL_PLAYERS, ball_rows
+from scorebox.scoring.balls import BALL_COUNTS, BALL_PLAYERS, ball_rows, deliveries_of
 from scorebox.sources.scratch import checkpointed
 
 _BALL_DETAILS = ("wickets", "extras", "fielder_wickets")
@@ -24,80 +22,50 @@ def broken_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     - ``no_ball``: its ball is not in the delivery table.
     - ``no_dismissal``: a fielder on a ball that is not in the wickets table.
     - ``not_on_roster``: a ball whose batter, bowler or non-striker is not on the match's roster.
-
-    Rather than one anti-join per rule, all tables are tallied together per ball and per match.
     """
-    trios = checkpointed(_tally_balls(tables))
-    parts = [
-        trios.drop(*BALL_PLAYERS),
-        _off_roster(trios, tables["player_match"]),
-        *[_tally_rows(tables[name], name, MATCH) for name in ("match", "player_match")],
-    ]
-    tallies = _summed(union_all(parts), MATCH)
-    orphaned = F.col("match") == 0
-    counts = {
-        **{(name, "copy"): F.col(f"{name}_copies") for name in tables},
-        **{(name, "no_match"): F.when(orphaned, F.col(name)) for name in tables if name != "match"},
-        **{(name, "no_ball"): F.col(f"{name}_no_ball") for name in _BALL_DETAILS},
-        ("fielder_wickets", "no_dismissal"): F.col("no_dismissal"),
-        ("delivery", "not_on_roster"): F.col("not_on_roster"),
-    }
-    findings = [
-        F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), n.alias("bad_rows"))
-        for (table, rule), n in counts.items()
-    ]
-    return (
-        tallies.select(F.inline(F.array(*findings)), *MATCH)
-        .where("bad_rows > 0")
-        .select("table_name", "rule", *MATCH, "bad_rows")
+    delivery = tables["delivery"]
+    # Distinct balls are only needed as a count per match and trio of players, which is far smaller.
+    trios = checkpointed(ball_rows(delivery, BALL_PLAYERS).groupBy(*MATCH, *BALL_PLAYERS).count())
+    others = checkpointed(
+        _labelled({name: rows.distinct() for name, rows in tables.items() if name != "delivery"})
     )
+    distinct = union_all([others, _labelled({"delivery": trios})])
+    details = others.where(F.col("table_name").isin(*_BALL_DETAILS))
+    fielders = others.where("table_name = 'fielder_wickets'")
+    breaking = {
+        "copy": union_all([_labelled(tables), distinct.withColumn("count", -F.col("count"))]),
+        "no_match": _not_in(_per_match(distinct), tables["match"], MATCH),
+        "no_ball": _not_in(details, deliveries_of(details, delivery), BALL),
+        "no_dismissal": _not_in(fielders, tables["wickets"], BALL),
+        "not_on_roster": _labelled({"delivery": _off_roster(trios, tables["player_match"])}),
+    }
+    findings = union_all(rows.withColumn("rule", F.lit(rule)) for rule, rows in breaking.items())
+    return _per_match(findings, "rule").where("count > 0").withColumnRenamed("count", "bad_rows")
 
 
-def _tally_rows(rows: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
-    """Per distinct row: its keys, 1 in a column named for the table, and its further copies."""
-    counted = rows.groupBy(*rows.columns).count()
-    return counted.select(*keys, F.lit(1).alias(name), (F.col("count") - 1).alias(f"{name}_copies"))
+def _labelled(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The keys of the rows, with their ``table_name`` and the ``count`` of rows each stands for."""
+    return union_all(
+        rows.select(
+            F.lit(name).alias("table_name"),
+            *[key for key in BALL if key in rows.columns],
+            "count" if "count" in rows.columns else F.lit(1).alias("count"),
+        )
+        for name, rows in tables.items()
+    )
 
 
-def _summed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    tallies = [name for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*[or_zero(F.sum(name)).alias(name) for name in tallies])
+def _per_match(rows: DataFrame, *also: str) -> DataFrame:
+    return rows.groupBy("table_name", *also, *MATCH).agg(F.sum("count").alias("count"))
 
 
-def _tally_balls(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The tallies of the four ball tables, per match and trio of batter, bowler and non-striker."""
-    details = [_tally_rows(tables[name], name, BALL) for name in _BALL_DETAILS]
-    stored = tables["delivery"].select(*BALL, *BALL_PLAYERS, F.lit(True).alias("stored"))
-    tallies = [name for detail in details for name in detail.columns if name not in BALL]
-    balls = (
-        spread(union_all([stored, *details]), *MATCH)
-        .groupBy(*BALL)
-        .agg(
-            *[F.first(role, ignorenulls=True).alias(role) for role in BALL_PLAYERS],
-            F.least(F.count("stored"), F.lit(1)).alias("delivery"),
-            F.greatest(F.count("stored") - 1, F.lit(0)).alias("delivery_copies"),
-            *[F.sum(name).alias(name) for name in tallies],
-        )
-    )
-    no_ball = F.col("delivery") == 0
-    orphans = {
-        **{f"{name}_no_ball": F.when(no_ball, F.col(name)) for name in _BALL_DETAILS},
-        "no_dismissal": F.when(F.isnull("wickets"), F.col("fielder_wickets")),
-    }
-    by_ball = balls.withColumns(orphans).drop("team_batting", "over", "number")
-    return _summed(by_ball, (*MATCH, *BALL_PLAYERS))
+def _not_in(rows: DataFrame, table: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    return join_on(rows, table.select(*keys).distinct(), keys, "left_anti")
 
 
 def _off_roster(trios: DataFrame, roster: DataFrame) -> DataFrame:
-    player = (*MATCH, "player_id")
-    stored = trios.where("delivery > 0")
-    involved = stored.withColumn("player_id", F.explode(F.array(*BALL_PLAYERS)))
-    return (
-        join_on(involved, roster.select(*player).distinct(), player, "left_anti")
-        .select(*MATCH, *BALL_PLAYERS, F.col("delivery").alias("not_on_roster"))
-        .distinct()
-        .drop(*BALL_PLAYERS)
-    )
+    involved = trios.withColumn("player_id", F.explode(F.array(*BALL_PLAYERS)))
+    return _not_in(involved, roster, (*MATCH, "player_id")).drop("player_id").distinct()
 
 
 def unreconciled_balls(delivery: DataFrame, extras: DataFrame, wickets: DataFrame) -> DataFrame:

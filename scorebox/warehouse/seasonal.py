@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scorebox.ingest.dataset import Archive, match_tables
+from scorebox.ingest.dataset import Archive, match_table, match_tables
 from scorebox.ingest.flatten import MATCH_TABLES
 from scorebox.ingest.validation import FILE_VERSION, load_matches
 from scorebox.sources.scratch import new_folder
@@ -66,9 +66,11 @@ class SeasonalPublication:
 
     def write(self, seasons: Sequence[str], names: Sequence[str]) -> None:
         """Replace some seasons in the named tables, without noting them as finished."""
-        tables = match_tables(self._matches.where(F.col("season").isin(*seasons)))
-        database = self._database
-        database.for_each(names, lambda name: database.replace_seasons(name, seasons, tables[name]))
+        matches = self._matches.where(F.col("season").isin(*seasons))
+        self._database.for_each(
+            names,
+            lambda name: self._database.replace_seasons(name, seasons, match_table(matches, name)),
+        )
 
     def _steps(self, seasons: Sequence[str]) -> Iterator[list[str]]:
         step, size = [], 0

@@ -19,6 +19,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from scorebox.keys import MATCH
 from scorebox.sources import filesystem
 
+Change = Callable[[DataFrame], DataFrame]
+
 SEASON = "season"
 SHARD = "storage_shard"
 
@@ -129,7 +131,7 @@ class StoredTable:
         partitions = self._partitions_of(self._stored().where(in_scope))
         self._overwrite(partitions, self._arranged(rows, within=in_scope))
 
-    def rewrite(self, touching: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(self, touching: DataFrame, change: Change) -> None:
         """Pass the rows of some partitions through ``change`` and store the result in their place.
 
         Those are the partitions that the rows of ``touching`` belong in, or all of them if it lacks

@@ -137,9 +137,9 @@ def test_styles_are_tight_and_numbered_by_scoring_rate(spark, sample_folder):
     assert (np.diff(means @ list(SHARES.values())) > 0).all()
 
 
-def test_swings_follow_the_play_and_add_up_to_the_result(spark, sample_folder, tmp_path):
+def test_swings_follow_the_play_and_add_up_to_the_result(spark, sample_folder):
     tables = read_tables(spark, sample_folder, "db_delivery", "db_extras", "db_wickets", "db_match")
-    swings = win_added.ball_swings(*tables, str(tmp_path / "models")).select(*BALL, "swing")
+    swings = win_added.ball_swings(*tables).select(*BALL, "swing")
     facts = query(
         sample_folder,
         """SELECT b.season, b.match_number, team_batting, "over", number,
