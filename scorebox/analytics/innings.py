@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebox.functions import cricket
-from scorebox.functions.cricket import BALLS_PER_OVER, EXTRA_KINDS
+from scorebox.functions.cricket import BALLS_PER_OVER, EXTRA_KINDS, TIE, WICKETS_PER_INNINGS
 from scorebox.functions.numbers import or_zero, rate, sum_if
 from scorebox.keys import BALL, BALL_ORDER, INNINGS, MATCH
 from scorebox.operators.relational import join_on, with_rank
@@ -98,6 +98,30 @@ def chases(delivery: DataFrame, extras: DataFrame, match: DataFrame, *keep: str)
     return states.withColumn("required_rate", F.when(F.col("runs_needed") > 0, required))
 
 
+def margins(delivery: DataFrame, extras: DataFrame, match: DataFrame) -> DataFrame:
+    """The result that each chase's balls imply, its margin, and whether the recorded one agrees.
+
+    A successful chase wins ``by_wickets`` with ``balls_left``; a failed one loses ``by_runs``.
+    """
+    quota = cricket.overs_as_balls(F.col("target_overs")).alias("quota")
+    with_target = match.where(F.isnotnull("target_runs"))
+    targets = innings_of(with_target, "chasing", "batting_first", "winner", "target_runs", quota)
+    runs_short = F.col("target_runs") - F.col("total_runs") - 1
+    chased, defended = runs_short < 0, runs_short > 0
+    implied = (
+        F.when(chased, F.col("team_batting")).when(defended, F.col("batting_first")).otherwise(TIE)
+    )
+    return join_on(totals(delivery, extras), targets, INNINGS).select(
+        *MATCH,
+        "winner",
+        implied.alias("winner_by_balls"),
+        F.when(defended, runs_short).alias("by_runs"),
+        F.when(chased, WICKETS_PER_INNINGS - F.col("wickets")).alias("by_wickets"),
+        F.when(chased, F.col("quota") - F.col("legal_balls")).alias("balls_left"),
+        implied.eqNullSafe(F.col("winner")).alias("agrees"),
+    )
+
+
 def batting_order(delivery: DataFrame) -> DataFrame:
     """Each innings' batters in order of arrival, with the ball and the score they came in at."""
     entry = {

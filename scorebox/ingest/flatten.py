@@ -1,6 +1,6 @@
 """Unnest match documents into relational rows. Nothing here shuffles.
 
-Each function takes sound documents, one per match. Besides its table's columns it keeps the source
+Each function takes sound documents, one per match. Those that make a table also keep the source
 file and ``place``, which orders the rows as the document does; :func:`as_table` drops those.
 """
 
@@ -130,6 +130,25 @@ def fielders(matches: DataFrame) -> DataFrame:
     )
 
 
+def super_overs(matches: DataFrame) -> DataFrame:
+    """The score of each innings after the second. No field is required there; absent counts 0."""
+    later = f"slice(innings, {REGULATION_INNINGS + 1}, size(innings))"
+    bowled = "array_compact(coalesce(flatten(array_compact(played.overs.deliveries)), array()))"
+    return (
+        matches.selectExpr(*MATCH, "outcome.eliminator", f"posexplode({later}) AS (place, played)")
+        .selectExpr("*", f"{bowled} AS balls")
+        .selectExpr(
+            *MATCH,
+            "place + 1 AS turn",
+            "played.team AS team_batting",
+            "size(balls) AS deliveries",
+            "reduce(balls, 0L, (sum, ball) -> sum + coalesce(ball.runs.total, 0)) AS total_runs",
+            "size(flatten(array_compact(balls.wickets))) AS wickets",
+            "played.team = eliminator AS won",
+        )
+    )
+
+
 def mentions(matches: DataFrame) -> DataFrame:
     """One row each time a ball names someone, with their ``role``, ``name`` and ``player_id``."""
     names_by_role = """map(

@@ -74,8 +74,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while count:
         smallest = open_links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("target"))
         merges = follow_pointers(smallest)
-        labels = _renamed(labels, "component", merges)
-        contracted = _renamed(_renamed(open_links, "a", merges), "b", merges)
+        labels = relabelled(labels, "component", merges)
+        contracted = relabelled(relabelled(open_links, "a", merges), "b", merges)
         open_links, count = _save_counted(_distinct_links(contracted))
     return labels.select("node", "component")
 
@@ -85,7 +85,8 @@ def _distinct_links(links: DataFrame) -> DataFrame:
     return ordered.where("a <> b").distinct()
 
 
-def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+def relabelled(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+    """Replace each value of a column that is a ``node`` of the merges by its ``end``."""
     ends = merges.select(F.col("node").alias(column), "end")
     return rows.join(ends, column, "left").withColumn(column, F.coalesce("end", column)).drop("end")
 

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebox.functions.cricket import NO_RESULT
+from scorebox.ingest.dataset import match_table, roster_table
 from scorebox.ingest.flatten import MATCH_TABLES
+from scorebox.ingest.validation import load_matches
 from scorebox.keys import MATCH
+from scorebox.operators.relational import join_on, union_all
 from scorebox.plans import _inputs
 from scorebox.scoring.scorecards import scorecards_from_tables
 from scorebox.sources.tables import SNAPSHOT_NAMES, read_snapshot, read_table, read_tables
@@ -139,6 +142,25 @@ def people_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _inputs.new_database(spark, {"player_history": history}).table("player_history")
 
 
+def names_on_match_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The team sheets of the match files, with each player's register name as it was that day."""
+    matches = load_matches(read_table(spark, data_dir, "match_files"))
+    dates = match_table(matches, "match").select(*MATCH, "start_date")
+    sheets = join_on(roster_table(matches), dates, MATCH)
+    return register.with_name_of_the_day(sheets, people_history(spark, data_dir))
+
+
+def apply_merged_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the stored tables to use surviving ids; count each id's uses in each afterwards."""
+    database = _restored(spark, data_dir, *register.ID_COLUMNS)
+    register.apply_merges(database, read_table(spark, data_dir, "people_changes"))
+    uses = union_all(
+        database.table(name).select(F.lit(name), F.explode(F.array(*ids))).toDF("table_name", "id")
+        for name, ids in register.ID_COLUMNS.items()
+    )
+    return uses.groupBy("table_name", "id").agg(F.count("*").alias("uses"))
+
+
 def compact_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the six tables without their copies, by season; count rows before and after."""
     snapshot = read_snapshot(spark, data_dir, *MATCH_TABLES)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebox.functions.numbers import or_zero
-from scorebox.ingest import dataset, documents, revisions, validation
+from scorebox.ingest import dataset, documents, flatten, revisions, validation
 from scorebox.ingest.dataset import CSV_NAMES, REGISTER_FILE, Dataset
 from scorebox.ingest.documents import FILE
 from scorebox.keys import BALL, MATCH
@@ -93,6 +93,11 @@ def fielder_wicket_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset.match_table(_inputs.matches(spark, data_dir), "fielder_wickets")
 
 
+def super_over_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The super overs that settled ties, which the seven tables leave out."""
+    return flatten.super_overs(_inputs.matches(spark, data_dir))
+
+
 def player_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw match files to the 13-figure scorecard of every player in every match."""
     matches = validation.load_matches(read_table(spark, data_dir, "match_files"))

@@ -44,6 +44,11 @@ def chase_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return innings.chases(*read_tables(spark, data_dir, "db_delivery", "db_extras", "db_match"))
 
 
+def match_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each match's margin of victory by its balls, and whether the recorded winner agrees."""
+    return innings.margins(*read_tables(spark, data_dir, "db_delivery", "db_extras", "db_match"))
+
+
 def fall_of_wickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score at which each wicket fell."""
     return innings.fall_of_wickets(*read_tables(spark, data_dir, "db_delivery", "db_wickets"))

@@ -5,13 +5,22 @@ from pyspark.sql import functions as F
 
 from scorebox.functions.numbers import or_zero
 from scorebox.keys import MATCH
-from scorebox.operators.graphs import follow_pointers
+from scorebox.operators.graphs import follow_pointers, relabelled
 from scorebox.operators.ordered_groups import OrderedGroups
-from scorebox.operators.relational import latest, union_all
+from scorebox.operators.relational import join_on, latest, union_all
 from scorebox.scoring.balls import BALL_PLAYERS, ball_rows
 from scorebox.sources.scratch import checkpointed
 from scorebox.warehouse.database import Database
 
+# The columns that hold people's ids, by table.
+ID_COLUMNS = {
+    "player_match": ("player_id",),
+    "delivery": BALL_PLAYERS,
+    "wickets": ("player_out",),
+    "fielder_wickets": ("id",),
+}
+_SECONDS_PER_DAY = 86_400
+
 
 def with_name(rows: DataFrame, people: DataFrame, id_column: str = "player_id") -> DataFrame:
     """Add the register's ``name`` for an id, right after the id; null for the unlisted."""
@@ -75,15 +84,64 @@ def name_history(people: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def with_name_of_the_day(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """Add the ``version`` and ``register_name`` that a ``player_id`` had as ``start_date`` began.
+
+    This is an as-of join with :func:`name_history`. Days are sorted in among a person's periods and
+    the periods begun so far are counted, so a person's rows and periods are never paired up.
+    """
+    dawn = F.timestamp_seconds(F.unix_date("start_date").cast("long") * _SECONDS_PER_DAY)
+    periods = history.withColumnsRenamed({"identifier": "player_id", "name": "register_name"})
+    days = rows.select("player_id", "start_date").where(F.isnotnull("start_date")).distinct()
+    moments = union_all(
+        [
+            periods.select("player_id", F.col("valid_from").alias("moment")),
+            days.withColumn("moment", dawn),
+        ]
+    )
+    named_days = (
+        OrderedGroups.of(moments, ["player_id"], ("moment", "start_date"))
+        .with_running_totals(version=F.isnull("start_date").cast("int"))
+        .rows.where(F.isnotnull("start_date"))
+        .join(periods, ["player_id", "version"])
+        .where("valid_to IS NULL OR moment < valid_to")
+        .select("player_id", "start_date", F.col("version").cast("int"), "register_name")
+    )
+    return join_on(rows, named_days, ("player_id", "start_date"), "left")
+
+
+def _survivors(changes: DataFrame) -> DataFrame:
+    pointers = final_changes(changes).where(F.isnotnull("merged_into"))
+    return follow_pointers(pointers.select("identifier", "merged_into").toDF("node", "target"))
+
+
+def apply_merges(database: Database, changes: DataFrame) -> None:
+    """Replace merged ids in the match tables by their survivors, so that split careers join up.
+
+    Ids whose merges loop stay as they are. Safe to repeat. Rescore afterwards if two merged ids may
+    have appeared in the same match.
+    """
+    survivors = _survivors(changes).where(F.isnotnull("end")).select("node", "end")
+
+    def rewrite(name: str) -> None:
+        def with_survivors(rows: DataFrame) -> DataFrame:
+            for column in ID_COLUMNS[name]:
+                rows = relabelled(rows, column, survivors)
+            return rows
+
+        mentions = database.table(name).withColumn("node", F.explode(F.array(*ID_COLUMNS[name])))
+        per_match = mentions.select(*MATCH, "node").distinct()
+        database.rewrite(name, per_match.join(survivors, "node", "left_semi"), with_survivors)
+
+    database.for_each(ID_COLUMNS, rewrite)
+
+
 def merged_ids(changes: DataFrame, delivery: DataFrame) -> DataFrame:
     """For each id that was merged away: the id that survives, and the balls still using the old.
 
     A chain of merges that runs into a loop has no survivor and is marked ``looped``.
     """
-    pointers = final_changes(changes).select(
-        F.col("identifier").alias("node"), F.col("merged_into").alias("target")
-    )
-    ends = follow_pointers(pointers.where(F.isnotnull("target")))
+    ends = _survivors(changes)
     on_ball = F.explode(F.array_distinct(F.array(*BALL_PLAYERS))).alias("node")
     uses = ball_rows(delivery, BALL_PLAYERS).select(on_ball).groupBy("node").count()
     return ends.join(uses, "node", "left").select(

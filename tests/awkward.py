@@ -122,7 +122,7 @@ def _change(chance, change_id):
         **_line(chance),
         "name": chance.choice([None, "", "A"]),
         "change_id": change_id,
-        "changed_at": at(chance.randrange(8)),
+        "changed_at": at(chance.randrange(8) * 12 * 3600),
         "identifier": chance.choice(PEOPLE),
         "deleted": chance.random() < 0.3,
         "merged_into": chance.choice([*PEOPLE, "gone", None, None]),
@@ -173,7 +173,7 @@ def _document(chance):
             "season": chance.choice([2019, *SEASONS]),
             "event": {"match_number": number, "stage": chance.choice([None, "Final"])},
             "city": chance.choice(TEXTS),
-            "dates": chance.choice([None, [], ["2020-03-02", "2020-03-01"]]),
+            "dates": chance.choice([None, [], ["2026-04-04", "2026-04-01"], ["2026-04-02"]]),
             "outcome": {"winner": _maybe(chance, teams[0]), "result": _maybe(chance, "tie")},
             "players": {team: chance.choices([*NAMES, "Stranger"], k=6) for team in teams},
             "registry": {"people": {name: chance.choice(PEOPLE) for name in NAMES}},
