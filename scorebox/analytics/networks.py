@@ -34,7 +34,7 @@ def teammate_pairs(roster: DataFrame, match: DataFrame) -> DataFrame:
         )
     )
     picks = line_ups.select("*", F.posexplode("line_up").alias("slot", "player_a"))
-    caps = picks.groupBy("player_a").agg(F.sum("together"))
+    caps = saved(picks.groupBy("player_a").agg(F.sum("together").alias("caps")))
     later_slots = F.slice("line_up", F.col("slot") + 2, F.array_size("line_up"))
     either = F.col("caps_a") + F.col("caps_b") - F.col("together")
     return (
@@ -60,7 +60,7 @@ def teammate_components(roster: DataFrame) -> DataFrame:
     links = members.join(anchors, "group").select("a", F.col("node").alias("b")).distinct()
     labels = checkpointed(graphs.connected_components(saved(links)))
     sizes = labels.groupBy("component").agg(F.count("*").alias("component_size"))
-    return labels.join(sizes, "component").select(
+    return join_on(labels, sizes, ["component"]).select(
         F.col("node").alias("player_id"), "component", "component_size"
     )
 
@@ -86,9 +86,8 @@ def leagues(match: DataFrame) -> DataFrame:
     """
     meetings = saved(team_fixtures(match).groupBy("team", "opponent").count())
     labels = graphs.communities(meetings.toDF("node", "neighbour", "weight"))
-    named = labels.groupBy("label").agg(
-        F.min("node").alias("league"), F.count("*").alias("league_size")
-    )
+    naming = (F.min("node").alias("league"), F.count("*").alias("league_size"))
+    named = saved(labels.groupBy("label").agg(*naming))
     at_home = F.col("label") == F.col("opponent_label")
     return (
         meetings.join(labels.toDF("team", "label"), "team")

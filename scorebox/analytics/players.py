@@ -193,7 +193,7 @@ def runs_above_par(delivery: DataFrame) -> DataFrame:
     )
     pars = tallies.groupBy(*situation).agg((F.sum("runs") / F.sum("deliveries")).alias("par"))
     return (
-        tallies.join(pars, situation)
+        join_on(tallies, pars, situation)
         .groupBy("season", "batter")
         .agg(
             F.sum("deliveries").alias("deliveries"),

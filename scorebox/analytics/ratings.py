@@ -11,7 +11,7 @@ from scorebox.analytics.teams import team_fixtures
 from scorebox.functions.cricket import TIE
 from scorebox.functions.numbers import or_zero
 from scorebox.operators.fixed_point import fixed_point
-from scorebox.operators.relational import union_all
+from scorebox.operators.relational import join_on, union_all
 from scorebox.scoring.balls import ball_rows, dismissals_with_balls
 from scorebox.sources.scratch import saved, saved_and_measured
 
@@ -41,8 +41,8 @@ def team_strength(match: DataFrame, prior_wins: int = 5) -> DataFrame:
 
     def improve(logs: DataFrame) -> DataFrame:
         return (
-            pairs.join(logs.toDF("opponent", "other"), "opponent")
-            .join(logs.toDF("team", "own"), "team")
+            pairs.join(logs.toDF("team", "own"), "team")
+            .join(logs.toDF("opponent", "other"), "opponent")
             .groupBy(F.col("team").alias("node"), "own")
             .agg(improved)
             .drop("own")
@@ -70,7 +70,7 @@ def team_elo(match: DataFrame) -> DataFrame:
         .groupBy("season", "team", "opponent")
         .agg(F.count("*").alias("played"), F.sum(score).alias("scored"))
     )
-    ratings = pairs.select("team", F.lit(ELO_START).alias("rating")).distinct()
+    ratings = saved(pairs.select("team", F.lit(ELO_START).alias("rating")).distinct())
     periods = [_elo_period(pairs.where(F.lit(False)), ratings)]
     for (season,) in sorted(pairs.select("season").distinct().collect()):
         periods.append(saved(_elo_period(pairs.where(F.col("season") == season), ratings)))
@@ -83,8 +83,8 @@ def _elo_period(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
     before = ratings.toDF("team", "rating_before")
     expected = f"1 / (1 + pow(10, (opponent_rating - rating_before) / {ELO_SCALE}))"
     results = (
-        pairs.join(ratings.toDF("opponent", "opponent_rating"), "opponent")
-        .join(before, "team")
+        pairs.join(before, "team")
+        .join(ratings.toDF("opponent", "opponent_rating"), "opponent")
         .groupBy("season", "team")
         .agg(
             F.sum("played").alias("played"),
@@ -123,7 +123,7 @@ def player_pagerank(delivery: DataFrame, wickets: DataFrame, damping: float = 0.
     jumps = players.select("node", F.lit(1.0).alias("value"))
 
     def pass_on(scores: DataFrame) -> DataFrame:
-        received = flows.join(scores, "node").selectExpr("bowler", "share * value")
+        received = join_on(flows, scores, ["node"]).selectExpr("bowler", "share * value")
         return jumps.union(received).groupBy("node").agg(F.sum("value").alias("value"))
 
     # Passing scores on costs less than saving and blending them, so a step does it three times.
@@ -157,7 +157,8 @@ def adjusted_rates(delivery: DataFrame, shrinkage: int = 200) -> DataFrame:
 
     def effects(role: str, opposing_role: str, opposing: DataFrame) -> DataFrame:
         opposed = opposing.select("node", "value").toDF(opposing_role, "opposed")
-        return pairs.join(opposed, opposing_role).groupBy(F.col(role).alias("node")).agg(*fitted)
+        met = join_on(pairs, opposed, [opposing_role])
+        return met.groupBy(F.col(role).alias("node")).agg(*fitted)
 
     def alternate(bowlers: DataFrame) -> DataFrame:
         batters = effects("batter", "bowler", bowlers)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebox.functions.numbers import or_zero
-from scorebox.operators.relational import union_all
+from scorebox.operators.relational import join_on, union_all
 from scorebox.sources.scratch import saved, saved_and_measured
 
 _WHOLE_VOTE = 10**9
@@ -120,7 +120,7 @@ def communities(links: DataFrame) -> DataFrame:
     strengths = links.groupBy("neighbour").agg(F.sum("weight").alias("strength"))
     # Whole numbers add up the same in any order, which keeps ties independent of partitioning.
     share = (F.col("weight") / F.col("strength") * _WHOLE_VOTE).cast("long").alias("vote")
-    votes = saved(links.join(strengths, "neighbour").select("node", "neighbour", share))
+    votes = saved(join_on(links, strengths, ["neighbour"]).select("node", "neighbour", share))
     labels = votes.select("node", F.col("node").alias("label")).distinct()
     for sweep in range(_MOST_SWEEPS):
         # If all nodes moved at once, two neighbours could swap labels for ever.
@@ -141,14 +141,12 @@ def communities(links: DataFrame) -> DataFrame:
 
 def _favourite_labels(votes: DataFrame, labels: DataFrame) -> DataFrame:
     """Per node, its ``label`` and the best-backed one. Its own wins a tie, then the smallest."""
-    backing = (
-        votes.join(labels.toDF("neighbour", "candidate"), "neighbour")
-        .groupBy("node", "candidate")
-        .agg(F.sum("vote").alias("backing"))
-    )
     preference = F.struct(-F.col("backing"), F.col("candidate") != F.col("label"), "candidate")
     return (
-        backing.join(labels, "node")
+        votes.join(labels, "node")
+        .join(labels.toDF("neighbour", "candidate"), "neighbour")
+        .groupBy("node", "label", "candidate")
+        .agg(F.sum("vote").alias("backing"))
         .groupBy("node", "label")
         .agg(F.min(preference)["candidate"].alias("favourite"))
     )

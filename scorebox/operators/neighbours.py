@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scorebox.operators.relational import join_on
 from scorebox.sources.scratch import saved
 
 _POINTS_PER_CELL = 512
@@ -44,7 +45,7 @@ def nearest_neighbours(points: DataFrame, k: int, cell_size: int = _POINTS_PER_C
     candidates = _search_cells(visitors, residents, wanted).select("point", found)
     order = ["distance", "neighbour"]
     nearest = _first(candidates, "point", order, wanted).drop("place")
-    others = points.join(nearest, "point").where("id <> neighbour")
+    others = join_on(points, nearest, ["point"]).where("id <> neighbour")
     return _first(others, "id", order, k).select("id", "place", "neighbour", "distance")
 
 

@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join like ``left.join(right, keys, how)``, except that a null key matches a null key."""
+    """Join like ``left.join(right, keys, how)``, except that a null key matches a null key.
+
+    Also use it to join rows with their own totals per key. A plain join would reuse the totals'
+    shuffle, and adaptive execution can then neither see how small they are nor split a hot key.
+    """
     twins = {key: f"_right_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
     joined = left.join(right.withColumnsRenamed(twins), equal, how)

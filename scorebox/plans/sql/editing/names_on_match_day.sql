@@ -2,7 +2,7 @@ WITH timeline AS (
     SELECT identifier, changed_at, name, deleted
     FROM people_changes
     QUALIFY row_number() OVER (PARTITION BY identifier, changed_at ORDER BY change_id DESC) = 1
-    UNION ALL SELECT identifier, '-infinity', name, false FROM people
+    UNION ALL SELECT identifier, TIMESTAMPTZ '-infinity', name, false FROM people
 ), marked AS (
     SELECT *, NOT deleted AND (
         lag(deleted, 1, true) OVER own OR name IS DISTINCT FROM lag(name) OVER own

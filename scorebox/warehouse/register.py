@@ -189,7 +189,7 @@ def _namesakes(names: DataFrame) -> DataFrame:
     counted. Its other names are followed just to find the circles that lack the commonest one.
     """
     holders = names.groupBy("name").agg(F.count("*").alias("holders")).where("holders > 1")
-    shared = names.join(holders, "name")
+    shared = join_on(names, holders, ["name"])
     # A circle is identified by a 128-bit hash of its names, which needs no list of them.
     circle = F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), "name")) for seed in (1, 2)])
     members = checkpointed(

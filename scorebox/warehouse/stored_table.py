@@ -181,7 +181,8 @@ class StoredTable:
         return list(columns.values())
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        key = F.xxhash64(*map(quoted, self.layout.shard_key))
+        key_fields = [self.layout.schema[name] for name in self.layout.shard_key]
+        key = F.xxhash64(*[F.col(quoted(f.name)).cast(f.dataType) for f in key_fields])
         place = {SHARD: F.pmod(key, self.layout.shards).cast("int")}
         if self.layout.by_season:
             place[SEASON] = F.when(F.col(SEASON) == "", _EMPTY_SEASON).otherwise(F.col(SEASON))

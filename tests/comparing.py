@@ -57,14 +57,17 @@ def assert_job_matches_sql(spark, name, data_dir):
 @contextmanager
 def settings(spark, changed):
     """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in changed}
+    before = {key: spark.conf.get(key, None) for key in changed}
     for key, value in changed.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _columns(table):

@@ -12,7 +12,7 @@ from scorebox.analytics import innings, players, timelines
 from scorebox.ingest.validation import FILE_VERSION
 from scorebox.keys import MATCH
 from scorebox.operators import parallel
-from scorebox.operators.relational import latest
+from scorebox.operators.relational import join_on, latest
 from scorebox.plans.catalogue import jobs
 from scorebox.sources import scratch
 from scorebox.sources.tables import read_table, read_tables
@@ -131,6 +131,19 @@ def test_someone_in_every_match_is_split_over_tasks(spark, sample_folder, busies
     assert busiest_task(build) < size / 2
 
 
+def test_a_hot_key_is_split_when_rows_are_joined_with_their_own_totals(spark, capsys):
+    rows = spark.range(60_000).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
+    joined = join_on(rows, rows.groupBy("key").count(), ["key"])
+    small_thresholds = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with settings(spark, small_thresholds):
+        assert len(joined.collect()) == 60_000
+    assert "skew=true" in plan_of(joined, capsys)
+
+
 def test_a_placeholder_name_is_counted_without_pairing_its_holders(spark):
     size = 30_000
     roster = spark.range(size).selectExpr(
