@@ -21,8 +21,6 @@ SCORE_PERCENTILES = (25, 50, 75, 90, 99)
 
 # 2**14 HyperLogLog buckets give a standard error of about 0.8%.
 _SKETCH_LOG_BUCKETS = 14
-# Tracking this many frequent items bounds a count's error by about 0.04% of all rows.
-_TRACKED_PLAYERS = 10_000
 # The most possible totals for which a bootstrap distribution is worked out in full.
 _LARGEST_EXACT_RANGE = 2**16
 
@@ -63,10 +61,12 @@ def busiest_players(delivery: DataFrame, share: float = 0.005) -> DataFrame:
     One pass fills a frequent-items sketch per role, so no count per player is shuffled. The bar is
     lowered by the sketch's error, so that nobody who reaches the share is missed.
     """
-    bar = share - 4 / _TRACKED_PLAYERS
+    tracked = int(50 / share)
+    # A count is out by less than 4 / tracked of all rows.
+    bar = share - 4 / tracked
     most = int(1 / bar) + 1
     sketches = {
-        role: F.expr(f"approx_top_k({role}, {most}, {_TRACKED_PLAYERS})").alias(role)
+        role: F.expr(f"approx_top_k({role}, {most}, {tracked})").alias(role)
         for role in ("batter", "bowler")
     }
     return (

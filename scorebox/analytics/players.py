@@ -15,7 +15,6 @@ from scorebox.operators.relational import join_on
 from scorebox.scoring.balls import ball_rows, dismissals_with_balls, total_before
 from scorebox.scoring.scorecards import SCORED_VALUES, player_figures
 from scorebox.sources.scratch import checkpointed
-from scorebox.warehouse.register import with_name
 
 # The kinds of dismissal that get a column of their own, by column name.
 _PROFILED_KINDS = {
@@ -28,6 +27,14 @@ _PROFILED_KINDS = {
 _FIELDING_KINDS = {"catches": "caught", "stumpings": "stumped", "run_outs": RUN_OUT}
 
 
+def with_name(rows: DataFrame, people: DataFrame) -> DataFrame:
+    """Add the register's ``name`` right after ``player_id``; it is null for the unlisted."""
+    names = people.select(F.col("identifier").alias("player_id"), "name")
+    columns = list(rows.columns)
+    columns.insert(columns.index("player_id") + 1, "name")
+    return rows.join(names, "player_id", "left").select(*columns)
+
+
 def match_scores(delivery: DataFrame) -> DataFrame:
     """The ``score`` of every batter who faced a ball in a match."""
     balls = ball_rows(delivery, ("batter", "runs"))

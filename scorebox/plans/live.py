@@ -23,7 +23,7 @@ def _replay_feed(spark: SparkSession, data_dir: str, job: feed.FeedJob) -> DataF
     folder = new_folder(spark, "live")
     recorded = read_table(spark, data_dir, "ball_feed")
     replay(in_instalments(recorded, "sent_at"), partial(job.start, folder=folder))
-    return job.table(spark, folder).read()
+    return job.read(spark, folder)
 
 
 def stream_match_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,7 +137,7 @@ def batter_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def appearance_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those appearances numbered within their innings: by ball, the striker first."""
+    """Both batters of every ball, numbered within the innings: by ball, the striker first."""
     in_order = Window.partitionBy(*INNINGS).orderBy(*BALL_ORDER, F.desc("on_strike"))
     appearances = batter_appearances(spark, data_dir)
     return appearances.withColumn("appearance", F.row_number().over(in_order))
@@ -215,15 +215,15 @@ def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_roster_figures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those figures joined to the roster, where nulls show the players involved in no ball."""
+    """The 13 figures joined to the roster, where nulls show the players involved in no ball."""
     return scorecards.roster_with_figures(*_roster_and_balls(spark, data_dir))
 
 
 def zero_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The joined figures with 0 for whatever is missing, other than a batting position."""
+    """The roster's figures with 0 for whatever is missing, other than a batting position."""
     return scorecards.zero_filled(join_roster_figures(spark, data_dir))
 
 
 def cast_figures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The filled figures as 32-bit integers: the finished scorecards, without storing them."""
+    """The roster's figures as 32-bit integers: the finished scorecards, without storing them."""
     return _figures(spark, data_dir, *FIGURES)

@@ -7,7 +7,7 @@ turns those into the rows to store.
 
 import posixpath
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 import pandas as pd
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from scorebox.analytics.players import with_name
 from scorebox.functions import cricket
 from scorebox.functions.cricket import BALLS_PER_OVER
 from scorebox.functions.numbers import or_zero, rate, sum_if
@@ -24,7 +25,6 @@ from scorebox.streaming import messages
 from scorebox.streaming.live_table import LiveTable
 from scorebox.streaming.running import start_stream
 from scorebox.streaming.state import fold_groups, unfolded, without_copies
-from scorebox.warehouse.register import with_name
 
 RECENT_BALLS = 12
 LATE_AFTER_SECONDS = 600
@@ -43,16 +43,19 @@ class FeedJob:
         changes: From the feed to an update-mode stream with a row per key that changed.
         rows: From a batch of those to the keys' new rows, possibly none. By default the changes
             are the rows.
+        on_read: Applied to the stored rows when they are read, for a look-up in a large table that
+            would cost too much to repeat for every batch.
     """
 
     keys: Sequence[str]
     changes: Callable[[DataFrame], DataFrame]
     rows: Callable[[DataFrame], DataFrame] | None = None
+    on_read: Callable[[DataFrame], DataFrame] | None = None
 
     def start(self, feed: DataFrame, folder: str, **trigger: Any) -> StreamingQuery:
         """Start the job, or resume it, keeping its table and its progress under the folder."""
         spark = feed.sparkSession
-        table = self.table(spark, folder)
+        table = self._table(spark, folder)
 
         def publish(changed: DataFrame, batch_id: int) -> None:
             if self.rows is None:
@@ -67,8 +70,12 @@ class FeedJob:
         writer = self.changes(feed).writeStream.outputMode("update").foreachBatch(publish)
         return start_stream(spark, writer, posixpath.join(folder, "progress"), **trigger)
 
-    def table(self, spark: SparkSession, folder: str) -> LiveTable:
-        """The table that the job maintains under the folder."""
+    def read(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The table that the job maintains under the folder, as of its last complete batch."""
+        stored = self._table(spark, folder).read()
+        return self.on_read(stored) if self.on_read else stored
+
+    def _table(self, spark: SparkSession, folder: str) -> LiveTable:
         return LiveTable(spark, posixpath.join(folder, "table"), self.keys)
 
 
@@ -118,9 +125,9 @@ def scorecards(people: DataFrame) -> FeedJob:
 
     def report(balls: DataFrame) -> DataFrame:
         active = player_figures(balls, MATCH).where("faced_or_bowled")
-        return with_name(active.select(*MATCH, "player_id", *figures), people)
+        return active.select(*MATCH, "player_id", *figures)
 
-    return _over_current_balls(MATCH, report)
+    return replace(_over_current_balls(MATCH, report), on_read=lambda rows: with_name(rows, people))
 
 
 def wicket_aftermath() -> FeedJob:

@@ -22,14 +22,6 @@ ID_COLUMNS = {
 _SECONDS_PER_DAY = 86_400
 
 
-def with_name(rows: DataFrame, people: DataFrame, id_column: str = "player_id") -> DataFrame:
-    """Add the register's ``name`` for an id, right after the id; null for the unlisted."""
-    names = people.select(F.col("identifier").alias(id_column), "name")
-    columns = rows.columns
-    columns.insert(columns.index(id_column) + 1, "name")
-    return rows.join(names, id_column, "left").select(*columns)
-
-
 def final_changes(changes: DataFrame) -> DataFrame:
     """The last change to each identifier."""
     return latest(changes, ["identifier"], ("changed_at", "change_id"))

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scorebox.ingest.dataset import Archive, match_table, match_tables
+from scorebox.ingest.dataset import Archive, match_table
 from scorebox.ingest.flatten import MATCH_TABLES
 from scorebox.ingest.validation import FILE_VERSION, load_matches
 from scorebox.sources.scratch import new_folder
@@ -42,8 +42,8 @@ class SeasonalPublication:
         )
         self._seasons = {found.season: found for found in seasons.collect()}
 
-        for name, rows in match_tables(self._matches).items():
-            database.create_if_absent(name, rows.schema)
+        for name in set(MATCH_TABLES).difference(database.names()):
+            database.create_if_absent(name, match_table(self._matches, name).schema)
         database.create_if_absent(PUBLISHED_SEASONS, _NOTE)
         notes = database.table(PUBLISHED_SEASONS).collect()
         self._finished = {note.season: note.fingerprint for note in notes}

@@ -1,16 +1,18 @@
 """The command line."""
 
+import re
 import subprocess
 import sys
 from pathlib import Path
 
 import pytest
 
-import scorebox
 from scorebox.cli import main
 from scorebox.plans.catalogue import jobs
 from tests.building import GOLDEN_FOLDER
 
+REPOSITORY = Path(__file__).parents[1]
+
 
 def test_a_published_database_can_be_queried_by_another_process(spark, tmp_path):
     location = str(tmp_path / "database")
@@ -18,7 +20,7 @@ def test_a_published_database_can_be_queried_by_another_process(spark, tmp_path)
     statement = "SELECT sum(runs_scored) AS career_runs FROM player_match WHERE name = :name"
     answer = subprocess.run(
         [sys.executable, "-m", "scorebox", "sql", location, statement, "--parameter", "name=A"],
-        cwd=Path(scorebox.__file__).parents[1],
+        cwd=REPOSITORY,
         capture_output=True,
         text=True,
         check=True,
@@ -40,6 +42,9 @@ def test_a_job_can_be_run_by_name(spark, sample_folder, tmp_path):
     assert spark.read.parquet(str(tmp_path / "result")).count() > 0
 
 
-def test_every_job_is_listed_with_its_purpose(capsys):
+def test_every_job_is_listed_and_documented_with_its_purpose(capsys):
     main(["jobs"])
-    assert [line.split(": ")[0] for line in capsys.readouterr().out.splitlines()] == list(jobs())
+    listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
+    assert list(listed) == list(jobs())
+    documented = (REPOSITORY / "JOBS.md").read_text("utf-8")
+    assert dict(re.findall(r"^\| `(\w+)` \| (.*) \|$", documented, re.MULTILINE)) == listed

@@ -41,7 +41,7 @@ def send(spark, tmp_path):
             table(spark, "ball_feed", messages).write.mode("append").parquet(inbox)
         stream = read_inbox(spark, inbox, TABLES["ball_feed"])
         job.start(stream, folder, availableNow=True).awaitTermination()
-        return job.table(spark, folder).read()
+        return job.read(spark, folder)
 
     return send
 
@@ -55,7 +55,7 @@ def test_newest_messages_first_and_repeated_later_give_the_same_table(
     repeats = newer.where("number < 4")
     replay([newer, older.union(repeats)], partial(job.start, folder=str(tmp_path)))
     expected = connect(awkward_folder).sql(expected_sql(name)).to_arrow_table()
-    assert_same_rows(job.table(spark, str(tmp_path)).read(), expected)
+    assert_same_rows(job.read(spark, str(tmp_path)), expected)
 
 
 def test_a_correction_takes_back_what_the_earlier_message_added(spark, send):
