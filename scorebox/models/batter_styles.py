@@ -36,7 +36,8 @@ def most_similar(batters: DataFrame, count: int = 5) -> DataFrame:
 def with_styles(batters: DataFrame, styles: int = 5) -> DataFrame:
     """Add a k-means ``style`` to the :func:`profiles`, numbered from slowest scoring to fastest."""
     points = checkpointed(training.with_features(batters, [F.col(name) for name in SHARES]))
-    if points.isEmpty():
+    # MLlib cannot fit fewer than two distinct points.
+    if points.select(*SHARES).distinct().count() < 2:
         return batters.withColumn("style", F.lit(0))
     model = KMeans(k=styles, seed=1, maxIter=100, tol=1e-3).fit(points)
     scoring_rates = np.array(model.clusterCenters()) @ list(SHARES.values())

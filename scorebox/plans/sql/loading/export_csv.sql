@@ -1,3 +1,4 @@
+-- Columns are found from the rows, so the all-zero result for an empty table is not stated.
 WITH exported AS (
     SELECT 'match' AS csv_name, to_json(t) AS line
     FROM (SELECT CAST(COLUMNS(* EXCLUDE (file_id)) AS VARCHAR) FROM built_match) t

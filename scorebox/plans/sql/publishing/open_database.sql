@@ -1,3 +1,4 @@
+-- Columns are found from the rows, so the all-zero result for an empty table is not stated.
 WITH lines AS (
     SELECT
         CASE table_name

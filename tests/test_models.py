@@ -1,13 +1,14 @@
 """Models are tested on matches that they did not learn from."""
 
 from collections import defaultdict
+from datetime import date
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from scorebox.keys import BALL
-from scorebox.models import ball_outcome, innings_total, win_added, win_chance
+from scorebox.models import ball_outcome, batter_styles, innings_total, win_added, win_chance
 from scorebox.models.ball_outcome import CHANCES, OUTCOMES
 from scorebox.models.batter_styles import SHARES
 from scorebox.plans import modelling
@@ -113,6 +114,25 @@ def test_predictions_do_not_see_what_happens_later(spark, sample_folder, tmp_pat
         assert_same_rows(before, after)
 
 
+def test_models_still_answer_with_nothing_to_learn_from(spark, awkward_folder, tmp_path):
+    names = ("db_delivery", "db_extras", "db_match")
+    delivery, extras, match = read_tables(spark, awkward_folder, *names)
+    args = (match, date(1900, 1, 1))
+    chases = win_chance.score_later_chases(delivery, extras, *args, str(tmp_path / "chase"))
+    outcomes = ball_outcome.score_later_balls(delivery, *args, str(tmp_path / "outcome"))
+    totals = innings_total.forecast_later_totals(delivery, *args, str(tmp_path / "total"))
+    assert_same_rows(chases.select("win_chance").distinct(), [(0.5,)])
+    assert_same_rows(outcomes.select(*CHANCES).distinct(), [(0.25,) * 4])
+    assert_same_rows(totals.selectExpr("forecast >= runs_at_ten").distinct(), [(True,)])
+
+
+@pytest.mark.parametrize("batters", [0, 1, 3])
+def test_fewer_batters_than_styles(spark, batters):
+    balls = [{"batter": str(number // 60), "number": number} for number in range(60 * batters)]
+    styled = batter_styles.with_styles(batter_styles.profiles(table(spark, "db_delivery", balls)))
+    assert rows_of(styled.select("style")) == [(0,)] * batters
+
+
 def test_similar_batters_are_the_true_nearest(spark, data_folder):
     profiles = {batter: np.array(shares) for batter, *shares in query(data_folder, PROFILES)}
     found = defaultdict(list)

@@ -156,6 +156,14 @@ def test_a_placeholder_name_is_counted_without_pairing_its_holders(spark):
     assert rows_of(coverage.groupBy("namesakes").count()) == [(size - 1, size)]
 
 
+def test_row_numbers_survive_the_loss_of_all_shuffle_output(spark, sample_folder):
+    numbered = jobs()["row_index"](spark, sample_folder)
+    before = sorted(rows_of(numbered))
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(rows_of(numbered)) == before
+
+
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in scratch.saved(spark.range(3)).inputFiles())
