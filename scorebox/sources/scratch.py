@@ -7,10 +7,14 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from scorebox.sources.filesystem import locate
+
 _SETTING = "spark.checkpoint.dir"
 _choosing_folder = threading.Lock()
 
@@ -24,11 +28,11 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(_SETTING, None)
     with _choosing_folder:
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(configured or _temporary_folder(context.master))
+            context.setCheckpointDir(configured or _local_folder(context.master))
     return configured or context.getCheckpointDir()
 
 
-def _temporary_folder(master: str) -> str:
+def _local_folder(master: str) -> str:
     if not re.fullmatch(r"local(\[.*\])?", master):
         raise RuntimeError(f"Set {_SETTING} to a folder that every executor of {master} can reach.")
     folder = tempfile.mkdtemp(prefix="scorebox-")
@@ -41,6 +45,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return posixpath.join(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new path inside the shared folder, removed with its content when the block ends."""
+    folder = new_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        file_system, location = locate(spark, folder)
+        file_system.delete(location, True)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them, for a result that is read several times."""
     shared_folder(rows.sparkSession)
