@@ -110,7 +110,7 @@ def _later_copies(texts: DataFrame, chunks: Column) -> DataFrame:
         hashed = stage(
             texts.select(*KEY, pieces)
             .where(filled_lines > 1)
-            .select(*KEY, "place", F.xxhash64("chunk").alias("hash"))
+            .select(*KEY, "place", _fingerprint(F.col("chunk")).alias("hash"))
         )
         repeated = hashed.groupBy("hash").count().where("count > 1")
         wanted = join_on(hashed, repeated, ["hash"], "left_semi").groupBy(*KEY).agg(places)
@@ -121,6 +121,11 @@ def _later_copies(texts: DataFrame, chunks: Column) -> DataFrame:
         return staged(later.groupBy(*KEY).agg(places))
 
 
+def _fingerprint(chunk: Column) -> Column:
+    """This only decides whose bytes are compared, so a collision costs time and nothing else."""
+    return F.xxhash64(chunk)
+
+
 def _picked(chunks: Column) -> Column:
     return F.transform("places", lambda at: F.struct(at.alias("place"), chunks[at].alias("chunk")))
 
