@@ -24,7 +24,7 @@ from scorebox.llm.arrays import small_batches
 from scorebox.llm.documents import KEY, keyed, unicode_text, without
 from scorebox.llm.label_model import LabelModel, logistic
 from scorebox.llm.staging import Stage, broadcast_if_small, staged, temporary_stages
-from scorebox.llm.voters import DEFAULT_VOTERS, Lexicon, Voter, terms_of
+from scorebox.llm.voters import DEFAULT_VOTERS, Lexicon, Voter, terms_of, without_overlaps
 from scorebox.operators.relational import join_on, latest
 
 THRESHOLD = 0.7
@@ -184,24 +184,25 @@ def _telling_terms(
     against = F.when(clean > 0, clean * F.log((1 - precision) / (1 - base))).otherwise(0)
     evidence = (toxic * F.log(precision / base) + against).alias("evidence")
     leaning = totals.where((toxic >= _LEAST_TOXIC_TEXTS) & (precision > max(base, least_precision)))
-    best = leaning.select("term", evidence).orderBy(F.desc("evidence"), "term").limit(most_terms)
-    return dict(best.collect())
+    # On equal evidence the longer term wins: "pathetic" should not make "path-" toxic.
+    order = [F.desc("evidence"), F.length(F.rtrim("term", F.lit("-"))).desc(), "term"]
+    return dict(leaning.select("term", evidence).orderBy(*order).limit(most_terms).collect())
 
 
 def _learned_lexicons(labelled: DataFrame, most_terms: int, stage: Stage) -> list[Lexicon]:
     """Lexicons of the terms that hardly occur but in toxic texts.
 
     A toxic text with many copies makes all its rare words look guilty. So a term is only trusted
-    by itself if it is also the best explanation of some toxic text.
+    by itself if it is one of the two best explanations of some toxic text.
     """
     evidence = _telling_terms(labelled, _LEAST_PRECISION, most_terms, stage)
-    likely = [term for term, strength in evidence.items() if strength >= _LIKELY]
+    likely = without_overlaps([term for term, strength in evidence.items() if strength >= _LIKELY])
     rank = {term: place for place, term in enumerate(likely)}
 
     def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, terms in _with_terms(batches):
-            best = {min(rank.keys() & found, key=rank.get, default=None) for found in terms}
-            yield pa.record_batch({"term": pa.array(best - {None}, pa.string())})
+            best = {term for own in terms for term in sorted(rank.keys() & own, key=rank.get)[:2]}
+            yield pa.record_batch({"term": pa.array(best, pa.string())})
 
     explanations = labelled.where("label = 1").select("text").mapInArrow(explain, "term string")
     best = frozenset(term for (term,) in explanations.distinct().collect())
@@ -209,7 +210,7 @@ def _learned_lexicons(labelled: DataFrame, most_terms: int, stage: Stage) -> lis
     return [
         Lexicon("learned, certain", 5.0, certain),
         Lexicon("learned, likely", 2.0, best - certain),
-        Lexicon("learned, several", 2.0, frozenset(likely), at_least=5),
+        Lexicon("learned, several", 2.0, frozenset(likely), at_least=3),
     ]
 
 

@@ -19,6 +19,17 @@ def terms_of(text: str) -> set[str]:
     return words.union(stems)
 
 
+def without_overlaps(terms: Sequence[str]) -> list[str]:
+    """The terms, less each that shares a word with an earlier one, so that no word counts twice."""
+    kept, stems_of_kept = {}, set()
+    for term in terms:
+        stems = terms_of(term) - {term.rstrip("-")}
+        if term not in stems_of_kept and stems.isdisjoint(kept):
+            kept[term] = True
+            stems_of_kept |= stems
+    return list(kept)
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """Votes on texts with ``at_least`` different ones of the terms.

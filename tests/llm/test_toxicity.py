@@ -11,7 +11,7 @@ import pytest
 
 from scorebox.llm.label_model import LabelModel
 from scorebox.llm.toxicity import THRESHOLD, fit_toxicity, without_toxic
-from scorebox.llm.voters import DEFAULT_VOTERS, terms_of
+from scorebox.llm.voters import DEFAULT_VOTERS, terms_of, without_overlaps
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import documents, odd_rows, prose, words
@@ -95,6 +95,16 @@ def test_the_label_model_finds_accuracies_and_an_echo_without_labels():
     assert model.posterior(np.array([[0, 0, 0, 0, 1, 1]])) < 0.1
 
 
+def test_a_learned_insult_does_not_taint_innocent_words_with_its_stem(spark, model):
+    docs = documents(spark, [(1, "the path to an idiom, morose and stupendous")])
+    assert flagged(model, docs) == set()
+
+
+def test_a_word_is_in_a_learned_lexicon_only_once():
+    terms = ["grubn-", "grubnak", "grub-", "zarkof", "zarko-", "zarkim", "zark"]
+    assert without_overlaps(terms) == ["grubn-", "zarkof", "zarkim", "zark"]
+
+
 @pytest.mark.parametrize(
     ("text", "names"),
     [
