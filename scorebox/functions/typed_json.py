@@ -14,7 +14,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DataType,
     DateType,
     MapType,
@@ -29,6 +28,7 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+_MARK = "body_digest"
 
 # How a number, a boolean, a list or an object starts once it has been turned into text.
 _NOT_QUOTED = r"^([-0-9\[{]|true$|false$)"
@@ -37,23 +37,22 @@ _NOT_QUOTED = r"^([-0-9\[{]|true$|false$)"
 def parse(text: Column, schema: StructType) -> Column:
     """Parse the text for :func:`only_object`.
 
-    It is parsed inside a list with a closing mark after it, so that anything following the first
-    value shows up as a syntax error, a second entry or a missing mark.
+    It is parsed as the middle entry of a list, between two marks that hold its own SHA-256 and
+    that it therefore cannot forge. Anything but one value shows up as a syntax error, a further
+    entry or a missing mark.
     """
-    wrapper = (
-        StructType()
-        .add("entries", ArrayType(schema))
-        .add("closed", BooleanType())
-        .add("corrupt", StringType())
-    )
-    wrapped = F.concat(F.lit('{"entries":['), text, F.lit('],"closed":true}'))
-    return F.from_json(wrapped, wrapper, _STANDARD_JSON)
-
-
-def only_object(parsed: str) -> Column:
-    """The object that :func:`parse` found; null unless it was alone and fitted the schema."""
-    intact = f"{parsed}.closed AND {parsed}.corrupt IS NULL AND array_size({parsed}.entries) = 1"
-    return F.expr(f"IF({intact}, get({parsed}.entries, 0), NULL)")
+    entry = StructType([*schema, StructField(_MARK, StringType())])
+    wrapper = StructType().add("entries", ArrayType(entry)).add("corrupt", StringType())
+    around = f'{{"entries":[{{"{_MARK}":"%1$s"}},%2$s,{{"{_MARK}":"%1$s"}}]}}'
+    return F.from_json(F.format_string(around, F.sha2(text, 256), text), wrapper, _STANDARD_JSON)
+
+
+def only_object(parsed: str, text: Column) -> Column:
+    """The object that :func:`parse` found in the text; null unless it was alone and fitted."""
+    marks = F.col(f"{parsed}.entries.{_MARK}")
+    marked = (F.get(marks, 0) == F.sha2(text, 256)) & (F.get(marks, 2) == F.get(marks, 0))
+    intact = F.isnull(f"{parsed}.corrupt") & (F.array_size(marks) == 3) & marked
+    return F.when(intact, F.get(f"{parsed}.entries", 1))
 
 
 def with_variants(data_type: DataType) -> DataType:

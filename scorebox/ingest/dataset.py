@@ -19,6 +19,7 @@ from scorebox.sources.csv_files import read_csv, write_csv
 from scorebox.sources.match_folder import read_match_folder
 
 REGISTER_FILE = "people.csv"
+LOAD_ORDER = (*SOURCE, "place")
 
 # Each table's name, and the name of its CSV export.
 CSV_NAMES = {
@@ -77,8 +78,12 @@ class Dataset:
             index: Start each table with ``index``, its rows' dense 0-based load order. The
                 register has no load order and is numbered by its columns.
         """
-        tables = match_tables(load_matches(archive.files, quarantine, strict), index)
-        return cls(player=_numbered(archive.people) if index else archive.people, **tables)
+        return cls.of(load_matches(archive.files, quarantine, strict), archive.people, index)
+
+    @classmethod
+    def of(cls, matches: DataFrame, people: DataFrame, index: bool = False) -> Dataset:
+        """The tables of sound documents, one per match, and the register."""
+        return cls(player=_numbered(people) if index else people, **match_tables(matches, index))
 
     def tables(self) -> dict[str, DataFrame]:
         """The tables by name."""
@@ -109,9 +114,14 @@ _ROW_BUILDERS = {
 }
 
 
+def placed_rows(matches: DataFrame, table: str) -> DataFrame:
+    """A table's rows with, among further columns, those of ``LOAD_ORDER``."""
+    return _ROW_BUILDERS[table](matches)
+
+
 def match_table(matches: DataFrame, table: str, index: bool = False) -> DataFrame:
     """One of the six tables that come from match documents, optionally with its load order."""
-    rows = _ROW_BUILDERS[table](matches)
+    rows = placed_rows(matches, table)
     if index:
         return _with_load_order(rows).select("index", *flatten.COLUMNS[table])
     return flatten.as_table(rows, table)

@@ -5,7 +5,8 @@
 - ``unknown_name``: a ball names someone who is not in the file's own registry.
 - ``repeated_ball_key``: both innings have the same team, or an innings has an over twice.
 
-Innings after the second are super overs; only their types are checked.
+Innings after the second are super overs; only their types are checked. A target outside the second
+innings is ignored, whatever its type.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,6 @@ from pyspark.sql.types import StructField, StructType
 
 from scorebox.functions import typed_json
 from scorebox.functions.numbers import or_zero
-from scorebox.operators.parallel import spread
 from scorebox.sources.schemas import MATCH_DOCUMENT
 
 FILE = ("file_id", "file_name", "received_at")
@@ -23,10 +23,28 @@ REGULATION_INNINGS = 2
 _TEXT_OR_INT_FIELDS = ("season", "match_number")
 _NOT_A_MATCH_OBJECT = "not one JSON object with the declared structure and number types"
 
+_TARGET = "get(document.innings.target, 1)"
+_TARGET_OVERS, _TARGET_RUNS = (f"variant_get({_TARGET}, '$.{name}')" for name in ("overs", "runs"))
+
+_MISTYPED_TARGET = f"""
+    CASE WHEN schema_of_variant({_TARGET}) NOT RLIKE '^(OBJECT|VOID)' THEN 'innings[1].target'
+         WHEN schema_of_variant({_TARGET_OVERS}) NOT RLIKE '^(BIGINT|DECIMAL|DOUBLE|VOID)'
+         THEN 'innings[1].target.overs'
+         WHEN schema_of_variant({_TARGET_RUNS})
+              <> IF(TRY_CAST({_TARGET_RUNS} AS INT) IS NULL, 'VOID', 'BIGINT')
+         THEN 'innings[1].target.runs'
+    END
+"""
+
+_TYPED_TARGET = f"""
+    named_struct('overs', TRY_CAST({_TARGET_OVERS} AS DOUBLE),
+                 'runs', TRY_CAST({_TARGET_RUNS} AS INT))
+"""
+
 _MISSING_TARGET = """
     CASE WHEN array_size(played) < 2 THEN NULL
-         WHEN get(played, 1).target.overs IS NULL THEN 'innings[1].target.overs'
-         WHEN get(played, 1).target.runs IS NULL THEN 'innings[1].target.runs'
+         WHEN target.overs IS NULL THEN 'innings[1].target.overs'
+         WHEN target.runs IS NULL THEN 'innings[1].target.runs'
     END
 """
 
@@ -55,11 +73,12 @@ def parse_documents(files: DataFrame) -> DataFrame:
     """One row per ``*.json`` file among (file_id, file_name, received_at, body) rows.
 
     The columns are the file's, its match key, ``city``, ``dates``, ``outcome``, ``sheets`` (team
-    to names), ``registry`` (name to id), ``innings``, ``readable`` and ``faults``, a list of
-    (rule, detail). Only a faulty file keeps its ``body``. Each file is handled where it lies.
+    to names), ``registry`` (name to id), ``innings``, their ``teams``, the chase's ``target``,
+    ``readable`` and ``faults``, a list of (rule, detail). Only a faulty file keeps its ``body``.
+    Each file is handled where it lies.
     """
     info, innings = StructType.fromDDL(MATCH_DOCUMENT)
-    match_files = spread(files.where(F.col("file_name").endswith(".json")), "file_id")
+    match_files = files.where(F.col("file_name").endswith(".json"))
     checked = _with_faults(_typed(match_files, info, innings), info, innings)
     document = F.struct(
         "info.season",
@@ -70,6 +89,8 @@ def parse_documents(files: DataFrame) -> DataFrame:
         typed_json.present_entries("info.players").alias("sheets"),
         "registry",
         "innings",
+        F.col("innings.team").alias("teams"),
+        "target",
         F.isnull("unreadable").alias("readable"),
         "faults",
         F.when(~is_sound(), F.col("body")).alias("body"),
@@ -112,12 +133,13 @@ def _typed(files: DataFrame, info: StructField, innings: StructField) -> DataFra
     unreadable = F.coalesce(
         F.when(F.isnull("document"), _NOT_A_MATCH_OBJECT),
         typed_json.first_mistyped("document.info", info, _TEXT_OR_INT_FIELDS),
-        typed_json.first_mistyped("get(reread.entries, 0).innings", innings),
+        typed_json.first_mistyped("get(reread.entries, 1).innings", innings),
+        F.expr(_MISTYPED_TARGET),
     )
     document = F.when(F.isnull("unreadable"), F.col("document"))
     return (
         files.select(*FILE, body, typed_json.parse(body, schema).alias("parsed"))
-        .withColumn("document", typed_json.only_object("parsed"))
+        .withColumn("document", typed_json.only_object("parsed", body))
         .withColumn("reread", F.when(doubtful, reread))
         .withColumn("unreadable", unreadable)
         .select(
@@ -125,7 +147,8 @@ def _typed(files: DataFrame, info: StructField, innings: StructField) -> DataFra
             body,
             "unreadable",
             document["info"].try_cast(info.dataType.toNullable()).alias("info"),
-            document["innings"].alias("innings"),
+            F.transform(document["innings"], lambda one: one.dropFields("target")).alias("innings"),
+            F.expr(_TYPED_TARGET).alias("target"),
         )
     )
 

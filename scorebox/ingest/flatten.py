@@ -53,11 +53,11 @@ def summaries(matches: DataFrame) -> DataFrame:
         "city",
         "get(dates, 0) AS start_date",
         "coalesce(outcome.winner, outcome.result) AS winner",
-        "get(innings.team, 0) AS batting_first",
-        "get(innings.team, 1) AS chasing",
+        "get(teams, 0) AS batting_first",
+        "get(teams, 1) AS chasing",
         "outcome.eliminator",
-        "get(innings.target, 1).overs AS target_overs",
-        "get(innings.target, 1).runs AS target_runs",
+        "target.overs AS target_overs",
+        "target.runs AS target_runs",
     )
 
 

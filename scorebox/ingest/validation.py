@@ -1,16 +1,22 @@
 """Decide which match files are loaded, and set the others aside with their reasons."""
 
+from __future__ import annotations
+
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebox.ingest.documents import FILE, is_sound, parse_documents
 from scorebox.keys import MATCH
-from scorebox.operators.relational import join_on, latest
+from scorebox.operators.relational import join_on, latest, union_all
 from scorebox.sources import filesystem
-from scorebox.sources.scratch import checkpointed
+from scorebox.sources.scratch import saved
 
 # Of several sound files for one match, the greatest by these columns is the current one.
 FILE_VERSION = ("received_at", "file_id")
+DUPLICATE_MATCH = "duplicate_match"
+_VERDICT = ("readable", "faults", "body")
 
 
 class InvalidMatchFiles(ValueError):
@@ -23,41 +29,62 @@ class InvalidMatchFiles(ValueError):
 
 
 def current_matches(documents: DataFrame) -> DataFrame:
-    """Per match, the sound document that was received last."""
-    return latest(documents.where(is_sound()), MATCH, FILE_VERSION).drop(
-        "readable", "faults", "body"
-    )
+    """Per match, the sound document that was received last, for a job that reads them once."""
+    return latest(documents.where(is_sound()), MATCH, FILE_VERSION).drop(*_VERDICT)
 
 
-def rejected_files(documents: DataFrame) -> DataFrame:
-    """One row per file that is not loaded, with its ``faults`` and, if it is faulty, its body.
+@dataclass(frozen=True)
+class StagedFiles:
+    """Parsed files in a scratch table, from which every later step reads only what it needs.
 
-    A sound file that a later one replaces breaks the rule ``duplicate_match``. ``documents`` is
-    read three times, so pass a checkpoint.
+    Versions of a match are compared on their keys alone, so no document is shuffled to choose one.
     """
-    sound = documents.where(is_sound())
-    current = latest(sound, MATCH, FILE_VERSION).select(
-        *MATCH, F.struct("file_id", "file_name").alias("current")
-    )
-    detail = F.format_string("replaced by %s (file %d)", "current.file_name", "current.file_id")
-    fault = F.struct(F.lit("duplicate_match").alias("rule"), detail.alias("detail"))
-    superseded = (
-        join_on(sound, current, MATCH)
-        .where(F.col("file_id") != F.col("current.file_id"))
-        .withColumn("faults", F.array(fault))
-    )
-    columns = (*FILE, *MATCH, "faults", "body")
-    return documents.where(~is_sound()).select(*columns).union(superseded.select(*columns))
+
+    _documents: DataFrame
+    _superseded: DataFrame
+
+    @classmethod
+    def of(cls, documents: DataFrame) -> StagedFiles:
+        """Compute and store parsed documents, or at least their file, match, faults and body."""
+        marks = {"sound": is_sound(), "row": F.monotonically_increasing_id()}
+        staged = saved(documents.withColumns(marks))
+        versions = staged.where("sound").select("row", *FILE, *MATCH)
+        current = latest(versions, MATCH, (*FILE_VERSION, "row")).select(
+            *MATCH, F.struct("row", "file_id", "file_name").alias("current")
+        )
+        return cls(staged, saved(join_on(versions, current, MATCH).where("row <> current.row")))
+
+    def current(self) -> DataFrame:
+        """Per match, the sound document that was received last."""
+        sound = self._documents.where("sound")
+        return sound.join(self._superseded, "row", "left_anti").drop("row", "sound", *_VERDICT)
+
+    def rejected(self) -> DataFrame:
+        """One row per file that is not loaded, with its ``faults`` and, if it is faulty, its body.
+
+        A sound file that a later one replaces breaks the rule ``duplicate_match``.
+        """
+        detail = F.format_string("replaced by %s (file %d)", "current.file_name", "current.file_id")
+        fault = F.struct(F.lit(DUPLICATE_MATCH).alias("rule"), detail.alias("detail"))
+        faulty = self._documents.where("NOT sound").select(*FILE, *MATCH, "faults", "body")
+        replaced = self._superseded.select(*FILE, *MATCH, F.array(fault).alias("faults"))
+        return union_all([faulty, replaced])
+
+    def set_aside(self, quarantine: str) -> None:
+        """Add the rejected files to a Parquet folder, other than those that it has already."""
+        new = self.rejected()
+        spark = new.sparkSession
+        if filesystem.exists(spark, quarantine):
+            known = spark.read.schema(new.schema).parquet(quarantine)
+            new = new.join(known, list(FILE), "left_anti")
+        new.hint("rebalance").write.mode("append").parquet(quarantine)
 
 
 def violations(files: DataFrame) -> DataFrame:
     """Check every match file: one row per file and rule broken, with a detail locating it."""
-    verdicts = checkpointed(parse_documents(files).select(*FILE, *MATCH, "faults", "body"))
-    return (
-        rejected_files(verdicts)
-        .select("*", F.inline("faults"))
-        .select("file_id", "rule", "file_name", *MATCH, "detail")
-    )
+    verdicts = StagedFiles.of(parse_documents(files).select(*FILE, *MATCH, "faults", "body"))
+    broken = verdicts.rejected().select("*", F.inline("faults"))
+    return broken.select("file_id", "rule", "file_name", *MATCH, "detail")
 
 
 def load_matches(
@@ -69,26 +96,15 @@ def load_matches(
 
     Args:
         files: Rows of (file_id, file_name, received_at, body).
-        quarantine: A Parquet folder to add the :func:`rejected_files` to, each only once.
+        quarantine: A Parquet folder to add the rejected files to, each only once.
         strict: Raise :class:`InvalidMatchFiles` if any file is rejected, even as a duplicate.
     """
-    documents = parse_documents(files)
-    if quarantine or strict:
-        documents = checkpointed(documents)
-        rejected = rejected_files(documents)
-        if quarantine:
-            _set_aside(rejected, quarantine)
-        if strict:
-            _refuse_any(rejected)
-    return checkpointed(current_matches(documents))
-
-
-def _set_aside(rejected: DataFrame, quarantine: str) -> None:
-    spark, new = rejected.sparkSession, rejected
-    if filesystem.exists(spark, quarantine):
-        known = spark.read.schema(rejected.schema).parquet(quarantine)
-        new = rejected.join(known, list(FILE), "left_anti")
-    new.hint("rebalance").write.mode("append").parquet(quarantine)
+    staged = StagedFiles.of(parse_documents(files))
+    if quarantine:
+        staged.set_aside(quarantine)
+    if strict:
+        _refuse_any(staged.rejected())
+    return staged.current()
 
 
 def _refuse_any(rejected: DataFrame) -> None:

@@ -12,3 +12,6 @@ BALL = (*INNINGS, *BALL_ORDER)
 # The live feed numbers its innings, because it also carries super overs.
 FEED_INNINGS = (*MATCH, "innings")
 FEED_BALL = (*FEED_INNINGS, *BALL_ORDER)
+
+# The optional first column of a table, which numbers its rows in the order they were loaded.
+INDEX = "index"

@@ -1,32 +1,17 @@
-"""Keep every core busy when inputs are small or jobs are independent."""
+"""Keep every core busy when jobs are independent."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 
-# By default Spark cuts no file into splits smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 _CONCURRENT_JOBS = 8
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Repartition by the keys if the input is too small to give each core a split of its own.
-
-    A few megabytes of Parquet can hold seconds of work, which one task would otherwise do alone.
-    Larger inputs are returned as they are, so that they are reduced before they are shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if estimated_bytes < cores * _SMALLEST_SPLIT_BYTES:
-        return rows.repartition(cores, *keys)
-    return rows
-
-
 def for_each_concurrently(
     spark: SparkSession, items: Iterable[Item], action: Callable[[Item], object]
 ) -> None:

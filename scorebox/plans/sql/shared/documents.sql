@@ -15,7 +15,7 @@ well_typed_files AS (
         [json_type(js, '$.info.registry')],
         [json_type(js, '$.info.registry.people')],
         json_type(js, '$.innings[*]'),
-        json_type(js, '$.innings[*].target'),
+        [json_type(js, '$.innings[1].target')],
         json_type(js, '$.innings[*].overs[*]'),
         json_type(js, '$.innings[*].overs[*].deliveries[*]'),
         json_type(js, '$.innings[*].overs[*].deliveries[*].runs'),
@@ -47,7 +47,7 @@ well_typed_files AS (
         json_type(js, '$.innings[*].overs[*].deliveries[*].wickets[*].player_out'),
         json_type(js, '$.innings[*].overs[*].deliveries[*].wickets[*].fielders[*].name')
     ])) AND list_has_all(['BIGINT', 'UBIGINT', 'NULL'], flatten([
-        json_type(js, '$.innings[*].target.runs'),
+        [json_type(js, '$.innings[1].target.runs')],
         json_type(js, '$.innings[*].overs[*].over'),
         json_type(js, '$.innings[*].overs[*].deliveries[*].runs.batter'),
         json_type(js, '$.innings[*].overs[*].deliveries[*].runs.extras'),
@@ -58,7 +58,7 @@ well_typed_files AS (
         json_type(js, '$.innings[*].overs[*].deliveries[*].extras.penalty'),
         json_type(js, '$.innings[*].overs[*].deliveries[*].extras.wides')
     ])) AND list_has_all(['BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'], flatten([
-        json_type(js, '$.innings[*].target.overs')
+        [json_type(js, '$.innings[1].target.overs')]
     ])) AND list_has_all(['BIGINT', 'UBIGINT', 'VARCHAR', 'NULL'], flatten([
         [json_type(js, '$.info.season')],
         [json_type(js, '$.info.event.match_number')]

@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from scorebox.functions import cricket
 from scorebox.functions.cricket import EXTRA_KINDS
 from scorebox.functions.numbers import or_zero
-from scorebox.keys import BALL, BALL_ORDER, INNINGS, MATCH
-from scorebox.operators.parallel import spread
+from scorebox.keys import BALL, BALL_ORDER, INNINGS
 from scorebox.operators.relational import join_on, union_all
 
 BALL_PLAYERS = ("batter", "bowler", "non_striker")
@@ -53,8 +52,7 @@ def ball_rows(
     given = [name for name, table in tables.items() if table is not None]
     stacked = union_all(tables[name].select(*BALL, entries[name].alias(name)) for name in given)
     blocks = (
-        spread(stacked, *MATCH)
-        .groupBy(*INNINGS, *[F.shiftright(part, _BLOCK_BITS) for part in BALL_ORDER])
+        stacked.groupBy(*INNINGS, *[F.shiftright(part, _BLOCK_BITS) for part in BALL_ORDER])
         .agg(*[F.sort_array(F.collect_set(name)).alias(name) for name in given])
         .withColumns({f"{name}_on": F.col(name)["sequence"] for name in given[1:]})
     )

@@ -1,7 +1,10 @@
 """Small metadata operations on any file system that the session can read."""
 
+from urllib.parse import quote
+
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -30,10 +33,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def input_files(rows: DataFrame) -> list[str]:
-    """Like ``rows.inputFiles()``, but fetched from the JVM in one call instead of one per file."""
-    strings = rows.sparkSession._jvm.org.apache.hadoop.util.StringUtils
-    return strings.join("\r\n", rows._jdf.inputFiles()).splitlines()
+def in_arrow(location: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a :func:`qualified` location, for use inside tasks."""
+    if location.startswith("/"):
+        return FileSystem.from_uri(location)
+    return FileSystem.from_uri(quote(location, safe=":/@").replace("s3a://", "s3://", 1))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -1,6 +1,7 @@
 """Declared schemas of every input. Nothing is inferred, so ids that look like numbers stay text."""
 
-# The fields of a match document that are read. NOT NULL marks the required ones.
+# The fields of a match document that are read. NOT NULL marks the required ones. A target has
+# `overs`, a number, and `runs`, an integer, but may be anything outside the second innings.
 MATCH_DOCUMENT = """
     info STRUCT<
         season STRING NOT NULL,
@@ -13,7 +14,7 @@ MATCH_DOCUMENT = """
     > NOT NULL,
     innings ARRAY<STRUCT<
         team STRING NOT NULL,
-        target STRUCT<overs DOUBLE, runs INT>,
+        target VARIANT,
         overs ARRAY<STRUCT<
             `over` INT NOT NULL,
             deliveries ARRAY<STRUCT<

@@ -62,19 +62,37 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def saved(rows: DataFrame) -> DataFrame:
+def saved(rows: DataFrame, within: str | None = None) -> DataFrame:
     """Write the rows as a scratch table and read them back.
 
     Loops use this rather than a checkpoint: a table has a true size for the planner to choose
     joins by, whereas a checkpoint inherits an estimate that is squared by every self-join.
+    ``within`` may be a :func:`temporary_folder`, with which the table then goes.
     """
-    folder = new_folder(rows.sparkSession, "step")
+    folder = posixpath.join(within or shared_folder(rows.sparkSession), f"step-{uuid.uuid4().hex}")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def saved_and_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def saved_and_measured(
+    rows: DataFrame, within: str | None = None, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`saved`, and also evaluate some aggregates over the rows as they are written."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    return saved(rows.observe(observation, *named)), observation.get
+    return saved(rows.observe(observation, *named), within), observation.get
+
+
+@contextmanager
+def partitioned(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    """Keep saved rows divided and sorted by a key, so that a loop's joins on it leave them put.
+
+    They are cached until the block ends. A lost executor's share is rebuilt from the saved table.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cached = rows.repartition(partitions, key).sortWithinPartitions(key).persist()
+    try:
+        cached.count()
+        yield cached
+    finally:
+        cached.unpersist()

@@ -38,6 +38,8 @@ def spark(tmp_path_factory, event_log_folder):
 @pytest.fixture(scope="session")
 def sample_folder():
     """The sample tables. TEST_DATA_DIR names the folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -29,6 +29,9 @@ SOUND = {
     "an unknown field of any type": m1_with("info__venue", {"a": [1]}),
     "names that look like other JSON": TEXT.replace('"A"', '"7"').replace('"B"', '"true"'),
     "an incomplete target in the first innings": m1_with("innings__0__target", {}),
+    "a mistyped target in the first innings": m1_with("innings__0__target", {"runs": "ten"}),
+    "text for the target of a super over": edited(M2, innings__2__target="none"),
+    "a field named like the parser's mark": m1_with("body_digest", [1]),
     "an unknown name in a super over": edited(M2, **{f"{SUPER_OVER_BALL}__batter": "Z"}),
     "an empty super over": edited(M2, innings__2={}),
 }
@@ -42,6 +45,13 @@ UNREADABLE = {
     "two objects and a comma": f"{TEXT},{TEXT}",
     "trailing text": TEXT + " x",
     "trailing brackets": TEXT + "]}",
+    "a tail that opens another list": TEXT + '],"x":[',
+    "a tail that closes everything": TEXT + '],"closed":true} junk',
+    "a tail that starts the list again": TEXT + '],"entries":[{},' + TEXT,
+    "text for the target": m1_with("innings__1__target", '{"overs": 20, "runs": 9}'),
+    "text for the target's overs": m1_with("innings__1__target__overs", "20"),
+    "a fraction for the target's runs": m1_with("innings__1__target__runs", 20.0),
+    "target runs beyond 32 bits": m1_with("innings__1__target__runs", 2**31),
     "single quotes": TEXT.replace('"', "'"),
     "text for runs": m1_with(f"{BALL}__runs__batter", "4"),
     "a fraction for runs": m1_with(f"{BALL}__runs__batter", 4.5),
@@ -63,6 +73,7 @@ MISSING_FIELD = {
     "no innings": m1_with("innings", ABSENT),
     "no target": m1_with("innings__1__target", ABSENT),
     "no target runs": m1_with("innings__1__target__runs", ABSENT),
+    "null target runs": m1_with("innings__1__target__runs", None),
     "a null delivery": m1_with(BALL, None),
     "no bowler": m1_with(f"{BALL}__bowler", ABSENT),
     "no fielder name": m1_with(f"{WICKET}__fielders__0__name", ABSENT),
