@@ -93,7 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     command("publish", _publish, "replace the seven tables", folder, database, building)
     command("publish-seasons", _publish_seasons, "publish by season, or resume", folder, database)
     command("upsert", _upsert, "add and replace whole matches", folder, database, showing)
-    sql = command("sql", _sql, "query a database", database, showing)
+    sql = command("sql", _sql, "run an SQL statement on a database", database, showing)
     sql.add_argument("statement", help="Spark SQL, with :name for each parameter")
     sql.add_argument("--parameter", action="append", default=[], metavar="NAME=TEXT")
     run = command("run", _run, "run a job over a folder of Parquet tables", showing)

@@ -1,7 +1,9 @@
 """Jobs that query and change a stored database, each starting from the folder's snapshot."""
 
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,13 +11,14 @@ from scorebox.functions.cricket import NO_RESULT
 from scorebox.ingest.dataset import match_table, roster_table
 from scorebox.ingest.flatten import MATCH_TABLES
 from scorebox.ingest.validation import load_matches
-from scorebox.keys import MATCH
+from scorebox.keys import BALL, INDEX, MATCH
 from scorebox.operators.relational import join_on, union_all
 from scorebox.plans import _inputs
 from scorebox.scoring.scorecards import scorecards_from_tables
 from scorebox.sources.tables import SNAPSHOT_NAMES, read_snapshot, read_table, read_tables
 from scorebox.warehouse import inventory, maintenance, publishing, register
-from scorebox.warehouse.database import Database
+from scorebox.warehouse.database import Database, run_statements
+from scorebox.warehouse.indexing import ROW_KEYS, numbered
 
 _BOWLER_FIELDER_PAIRS = """
     WITH taken AS (
@@ -57,6 +60,20 @@ _NAMED_BATTER_SEASONS = """
     FROM batter_seasons s LEFT JOIN player p ON p.identifier = s.batter
 """
 
+_SCRIPT = (
+    "CREATE TABLE boundaries AS SELECT * FROM delivery WHERE runs = 4",
+    "CREATE VIEW sixes AS SELECT * FROM boundaries WHERE runs = 6",
+    "INSERT INTO boundaries SELECT * FROM delivery WHERE runs = 6",
+    """INSERT INTO match (season, match_number)
+       SELECT season, match_number FROM delivery GROUP BY ALL
+       EXCEPT SELECT season, match_number FROM match""",
+    "DROP TABLE extras",
+)
+_FAILING_INSERT = """
+    INSERT INTO delivery
+    SELECT * FROM delivery WHERE IF(runs = 6, raise_error('Stopped on purpose.'), true)
+"""
+
 
 def _restored(spark: SparkSession, data_dir: str, *tables: str) -> Database:
     return _inputs.new_database(spark, read_snapshot(spark, data_dir, *tables))
@@ -121,6 +138,36 @@ def derived_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return database.table("named_batter_seasons")
 
 
+def run_sql_script(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create, fill and drop tables and views in SQL; count the rows that a later session finds.
+
+    The last statement fails while it runs, to show that it then changes nothing.
+    """
+    stored = _restored(spark, data_dir, "match", "delivery", "extras")
+    run_statements(spark, stored.location, _SCRIPT)
+    with suppress(SparkRuntimeException):
+        run_statements(spark, stored.location, [_FAILING_INSERT])
+    found = Database.open(spark, stored.location, name=f"{stored.name}_reopened")
+    return inventory.objects_by_season(found)
+
+
+def edit_indexed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge fixes, load the match files and rescore in indexed tables; list each ball's index."""
+    snapshot = read_snapshot(spark, data_dir, *SNAPSHOT_NAMES)
+    scored = [snapshot[name] for name in ("player_match", "delivery", "extras", "wickets")]
+    snapshot["player_match"] = scorecards_from_tables(*scored)
+    database = _inputs.new_database(spark)
+
+    def store(name: str) -> None:
+        database.replace(name, numbered(snapshot[name].distinct(), ROW_KEYS[name]))
+
+    database.for_each(snapshot, store)
+    maintenance.merge_fixes(database, read_table(spark, data_dir, "delivery_fixes"))
+    publishing.upsert_files(database, read_table(spark, data_dir, "match_files"))
+    maintenance.rescore(database)
+    return database.table("delivery").select(INDEX, *BALL, "batter", "total_runs")
+
+
 def merge_delivery_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored delivery table after scorers' corrections have been merged into it."""
     delivery, fixes = read_tables(spark, data_dir, "db_delivery", "delivery_fixes")

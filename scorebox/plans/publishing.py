@@ -1,5 +1,8 @@
 """Jobs that create, refresh, extend and reopen a stored database."""
 
+from collections.abc import Sequence
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from scorebox.ingest.validation import InvalidMatchFiles
 from scorebox.keys import MATCH
 from scorebox.operators.relational import join_on, union_all
 from scorebox.plans import _inputs
-from scorebox.sources.scratch import checkpointed
+from scorebox.sources.scratch import checkpointed, new_folder
 from scorebox.sources.tables import SNAPSHOT_NAMES, read_snapshot, read_table
 from scorebox.warehouse import inventory, publishing
 from scorebox.warehouse.database import Database
@@ -22,6 +25,21 @@ _ATTEMPT = """
 """
 
 
+class _Outage(OSError):
+    """The fault that a recovery drill causes on purpose."""
+
+
+class _FailingDatabase(Database):
+    """Loses its storage when a failing season is in half of the match tables."""
+
+    failing_seasons: Sequence[str] = ()
+
+    def replace_seasons(self, name: str, seasons: Sequence[str], rows: DataFrame) -> None:
+        if name in MATCH_TABLES[1::2] and set(seasons) & set(self.failing_seasons):
+            raise _Outage(f"Cannot write {name}.")
+        super().replace_seasons(name, seasons, rows)
+
+
 def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh a database that has an old match table and a user's copy of it; count all rows."""
     old_matches = read_table(spark, data_dir, "db_match")
@@ -55,11 +73,13 @@ def resume_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per season, with the run that finished it and its stored rows.
     """
-    archive, database = _inputs.archive(spark, data_dir), _inputs.new_database(spark)
-    interrupted = SeasonalPublication(archive, database)
-    seasons = interrupted.pending()
-    interrupted.publish(seasons[: len(seasons) // 2])
-    interrupted.write(interrupted.pending()[:1], MATCH_TABLES[: len(MATCH_TABLES) // 2])
+    archive = _inputs.archive(spark, data_dir)
+    database = _FailingDatabase.open(spark, new_folder(spark, "database"))
+    first_run = SeasonalPublication(archive, database)
+    seasons = first_run.pending()
+    database.failing_seasons = seasons[len(seasons) // 2 :]
+    with suppress(_Outage):
+        first_run.publish()
 
     reopened = Database.open(spark, database.location)
     SeasonalPublication(archive, reopened).publish()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scorebox.functions.numbers import or_zero
 from scorebox.operators.relational import union_all
+from scorebox.warehouse.database import Database
 from scorebox.warehouse.stored_table import quoted
 
 # What a row of each match table is counted as.
@@ -45,6 +46,19 @@ def rows_by_season(tables: Mapping[str, DataFrame], name: str = "row_count") ->
     return union_all(labelled).groupBy("table_name", "season").agg(F.count("*").alias(name))
 
 
+def objects_by_season(database: Database) -> DataFrame:
+    """The ``kind`` and rows of every table and view, by season. An empty one has a row with 0."""
+    kinds = [(name, database.kind(name)) for name in database.names()]
+    listed = F.array(*[F.struct(F.lit(name), F.lit(kind)) for name, kind in kinds])
+    objects = database.spark.range(1).select(F.inline(listed).alias("table_name", "kind"))
+    return objects.join(rows_by_season(database.tables()), "table_name", "left").select(
+        F.col("table_name").alias("object_name"),
+        "season",
+        "kind",
+        or_zero("row_count").alias("row_count"),
+    )
+
+
 def column_profile(
     tables: Mapping[str, DataFrame], **measures: Callable[[Column], Column]
 ) -> DataFrame:

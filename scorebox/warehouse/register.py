@@ -1,16 +1,17 @@
 """Maintain the register of people, and compare it with who actually played."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebox.functions.numbers import or_zero
-from scorebox.keys import MATCH
+from scorebox.keys import INDEX, MATCH
 from scorebox.operators.graphs import follow_pointers, relabelled
 from scorebox.operators.ordered_groups import OrderedGroups
 from scorebox.operators.relational import join_on, latest, union_all
 from scorebox.scoring.balls import BALL_PLAYERS, ball_rows
-from scorebox.sources.scratch import checkpointed
+from scorebox.sources.scratch import saved
 from scorebox.warehouse.database import Database
+from scorebox.warehouse.indexing import with_index_of
 
 # The columns that hold people's ids, by table.
 ID_COLUMNS = {
@@ -27,16 +28,16 @@ def final_changes(changes: DataFrame) -> DataFrame:
     return latest(changes, ["identifier"], ("changed_at", "change_id"))
 
 
-def with_changes(people: DataFrame, changes: DataFrame) -> DataFrame:
-    """The register after each person's last change has replaced, added or withdrawn their line."""
-    rewritten = final_changes(changes).where(~F.col("deleted")).select(*people.columns)
-    untouched = people.join(changes.select("identifier").distinct(), "identifier", "left_anti")
-    return untouched.unionByName(rewritten)
+def merge_changes(database: Database, changes: DataFrame) -> None:
+    """Let each person's last change replace, add or withdraw their stored line. Safe to repeat."""
+    changed = changes.select("identifier").distinct()
 
+    def with_changes(people: DataFrame) -> DataFrame:
+        lines = final_changes(changes).where(~F.col("deleted")).select(*people.drop(INDEX).columns)
+        untouched = people.join(changed, "identifier", "left_anti")
+        return untouched.unionByName(with_index_of(database, "player", lines))
 
-def merge_changes(database: Database, changes: DataFrame) -> None:
-    """Merge edits and withdrawals into the stored player table. Safe to repeat."""
-    database.rewrite("player", changes, lambda people: with_changes(people, changes))
+    database.rewrite("player", changed, with_changes)
 
 
 def name_history(people: DataFrame, changes: DataFrame) -> DataFrame:
@@ -147,7 +148,7 @@ def merged_ids(changes: DataFrame, delivery: DataFrame) -> DataFrame:
 
 def coverage(people: DataFrame, roster: DataFrame) -> DataFrame:
     """Per id in the register or on a team sheet: where it is found, its names and its namesakes."""
-    names = checkpointed(roster.select("player_id", "name").distinct())
+    names = saved(roster.select("player_id", "name").distinct())
     played = (
         _count_per_player(roster.select("player_id", *MATCH).distinct(), "match_count")
         .join(_count_per_player(names, "name_count"), "player_id")
@@ -176,32 +177,31 @@ def _count_per_player(rows: DataFrame, name: str) -> DataFrame:
 def _namesakes(names: DataFrame) -> DataFrame:
     """For each id that shares a name, how many other ids have any of its names.
 
-    Pairing the ids that share a name is quadratic for a placeholder such as 'Unknown'. So ids with
-    the same set of shared names are counted as one circle, and a circle's commonest name is only
-    counted. Its other names are followed just to find the circles that lack the commonest one.
+    Pairing the ids that share a name is quadratic for a placeholder such as 'Unknown'. Instead an
+    id's shared names are taken commonest first, and each adds its holders who have none of the
+    earlier ones. That depends only on the set of names so far, so it is counted once per set,
+    however many ids begin with it.
     """
     holders = names.groupBy("name").agg(F.count("*").alias("holders")).where("holders > 1")
-    shared = join_on(names, holders, ["name"])
-    # A circle is identified by a 128-bit hash of its names, which needs no list of them.
-    circle = F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), "name")) for seed in (1, 2)])
-    members = checkpointed(
-        shared.groupBy("player_id").agg(
-            circle.alias("circle"), F.max(F.struct("holders", "name")).alias("commonest")
-        )
-    )
-    circles = checkpointed(
-        shared.join(members, "player_id").groupBy("circle", "commonest", "name").count()
+    so_far = Window.partitionBy("player_id").orderBy(F.desc("holders"), "name")
+    # A set is identified by a 128-bit hash of its names, which needs no list of them.
+    digest = F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), "name")).over(so_far) for seed in (1, 2)])
+    steps = {"place": F.row_number().over(so_far), "set": digest}
+    shared = saved(join_on(names, holders, ["name"]).withColumns(steps))
+
+    holding = F.struct("place", "player_id")
+    sets = shared.where("place > 1").groupBy("set", "name").agg(F.min(holding).alias("example"))
+    met = join_on(sets, shared.select("name", holding.alias("other")), ["name"])
+    # Of the two, the one with fewer earlier names looks them up in the other.
+    pairs = met.where("example <> other").selectExpr(
+        "set", "least(example, other) AS short", "greatest(example, other).player_id AS long"
     )
-    others = circles.select(F.col("circle").alias("other"), "name", "count")
-    further = (
-        circles.where("name <> commonest.name")
-        .drop("count")
-        .join(others, "name")
-        .select("circle", "commonest.name", "other", "count")
-        .distinct()
-        .join(others, ["other", "name"], "left_anti")
-        .groupBy("circle")
-        .agg(F.sum("count").alias("further"))
+    is_earlier = F.expr("short.player_id = player_id AND place < short.place")
+    counted_before = (
+        pairs.join(shared.select("player_id", "place", "name"), is_earlier)
+        .join(shared.selectExpr("player_id AS long", "name"), ["long", "name"], "left_semi")
+        .groupBy("set")
+        .agg(F.count_distinct("short", "long").alias("counted"))
     )
-    namesakes = F.col("commonest.holders") - 1 + or_zero("further")
-    return members.join(further, "circle", "left").select("player_id", namesakes.alias("namesakes"))
+    added = F.sum(F.col("holders") - 1 - or_zero("counted")).alias("namesakes")
+    return join_on(shared, counted_before, ["set"], "left").groupBy("player_id").agg(added)

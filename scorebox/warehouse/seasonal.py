@@ -1,91 +1,106 @@
 """Publish a large archive season by season, so that a stopped run can be resumed."""
 
-from collections.abc import Iterator, Sequence
+import hashlib
+import posixpath
 
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scorebox.ingest.dataset import Archive, match_table
+from scorebox.ingest.documents import FILE
 from scorebox.ingest.flatten import MATCH_TABLES
-from scorebox.ingest.validation import FILE_VERSION, load_matches
-from scorebox.sources.scratch import new_folder
+from scorebox.ingest.validation import load_matches
+from scorebox.sources.scratch import saved_and_measured
 from scorebox.warehouse.database import Database
 from scorebox.warehouse.publishing import quarantine_folder
 
 PUBLISHED_SEASONS = "published_seasons"
-_NOTE = StructType().add("season", "string").add("run", "integer").add("fingerprint", "long")
+_NOTE = (
+    StructType()
+    .add("season", "string")
+    .add("run", "integer")
+    .add("read", "long")
+    .add("written", "string")
+)
 
 
 class SeasonalPublication:
     """One run of publishing an archive by season, in text order.
 
-    A season is noted in the table ``published_seasons`` once all its rows are stored, with a
-    fingerprint of its files. A later run skips the seasons whose fingerprint still holds, and
-    writes any other season afresh, so a half-written one is neither lost nor doubled.
+    Each season is noted in the table ``published_seasons`` as soon as its rows are stored, with
+    fingerprints of the match files that were read and of the data files that were written. A later
+    run skips a season while both still hold. It writes any other afresh: a half-written one, and
+    also one that another load or an edit has changed since.
 
-    Consecutive seasons share a step while they have at most ``matches_per_step`` matches together,
-    because a season of a few matches costs far more to schedule than to write.
+    The parsed documents are kept at the database's location until another archive is published,
+    so a restart only checksums the files and parses nothing again.
     """
 
-    def __init__(self, archive: Archive, database: Database, matches_per_step: int = 1000) -> None:
+    def __init__(self, archive: Archive, database: Database) -> None:
         self._database = database
         self._people = archive.people
-        self._matches_per_step = matches_per_step
-
-        # The documents are laid out by season, so that each step reads its own and no others.
-        staging = Database.open(database.spark, new_folder(database.spark, "staging"))
-        staging.replace("matches", load_matches(archive.files, quarantine_folder(database)))
-        self._matches = staging.table("matches")
-        seasons = self._matches.groupBy("season").agg(
-            F.count("*").alias("size"), F.bit_xor(F.xxhash64(*FILE_VERSION)).alias("fingerprint")
-        )
-        self._seasons = {found.season: found for found in seasons.collect()}
+        self._matches = _staged_matches(archive.files, database)
+        self._read = dict(self._matches.groupBy("season").agg(F.bit_xor("checksum")).collect())
 
         for name in set(MATCH_TABLES).difference(database.names()):
             database.create_if_absent(name, match_table(self._matches, name).schema)
         database.create_if_absent(PUBLISHED_SEASONS, _NOTE)
         notes = database.table(PUBLISHED_SEASONS).collect()
-        self._finished = {note.season: note.fingerprint for note in notes}
+        self._finished = {note.season: (note.read, note.written) for note in notes}
         self._run = max((note.run for note in notes), default=0) + 1
 
     def pending(self) -> list[str]:
         """The seasons that are still to be published, in text order."""
         return sorted(
             season
-            for season, found in self._seasons.items()
-            if self._finished.get(season) != found.fingerprint
+            for season in self._read
+            if season not in self._finished or self._finished[season] != self._fingerprints(season)
         )
 
-    def publish(self, seasons: Sequence[str] | None = None) -> None:
-        """Publish the register and then the given seasons, by default all pending ones."""
-        self._database.replace("player", self._people)
-        for step in self._steps(self.pending() if seasons is None else seasons):
-            self.write(step, MATCH_TABLES)
-            self._note_finished(step)
-
-    def write(self, seasons: Sequence[str], names: Sequence[str]) -> None:
-        """Replace some seasons in the named tables, without noting them as finished."""
-        matches = self._matches.where(F.col("season").isin(*seasons))
-        self._database.for_each(
-            names,
-            lambda name: self._database.replace_seasons(name, seasons, match_table(matches, name)),
+    def publish(self) -> None:
+        """Publish the pending seasons, remove those that the archive lacks, store the register."""
+        for season in self.pending():
+            self._publish_season(season)
+        database = self._database
+        gone = ~F.col("season").isin(*self._read).eqNullSafe(True)
+        divided = (*MATCH_TABLES, PUBLISHED_SEASONS)
+        database.for_each(divided, lambda name: database.delete(name, gone))
+        database.replace("player", self._people)
+
+    def _publish_season(self, season: str) -> None:
+        database, matches = self._database, self._matches.where(F.col("season") == season)
+        database.for_each(
+            MATCH_TABLES,
+            lambda name: database.replace_seasons(name, [season], match_table(matches, name)),
         )
-
-    def _steps(self, seasons: Sequence[str]) -> Iterator[list[str]]:
-        step, size = [], 0
-        for season in seasons:
-            if step and size + self._seasons[season].size > self._matches_per_step:
-                yield step
-                step, size = [], 0
-            step.append(season)
-            size += self._seasons[season].size
-        if step:
-            yield step
-
-    def _note_finished(self, seasons: Sequence[str]) -> None:
-        fingerprints = [self._seasons[season].fingerprint for season in seasons]
-        notes = pa.table([seasons, [self._run] * len(seasons), fingerprints], _NOTE.names)
-        rows = self._database.spark.createDataFrame(notes, _NOTE)
-        self._database.replace_seasons(PUBLISHED_SEASONS, seasons, rows)
-        self._finished.update(zip(seasons, fingerprints))
+        fingerprints = self._fingerprints(season)
+        note = pa.table([[value] for value in (season, self._run, *fingerprints)], _NOTE.names)
+        rows = database.spark.createDataFrame(note, _NOTE)
+        database.replace_seasons(PUBLISHED_SEASONS, [season], rows)
+        self._finished[season] = fingerprints
+
+    def _fingerprints(self, season: str) -> tuple[int, str]:
+        """Every write gives its files new names, so the names tell whether a season has changed."""
+        tables = self._database.tables(*MATCH_TABLES).values()
+        paths = [rows.where(F.col("season") == season).inputFiles() for rows in tables]
+        names = [sorted(map(posixpath.basename, own)) for own in paths]
+        return self._read[season], hashlib.sha256(repr(names).encode()).hexdigest()
+
+
+def _staged_matches(files: DataFrame, database: Database) -> DataFrame:
+    """The current documents with their files' checksums, laid out by season."""
+    checksums, overall = saved_and_measured(
+        files.select(*FILE, F.xxhash64(*FILE, "body").alias("checksum")).distinct(),
+        checksum=F.lower(F.hex(F.bit_xor("checksum"))),
+    )
+    name = f"documents_{overall['checksum'] or 'none'}"
+    staging = Database.open(database.spark, posixpath.join(database.location, "staged-documents"))
+    if name not in staging:
+        per_file = checksums.groupBy(*FILE).agg(F.bit_xor("checksum").alias("checksum"))
+        matches = load_matches(files, quarantine_folder(database))
+        staging.replace(name, matches.join(per_file, list(FILE)))
+    for outdated in set(staging.names()) - {name}:
+        staging.drop(outdated)
+    return staging.table(name)

@@ -16,8 +16,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from scorebox.keys import MATCH
+from scorebox.keys import INDEX, MATCH
+from scorebox.operators.relational import join_on
 from scorebox.sources import filesystem
+from scorebox.sources.scratch import saved
 
 Change = Callable[[DataFrame], DataFrame]
 
@@ -52,8 +54,9 @@ class Layout:
 
     @classmethod
     def for_schema(cls, schema: StructType, shards: int) -> Layout:
-        """Shard by match if the rows have a match key, and otherwise by their first column."""
-        shard_key = MATCH if set(MATCH) <= set(schema.names) else (schema.names[0],)
+        """Shard by match if the rows have a match key, or else by the first column of their own."""
+        first = min(schema.names, key=lambda name: name == INDEX)
+        shard_key = MATCH if set(MATCH) <= set(schema.names) else (first,)
         return cls(plain_schema(schema), shard_key, shards)
 
     @classmethod
@@ -100,6 +103,8 @@ class StoredTable:
 
         ``folder`` must be where the catalog puts a managed table of this name.
         """
+        if self.spark.catalog.tableExists(self.identifier):
+            return
         found = filesystem.exists(self.spark, folder)
         season = f"{SEASON} STRING, " if self.layout.by_season else ""
         self.spark.sql(
@@ -139,11 +144,51 @@ class StoredTable:
         """
         if not self.layout.placing_columns <= set(touching.columns):
             self.overwrite(change(self._stored().selectExpr(*self._given_columns())))
-        elif partitions := self._partitions_of(self._placed(touching)):
+        else:
+            self._rewrite(self._partitions_of(self._placed(touching)), change)
+
+    def upsert(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Replace the rows that match ``keys`` by ``rows``, each of which must match one.
+
+        Only partitions that hold one of the keys are rewritten; others just get new files. To find
+        them, the key columns of the partitions where the keys belong are read.
+        """
+
+        def with_rows(new: DataFrame) -> Change:
+            return lambda old: join_on(old, keys, keys.columns, "left_anti").unionByName(new)
+
+        if not self.layout.placing_columns <= set(keys.columns):
+            self.rewrite(keys, with_rows(rows))
+            return
+        touched = self._partitions_of(self._placed(keys))
+        in_scope = self._partition().isin(touched)
+        nearby = self._stored().where(in_scope).selectExpr(*self._given_columns())
+        replaced = join_on(nearby.select(*keys.columns).distinct(), keys, keys.columns, "left_semi")
+        held = self._partitions_of(self._placed(replaced))
+        if held and held != touched:
+            rows = saved(rows)
+        is_held = self._partition().isin(held)
+        if held != touched:
+            self._insert(self._arranged(self._where(rows, ~is_held), in_scope), overwrite=False)
+            rows = self._where(rows, is_held)
+        self._rewrite(held, with_rows(rows))
+
+    def drop(self) -> None:
+        """Remove the table and its rows."""
+        # Spark keeps the files of a table that it found rather than created.
+        if self.spark.catalog.getTable(self.identifier).tableType != "MANAGED":
+            self.overwrite(self._stored().selectExpr(*self._given_columns()).where(F.lit(False)))
+        self.spark.sql(f"DROP TABLE {self.identifier}")
+
+    def _rewrite(self, partitions: set[str], change: Change) -> None:
+        if partitions:
             in_scope = self._partition().isin(partitions)
             changed = change(self._stored().where(in_scope).selectExpr(*self._given_columns()))
             self._overwrite(partitions, self._arranged(changed, within=in_scope))
 
+    def _where(self, rows: DataFrame, in_partitions: Column) -> DataFrame:
+        return self._placed(rows).where(in_partitions).selectExpr(*self._given_columns())
+
     def _stored(self) -> DataFrame:
         return self.spark.table(self.identifier)
 
