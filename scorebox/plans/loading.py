@@ -5,16 +5,19 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorebox.functions.cricket import EXTRA_KINDS
 from scorebox.functions.numbers import or_zero
 from scorebox.ingest import dataset, documents, flatten, revisions, validation
 from scorebox.ingest.dataset import CSV_NAMES, REGISTER_FILE, Dataset
 from scorebox.ingest.documents import FILE
+from scorebox.ingest.exporting import export_documents
 from scorebox.keys import BALL, MATCH
 from scorebox.plans import _inputs
+from scorebox.scoring.balls import BALL_PLAYERS
 from scorebox.sources.csv_files import read_csv, write_csv
 from scorebox.sources.match_folder import read_match_folder, write_match_folder
 from scorebox.sources.scratch import checkpointed, new_folder
-from scorebox.sources.tables import read_table
+from scorebox.sources.tables import read_snapshot, read_table
 from scorebox.warehouse import inventory
 
 
@@ -35,6 +38,29 @@ def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumnRenamed("table_name", "csv_name")
 
 
+def export_match_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the stored tables back as one JSON document per match, and read every ball from those.
+
+    The numbers of rows that fit in no document are reported in a table beside the folder.
+    """
+    workspace = new_folder(spark, "export")
+    folder = posixpath.join(workspace, "documents")
+    dropped = export_documents(read_snapshot(spark, data_dir, *flatten.MATCH_TABLES), folder)
+    dropped.write.parquet(posixpath.join(workspace, "dropped"))
+    balls = flatten.balls(documents.parse_documents(read_match_folder(spark, folder)), ["ball"])
+    extra_runs = sum(F.col(kind).cast("long") for kind in EXTRA_KINDS)
+    fielders = F.array_size(F.flatten(F.array_compact("ball.wickets.fielders")))
+    return balls.select(
+        *BALL,
+        *BALL_PLAYERS,
+        "runs",
+        "total_runs",
+        F.when(F.col("has_extras"), extra_runs).alias("extra_runs"),
+        F.col("wickets").alias("dismissals"),
+        or_zero(fielders).alias("fielders"),
+    )
+
+
 def validate_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every rule that each match file breaks, instead of stopping at the first."""
     found = validation.violations(read_table(spark, data_dir, "match_files"))

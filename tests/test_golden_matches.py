@@ -8,9 +8,12 @@ from pyspark.errors import AnalysisException
 
 from scorebox import Archive, Dataset, InvalidMatchFiles
 from scorebox.ingest.dataset import CSV_NAMES
+from scorebox.ingest.exporting import export_documents
 from scorebox.ingest.flatten import MATCH_TABLES
+from scorebox.ingest.manifest import load_with_manifest
 from scorebox.scoring.scorecards import scorecards_from_tables
-from tests.building import GOLDEN_FOLDER
+from scorebox.sources.match_folder import read_match_folder, write_match_folder
+from tests.building import GOLDEN_FOLDER, file_rows, table
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -121,6 +124,54 @@ def test_faulty_files_are_quarantined_and_change_nothing(spark, dataset, folder,
     )
 
 
+def test_every_file_is_loaded_or_accounted_for_whatever_its_name(spark, dataset, folder, tmp_path):
+    (folder / "m1.json").rename(folder / "_late.json")
+    (folder / "m2.json").rename(folder / ".cup [A], 5%20 #.json")
+    shutil.copy(folder / "m3.json", folder / "reissued.json")
+    (folder / "empty.json").write_text("")
+    (folder / "notes.txt").write_text("mine")
+
+    built, manifest = load_with_manifest(spark, str(folder), str(tmp_path / "quarantine"))
+
+    assert_same_rows(built.player_match, dataset.player_match)
+    listed = manifest.collect()
+    assert all(row.size_bytes == (folder / row.stored_name).stat().st_size for row in listed)
+    assert sum(row.deliveries for row in listed) == 17
+    assert {row.stored_name: row.status for row in listed} == {
+        "_late.json": "loaded",
+        ".cup [A], 5%20 #.json": "loaded",
+        "m3.json": "superseded",
+        "reissued.json": "loaded",
+        "m4.json": "loaded",
+        "empty.json": "rejected",
+        "notes.txt": "ignored",
+    }
+
+
+def test_ids_names_and_times_survive_being_unpacked(spark, tmp_path):
+    names = ["_a/b\\c:é 🏏?.json", "x" * 999 + ".json", "x" * 999 + ".json"]
+    rows = [{**row, "file_name": name} for row, name in zip(file_rows(["{}", "é", None], -1), names)]
+    files = table(spark, "match_files", rows)
+    write_match_folder(files, str(tmp_path / "my files"))
+    found = read_match_folder(spark, str(tmp_path / "my files"))
+    assert_same_rows(found.select(*files.columns), files)
+
+
+def test_exported_documents_load_as_the_same_tables(spark, dataset, tmp_path):
+    tables, folder = dataset.tables(), tmp_path / "documents"
+    orphan = table(spark, "db_wickets", [{"over": 99}] * 2)
+    export_documents({**tables, "match": tables["match"].replace("2020", "stale")}, str(folder))
+    dropped = export_documents({**tables, "wickets": tables["wickets"].union(orphan)}, str(folder))
+
+    assert dict(rows_of(dropped)) == {**dict.fromkeys(MATCH_TABLES, 0), "wickets": 1}
+    again = Archive(read_match_folder(spark, str(folder)), dataset.player)
+    for name, rows in Dataset.build(again, strict=True).tables().items():
+        assert_same_rows(rows, tables[name])
+    (folder / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        export_documents(tables, str(folder))
+
+
 def test_a_strict_build_refuses_a_copied_file(spark, folder):
     shutil.copy(folder / "m1.json", folder / "m1 again.json")
     with pytest.raises(InvalidMatchFiles, match=r"m1\.json breaks duplicate_match"):
