@@ -1,7 +1,7 @@
 """Statistical summaries: sketches, quantiles, confidence intervals and expected runs."""
 
+import math
 from collections.abc import Sequence
-from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -21,8 +21,9 @@ SCORE_PERCENTILES = (25, 50, 75, 90, 99)
 
 # 2**14 HyperLogLog buckets give a standard error of about 0.8%.
 _SKETCH_LOG_BUCKETS = 14
-# The most possible totals for which a bootstrap distribution is worked out in full.
-_LARGEST_EXACT_RANGE = 2**16
+# Frequent-items sketches are merged in this many groups before one task merges the groups.
+_SKETCH_GROUPS = 256
+_NEGLIGIBLE = 1e-15
 
 
 def matchup_sketches(delivery: DataFrame) -> DataFrame:
@@ -65,13 +66,18 @@ def busiest_players(delivery: DataFrame, share: float = 0.005) -> DataFrame:
     # A count is out by less than 4 / tracked of all rows.
     bar = share - 4 / tracked
     most = int(1 / bar) + 1
-    sketches = {
-        role: F.expr(f"approx_top_k({role}, {most}, {tracked})").alias(role)
-        for role in ("batter", "bowler")
-    }
+    roles = ["batter", "bowler"]
+    sketches = [F.expr(f"approx_top_k_accumulate({role}, {tracked}) AS {role}") for role in roles]
+    leaders = [
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine({role}, {tracked}), {most}) AS {role}")
+        for role in roles
+    ]
     return (
-        delivery.agg(F.count("*").alias("rows"), *sketches.values())
-        .unpivot("rows", list(sketches), "role", "leaders")
+        delivery.groupBy((F.spark_partition_id() % _SKETCH_GROUPS).alias("group"))
+        .agg(F.count("*").alias("rows"), *sketches)
+        .groupBy(F.lit(True).alias("any_rows"))
+        .agg(F.sum("rows").alias("rows"), *leaders)
+        .unpivot("rows", roles, "role", "leaders")
         .select("role", "rows", F.inline("leaders").alias("player_id", "deliveries"))
         .where(F.col("deliveries") >= bar * F.col("rows"))
         .drop("rows")
@@ -110,21 +116,17 @@ def mean_score_intervals(
 def _resampled_mean(scores: np.ndarray, counts: np.ndarray, levels: list[float]) -> np.ndarray:
     """Quantiles of the mean of n draws with replacement from n scores, given ascending tallies.
 
-    The total of n draws is distributed as the n-fold convolution of one draw. Where that is too
-    long to work out, the Cornish-Fisher expansion stands in, whose error shrinks as 1 / n.
+    The total of n draws is distributed as the n-fold convolution of one draw. That is worked out
+    cyclically, on a window around the expected total that grows only with the square root of n.
+    By Hoeffding's inequality, less than ``_NEGLIGIBLE`` of the distribution lies outside it.
     """
     n, lowest, highest = int(counts.sum()), int(scores[0]), int(scores[-1])
-    chances, span = counts / n, n * (highest - lowest)
-    if span < _LARGEST_EXACT_RANGE:
-        length = 2 ** max(span.bit_length(), 1)
-        one_draw = np.bincount(scores - lowest, chances, length)
-        cumulative = np.fft.irfft(np.fft.rfft(one_draw) ** n, length).clip(min=0).cumsum()
-        return lowest + np.searchsorted(cumulative, levels) / n
-    mean = chances @ scores
-    variance, third_moment = chances @ (scores - mean) ** 2, chances @ (scores - mean) ** 3
-    z = np.array([NormalDist().inv_cdf(level) for level in levels])
-    quantiles = mean + z * np.sqrt(variance / n) + (z**2 - 1) * third_moment / (6 * n * variance)
-    return quantiles.clip(lowest, highest)
+    reach = math.ceil((highest - lowest) * math.sqrt(n * math.log(2 / _NEGLIGIBLE) / 2))
+    first = max(0, int(counts @ (scores - lowest)) - reach)
+    length = 2 ** max(min(2 * reach, n * (highest - lowest)).bit_length(), 1)
+    one_draw = np.bincount(scores - lowest, counts / n, length)
+    chances = np.roll(np.fft.irfft(np.fft.rfft(one_draw) ** n, length), -first)
+    return lowest + (first + np.searchsorted(chances.clip(min=0).cumsum(), levels)) / n
 
 
 def expected_runs(delivery: DataFrame, extras: DataFrame, match: DataFrame) -> DataFrame:

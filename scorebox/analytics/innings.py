@@ -98,10 +98,13 @@ def chases(delivery: DataFrame, extras: DataFrame, match: DataFrame, *keep: str)
     return states.withColumn("required_rate", F.when(F.col("runs_needed") > 0, required))
 
 
-def margins(delivery: DataFrame, extras: DataFrame, match: DataFrame) -> DataFrame:
+def margins(
+    delivery: DataFrame, extras: DataFrame, wickets: DataFrame, match: DataFrame
+) -> DataFrame:
     """The result that each chase's balls imply, its margin, and whether the recorded one agrees.
 
-    A successful chase wins ``by_wickets`` with ``balls_left``; a failed one loses ``by_runs``.
+    A successful chase wins ``by_wickets`` with ``balls_left``; a failed one loses ``by_runs``. A
+    batter who retires hurt or not out costs no wicket.
     """
     quota = cricket.overs_as_balls(F.col("target_overs")).alias("quota")
     with_target = match.where(F.isnotnull("target_runs"))
@@ -111,7 +114,12 @@ def margins(delivery: DataFrame, extras: DataFrame, match: DataFrame) -> DataFra
     implied = (
         F.when(chased, F.col("team_batting")).when(defended, F.col("batting_first")).otherwise(TIE)
     )
-    return join_on(totals(delivery, extras), targets, INNINGS).select(
+    scores = (
+        ball_rows(delivery, ["total_runs"], extras, wickets)
+        .groupBy(*INNINGS)
+        .agg(*_sums("total_runs"), F.sum(cricket.lost_wickets()).alias("wickets"), _legal_balls())
+    )
+    return join_on(scores, targets, INNINGS).select(
         *MATCH,
         "winner",
         implied.alias("winner_by_balls"),

@@ -1,9 +1,12 @@
 """Ratings of teams and players that allow for who they were up against.
 
 The raw rows are reduced once to one row per pair that has met. The ratings stay a DataFrame
-throughout, because the number of teams and players grows with the data.
+throughout, because the number of teams and players grows with the data. The pairs are partitioned
+once, so that a step shuffles the ratings and what they pass on, but not the pairs.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +14,9 @@ from scorebox.analytics.teams import team_fixtures
 from scorebox.functions.cricket import TIE
 from scorebox.functions.numbers import or_zero
 from scorebox.operators.fixed_point import fixed_point
-from scorebox.operators.relational import join_on, union_all
+from scorebox.operators.relational import union_all
 from scorebox.scoring.balls import ball_rows, dismissals_with_balls
-from scorebox.sources.scratch import saved, saved_and_measured
+from scorebox.sources.scratch import partitioned, saved, saved_and_measured
 
 ELO_START = 1500.0
 ELO_SCALE = 400
@@ -24,7 +27,7 @@ def team_strength(match: DataFrame, prior_wins: int = 5) -> DataFrame:
     """Bradley-Terry strengths: strength s beats strength t with chance s / (s + t).
 
     Each team also gets ``prior_wins`` wins and as many losses against a team of strength 1, which
-    fixes the scale and keeps the unbeaten finite. The fit is Zermelo's iteration on log strengths.
+    fixes the scale and keeps the unbeaten finite. The fit is Newman's iteration (2023) on logs.
     """
     victor = F.col("victor")
     pairs = saved(
@@ -35,21 +38,24 @@ def team_strength(match: DataFrame, prior_wins: int = 5) -> DataFrame:
     )
     records = pairs.groupBy("team").agg(F.sum("played").alias("played"), F.sum("won").alias("won"))
 
-    own, other = F.exp("own"), F.exp("other")
-    exposure = F.sum(F.col("played") / (own + other)) + 2 * prior_wins / (own + 1)
-    improved = F.log((F.sum("won") + prior_wins) / exposure).alias("value")
+    own, other, won = F.exp("own"), F.exp("other"), F.col("won")
+    prior = prior_wins / (own + 1)
+    gained = F.sum(won * other / (own + other)) + prior
+    conceded = F.sum((F.col("played") - won) / (own + other)) + prior
 
-    def improve(logs: DataFrame) -> DataFrame:
+    def improve(by_opponent: DataFrame, logs: DataFrame) -> DataFrame:
         return (
-            pairs.join(logs.toDF("team", "own"), "team")
-            .join(logs.toDF("opponent", "other"), "opponent")
+            by_opponent.join(logs.toDF("opponent", "other"), "opponent")
+            .join(logs.toDF("team", "own"), "team")
             .groupBy(F.col("team").alias("node"), "own")
-            .agg(improved)
+            .agg(F.log(gained / conceded).alias("value"))
             .drop("own")
         )
 
-    odds = (F.col("won") + prior_wins) / (F.col("played") - F.col("won") + prior_wins)
-    logs = fixed_point(records.select("team", F.log(odds)).toDF("node", "value"), improve)
+    odds = (won + prior_wins) / (F.col("played") - won + prior_wins)
+    start = records.select("team", F.log(odds)).toDF("node", "value")
+    with partitioned(pairs, "opponent") as by_opponent:
+        logs = fixed_point(start, partial(improve, by_opponent))
     return records.join(logs.select("node", F.exp("value")).toDF("team", "strength"), "team")
 
 
@@ -69,6 +75,8 @@ def team_elo(match: DataFrame) -> DataFrame:
         .where(score.isNotNull())
         .groupBy("season", "team", "opponent")
         .agg(F.count("*").alias("played"), F.sum(score).alias("scored"))
+        # In this order, reading one season skips the files and pages of the others.
+        .orderBy("season", "team")
     )
     ratings = saved(pairs.select("team", F.lit(ELO_START).alias("rating")).distinct())
     periods = [_elo_period(pairs.where(F.lit(False)), ratings)]
@@ -122,12 +130,14 @@ def player_pagerank(delivery: DataFrame, wickets: DataFrame, damping: float = 0.
     )
     jumps = players.select("node", F.lit(1.0).alias("value"))
 
-    def pass_on(scores: DataFrame) -> DataFrame:
-        received = join_on(flows, scores, ["node"]).selectExpr("bowler", "share * value")
-        return jumps.union(received).groupBy("node").agg(F.sum("value").alias("value"))
+    with partitioned(flows, "node") as by_node:
+
+        def pass_on(scores: DataFrame) -> DataFrame:
+            received = by_node.join(scores, "node").selectExpr("bowler", "share * value")
+            return jumps.union(received).groupBy("node").agg(F.sum("value").alias("value"))
 
-    # Passing scores on costs less than saving and blending them, so a step does it three times.
-    scores = fixed_point(jumps, lambda scores: pass_on(pass_on(pass_on(scores))))
+        # Passing scores on costs less than saving and blending them, so a step does it three times.
+        scores = fixed_point(jumps, lambda scores: pass_on(pass_on(pass_on(scores))))
     score = F.col("value") / scores.agg(F.sum("value")).scalar()
     return players.join(scores, "node").select(
         F.col("node").alias("player_id"), "wickets", "dismissals", score.alias("score")
@@ -155,18 +165,20 @@ def adjusted_rates(delivery: DataFrame, shrinkage: int = 200) -> DataFrame:
         (unexplained / (deliveries + shrinkage)).alias("value"),
     ]
 
-    def effects(role: str, opposing_role: str, opposing: DataFrame) -> DataFrame:
+    def effects(role: str, met: DataFrame, opposing: DataFrame) -> DataFrame:
+        opposing_role = "bowler" if role == "batter" else "batter"
         opposed = opposing.select("node", "value").toDF(opposing_role, "opposed")
-        met = join_on(pairs, opposed, [opposing_role])
-        return met.groupBy(F.col(role).alias("node")).agg(*fitted)
-
-    def alternate(bowlers: DataFrame) -> DataFrame:
-        batters = effects("batter", "bowler", bowlers)
-        return effects("bowler", "batter", batters).select("node", "value")
+        return met.join(opposed, opposing_role).groupBy(F.col(role).alias("node")).agg(*fitted)
 
     start = pairs.select(F.col("bowler").alias("node"), F.lit(0.0).alias("value")).distinct()
-    batters = effects("batter", "bowler", fixed_point(start, alternate))
-    by_role = {"batter": batters, "bowler": effects("bowler", "batter", batters)}
+    with partitioned(pairs, "bowler") as by_bowler, partitioned(pairs, "batter") as by_batter:
+
+        def alternate(bowlers: DataFrame) -> DataFrame:
+            batters = effects("batter", by_bowler, bowlers)
+            return effects("bowler", by_batter, batters).select("node", "value")
+
+        batters = saved(effects("batter", by_bowler, fixed_point(start, alternate)))
+    by_role = {"batter": batters, "bowler": effects("bowler", pairs, batters)}
     return union_all(rows.withColumn("role", F.lit(role)) for role, rows in by_role.items()).select(
         "role",
         F.col("node").alias("player_id"),

@@ -14,6 +14,8 @@ EXTRA_KINDS = ("byes", "legbyes", "noballs", "penalty", "wides")
 
 # The only kind of dismissal that the bowler gets no credit for.
 RUN_OUT = "run out"
+# The kinds after which a batter may come back, so that the side has lost no wicket.
+NOT_OUT = ("retired hurt", "retired not out")
 
 # What the match table holds as winner when no team won.
 TIE = "tie"
@@ -60,6 +62,11 @@ def credited_wickets() -> Column:
     return F.array_size(F.array_remove("dismissals.type", RUN_OUT))
 
 
+def lost_wickets() -> Column:
+    """How many of the ball's dismissals cost the batting side a wicket."""
+    return F.array_size(F.filter("dismissals.type", lambda kind: ~kind.isin(*NOT_OUT)))
+
+
 def ball_sequence(over: str = "over") -> Column:
     """One number that sorts like (over, number), so that ``min`` can be hash-aggregated."""
     return F.shiftleft(F.col(over).cast("long"), 32) + F.col("number")

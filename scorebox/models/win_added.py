@@ -18,47 +18,64 @@ from scorebox.models.win_chance import WinModel
 from scorebox.operators.ordered_groups import OrderedGroups
 from scorebox.operators.relational import join_on, union_all
 from scorebox.scoring.balls import ball_rows, total_so_far
-from scorebox.sources.scratch import checkpointed
+from scorebox.sources.scratch import saved
 
 FULL_INNINGS_BALLS = 120
 # The fielders' part of a wicket that the bowler is credited with. A run-out is all theirs.
 FIELDERS_SHARE = 0.25
 _DISCIPLINES = ("batting", "bowling", "fielding")
+_PLAY = (*BALL, "batter", "bowler", "dismissals")
 
 
 def ball_swings(
     delivery: DataFrame, extras: DataFrame, wickets: DataFrame, match: DataFrame
 ) -> DataFrame:
-    """Each ball of the decided matches, with the ``swing`` in the batting side's win chance.
+    """Every ball, with the ``swing`` in the batting side's win chance.
 
-    The chances describe what happened rather than predict, so they are fitted on all those matches.
+    The chances describe what happened rather than predict, so they are fitted on all the matches
+    that a side won, and then applied to tied and abandoned ones too. A chase without a recorded
+    target is after one run more than the first innings made, in a full innings. The swing is null
+    only where the state is unknown: the match table does not say which innings the ball is in, or
+    there is neither a target nor a first innings.
     """
-    decided = win_chance.decided_matches(match).where("batting_first <> chasing")
-    decided = decided.dropna(subset=["target_runs", "target_overs"])
-    chase_quota = cricket.overs_as_balls(F.col("target_overs")).alias("quota")
-    sides = [
-        innings_of(decided, "chasing", F.col("chase_won").alias("won"), chase_quota, "target_runs"),
-        innings_of(
-            decided,
-            "batting_first",
-            (1 - F.col("chase_won")).alias("won"),
-            F.lit(FULL_INNINGS_BALLS).alias("quota"),
-        ),
-    ]
-    balls = ball_rows(delivery, ("batter", "bowler", "total_runs", "wickets"), extras, wickets)
-    states = checkpointed(
-        join_on(balls, union_all(sides), INNINGS)
+    balls = saved(
+        ball_rows(delivery, ("batter", "bowler", "total_runs", "wickets"), extras, wickets)
         .withColumn("legal", cricket.is_legal().cast("int"))
         .withColumns(
             {
                 "score": total_so_far("total_runs"),
-                "balls_left": F.col("quota") - total_so_far("legal"),
+                "bowled": total_so_far("legal"),
                 "wickets_down": total_so_far("wickets"),
             }
         )
-        .drop("sequence", "quota", *EXTRA_KINDS)
+        .drop("sequence", *EXTRA_KINDS)
     )
-    return _swings(states, chasing=False).union(_swings(states, chasing=True))
+    states = join_on(balls, saved(_known_innings(match, balls)), INNINGS, "left")
+    states = states.withColumn("balls_left", F.col("quota") - F.col("bowled"))
+    unknown = states.where(F.isnull("is_chase")).select(*_PLAY)
+    return union_all([_swings(states, chasing=False), _swings(states, chasing=True), unknown])
+
+
+def _known_innings(match: DataFrame, balls: DataFrame) -> DataFrame:
+    """Per innings: ``is_chase``, its quota and target, and ``won``, null unless a side did."""
+    victor = cricket.victor()
+    is_decided = victor.isin(F.col("batting_first"), F.col("chasing"))
+
+    def side(rows: DataFrame, team: str, quota: Column, *more: Column) -> DataFrame:
+        won = F.when(is_decided, (victor == F.col(team)).cast("int")).alias("won")
+        is_chase = F.lit(team == "chasing").alias("is_chase")
+        return innings_of(rows, team, is_chase, won, quota.alias("quota"), *more)
+
+    totals = balls.groupBy(*INNINGS).agg(F.sum("total_runs").alias("first_total"))
+    totals = totals.withColumnRenamed("team_batting", "batting_first")
+    target = F.coalesce("target_runs", F.col("first_total") + 1)
+    chases = join_on(match, totals, (*MATCH, "batting_first"), "left").where(
+        target.isNotNull() & ~F.col("chasing").eqNullSafe(F.col("batting_first"))
+    )
+    full = F.lit(FULL_INNINGS_BALLS)
+    quota = F.coalesce(cricket.overs_as_balls(F.col("target_overs")), full)
+    second = side(chases, "chasing", quota, target.alias("target_runs"))
+    return union_all([side(match, "batting_first", full), second])
 
 
 def _swings(states: DataFrame, chasing: bool) -> DataFrame:
@@ -70,14 +87,17 @@ def _swings(states: DataFrame, chasing: bool) -> DataFrame:
 
     after = features("score", "balls_left", "wickets_down")
     before = features("score - total_runs", "balls_left + legal", "wickets_down - wickets")
-    balls = states.where(F.isnotnull("target_runs") == chasing)
-    model = WinModel.fit(balls, after)
+    balls = states.where(F.col("is_chase") == chasing)
+    model = WinModel.fit(balls.where(F.isnotnull("won")), after)
     swing = model.chance(after) - model.chance(before)
-    return balls.select(*BALL, "batter", "bowler", "dismissals", swing.alias("swing"))
+    return balls.select(*_PLAY, swing.alias("swing"))
 
 
 def season_credits(swings: DataFrame, fielders: DataFrame) -> DataFrame:
-    """Per season and player: matches, the wins added in each discipline and in all, and a place."""
+    """Per season and player: matches, the wins added in each discipline and in all, and a place.
+
+    ``unscored_balls`` counts the player's balls with an unknown swing, which earn nobody anything.
+    """
     on_ball = fielders.groupBy(*BALL).agg(F.collect_set("id").alias("fielders"))
     swing, has_dismissal = F.col("swing"), F.array_size("dismissals") > 0
     fielded = F.when(~has_dismissal | F.isnull("fielders"), 0.0).otherwise(
@@ -90,14 +110,16 @@ def season_credits(swings: DataFrame, fielders: DataFrame) -> DataFrame:
         _share("fielding", F.when(has_dismissal, F.col("fielders")), -swing * fielded),
     )
     credit = F.col("credit") / F.array_size("players")
+    credits = [sum_if(F.col("discipline") == name, credit).alias(name) for name in _DISCIPLINES]
+    totals = [F.sum(name).alias(name) for name in (*_DISCIPLINES, "unscored_balls")]
     seasons = (
         join_on(swings, on_ball, BALL, "left")
         .select(*MATCH, F.inline(shares))
         .withColumn("player_id", F.explode("players"))
         .groupBy(*MATCH, "player_id")
-        .agg(*[sum_if(F.col("discipline") == name, credit).alias(name) for name in _DISCIPLINES])
+        .agg(*credits, F.count_if(F.isnull("credit")).alias("unscored_balls"))
         .groupBy("season", "player_id")
-        .agg(F.count("*").alias("match_count"), *[F.sum(name).alias(name) for name in _DISCIPLINES])
+        .agg(F.count("*").alias("match_count"), *totals)
         .withColumn("wins_added", sum(map(F.col, _DISCIPLINES)))
         .withColumn("shortfall", -F.col("wins_added"))
     )

@@ -13,7 +13,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebox.sources.scratch import saved, saved_and_measured
+from scorebox.sources.scratch import saved, saved_and_measured, temporary_folder
+
+Step = Callable[[DataFrame], DataFrame]
 
 _MEMORY = 16
 _MOST_STEPS = 500
@@ -52,17 +54,21 @@ class _History:
         return self.rows.select("node", F.col("results")[0].alias("value"))
 
 
-def fixed_point(
-    start: DataFrame, step: Callable[[DataFrame], DataFrame], tolerance: float = 1e-10
-) -> DataFrame:
+def fixed_point(start: DataFrame, step: Step, tolerance: float = 1e-10) -> DataFrame:
     """Iterate on (node, value) rows until a step moves no value by more than the tolerance.
 
     The tolerance is relative for values beyond 1. ``step`` must return a row for every node, and
-    must converge under plain repetition, which is what a failed blend falls back on.
+    must converge under plain repetition, which is what a failed blend falls back on. Only the
+    result stays in the scratch folder.
     """
-    guess, products, best = _without_history(saved(start)), np.empty((0, 0)), None
+    with temporary_folder(start.sparkSession, "iteration") as folder:
+        return saved(_iterate(start, step, tolerance, folder))
+
+
+def _iterate(start: DataFrame, step: Step, tolerance: float, folder: str) -> DataFrame:
+    guess, products, best = _without_history(saved(start, folder)), np.empty((0, 0)), None
     for _ in range(_MOST_STEPS):
-        history, largest_move = _advance(guess, step, products)
+        history, largest_move = _advance(guess, step, products, folder)
         if largest_move <= tolerance:
             return history.newest()
         was_blended = len(products) > 1
@@ -81,7 +87,7 @@ def _without_history(values: DataFrame) -> DataFrame:
 
 
 def _advance(
-    guess: DataFrame, step: Callable[[DataFrame], DataFrame], products: np.ndarray
+    guess: DataFrame, step: Step, products: np.ndarray, folder: str
 ) -> tuple[_History, float]:
     """Take one step, and measure its error against the earlier ones in the same pass."""
     stepped = step(guess.select("node", "value")).toDF("node", "result")
@@ -93,6 +99,7 @@ def _advance(
     sums = ", ".join(f"coalesce(sum(errors[0] * errors[{age}]), 0)" for age in range(_MEMORY))
     rows, measures = saved_and_measured(
         extended,
+        folder,
         largest_move=F.expr("coalesce(max(abs(errors[0]) / greatest(1, abs(results[0]))), 0)"),
         products=F.expr(f"to_json(array({sums}))"),
     )

@@ -5,7 +5,8 @@ one step at most. No step gathers a node's neighbours: a hub is only ever a skew
 adaptive execution splits, or the key of an aggregate that is combined before the shuffle.
 """
 
-import warnings
+import itertools
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from scorebox.operators.relational import join_on, union_all
 from scorebox.sources.scratch import saved, saved_and_measured
 
 _WHOLE_VOTE = 10**9
-_MOST_SWEEPS = 100
+# Label propagation is given up once this many sweeps in a row have brought it no nearer its end.
+_FRUITLESS_SWEEPS = 100
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
@@ -116,13 +118,15 @@ def communities(links: DataFrame) -> DataFrame:
     Takes saved (node, neighbour, weight) rows, listing each link in both directions, and returns
     (node, label). Every node keeps taking the label that its neighbours back most until none wants
     to change. A node has one vote, divided over its links, so a hub cannot glue groups together.
+    Labels are only ever returned settled; if they go round in circles, that is an error.
     """
     strengths = links.groupBy("neighbour").agg(F.sum("weight").alias("strength"))
     # Whole numbers add up the same in any order, which keeps ties independent of partitioning.
     share = (F.col("weight") / F.col("strength") * _WHOLE_VOTE).cast("long").alias("vote")
     votes = saved(join_on(links, strengths, ["neighbour"]).select("node", "neighbour", share))
     labels = votes.select("node", F.col("node").alias("label")).distinct()
-    for sweep in range(_MOST_SWEEPS):
+    fewest_restless, best_sweep = math.inf, 0
+    for sweep in itertools.count():
         # If all nodes moved at once, two neighbours could swap labels for ever.
         takes_turn = F.xxhash64(F.lit(sweep), "node") > -(2**62)
         wants_change = F.col("favourite") != F.col("label")
@@ -135,8 +139,10 @@ def communities(links: DataFrame) -> DataFrame:
         labels = swept.select("node", "label")
         if not measures["restless"]:
             return labels
-    warnings.warn(f"Some labels were still changing after {_MOST_SWEEPS} sweeps.", stacklevel=2)
-    return labels
+        if measures["restless"] < fewest_restless:
+            fewest_restless, best_sweep = measures["restless"], sweep
+        elif sweep - best_sweep >= _FRUITLESS_SWEEPS:
+            raise ArithmeticError(f"{measures['restless']} labels keep changing and do not settle.")
 
 
 def _favourite_labels(votes: DataFrame, labels: DataFrame) -> DataFrame:

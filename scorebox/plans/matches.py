@@ -46,7 +46,8 @@ def chase_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match's margin of victory by its balls, and whether the recorded winner agrees."""
-    return innings.margins(*read_tables(spark, data_dir, "db_delivery", "db_extras", "db_match"))
+    tables = read_tables(spark, data_dir, "db_delivery", "db_extras", "db_wickets", "db_match")
+    return innings.margins(*tables)
 
 
 def fall_of_wickets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,15 @@ def _figures(spark: SparkSession, data_dir: str, *figures: str) -> DataFrame:
     return scorecards.scorecards(*_roster_and_balls(spark, data_dir)).select(*ROSTER, *figures)
 
 
+def _bat_figures(spark: SparkSession, data_dir: str, figure: str) -> DataFrame:
+    """A figure that depends on the runs off the bat alone, so extras and wickets stay unread."""
+    roster = read_table(spark, data_dir, "db_roster").distinct()
+    nobody = F.array().cast("array<struct<player_out: string, type: string>>")
+    nothing_else = {"wides": F.lit(0), "noballs": F.lit(0), "dismissals": nobody}
+    bare = _balls(spark, data_dir).withColumns(nothing_else)
+    return scorecards.scorecards(roster, bare).select(*ROSTER, figure)
+
+
 def match_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match that each readable file claims to be: its season and number, or else its stage."""
     documents = parse_documents(read_table(spark, data_dir, "match_files"))
@@ -155,7 +164,7 @@ def first_appearance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def runs_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rostered player's runs off the bat."""
-    return _figures(spark, data_dir, "runs_scored")
+    return _bat_figures(spark, data_dir, "runs_scored")
 
 
 def runs_conceded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,22 +174,22 @@ def runs_conceded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fours_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balls off which each rostered player made exactly four."""
-    return _figures(spark, data_dir, "fours_scored")
+    return _bat_figures(spark, data_dir, "fours_scored")
 
 
 def sixes_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balls off which each rostered player made exactly six."""
-    return _figures(spark, data_dir, "sixes_scored")
+    return _bat_figures(spark, data_dir, "sixes_scored")
 
 
 def fours_conceded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fours hit off each rostered player's bowling."""
-    return _figures(spark, data_dir, "fours_conceded")
+    return _bat_figures(spark, data_dir, "fours_conceded")
 
 
 def sixes_conceded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sixes hit off each rostered player's bowling."""
-    return _figures(spark, data_dir, "sixes_conceded")
+    return _bat_figures(spark, data_dir, "sixes_conceded")
 
 
 def balls_faced(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,6 +68,23 @@ def resampled_interval(scores):
     return pytest.approx(np.percentile(draws.mean(axis=1), [5, 95]), abs=allowed)
 
 
+@pytest.mark.parametrize("innings", [5, 501, 40_000])
+def test_a_skewed_career_of_any_length_gets_the_exact_binomial_interval(spark, innings):
+    hundreds = 1 + innings // 200
+    career = spark.range(innings).selectExpr(
+        "string(id) AS match_number",
+        f"IF(id < {hundreds}, 150, 0) AS runs",
+        *[f"'a' AS {name}" for name in ("season", "team_batting", "batter")],
+        *[f"0 AS `{name}`" for name in ("over", "number")],
+    )
+    chance, drawn = hundreds / innings, np.arange(innings)
+    steps = np.log((innings - drawn) / (drawn + 1) * chance / (1 - chance))
+    binomial = np.exp(innings * np.log1p(-chance) + np.append(0, steps.cumsum()))
+    interval = estimates.mean_score_intervals(career).first()
+    exact = np.searchsorted(binomial.cumsum(), [0.05, 0.95]) * 150 / innings
+    assert [interval.low, interval.high] == pytest.approx(exact)
+
+
 def test_mean_intervals_agree_with_resampling(spark, data_folder):
     scores = {id_: own for id_, own in scores_by("batter", data_folder).items() if len(own) >= 5}
     intervals = rows_of(modelling.batting_mean_intervals(spark, data_folder))

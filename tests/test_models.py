@@ -160,16 +160,18 @@ def test_styles_are_tight_and_numbered_by_scoring_rate(spark, sample_folder):
 def test_swings_follow_the_play_and_add_up_to_the_result(spark, sample_folder):
     tables = read_tables(spark, sample_folder, "db_delivery", "db_extras", "db_wickets", "db_match")
     swings = win_added.ball_swings(*tables).select(*BALL, "swing")
+    swings = {row[:5]: row[5] for row in rows_of(swings)}
+    assert [(len(swings),)] == query(sample_folder, "SELECT count(*) FROM balls")
     facts = query(
         sample_folder,
         """SELECT b.season, b.match_number, team_batting, "over", number,
                   if(wickets > 0, 'wicket', runs::TEXT), team_batting = victor
-           FROM balls b JOIN matches USING (game)""",
+           FROM balls b JOIN matches USING (game)
+           WHERE victor IN (batting_first, chasing)""",
     )
-    facts = {row[:5]: row[5:] for row in facts}
     by_event, towards_victor = defaultdict(list), defaultdict(float)
-    for *key, swing in rows_of(swings):
-        event, batting_side_won = facts[tuple(key)]
+    for *key, event, batting_side_won in facts:
+        swing = swings[tuple(key)]
         by_event[event].append(swing)
         towards_victor[tuple(key[:2])] += swing if batting_side_won else -swing
     wicket, dot, four, six = [np.mean(by_event[event]) for event in ("wicket", "0", "4", "6")]
@@ -177,8 +179,31 @@ def test_swings_follow_the_play_and_add_up_to_the_result(spark, sample_folder):
     assert np.mean(list(towards_victor.values())) == pytest.approx(0.5, abs=0.1)
 
 
+def test_tied_matches_earn_credit_and_balls_of_unknown_ones_are_reported(spark, sample_folder):
+    sides = {"season": "1999", "batting_first": "Reds", "chasing": "Blues"}
+    six = {"season": "1999", "runs": 6, "total_runs": 6}
+    added = {
+        "db_delivery": [
+            {**six, "batter": "opener"},
+            {**six, "batter": "chaser", "team_batting": "Blues"},
+            {**six, "batter": "stranger", "match_number": "unlisted"},
+        ],
+        "db_extras": [],
+        "db_wickets": [],
+        "db_match": [{**sides, "winner": "tie", "target_overs": 0.2}],
+    }
+    stored = read_tables(spark, sample_folder, *added)
+    tables = [rows.union(table(spark, *more)) for rows, more in zip(stored, added.items())]
+    swings = win_added.ball_swings(*tables).where("season = '1999'")
+    credits = win_added.season_credits(swings, table(spark, "db_fielders", []))
+    assert_same_rows(
+        credits.selectExpr("player_id", "int(sign(wins_added))", "unscored_balls"),
+        [("opener", 1, 0), ("chaser", 1, 0), ("stranger", 0, 1), ("p", -1, 1)],
+    )
+
+
 def test_a_swing_is_shared_among_those_involved(spark):
-    plays = [([], 0.1), ([("a", "caught")], -0.4), ([("b", "run out")], -0.2)]
+    plays = [([], 0.1), ([("a", "caught")], -0.4), ([("b", "run out")], -0.2), ([], None)]
     swings = frame(
         spark,
         [("2020", None, "Reds", 0, number, "a", "p", *play) for number, play in enumerate(plays)],
@@ -192,9 +217,9 @@ def test_a_swing_is_shared_among_those_involved(spark):
     assert_same_rows(
         credits.where("player_id NOT IN ('p', 'q')").drop("season"),
         [
-            ("r", 1, 0.0, 0.0, 0.1, 0.1, 3),
-            ("b", 1, -0.2, 0.0, 0.0, -0.2, 4),
-            ("a", 1, -0.3, 0.0, 0.0, -0.3, 5),
+            ("r", 1, 0.0, 0.0, 0.1, 0, 0.1, 3),
+            ("b", 1, -0.2, 0.0, 0.0, 0, -0.2, 4),
+            ("a", 1, -0.3, 0.0, 0.0, 1, -0.3, 5),
         ],
     )
     leaders = credits.where("place <= 2").select("player_id", "bowling", "fielding")

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorebox.analytics import innings, players, timelines
-from scorebox.ingest.validation import FILE_VERSION
+from scorebox.ingest.dataset import match_table
+from scorebox.ingest.documents import parse_documents
+from scorebox.ingest.validation import FILE_VERSION, StagedFiles
 from scorebox.keys import MATCH
-from scorebox.operators import parallel
 from scorebox.operators.relational import join_on, latest
 from scorebox.plans.catalogue import jobs
 from scorebox.sources import scratch
@@ -24,9 +25,8 @@ TASK_END = b'{"Event":"SparkListenerTaskEnd"'
 
 
 @pytest.fixture(autouse=True)
-def as_if_large(spark, monkeypatch):
-    """Plan as for a large input: nothing is small enough to spread, broadcast or coalesce."""
-    monkeypatch.setattr(parallel, "_SMALLEST_SPLIT_BYTES", 0)
+def as_if_large(spark):
+    """Plan as for a large input: nothing is small enough to broadcast or coalesce."""
     large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -95,6 +95,26 @@ def test_only_the_needed_columns_are_read(spark, sample_folder, capsys):
     assert "PushedFilters: [IsNotNull(start_date)]" in plan
 
 
+def test_the_match_table_and_the_rejections_read_no_deliveries(spark, sample_folder, capsys):
+    staged = StagedFiles.of(parse_documents(read_table(spark, sample_folder, "match_files")))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        assert "deliveries:" in plan_of(match_table(staged.current(), "delivery"), capsys)
+        for rows in (match_table(staged.current(), "match"), staged.rejected()):
+            assert "innings:" not in plan_of(rows, capsys)
+
+
+def test_runs_scored_reads_only_the_roster_and_the_deliveries(spark, sample_folder):
+    read = jobs()["runs_scored"](spark, sample_folder).inputFiles()
+    assert sorted(map(os.path.basename, read)) == ["db_delivery.parquet", "db_roster.parquet"]
+
+
+def test_a_loop_does_not_shuffle_its_edges_again(spark, busiest_task):
+    edges = scratch.saved(spark.range(160_000).selectExpr("id % 100 AS node", "id % 7 AS target"))
+    values = spark.range(100).toDF("node")
+    with scratch.partitioned(edges, "node") as by_node:
+        assert busiest_task(lambda: by_node.join(values, "node").groupBy("target").count()) < 200
+
+
 def test_copies_of_one_ball_do_not_meet_in_one_task(spark, sample_folder, busiest_task):
     delivery, extras = read_tables(spark, sample_folder, "db_delivery", "db_extras")
     one_ball = [F.lit(value) for value in delivery.first()]
@@ -156,6 +176,19 @@ def test_a_placeholder_name_is_counted_without_pairing_its_holders(spark):
     assert rows_of(coverage.groupBy("namesakes").count()) == [(size - 1, size)]
 
 
+def test_two_placeholders_and_a_name_shared_in_pairs_stay_linear(spark, busiest_task):
+    size = 30_000
+    roster = spark.range(size).selectExpr(
+        "'2020' AS season",
+        "'1' AS match_number",
+        "string(id) AS player_id",
+        "explode(array('Unknown', IF(id % 4 = 0, 'Unknown', 'Unnamed'), string(id DIV 2))) AS name",
+    )
+    coverage = register.coverage(table(spark, "people", []), roster)
+    assert busiest_task(lambda: coverage) < 2 * size
+    assert rows_of(coverage.groupBy("namesakes").count()) == [(size - 1, size)]
+
+
 def test_row_numbers_survive_the_loss_of_all_shuffle_output(spark, sample_folder):
     numbered = jobs()["row_index"](spark, sample_folder)
     before = sorted(rows_of(numbered))
