@@ -8,6 +8,7 @@ turns those into the rows to store.
 import posixpath
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Any
 
 import pandas as pd
@@ -20,7 +21,9 @@ from scorebox.functions import cricket
 from scorebox.functions.cricket import BALLS_PER_OVER
 from scorebox.functions.numbers import or_zero, rate, sum_if
 from scorebox.keys import FEED_BALL, FEED_INNINGS, MATCH
+from scorebox.operators.relational import join_on
 from scorebox.scoring.scorecards import player_figures
+from scorebox.sources.scratch import saved, temporary_folder
 from scorebox.streaming import messages
 from scorebox.streaming.live_table import LiveTable
 from scorebox.streaming.running import start_stream
@@ -32,6 +35,7 @@ AFTERMATH_SECONDS = 300
 SESSION_GAP_SECONDS = 600
 
 _MICROSECONDS = 1_000_000
+_MATCH_BUCKETS = 4096
 
 
 @dataclass(frozen=True)
@@ -55,19 +59,8 @@ class FeedJob:
     def start(self, feed: DataFrame, folder: str, **trigger: Any) -> StreamingQuery:
         """Start the job, or resume it, keeping its table and its progress under the folder."""
         spark = feed.sparkSession
-        table = self._table(spark, folder)
-
-        def publish(changed: DataFrame, batch_id: int) -> None:
-            if self.rows is None:
-                table.upsert(batch_id, changed)
-                return
-            changed.persist()
-            try:
-                table.upsert(batch_id, self.rows(changed), changed.select(*self.keys))
-            finally:
-                changed.unpersist()
-
-        writer = self.changes(feed).writeStream.outputMode("update").foreachBatch(publish)
+        updates = self.changes(feed).writeStream.outputMode("update")
+        writer = updates.foreachBatch(partial(self._publish, spark, folder))
         return start_stream(spark, writer, posixpath.join(folder, "progress"), **trigger)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
@@ -78,6 +71,40 @@ class FeedJob:
     def _table(self, spark: SparkSession, folder: str) -> LiveTable:
         return LiveTable(spark, posixpath.join(folder, "table"), self.keys)
 
+    def _publish(self, spark: SparkSession, folder: str, changed: DataFrame, batch_id: int) -> None:
+        table = self._table(spark, folder)
+        if self.rows is None:
+            table.upsert(batch_id, changed)
+            return
+        with temporary_folder(spark, "batch") as scratch:
+            changed = saved(changed, scratch)
+            groups = self._whole_groups(spark, folder, changed, batch_id)
+            table.upsert(batch_id, self.rows(groups), changed.select(*self.keys).distinct())
+
+    def _whole_groups(
+        self, spark: SparkSession, folder: str, changed: DataFrame, batch_id: int
+    ) -> DataFrame:
+        """What ``rows`` is given. Here each change already holds all there is to its key."""
+        return changed
+
+
+class _BallReport(FeedJob):
+    """A job whose changes are single balls, and whose ``rows`` need all balls of their keys.
+
+    The current balls are kept in a second table, sorted by a hash bucket of their match. A batch
+    reads only the buckets that it touches, and recomputes only the keys that it touches.
+    """
+
+    def _whole_groups(
+        self, spark: SparkSession, folder: str, changed: DataFrame, batch_id: int
+    ) -> DataFrame:
+        balls = LiveTable(spark, posixpath.join(folder, "balls"), ("bucket", *FEED_BALL))
+        placed = changed.withColumn("bucket", F.pmod(F.xxhash64(*MATCH), _MATCH_BUCKETS))
+        balls.upsert(batch_id, placed)
+        (buckets,) = placed.agg(F.collect_set("bucket")).first()
+        nearby = balls.read().where(F.col("bucket").isin(buckets))
+        return join_on(nearby, changed.select(*self.keys).distinct(), self.keys, "left_semi")
+
 
 def deliveries() -> FeedJob:
     """The delivery table of the first two innings, from each ball's current message."""
@@ -91,9 +118,9 @@ def _over_current_balls(
 
     def changes(feed: DataFrame) -> DataFrame:
         counted = feed if super_overs else messages.without_super_overs(feed)
-        return messages.changed_groups(counted, keys)
+        return messages.current_messages(counted)
 
-    return FeedJob(keys, changes, lambda groups: report(messages.current_balls(groups, keys)))
+    return _BallReport(keys, changes, lambda current: report(messages.as_balls(current)))
 
 
 def scores() -> FeedJob:

@@ -37,7 +37,9 @@ class LiveTable:
             unchanged = join_on(self._merged(earlier), changed_keys, self.keys, "left_anti")
             changes = unchanged.unionByName(rows).withColumn("is_row", F.lit(True))
         folder = posixpath.join(self.folder, f"{batch_id:012d}-{uuid.uuid4().hex}")
-        changes.withColumn("batch", F.lit(batch_id).cast("long")).write.parquet(folder)
+        numbered = changes.withColumn("batch", F.lit(batch_id).cast("long"))
+        # Sorted files let a reader who filters on the first key skip most of them.
+        numbered.sortWithinPartitions(*self.keys).write.parquet(folder)
 
     def read(self) -> DataFrame:
         """The table as of the last complete batch."""

@@ -4,25 +4,17 @@ A correction is a new message for the same ball. A ball's current message is the
 then the one with the greatest event id, whatever order the messages arrive in.
 """
 
-from collections.abc import Sequence
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from scorebox.functions import cricket
 from scorebox.functions.numbers import or_zero
 from scorebox.ingest.documents import REGULATION_INNINGS
 from scorebox.keys import BALL_ORDER, FEED_BALL, FEED_INNINGS
-from scorebox.scoring.balls import BALL_PLAYERS, BALL_VALUES
-from scorebox.sources.schemas import TABLES
-from scorebox.streaming.state import fold_groups, unfolded
+from scorebox.scoring.balls import BALL_PLAYERS
 
 MESSAGE_VERSION = ("sent_at", "event_id")
-
-# What happened on the ball. It passes through the stateful step as opaque JSON.
-_PLAY = ("team_batting", *BALL_PLAYERS, "runs", "extras", "wickets")
+_PLAY = ("bowled_at", "team_batting", *BALL_PLAYERS, "runs", "extras", "wickets")
 
 
 def without_super_overs(feed: DataFrame) -> DataFrame:
@@ -30,74 +22,46 @@ def without_super_overs(feed: DataFrame) -> DataFrame:
     return feed.where(F.col("innings").between(0, REGULATION_INNINGS - 1))
 
 
+def current_messages(feed: DataFrame) -> DataFrame:
+    """A stream with the current message of every ball that a batch had a message about.
+
+    The state is one message per ball, and copies and corrections are reduced before the shuffle.
+    """
+    current = F.max(F.struct(*MESSAGE_VERSION, *_PLAY)).alias("current")
+    return feed.groupBy(*FEED_BALL).agg(current).select(*FEED_BALL, "current.*")
+
+
 def current_deliveries(feed: DataFrame) -> DataFrame:
-    """A stream of delivery rows, with one for every ball that a batch had a message about."""
-    row = F.struct(
-        *MESSAGE_VERSION,
+    """The :func:`current_messages` of the first two innings, as rows of the delivery table."""
+    return current_messages(without_super_overs(feed)).select(
+        *FEED_INNINGS,
         "team_batting",
+        *BALL_ORDER,
+        "event_id",
         *BALL_PLAYERS,
         F.col("runs.extras").alias("extras"),
         F.col("runs.batter").alias("runs"),
         F.col("runs.total").alias("total_runs"),
         or_zero(F.array_size("wickets")).alias("wickets"),
+        cricket.match_id().alias("match_id"),
     )
-    return (
-        without_super_overs(feed)
-        .groupBy(*FEED_BALL)
-        .agg(F.max(row).alias("current"))
-        .select(*FEED_BALL, "current.*")
-        .select(
-            *FEED_INNINGS,
-            "team_batting",
-            *BALL_ORDER,
-            "event_id",
-            *BALL_VALUES,
-            cricket.match_id().alias("match_id"),
-        )
-    )
-
-
-def changed_groups(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A stream with a row for each match or innings that changed, for :func:`current_balls`.
-
-    The state of a group is one message per ball, however many corrections and copies there were.
-    """
-    packed = feed.select(
-        *FEED_BALL,
-        F.unix_micros("sent_at").alias("sent_at"),
-        "event_id",
-        F.unix_micros("bowled_at").alias("bowled_at"),
-        F.to_json(F.struct(*_PLAY)).alias("play"),
-    )
-    return fold_groups(packed, keys, _current_messages)
 
 
-def _current_messages(messages: pd.DataFrame) -> pd.DataFrame:
-    oldest_first = messages.sort_values(list(MESSAGE_VERSION))
-    return oldest_first.drop_duplicates(list(FEED_BALL), keep="last")
-
-
-def current_balls(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Unpack a batch of :func:`changed_groups` into ball rows; what is missing counts 0."""
-    feed_schema = StructType.fromDDL(TABLES["ball_feed"])
-    play = F.from_json("play", StructType([feed_schema[name] for name in _PLAY]))
+def as_balls(messages: DataFrame) -> DataFrame:
+    """Turn current messages into ball rows; what is missing counts 0."""
     wickets = F.coalesce("wickets", F.array())
-    return (
-        unfolded(groups, keys)
-        .select(*FEED_BALL, "bowled_at", F.inline(F.array(play)))
-        .select(
-            *FEED_BALL,
-            cricket.ball_sequence().alias("sequence"),
-            F.timestamp_micros("bowled_at").alias("bowled_at"),
-            "team_batting",
-            *BALL_PLAYERS,
-            or_zero("runs.batter").alias("runs"),
-            or_zero("runs.total").alias("total_runs"),
-            or_zero("extras.wides").alias("wides"),
-            or_zero("extras.noballs").alias("noballs"),
-            F.array_size(wickets).alias("wickets"),
-            F.arrays_zip(
-                wickets["player_out"].alias("player_out"), wickets["kind"].alias("type")
-            ).alias("dismissals"),
-        )
+    return messages.select(
+        *FEED_BALL,
+        cricket.ball_sequence().alias("sequence"),
+        "bowled_at",
+        "team_batting",
+        *BALL_PLAYERS,
+        or_zero("runs.batter").alias("runs"),
+        or_zero("runs.total").alias("total_runs"),
+        or_zero("extras.wides").alias("wides"),
+        or_zero("extras.noballs").alias("noballs"),
+        F.array_size(wickets).alias("wickets"),
+        F.arrays_zip(
+            wickets["player_out"].alias("player_out"), wickets["kind"].alias("type")
+        ).alias("dismissals"),
     )

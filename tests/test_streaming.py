@@ -1,5 +1,6 @@
 """The feed jobs give the same tables whatever the batches, restarts and replays."""
 
+import re
 from functools import partial
 
 import pytest
@@ -58,6 +59,15 @@ def test_newest_messages_first_and_repeated_later_give_the_same_table(
     assert_same_rows(job.read(spark, str(tmp_path)), expected)
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_live_score", "stream_live_scorecards", "stream_wicket_aftermath"]
+)
+def test_reports_on_current_balls_need_no_python_worker(spark, awkward_folder, capsys, name):
+    job = FEED_JOBS[name](read_table(spark, awkward_folder, "people"))
+    job.rows(job.changes(read_table(spark, awkward_folder, "ball_feed"))).explain()
+    assert not re.search("Python|Pandas|Arrow", capsys.readouterr().out)
+
+
 def test_a_correction_takes_back_what_the_earlier_message_added(spark, send):
     job = feed.scorecards(table(spark, "people", [{"identifier": "c", "name": "C"}]))
     columns = ("player_id", "name", "runs_scored", "runs_conceded")
