@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from scorebox.functions.numbers import or_zero
 from scorebox.llm.documents import KEY, keyed
-from scorebox.llm.staging import staged, temporary_stages
+from scorebox.llm.staging import staged
 from scorebox.operators.relational import join_on
 
 
@@ -80,7 +80,7 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     """
     texts = keyed(docs)
     chunks = chunking.chunks(F.col("text"))
-    marked = join_on(texts, _later_copies(texts, chunks), KEY, "left").select(
+    marked = _with_places(texts, _later_copies(texts, chunks), "left").select(
         "doc_id",
         F.octet_length("text").alias("n_bytes"),
         chunks.alias("chunks"),
@@ -106,19 +106,23 @@ def _later_copies(texts: DataFrame, chunks: Column) -> DataFrame:
     pieces = F.posexplode(chunks).alias("place", "chunk")
     places = F.collect_set("place").alias("places")
     filled_lines = F.size(F.filter(F.split("chunk", "\n"), lambda line: line.rlike(r"\S")))
-    with temporary_stages(texts.sparkSession) as stage:
-        hashed = stage(
-            texts.select(*KEY, pieces)
-            .where(filled_lines > 1)
-            .select(*KEY, "place", _fingerprint(F.col("chunk")).alias("hash"))
-        )
-        repeated = hashed.groupBy("hash").count().where("count > 1")
-        wanted = join_on(hashed, repeated, ["hash"], "left_semi").groupBy(*KEY).agg(places)
-        suspects = stage(join_on(texts, wanted, KEY).select(*KEY, F.inline(_let(chunks, _picked))))
-        turn = F.struct(F.col("doc_id").isNull().alias("no_id"), *KEY, "place")
-        firsts = suspects.groupBy("chunk").agg(F.min(turn).alias("first"))
-        later = join_on(suspects, firsts, ["chunk"]).where(turn > F.col("first"))
-        return staged(later.groupBy(*KEY).agg(places))
+    hashed = staged(
+        texts.select(*KEY, pieces)
+        .where(filled_lines > 1)
+        .select(*KEY, "place", _fingerprint(F.col("chunk")).alias("hash"))
+    )
+    repeated = hashed.groupBy("hash").count().where("count > 1")
+    wanted = staged(join_on(hashed, repeated, ["hash"], "left_semi").groupBy(*KEY).agg(places))
+    suspects = _with_places(texts, wanted, "inner").select(*KEY, F.inline(_let(chunks, _picked)))
+    turn = F.struct(F.col("doc_id").isNull().alias("no_id"), *KEY, "place")
+    firsts = suspects.groupBy("chunk").agg(F.min(turn).alias("first"))
+    later = join_on(suspects, firsts, ["chunk"]).where(turn > F.col("first"))
+    return later.groupBy(*KEY).agg(places)
+
+
+def _with_places(texts: DataFrame, places: DataFrame, how: str) -> DataFrame:
+    """Every such join reads the same single shuffle of the texts, and none has to sort them."""
+    return join_on(texts, places.hint("shuffle_hash"), KEY, how)
 
 
 def _fingerprint(chunk: Column) -> Column:
