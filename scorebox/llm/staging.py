@@ -40,12 +40,22 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def _written(rows: DataFrame, folder: str) -> DataFrame:
-    """Nothing reads a step's shuffle files once its table exists, so Spark may free them then."""
-    spark = rows.sparkSession
-    before = spark.conf.get(_FREE_SHUFFLES)
+    with _freeing_shuffles(rows.sparkSession):
+        rows.write.options(**_PARQUET).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Nothing reads a step's shuffle files once its table exists, so Spark may free them then.
+
+    A session's own choice is respected.
+    """
+    if spark.conf.get(_FREE_SHUFFLES, None) is not None:
+        yield
+        return
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        rows.write.options(**_PARQUET).parquet(folder)
+        yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(folder)
+        spark.conf.unset(_FREE_SHUFFLES)
