@@ -150,7 +150,8 @@ def test_every_file_is_loaded_or_accounted_for_whatever_its_name(spark, dataset,
 
 def test_ids_names_and_times_survive_being_unpacked(spark, tmp_path):
     names = ["_a/b\\c:é 🏏?.json", "x" * 999 + ".json", "x" * 999 + ".json"]
-    rows = [{**row, "file_name": name} for row, name in zip(file_rows(["{}", "é", None], -1), names)]
+    rows = file_rows(["{}", "é", None], first_id=-1)
+    rows = [{**row, "file_name": name} for row, name in zip(rows, names)]
     files = table(spark, "match_files", rows)
     write_match_folder(files, str(tmp_path / "my files"))
     found = read_match_folder(spark, str(tmp_path / "my files"))
