@@ -239,8 +239,9 @@ def _fit_regression(
     examples = featured.selectExpr(
         "features", "stack(2, 1D, posterior / rate, 0D, (1 - posterior) / rate) AS (label, weight)"
     )
-    cores = sample.sparkSession.sparkContext.defaultParallelism
-    examples = stage(examples.where("weight > 0")).coalesce(cores)
+    # The sample is small, and summing it in one fixed order makes every run give the same model.
+    examples = stage(examples.where("weight > 0")).coalesce(1)
+    examples = examples.sortWithinPartitions(*examples.columns)
     (total,) = examples.agg(F.sum("weight")).first()
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, "features", "vector")
     fitted = LogisticRegression(

@@ -25,7 +25,7 @@ def most_equal_words(text, item, window):
     for (i, word), (j, other) in itertools.product(enumerate(text), enumerate(item)):
         if word == other:
             diagonals.setdefault(i - j, []).append(j)
-    counts = [sum(j <= k < j + window for k in found) for found in diagonals.values() for j in found]
+    counts = [sum(j <= k < j + window for k in hits) for hits in diagonals.values() for j in hits]
     return max(counts, default=0)
 
 

@@ -28,7 +28,8 @@ def rows():
     texts += [" ".join(words(rng, rng.randrange(1, 14), vocabulary=25)) for _ in range(120)]
     # 17 of 20 shingles is right on the threshold of 0.85, and 16 of 20 on that of 0.8.
     texts += [prose("edge", size) for size in (20, 23, 28)] + [prose("rim", n) for n in (20, 24)]
-    texts += [prose("long", 30_000), prose("long", 29_000), "Two Words", "two\twords", "TWO É", "two é"]
+    texts += [prose("long", 30_000), prose("long", 29_000)]
+    texts += ["Two Words", "two\twords", "TWO É", "two é"]
     ids = rng.sample(range(-100, 900), len(texts))
     return [*zip(ids, texts), *odd_rows(1000)]
 
@@ -79,7 +80,8 @@ def test_no_link_between_different_sets_is_lost(spark, rows, similarity):
         pairs, [(first[a], first[b], len(a & b), len(a & b) / len(a | b)) for a, b in expected]
     )
     del first[frozenset()]
-    assert_same_rows(membership, [(n, first.get(shingles(t, similarity.width), n)) for n, t in rows])
+    members = [(n, first.get(shingles(text, similarity.width), n)) for n, text in rows]
+    assert_same_rows(membership, members)
 
 
 def test_one_row_of_each_group_stays(spark):

@@ -37,7 +37,8 @@ def chunks_of(text, chunking):
 def brute_force(rows, chunking):
     def turn(row):
         doc_id, text = row
-        return math.inf if doc_id is None else doc_id, signed(xxhash.xxh64_intdigest(text.encode(), 42))
+        text_hash = signed(xxhash.xxh64_intdigest(text.encode(), seed=42))
+        return math.inf if doc_id is None else doc_id, text_hash
 
     rows = [(doc_id, text or "") for doc_id, text in rows]
     seen, results = set(), {}

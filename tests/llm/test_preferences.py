@@ -10,11 +10,11 @@ from scorebox.llm.preferences import ChatTemplate, format_preferences
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, runs_in_the_jvm
 
-COLUMNS = "conv_id long, turn long, role string, text string"
+COLUMNS = "conv_id long, number long, role string, text string"
 
 
 def formatted(spark, chosen, rejected, **options):
-    sides = [documents(spark, rows, COLUMNS.replace("turn", "number")) for rows in (chosen, rejected)]
+    sides = [documents(spark, rows, COLUMNS) for rows in (chosen, rejected)]
     return format_preferences(*[side.withColumn("turn", side.number) for side in sides], **options)
 
 

@@ -64,7 +64,8 @@ def test_single_documents_are_fetched_by_key_without_spark(store, stored):
 
 def test_unknown_keys_give_no_row(spark, store):
     keys = frame(spark, [(-99, 0), (-98, 0), (-99, None), (-99, 0)], "doc_id int, copy int")
-    assert rows_of(store.read(keys, packed=True).select("doc_id", "ids")) == [(-99, b"\2\0\0\0")] * 2
+    found = store.read(keys, packed=True)
+    assert rows_of(found.select("doc_id", "ids")) == [(-99, b"\2\0\0\0")] * 2
 
 
 def test_an_existing_folder_is_never_overwritten(spark, store):

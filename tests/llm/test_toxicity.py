@@ -51,9 +51,11 @@ def test_held_out_documents_are_judged_right(spark, rows, model):
     assert flagged(model, documents(spark, rows)) == set(range(0, 900, 5))
 
 
-def test_the_voters_alone_teach_english_insults(spark, rows):
+def test_the_voters_alone_teach_english_insults_the_same_way_every_time(spark, rows):
     docs = documents(spark, rows)
-    assert flagged(fit_toxicity(docs, labels(spark, [])), docs) == set(range(0, 900, 10))
+    model = fit_toxicity(docs, labels(spark, []))
+    assert flagged(model, docs) == set(range(0, 900, 10))
+    assert fit_toxicity(docs.repartition(5), labels(spark, [])).weights == model.weights
 
 
 def test_every_row_gets_a_score_from_its_text_alone(spark, model):
