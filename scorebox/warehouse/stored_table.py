@@ -103,8 +103,6 @@ class StoredTable:
 
         ``folder`` must be where the catalog puts a managed table of this name.
         """
-        if self.spark.catalog.tableExists(self.identifier):
-            return
         found = filesystem.exists(self.spark, folder)
         season = f"{SEASON} STRING, " if self.layout.by_season else ""
         self.spark.sql(

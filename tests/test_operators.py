@@ -114,3 +114,13 @@ def test_nearest_neighbours_are_exact_with_copies_ties_and_outliers(spark, count
 
     rows = frame(spark, zip(ids, points.tolist()), "id STRING, point ARRAY<DOUBLE>")
     assert_same_rows(nearest_neighbours(rows, 5, cell_size=16), expected)
+
+
+def test_labels_that_never_settle_are_an_error(spark, monkeypatch):
+    def restless(votes, labels):
+        return labels.selectExpr("*", "label + 1 AS favourite")
+
+    monkeypatch.setattr(graphs, "_favourite_labels", restless)
+    monkeypatch.setattr(graphs, "_FRUITLESS_SWEEPS", 2)
+    with pytest.raises(ArithmeticError, match="do not settle"):
+        graphs.communities(frame(spark, [(1, 1, 1)], "node INT, neighbour INT, weight INT"))
