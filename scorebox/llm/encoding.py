@@ -2,6 +2,7 @@
 
 import itertools
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -11,6 +12,9 @@ from tokenizers import Tokenizer
 
 from scorebox.llm.arrays import offsets_of, ranges
 
+# Several lists of numbers: all the numbers end to end, and the length of each list.
+Lists = tuple[np.ndarray, np.ndarray]
+
 _REMEMBERED_WORDS = 1_500_000
 _REMEMBERED_BYTES = 64 << 20
 _ENCODED_AT_ONCE = 1000
@@ -35,53 +39,67 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+class WordMemory:
+    """Remembers a list of numbers for each word, in flat arrays of a bounded size."""
+
+    def __init__(self, work_out: Callable[[list[str]], Lists], dtype: type) -> None:
+        self._work_out, self._dtype = work_out, dtype
+        self._forget()
+
+    def look_up(self, words: pa.Array) -> Lists:
+        """The words' lists. Those not seen before are worked out together, in sorted order."""
+        held = self._words.nbytes + self._numbers.nbytes
+        if len(self._words) > _REMEMBERED_WORDS or held > _REMEMBERED_BYTES:
+            self._forget()
+        coded = words.dictionary_encode()
+        places = self._places(coded.dictionary)
+        starts, ends = self._offsets[places], self._offsets[places + 1]
+        which = coded.indices.to_numpy()
+        lengths = (ends - starts)[which]
+        return self._numbers[ranges(starts[which], lengths)], lengths
+
+    def _forget(self) -> None:
+        self._words = pa.array([], pa.string())
+        self._numbers = np.empty(0, self._dtype)
+        self._offsets = np.zeros(1, np.int64)
+
+    def _places(self, distinct: pa.Array) -> np.ndarray:
+        found = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = np.flatnonzero(places < 0)
+        new = new[pc.sort_indices(distinct.take(new)).to_numpy()]
+        places[new] = len(self._words) + np.arange(len(new))
+        numbers, lengths = self._work_out(distinct.take(new).to_pylist())
+        self._words = pa.concat_arrays([self._words, distinct.take(new)])
+        self._offsets = np.append(self._offsets, len(self._numbers) + np.cumsum(lengths))
+        self._numbers = np.append(self._numbers, numbers.astype(self._dtype))
+        return places
+
+
 class Encoder:
     """Gives the library's ids, without added special tokens.
 
-    Where the tokenizer drops white space, a text's ids are those of its words end to end. Words
-    are then remembered, up to a fixed amount of memory. Other tokenizers get the whole texts.
+    Where the tokenizer drops white space, a text's ids are those of its words end to end, and
+    words are remembered. Other tokenizers get the whole texts.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = load_tokenizer(definition)
         blank, whole, apart = map(self._ask_library, ([" \t\n\v\f\r"], [_PROBE], _PROBE.split()))
         self._by_word = not len(blank[0]) and np.array_equal(whole[0], apart[0])
-        self._forget()
+        self._memory = WordMemory(self._ask_library, np.uint32)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and how many each has."""
+    def encode(self, texts: pa.Array) -> Lists:
+        """The ids of the texts."""
         if not self._by_word:
             return self._ask_library(texts.to_pylist())
         words = pc.ascii_split_whitespace(texts)
-        known = self._learn(words.flatten().cast(pa.string()))
-        starts = self._offsets[known]
-        lengths = self._offsets[known + 1] - starts
+        ids, lengths = self._memory.look_up(words.flatten().cast(pa.string()))
         totals = offsets_of(lengths)[offsets_of(pc.list_value_length(words).to_numpy())]
-        return self._ids[ranges(starts, lengths)], np.diff(totals)
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids = np.empty(0, np.uint32)
-        self._offsets = np.zeros(1, np.int64)
+        return ids, np.diff(totals)
 
-    def _learn(self, words: pa.Array) -> np.ndarray:
-        """Encode the words not seen before, and return every word's place in the memory."""
-        held = self._words.nbytes + self._ids.nbytes
-        if len(self._words) > _REMEMBERED_WORDS or held > _REMEMBERED_BYTES:
-            self._forget()
-        coded = words.dictionary_encode()
-        found = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
-        places = np.full(len(coded.dictionary), -1)
-        places[found[found >= 0]] = np.flatnonzero(found >= 0)
-        new = coded.dictionary.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        ids, lengths = self._ask_library(new.to_pylist())
-        self._words = pa.concat_arrays([self._words, new])
-        self._offsets = np.concatenate([self._offsets[:-1], len(self._ids) + offsets_of(lengths)])
-        self._ids = np.concatenate([self._ids, ids])
-        return places[coded.indices.to_numpy()]
-
-    def _ask_library(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _ask_library(self, texts: list[str]) -> Lists:
         lists = [
             encoding.ids
             for start in range(0, len(texts), _ENCODED_AT_ONCE)

@@ -7,31 +7,32 @@ could end with, just one goes with the last token of what precedes it, and the c
 than there. With these counts stored, questions about budgets are look-ups in Spark SQL.
 """
 
-import array
 import itertools
 import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebox.llm.arrays import listed, offsets_of, once_per_worker, small_batches
+from scorebox.llm.arrays import listed, offsets_of, once_per_worker, packed, small_batches
 from scorebox.llm.documents import unicode_text
-from scorebox.llm.encoding import load_tokenizer
-
-# How byte-level BPE splits a text into the pieces that tokens never cross.
-_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
-# The bytes that its vocabulary writes as themselves; the others are numbered from U+0100 on.
+from scorebox.llm.encoding import Lists, WordMemory, load_tokenizer
+
+# Tokens never cross a piece: a contraction, a run of white space, or a run of letters, of digits
+# or of anything else, together with one space before it.
+_CONTRACTION = re.compile("'(?:s|t|re|ve|m|ll|d)")
+_UNSEEN, _LETTER, _DIGIT, _OTHER, _BLANK = range(5)
+_EXAMPLES = {_LETTER: "a", _DIGIT: "1", _OTHER: "!"}
+# The bytes that a vocabulary writes as themselves; the others are numbered from U+0100 on.
 _PRINTABLE = frozenset([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
 
-_REMEMBERED_CHARACTERS = 5_000_000
-_REMEMBERED_PAIRS = 1 << 17
+_REMEMBERED_PAIRS = 1 << 18
+_TEXT_BYTES_AT_ONCE = 2 << 20
 
 
 def prefix_token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -45,8 +46,8 @@ def prefix_token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     counter = once_per_worker(docs.sparkSession, definition, PrefixCounter)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            counts = list(map(counter().counts, batch["text"].to_pylist()))
+        for batch in small_batches(batches, _TEXT_BYTES_AT_ONCE):
+            counts = counter().counts(batch["text"].to_pylist())
             column = listed(np.concatenate(counts), offsets_of(list(map(len, counts))))
             yield batch.append_column("prefix_counts", column)
 
@@ -85,6 +86,7 @@ def _check_supported(definition: dict) -> None:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     model_options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     token_options = ("single_word", "lstrip", "rstrip")
+    specials = [token["content"] for token in definition["added_tokens"]]
     if (
         (model.get("type"), splitter.get("type")) != ("BPE", "ByteLevel")
         or definition["normalizer"]
@@ -92,88 +94,134 @@ def _check_supported(definition: dict) -> None:
         or not splitter.get("use_regex", True)
         or any(map(model.get, model_options))
         or any(token[option] for token in definition["added_tokens"] for option in token_options)
+        or any(inner in outer for inner, outer in itertools.permutations(specials, 2))
     ):
         raise ValueError("Prefix counts need a plain byte-level BPE tokenizer.")
 
 
-class PrefixCounter(dict):
-    """Counts prefixes. As a mapping, it remembers how each character of a piece moves the count."""
+class PrefixCounter:
+    """Counts prefixes, remembering for each piece how its characters move the count."""
 
     def __init__(self, definition: str) -> None:
         tokenizer = load_tokenizer(definition)
         self._model, self._splitter = tokenizer.model, tokenizer.pre_tokenizer
         self._tokens = {token: token for token in tokenizer.get_vocab(with_added_tokens=False)}
         self._alphabet = dict(zip(sorted(set(range(256)) - _PRINTABLE), itertools.count(0x100)))
-        self._follows = lru_cache(_REMEMBERED_PAIRS)(self._is_encoding)
         specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        longest_first = map(regex.escape, sorted(specials, key=len, reverse=True))
-        self._special = regex.compile("|".join(longest_first) or "(?!)")
-        self._piece, self._blanks = regex.compile(_PIECE), regex.compile(r"\s\s+")
-        self._agreed: set[str] = set()
-        self._characters = 0
-
-    def counts(self, text: str) -> np.ndarray:
-        """The count for each length from 0 to that of the text."""
-        counts, done = np.zeros(len(text) + 1, np.int32), 0
-        for special in self._special.finditer(text):
-            start, end = special.span()
-            # Until its last character, a special string is not that token.
-            counts[done:end] = counts[done] + self.counts(text[done : end - 1])
-            counts[end], done = counts[start] + 1, end
-        counts[done:] = counts[done] + self._ordinary_counts(text[done:])
-        return counts
-
-    def _ordinary_counts(self, text: str) -> np.ndarray:
-        steps = b"".join([bytes(2), *map(self.__getitem__, self._pieces(text))])
-        counts = np.frombuffer(steps, np.int16).cumsum(dtype=np.int32)
-        # White space gives up its last character to what follows, unless the prefix ends there.
-        for blanks in self._blanks.finditer(text):
-            own = np.frombuffer(self[blanks[0]], np.int16).sum()
-            counts[blanks.end()] = counts[blanks.start()] + own
-        return counts
-
-    def _pieces(self, text: str) -> list[str]:
-        """Split by the pattern, unless the library's Unicode tables differ on some character."""
-        if not self._agreed.issuperset(text):
-            for character in set(text) - self._agreed:
-                probe = character.join("a1!\n")
-                if self._piece.findall(probe) != self._library_pieces(probe):
-                    return self._library_pieces(text)
-                self._agreed.add(character)
-        return self._piece.findall(text)
-
-    def _library_pieces(self, text: str) -> list[str]:
-        return [text[start:end] for _, (start, end) in self._splitter.pre_tokenize_str(text)]
+        self._special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
+        self._kinds = np.full(0x110000, _UNSEEN, np.uint8)
+        self._follows = lru_cache(_REMEMBERED_PAIRS)(self._is_encoding)
+        self._steps = WordMemory(self._steps_of_pieces, np.int16)
+
+    def counts(self, texts: list[str]) -> list[np.ndarray]:
+        """For each text, the count at every length from 0 to its own."""
+        specials = [[found.span() for found in self._special.finditer(text)] for text in texts]
+        # Until its last character, a special string is ordinary text.
+        parts = self._ordinary_counts(
+            [
+                text[start : end - 1]
+                for text, spans in zip(texts, specials, strict=True)
+                for start, end in itertools.pairwise([0, *(end for _, end in spans), len(text) + 1])
+            ]
+        )
+        results = [np.zeros(len(text) + 1, np.int32) for text in texts]
+        for counts, spans in zip(results, specials, strict=True):
+            done = 0
+            for start, end in spans:
+                counts[done:end] = counts[done] + next(parts)
+                counts[end], done = counts[start] + 1, end
+            counts[done:] = counts[done] + next(parts)
+        return results
+
+    def _ordinary_counts(self, texts: list[str]) -> Iterator[np.ndarray]:
+        joined, edges = "".join(texts), offsets_of(list(map(len, texts)))
+        codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+        starts, last_blanks = self._piece_starts(codes, edges)
+        contractions = _cut_contractions(joined, codes, edges, starts)
+        data = np.frombuffer(joined.encode(), np.uint8)
+        byte_offsets = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
+        starts = np.flatnonzero(starts)
+        pieces = packed(data, byte_offsets[starts]).view(pa.string())
+
+        # A prefix can split in another way than the text: white space at its end stays one piece,
+        # and a contraction that is cut short is an apostrophe and a letter.
+        runs = starts[np.searchsorted(starts, last_blanks) - 1], last_blanks + 1
+        blanks = pa.array([joined[start:end] for start, end in zip(*runs)], pa.string())
+        steps, lengths = self._steps.look_up(pa.concat_arrays([pieces, blanks]))
+        counts = offsets_of(steps)
+        counts[runs[1]] = counts[runs[0]] + np.diff(counts[offsets_of(lengths)[len(pieces) :]])
+        counts[contractions + 2] = counts[contractions] + 2
+        return (counts[start : end + 1] - counts[start] for start, end in itertools.pairwise(edges))
+
+    def _piece_starts(self, codes: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which places start a piece, and where white space gives up its last character."""
+        for code in np.unique(codes[self._kinds[codes] == _UNSEEN]):
+            self._kinds[code] = self._kind_of(chr(code))
+        kinds = self._kinds[codes]
+        starts = np.zeros(len(codes) + 1, bool)
+        starts[edges] = True
+        before_word = (kinds[:-1] == _BLANK) & (kinds[1:] != _BLANK) & ~starts[1:-1]
+        last_blanks = np.flatnonzero(before_word)
+        starts[1:-1] |= kinds[1:] != kinds[:-1]
+        given_up = last_blanks[~starts[last_blanks]]
+        starts[last_blanks] = True
+        starts[last_blanks + 1] = codes[last_blanks] != ord(" ")
+        return starts, given_up
+
+    def _kind_of(self, character: str) -> int:
+        """Asking the library makes its version of Unicode the one that counts."""
+        for kind, example in _EXAMPLES.items():
+            if len(self._splitter.pre_tokenize_str(example + character)) == 1:
+                return kind
+        return _BLANK
 
     def _is_encoding(self, left: str, right: str) -> bool:
         encoded = [token.value for token in self._model.tokenize(left + right)]
         return encoded == ([left, right] if left else [right])
 
-    def _byte_prefix_counts(self, data: bytes) -> list[int]:
-        """The dynamic program: the last token of each prefix of a piece, and with it the count."""
+    def _steps_of_pieces(self, pieces: list[str]) -> Lists:
+        """The dynamic program: the last token of every prefix, and with it the count.
+
+        Pieces come sorted, and each starts from the rows that it shares with the one before.
+        """
+        data = "".join(pieces).encode()
         symbols = data.decode("latin-1").translate(self._alphabet)
+        edges = offsets_of([len(piece.encode()) for piece in pieces])
         token_for, follows = self._tokens.get, self._follows
-        last, counts = [""], [0]
-        for end in range(1, len(symbols) + 1):
-            start = end - 1
-            while not ((token := token_for(symbols[start:end])) and follows(last[start], token)):
-                start -= 1
-            last.append(token)
-            counts.append(counts[start] + 1)
-        return counts
-
-    def __missing__(self, piece: str) -> bytes:
-        data = piece.encode()
-        counts = self._byte_prefix_counts(data)
-        if len(data) > len(piece):
-            starts_character = [byte & 0xC0 != 0x80 for byte in data]
-            counts = [*itertools.compress(counts, starts_character), counts[-1]]
-        if piece in _LONG_CONTRACTIONS:
-            # Cut short, it is an apostrophe and a letter.
-            counts[2] = 2
-        self._characters += len(piece)
-        if self._characters > _REMEMBERED_CHARACTERS:
-            self.clear()
-            self._characters = len(piece)
-        self[piece] = steps = array.array("h", map(int.__sub__, counts[1:], counts)).tobytes()
-        return steps
+        last, counts, all_counts, shared = [""], [0], [], ""
+        for first, after in itertools.pairwise(edges.tolist()):
+            piece = symbols[first:after]
+            known = _common_length(shared, piece) + 1
+            del last[known:], counts[known:]
+            for end in range(known, len(piece) + 1):
+                start = end - 1
+                while not ((token := token_for(piece[start:end])) and follows(last[start], token)):
+                    start -= 1
+                last.append(token)
+                counts.append(counts[start] + 1)
+            all_counts += counts[1:]
+            shared = piece
+
+        ends_character = np.append(np.frombuffer(data, np.uint8) & 0xC0 != 0x80, True)[1:]
+        at_characters = np.array(all_counts, np.int64)[ends_character]
+        lengths = np.array(list(map(len, pieces)), np.int64)
+        steps, firsts = np.diff(at_characters, prepend=0), offsets_of(lengths)[:-1]
+        steps[firsts] = at_characters[firsts]
+        return steps, lengths
+
+
+def _common_length(left: str, right: str) -> int:
+    return next(itertools.compress(itertools.count(), map(str.__ne__, left, right)), len(left))
+
+
+def _cut_contractions(
+    joined: str, codes: np.ndarray, edges: np.ndarray, starts: np.ndarray
+) -> np.ndarray:
+    """Make each contraction a piece in ``starts``, and return where the longer ones begin."""
+    apostrophes, long = np.flatnonzero((codes == ord("'")) & starts[:-1]), []
+    for place, limit in zip(apostrophes, edges[np.searchsorted(edges, apostrophes, "right")]):
+        if found := _CONTRACTION.match(joined, place, limit):
+            starts[place + 1], starts[found.end()] = False, True
+            if len(found[0]) == 3:
+                long.append(place)
+    return np.array(long, np.int64)

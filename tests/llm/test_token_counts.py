@@ -39,7 +39,9 @@ def prefix_counts():
 @example("Unbelievably, internationalization isn't they've\n\n\n  done " + "=" * 200 + " " * 40)
 @example("a\U00010940b \U000323b0's \U00011de01")
 def test_every_prefix_equals_the_library(count, prefix_counts, text):
-    assert prefix_counts(text).tolist() == [count(text[:n]) for n in range(len(text) + 1)]
+    batch = [text, text[: len(text) // 2], "", text[len(text) // 2 :]]
+    for own, counts in zip(batch, prefix_counts(batch), strict=True):
+        assert counts.tolist() == [count(own[:n]) for n in range(len(own) + 1)]
 
 
 def test_whole_texts_equal_the_library(spark, count):
