@@ -57,7 +57,7 @@ class Block:
 
 @dataclass(frozen=True)
 class Blocks:
-    """A corpus stored in blocks, with a number of hash buckets in proportion to its size."""
+    """A corpus stored in blocks, with enough hash buckets for its size and for the cluster."""
 
     rows: DataFrame
     buckets: int
@@ -71,7 +71,8 @@ class Blocks:
             .withColumn("block", F.monotonically_increasing_id())
         )
         total = rows.select(F.inline("documents")).agg(F.sum("n_bytes")).first()[0] or 0
-        return cls(rows, 1 + total // (2 * block_bytes))
+        partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return cls(rows, max(partitions, total // (2 * block_bytes)))
 
     def with_messages(
         self, messages: DataFrame, use: Callable[[Block, pa.Table], pa.Table], schema: str
