@@ -19,6 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
@@ -42,15 +43,16 @@ from scorebox.llm.staging import staged
 from scorebox.llm.suffix_arrays import byte_strings, longest_previous_factors
 
 # The `count` suffixes from byte `start` of a block on.
-_STRETCH = np.dtype([("start", "i4"), ("count", "i4"), ("doc_id", "i8"), ("anchor", "u8")])
+_SENT = np.dtype([("start", "i4"), ("count", "i4"), ("doc_id", "i8")])
+_STRETCH = np.dtype([*_SENT.descr, ("anchor", "u8")])
 # A verdict says that such suffixes are later copies, or else fare like those from `like` on.
 _VERDICT = np.dtype([("start", "i4"), ("count", "i4"), ("like", "i4")])
 _LATER_COPY = -1
-_SENT_FIELDS = ("start", "count", "doc_id")
+_WORTH_COMPRESSING = 16
 _AT_ONCE = 1 << 15
 _SORTED_AT_ONCE = 1 << 17
 
-_MESSAGE = "bucket long, block long, fields binary, text binary"
+_MESSAGE = "bucket long, stretches long, fields binary, text binary, block long"
 _ANSWER = "bucket long, block long, fields binary"
 _RESULT = (
     "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, "
@@ -169,28 +171,60 @@ def _send(
     stretches, settled = _combined(stretches[counts > 1], text_from, repeats)
 
     is_hot = np.isin(stretches["anchor"], hot_anchors)
-    hot = stretches[is_hot]
+    dealt, settled_singly = [_dealt(stretches[~is_hot], buckets, text_from, repeats)], []
+    hot = np.sort(stretches[is_hot], order="anchor")
+    for portion in portions(hot["count"], _SORTED_AT_ONCE):
+        singles, verdicts = _single_suffixes(hot[portion], text_from, repeats)
+        dealt.append(_dealt(singles, buckets, text_from, repeats))
+        settled_singly.append(verdicts.tobytes())
+
+    own = [b"".join(settled_singly), settled.tobytes()]
+    to_itself = pa.table({"bucket": -2 * block.number - np.array([1, 2]), "fields": own})
+    messages = pa.concat_tables([*dealt, to_itself], promote_options="default")
+    return messages.append_column("block", pa.repeat(block.number, len(messages)))
+
+
+def _single_suffixes(
+    hot: np.ndarray, text_from: np.ndarray, repeats: Repeats
+) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`_combined` for each suffix by itself, with a hash of its text as its anchor."""
     singles = np.repeat(hot, hot["count"])
     singles["start"], singles["count"] = ranges(hot["start"], hot["count"]), 1
-    singles, settled_singles = _combined(singles, text_from, repeats)
+    singles, verdicts = _combined(singles, text_from, repeats)
     heads = text_from[singles["start"], : repeats.length]
     singles["anchor"] = np.fromiter(map(xxhash.xxh3_64_intdigest, heads), np.uint64)
+    return singles, verdicts
+
 
-    leaving = np.concatenate([stretches[~is_hot], singles])
-    bucket_of = (leaving["anchor"] % np.uint64(buckets)).astype(np.int64)
-    order = np.lexsort((leaving["start"], bucket_of))
-    leaving, bucket_of = leaving[order], bucket_of[order]
-    rows = [
-        (-2 * block.number - 1, settled_singles.tobytes(), b""),
-        (-2 * block.number - 2, settled.tobytes(), b""),
-    ]
-    for run in runs(bucket_of):
-        part = leaving[run]
-        text = text_from[part["start"]][_inside(part["count"], repeats)]
-        rows.append((bucket_of[run.start], _pack_fields(part), zstandard.compress(text, 1)))
-    bucket, fields, text = zip(*rows, strict=True)
-    numbers = [block.number] * len(rows)
-    return pa.table({"bucket": bucket, "block": numbers, "fields": fields, "text": text})
+def _dealt(
+    stretches: np.ndarray, buckets: int, text_from: np.ndarray, repeats: Repeats
+) -> pa.Table:
+    """One message for each bucket that gets any of the stretches."""
+    bucket_of = (stretches["anchor"] % np.uint64(buckets)).astype(np.int64)
+    order = np.lexsort((stretches["start"], bucket_of))
+    stretches, bucket_of = stretches[order], bucket_of[order]
+    edges = np.append(run_starts(bucket_of), len(stretches))
+    fields = stretches[list(_SENT.names)].astype(_SENT)
+    text = text_from[stretches["start"]][_inside(stretches["count"], repeats)]
+    text_edges = offsets_of(stretches["count"] + repeats.length - 1)[edges]
+    messages = {
+        "bucket": bucket_of[edges[:-1]],
+        "stretches": np.diff(edges),
+        "fields": packed(fields, edges),
+        "text": packed(text, text_edges),
+    }
+    return _recoded(pa.table(messages), zstandard.ZstdCompressor(level=1).compress)
+
+
+def _recoded(messages: pa.Table, code: Callable[[bytes], bytes]) -> pa.Table:
+    """Compress or expand the messages that are long enough to gain from it."""
+    is_long = pa.array(messages["stretches"].to_numpy() >= _WORTH_COMPRESSING)
+    for name in ("fields", "text"):
+        column = messages[name].combine_chunks()
+        coded = pa.array(map(code, column.filter(is_long).to_pylist()), pa.binary())
+        column = pc.replace_with_mask(column, is_long, coded)
+        messages = messages.drop_columns(name).append_column(name, column)
+    return messages
 
 
 def _combined(
@@ -209,28 +243,15 @@ def _combined(
     return stretches[firsts], verdicts[like != stretches["start"]]
 
 
-def _pack_fields(stretches: np.ndarray) -> bytes:
-    """Differences, laid out byte plane by byte plane, compress to a few bytes a stretch."""
-    steps = np.diff([stretches[name] for name in _SENT_FIELDS], prepend=0)
-    return zstandard.compress(steps.reshape(-1, 1).view(np.uint8).T.tobytes(), 1)
-
-
-def _unpack_fields(fields: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(fields), np.uint8).reshape(8, -1)
-    return planes.T.copy().view(np.int64).reshape(len(_SENT_FIELDS), -1).cumsum(axis=1)
-
-
 def _judge(messages: pa.Table, repeats: Repeats) -> pa.Table:
     """Answer each of a bucket's messages with the suffixes in it that are later copies."""
     if messages["bucket"][0].as_py() < 0:
-        return messages.drop_columns("text")
-    fields = [_unpack_fields(value.as_py()) for value in messages["fields"]]
-    starts, counts, doc_ids = np.concatenate(fields, axis=1)
-    edges = offsets_of([part.shape[1] for part in fields])
+        return messages.select(["bucket", "block", "fields"])
+    messages = _recoded(messages, zstandard.ZstdDecompressor().decompress)
+    fields, edges = unpacked(messages["fields"], _SENT), offsets_of(messages["stretches"])
+    starts, counts, doc_ids = (fields[name].copy() for name in _SENT.names)
     texts = np.zeros((len(starts), repeats.length + repeats.reach - 1), np.uint8)
-    for first, last, value in zip(edges, edges[1:], messages["text"], strict=False):
-        text = np.frombuffer(zstandard.decompress(value.as_py()), np.uint8)
-        texts[first:last][_inside(counts[first:last], repeats)] = text
+    texts[_inside(counts, repeats)] = unpacked(messages["text"], np.uint8)
 
     later = _later_copies(texts, counts, doc_ids, repeats)
     stretch, place = np.nonzero(np.diff(later, axis=1, prepend=False, append=False))
