@@ -25,11 +25,9 @@ from contextlib import ExitStack
 from dataclasses import dataclass, field
 from functools import partial
 from pathlib import Path
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +38,7 @@ from scorebox.llm.encoding import Encoder, load_tokenizer
 from scorebox.llm.perfect_hash import PerfectHash, hashed
 from scorebox.llm.staging import temporary_stages
 from scorebox.operators.ordered_groups import OrderedGroups
-from scorebox.sources import filesystem
+from scorebox.sources.filesystem import create_text, exists, in_arrow, qualified
 
 _SLOT = np.dtype([("fingerprint", "<u8"), ("offset", "<u8"), ("shard", "<u4"), ("n_tokens", "<u4")])
 _PLACE = ("shard", "offset", "n_tokens")
@@ -165,8 +163,8 @@ def write_token_store(
     A null or empty text is just the end id. Each range partition becomes a shard.
     """
     spark = docs.sparkSession
-    folder = filesystem.qualified(spark, folder)
-    if filesystem.exists(spark, folder):
+    folder = qualified(spark, folder)
+    if exists(spark, folder):
         raise FileExistsError(f"A token store needs a new folder, but {folder} exists.")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     largest_id = max(end_id, *load_tokenizer(definition).get_vocab().values())
@@ -187,7 +185,7 @@ def write_token_store(
         records.select("doc_id", "copy").write.parquet(f"{folder}/keys")
         parts = _write_index(records, folder, 1 + records.count() // keys_per_part)
     manifest = {"dtype": dtype, "shards": shards, "parts": parts}
-    filesystem.create_text(spark, f"{folder}/manifest.json", json.dumps(manifest))
+    create_text(spark, f"{folder}/manifest.json", json.dumps(manifest))
     return TokenStore(folder, **manifest)
 
 
@@ -263,20 +261,14 @@ def _attempt_name(number: int) -> str:
     return f"{number:010d}-{TaskContext.get().taskAttemptId()}"
 
 
-def _resolve(folder: str, name: str) -> tuple[fs.FileSystem, str]:
-    """Hadoop leaves spaces and the like in a URI as they are, while Arrow wants them escaped."""
-    location = f"{folder}/{name}"
-    return fs.FileSystem.from_uri(location if location[0] == "/" else quote(location, ":/@"))
-
-
 def _create_file(folder: str, name: str) -> pa.NativeFile:
-    system, path = _resolve(folder, name)
+    system, path = in_arrow(f"{folder}/{name}")
     system.create_dir(posixpath.dirname(path))
     return system.open_output_stream(path)
 
 
 def _open_file(folder: str, name: str) -> pa.NativeFile:
-    system, path = _resolve(folder, name)
+    system, path = in_arrow(f"{folder}/{name}")
     return system.open_input_file(path)
 
 
