@@ -1,6 +1,5 @@
 """Encode texts with a ``tokenizers`` file, looking at each distinct word only once."""
 
-import itertools
 import os
 from collections.abc import Callable
 from pathlib import Path
@@ -17,7 +16,7 @@ Lists = tuple[np.ndarray, np.ndarray]
 
 _REMEMBERED_WORDS = 1_500_000
 _REMEMBERED_BYTES = 64 << 20
-_ENCODED_AT_ONCE = 1000
+_ENCODED_AT_ONCE = 32
 _PROBE = " It's 10 o'clock,\n\nsaid  the\tumpire. "
 
 
@@ -100,12 +99,11 @@ class Encoder:
         return ids, np.diff(totals)
 
     def _ask_library(self, texts: list[str]) -> Lists:
-        lists = [
-            encoding.ids
-            for start in range(0, len(texts), _ENCODED_AT_ONCE)
-            for encoding in self._tokenizer.encode_batch_fast(
-                texts[start : start + _ENCODED_AT_ONCE], add_special_tokens=False
-            )
-        ]
-        ids = np.fromiter(itertools.chain.from_iterable(lists), np.uint32)
-        return ids, np.fromiter(map(len, lists), np.int64)
+        """Small batches and flat lists keep this in the processor's cache."""
+        ids, lengths = [], []
+        for start in range(0, len(texts), _ENCODED_AT_ONCE):
+            some = texts[start : start + _ENCODED_AT_ONCE]
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids += encoding.ids
+                lengths.append(len(encoding))
+        return np.array(ids, np.uint32), np.array(lengths, np.int64)
