@@ -8,7 +8,6 @@ A score depends on the whole text and on nothing else. A text without words gets
 """
 
 import math
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -20,23 +19,24 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebox.llm.arrays import small_batches
+from scorebox.llm.arrays import listed, small_batches
 from scorebox.llm.documents import KEY, keyed, unicode_text, without
 from scorebox.llm.label_model import LabelModel, logistic
 from scorebox.llm.staging import Stage, broadcast_if_small, staged, temporary_stages
-from scorebox.llm.voters import DEFAULT_VOTERS, Lexicon, Voter, terms_of, without_overlaps
+from scorebox.llm.terms import Terms, without_overlaps
+from scorebox.llm.voters import DEFAULT_VOTERS, Lexicon, Voter
 from scorebox.operators.relational import join_on, latest
 
 THRESHOLD = 0.7
 
-# Patterns of votes are counted on the driver, and this bounds how many there can be.
+# The count of each pattern of votes is collected, and this bounds how many there can be.
 _MOST_VOTERS = 16
 _LEAST_PRECISION = 0.9
 _LEAST_TOXIC_TEXTS = 3
 # The log-likelihood ratios from which a term is worth a vote, and from which it is beyond doubt.
 _LIKELY, _CERTAIN = 8.0, 20.0
 _PENALTY = 0.3
-_TEXT_BYTES_AT_ONCE = 1 << 18
+_TEXT_BYTES_AT_ONCE = 3 << 20
 
 
 @dataclass(frozen=True)
@@ -52,8 +52,9 @@ class ToxicityModel:
         """Per row: its key and ``score``, from 0 to 1, higher where it is likelier toxic."""
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch, features in _with_features(self.voters, frozenset(self.weights), batches):
-                sums = np.array([math.fsum(map(self.weights.get, found)) for found in features])
+            weights = np.array(list(self.weights.values()))
+            for batch, found in _with_features(self.voters, list(self.weights), batches):
+                sums = np.bincount(found.rows, weights[found.ids], len(batch))
                 scores = pa.array(logistic(self.intercept + sums))
                 yield batch.select(KEY).append_column("score", scores)
 
@@ -108,32 +109,44 @@ def _texts(docs: DataFrame) -> DataFrame:
     return keyed(docs).withColumn("text", unicode_text())
 
 
-def _with_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[set]]]:
+def _with_terms(
+    wanted: Sequence[str] | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[pa.RecordBatch, Terms]]:
     for batch in small_batches(batches, _TEXT_BYTES_AT_ONCE):
-        yield batch, list(map(terms_of, batch["text"].to_pylist()))
+        yield batch, Terms.of(batch["text"], wanted)
 
 
 def _with_features(
-    voters: Sequence[Voter], wanted: frozenset[str], batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple[pa.RecordBatch, list[list[str]]]]:
-    for batch, terms in _with_terms(batches):
+    voters: Sequence[Voter], wanted: list[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[pa.RecordBatch, Terms]]:
+    """Like :func:`_with_terms`, with each wanted vote as one more term."""
+    for batch, found in _with_terms(wanted + _listed_terms(voters), batches):
+        rows, ids = found.rows, found.ids
         for voter in voters:
             if _feature(voter) in wanted:
-                for row in np.flatnonzero(voter.votes(batch["text"], terms)):
-                    terms[row].add(_feature(voter))
-        yield batch, [sorted(wanted & found) for found in terms]
+                voted = np.flatnonzero(voter.votes(batch["text"], found))
+                rows = np.append(rows, voted)
+                ids = np.append(ids, np.full(len(voted), wanted.index(_feature(voter))))
+        order = np.lexsort((ids, rows))
+        order = order[ids[order] < len(wanted)]
+        yield batch, Terms(rows[order], ids[order], found.vocabulary)
+
+
+def _listed_terms(voters: Sequence[Voter]) -> list[str]:
+    return [term for voter in voters if isinstance(voter, Lexicon) for term in voter.terms]
 
 
 def _feature(voter: Voter) -> str:
     return f"[{voter.name}]"
 
 
-def _features(texts: DataFrame, voters: Sequence[Voter], wanted: Sequence[str]) -> DataFrame:
+def _features(texts: DataFrame, voters: Sequence[Voter], wanted: list[str]) -> DataFrame:
     """Replace ``text`` by the list of the wanted ``features`` that it has."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, features in _with_features(voters, frozenset(wanted), batches):
-            column = pa.array(features, pa.list_(pa.string()))
+        for batch, found in _with_features(voters, wanted, batches):
+            offsets = np.searchsorted(found.rows, np.arange(len(batch) + 1))
+            column = listed(found.vocabulary.take(found.ids), offsets)
             yield batch.drop_columns("text").append_column("features", column)
 
     return texts.mapInArrow(extract, f"{texts.drop('text').schema.toDDL()}, features array<string>")
@@ -141,26 +154,21 @@ def _features(texts: DataFrame, voters: Sequence[Voter], wanted: Sequence[str])
 
 def _vote(voters: Sequence[Voter], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's votes as the bits of one number."""
-    for batch, terms in _with_terms(batches):
-        votes = np.stack([voter.votes(batch["text"], terms) for voter in voters], axis=1)
+    for batch, found in _with_terms(_listed_terms(voters), batches):
+        votes = np.stack([voter.votes(batch["text"], found) for voter in voters], axis=1)
         bits = pa.array(votes @ (1 << np.arange(len(voters))))
         yield batch.select(KEY).append_column("votes", bits)
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count within each batch first, so that a common term is one row of it."""
-    for whole in small_batches(batches, 16 * _TEXT_BYTES_AT_ONCE):
-        in_all, in_toxic = Counter(), Counter()
-        for text, label in zip(whole["text"].to_pylist(), whole["label"].to_pylist(), strict=True):
-            terms = terms_of(text)
-            in_all.update(terms)
-            if label > 0.5:
-                in_toxic.update(terms)
+    for batch, found in _with_terms(None, batches):
+        is_toxic = batch["label"].to_numpy()[found.rows] > 0.5
         yield pa.record_batch(
             {
-                "term": pa.array(in_all.keys(), pa.string()),
-                "texts": pa.array(in_all.values(), pa.int64()),
-                "toxic": pa.array([in_toxic.get(term, 0) for term in in_all], pa.int64()),
+                "term": found.vocabulary,
+                "texts": np.bincount(found.ids),
+                "toxic": np.bincount(found.ids[is_toxic], minlength=len(found.vocabulary)),
             }
         )
 
@@ -197,12 +205,11 @@ def _learned_lexicons(labelled: DataFrame, most_terms: int, stage: Stage) -> lis
     """
     evidence = _telling_terms(labelled, _LEAST_PRECISION, most_terms, stage)
     likely = without_overlaps([term for term, strength in evidence.items() if strength >= _LIKELY])
-    rank = {term: place for place, term in enumerate(likely)}
 
     def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, terms in _with_terms(batches):
-            best = {term for own in terms for term in sorted(rank.keys() & own, key=rank.get)[:2]}
-            yield pa.record_batch({"term": pa.array(best, pa.string())})
+        for _, found in _with_terms(likely, batches):
+            place = np.arange(len(found.rows)) - np.searchsorted(found.rows, found.rows)
+            yield pa.record_batch({"term": found.vocabulary.take(np.unique(found.ids[place < 2]))})
 
     explanations = labelled.where("label = 1").select("text").mapInArrow(explain, "term string")
     best = frozenset(term for (term,) in explanations.distinct().collect())

@@ -1,33 +1,12 @@
 """Cheap, noisy rules that each vote on whether a text is toxic, or keep silent."""
 
-import re
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_STEM_LENGTHS = (4, 5, 6, 7)
-_WORD = re.compile(r"[^\W_]+")
-
-
-def terms_of(text: str) -> set[str]:
-    """A text's lower-cased words, and their first 4 to 7 letters as stems that end in a dash."""
-    words = set(_WORD.findall(text.lower()))
-    stems = [f"{word[:n]}-" for n in _STEM_LENGTHS for word in words if len(word) >= n]
-    return words.union(stems)
-
-
-def without_overlaps(terms: Sequence[str]) -> list[str]:
-    """The terms, less each that shares a word with an earlier one, so that no word counts twice."""
-    kept, stems_of_kept = {}, set()
-    for term in terms:
-        stems = terms_of(term) - {term.rstrip("-")}
-        if term not in stems_of_kept and stems.isdisjoint(kept):
-            kept[term] = True
-            stems_of_kept |= stems
-    return list(kept)
+from scorebox.llm.terms import Terms
 
 
 @dataclass(frozen=True)
@@ -42,9 +21,11 @@ class Lexicon:
     terms: frozenset[str]
     at_least: int = 1
 
-    def votes(self, _: pa.Array, terms: Sequence[set[str]]) -> np.ndarray:
-        """Which of the texts with these terms get a vote."""
-        return np.array([len(self.terms & found) >= self.at_least for found in terms], bool)
+    def votes(self, texts: pa.Array, found: Terms) -> np.ndarray:
+        """Which of the texts, in which these terms were found, get a vote."""
+        listed = pc.is_in(found.vocabulary, pa.array(self.terms, pa.string()))
+        rows = found.rows[listed.to_numpy(zero_copy_only=False)[found.ids]]
+        return np.bincount(rows, minlength=len(texts)) >= self.at_least
 
 
 @dataclass(frozen=True)
@@ -55,7 +36,7 @@ class Pattern:
     lean: float
     expression: str
 
-    def votes(self, texts: pa.Array, _: Sequence[set[str]]) -> np.ndarray:
+    def votes(self, texts: pa.Array, _: Terms) -> np.ndarray:
         """Which of the texts get a vote."""
         return pc.match_substring_regex(texts, self.expression).to_numpy(zero_copy_only=False)
 

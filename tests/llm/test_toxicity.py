@@ -10,8 +10,9 @@ import pyarrow as pa
 import pytest
 
 from scorebox.llm.label_model import LabelModel
+from scorebox.llm.terms import Terms, without_overlaps
 from scorebox.llm.toxicity import THRESHOLD, fit_toxicity, without_toxic
-from scorebox.llm.voters import DEFAULT_VOTERS, terms_of, without_overlaps
+from scorebox.llm.voters import DEFAULT_VOTERS
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import documents, odd_rows, prose, words
@@ -102,6 +103,18 @@ def test_a_learned_insult_does_not_taint_innocent_words_with_its_stem(spark, mod
     assert flagged(model, docs) == set()
 
 
+def test_terms_are_words_and_stems_once_per_text():
+    texts = pa.array(["skipped", "«ÉCOLE»—a_b, école!", "", "…", "B"])[1:]
+    for wanted, expected in [
+        (None, {(0, "école"), (0, "écol-"), (0, "école-"), (0, "a"), (0, "b"), (3, "b")}),
+        (["x", "b", "écol-", "b"], {(0, "écol-"), (0, "b"), (3, "b")}),
+        ([], set()),
+    ]:
+        found = Terms.of(texts, wanted)
+        pairs = zip(found.rows, found.vocabulary.take(found.ids).to_pylist())
+        assert sorted(pairs) == sorted(expected)
+
+
 def test_a_word_is_in_a_learned_lexicon_only_once():
     terms = ["grubn-", "grubnak", "grub-", "zarkof", "zarko-", "zarkim", "zark"]
     assert without_overlaps(terms) == ["grubn-", "zarkof", "zarkim", "zark"]
@@ -117,5 +130,6 @@ def test_a_word_is_in_a_learned_lexicon_only_once():
     ],
 )
 def test_which_voters_speak(text, names):
-    texts, terms = pa.array([text]), [terms_of(text)]
+    texts = pa.array([text])
+    terms = Terms.of(texts)
     assert {voter.name for voter in DEFAULT_VOTERS if voter.votes(texts, terms)[0]} == names
