@@ -19,7 +19,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebox.llm.arrays import listed, small_batches
+from scorebox.llm.arrays import listed, run_starts, small_batches
 from scorebox.llm.documents import KEY, keyed, unicode_text, without
 from scorebox.llm.label_model import LabelModel, logistic
 from scorebox.llm.staging import Stage, broadcast_if_small, staged, temporary_stages
@@ -201,15 +201,15 @@ def _learned_lexicons(labelled: DataFrame, most_terms: int, stage: Stage) -> lis
     """Lexicons of the terms that hardly occur but in toxic texts.
 
     A toxic text with many copies makes all its rare words look guilty. So a term is only trusted
-    by itself if it is one of the two best explanations of some toxic text.
+    by itself if it is also the best explanation of some toxic text.
     """
     evidence = _telling_terms(labelled, _LEAST_PRECISION, most_terms, stage)
     likely = without_overlaps([term for term, strength in evidence.items() if strength >= _LIKELY])
 
     def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, found in _with_terms(likely, batches):
-            place = np.arange(len(found.rows)) - np.searchsorted(found.rows, found.rows)
-            yield pa.record_batch({"term": found.vocabulary.take(np.unique(found.ids[place < 2]))})
+            strongest = np.unique(found.ids[run_starts(found.rows)])
+            yield pa.record_batch({"term": found.vocabulary.take(strongest)})
 
     explanations = labelled.where("label = 1").select("text").mapInArrow(explain, "term string")
     best = frozenset(term for (term,) in explanations.distinct().collect())
@@ -217,7 +217,7 @@ def _learned_lexicons(labelled: DataFrame, most_terms: int, stage: Stage) -> lis
     return [
         Lexicon("learned, certain", 5.0, certain),
         Lexicon("learned, likely", 2.0, best - certain),
-        Lexicon("learned, several", 2.0, frozenset(likely), at_least=3),
+        Lexicon("learned, several", 2.0, frozenset(likely), at_least=2),
     ]
 
 
