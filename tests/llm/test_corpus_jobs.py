@@ -43,6 +43,15 @@ def test_toxicity_is_accurate_on_the_held_out_labels(spark, sample_folder):
     assert outcomes[1, 1] > outcomes[1, 0]
 
 
+@pytest.mark.parametrize("job", [jobs.repeated_passages, jobs.repeated_lines, jobs.token_shards])
+def test_a_result_survives_the_loss_of_all_shuffle_output(spark, sample_folder, job):
+    result = job(spark, sample_folder)
+    before = rows_of(result)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(rows_of(result)) == sorted(before)
+
+
 def write_folder(spark, folder, rows, benchmark=()):
     rows = [(doc_id, text, [None, "a", "b"][n % 3]) for n, (doc_id, text) in enumerate(rows)]
     tables = {
