@@ -8,6 +8,10 @@ digits. A place beyond the end of either text is unequal, so with the defaults a
 Both sides are hashed through *spaced seeds* (Burkhardt and Kärkkäinen, 2003): masks that ignore
 some places. The masks are chosen so that one of them always fits around the replaced words, which
 makes the search exact. Equal hashes are joined and the words around each hit are compared.
+
+A stock phrase would pair every item that has it with every document that has it. Such a *crowded*
+seed is lengthened, on both sides, by every mask that spans a whole window. Items that agree in a
+long seed overlap the same documents there, so the first stands for all and no result changes.
 """
 
 import itertools
@@ -32,14 +36,16 @@ def _hashed_places(mask: str) -> list[int]:
 class SpacedSeeds:
     """What counts as an overlap, and the masks that find it: ``#`` is hashed and ``-`` ignored.
 
-    ``sieve_rows`` bounds the one thing broadcast, a Bloom filter of the benchmark's seeds with 64
-    bits a row. It sieves well up to about five seeds a row; beyond that more rows are shuffled.
+    The other fields only affect speed. ``sieve_rows`` bounds the broadcast Bloom filter of the
+    benchmark's seeds, with 64 bits a row. It sieves well up to about five seeds a row; beyond that
+    more rows are shuffled. A seed is crowded if the benchmark has it in over ``crowd`` contexts.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("#####-#", "#-##---###")
     sieve_rows: int = 1 << 20
+    crowd: int = 1024
 
     def __post_init__(self) -> None:
         placed = [
@@ -77,18 +83,25 @@ def without_contaminated(
 def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """One row per contaminated document. Only seeds that pass the sieve are ever shuffled."""
     with temporary_stages(docs.sparkSession) as stage:
-        tests = stage(
+        contexts = stage(
             _seeded(benchmark.select("item_id", plain_text().alias("text")), seeds)
-            .groupBy("seed", _surroundings(seeds).alias("test_words"))
+            .groupBy("seed", _surroundings(seeds).alias("words"))
             .agg(F.min("item_id").alias("item_id"))
         )
+        crowded = contexts.groupBy("seed").agg((F.count("*") > seeds.crowd).alias("crowded"))
+        crowded = broadcast_if_small(stage(crowded.where("crowded")))
+        tests = stage(_representatives(_lengthened(contexts, crowded, seeds)))
+
         row, bits = _sieve_address(seeds)
-        sieve = tests.groupBy(row.alias("row")).agg(F.bit_or(bits).alias("bits"))
+        sieve = contexts.groupBy(row.alias("row")).agg(F.bit_or(bits).alias("bits"))
         passes = (row == F.col("row")) & (F.col("bits").bitwiseAND(bits) == bits)
-        hits = (
+        sieved = (
             _seeded(keyed(docs), seeds)
             .join(F.broadcast(sieve), passes)
             .select(*KEY, "place", "seed", _surroundings(seeds).alias("words"))
+        )
+        hits = (
+            _lengthened(sieved, crowded, seeds)
             .join(tests, "seed")
             .withColumn("equal_words", _best_window(seeds))
             .where(F.col("equal_words") >= seeds.window - seeds.substitutions)
@@ -132,6 +145,29 @@ def _surroundings(seeds: SpacedSeeds) -> Column:
     return F.array(*map(_word, range(-_reach(seeds), seeds.window)))
 
 
+def _lengthened(contexts: DataFrame, crowded: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Replace a crowded seed by one for each window around it and each choice of ignored places."""
+    masks = [
+        sum(1 << place for place in hashed)
+        for start in range(_reach(seeds) + 1)
+        for equal in range(seeds.window - seeds.substitutions, seeds.window + 1)
+        for hashed in itertools.combinations(range(start, start + seeds.window), equal)
+    ]
+    long_seeds = F.expr(
+        f"transform(array({', '.join(f'{mask}L' for mask in masks)}),"
+        " mask -> xxhash64(seed, mask, filter(words, (word, at) -> getbit(mask, at) = 1)))"
+    )
+    own = F.when(F.col("crowded"), long_seeds).otherwise(F.array("seed"))
+    return contexts.join(crowded, "seed", "left").withColumn("seed", F.explode(own))
+
+
+def _representatives(contexts: DataFrame) -> DataFrame:
+    """(seed, item_id, test_words): all contexts of a plain seed, and the first of a long one."""
+    turn = F.expr("struct(item_id IS NULL AS no_id, item_id, words AS test_words)")
+    alike = contexts.groupBy("seed", F.when(F.isnull("crowded"), F.col("words")))
+    return alike.agg(F.min(turn).alias("first")).select("seed", "first.item_id", "first.test_words")
+
+
 def _best_window(seeds: SpacedSeeds) -> Column:
     """The most equal words in any window around a hit."""
     equal = [

@@ -9,7 +9,7 @@ import regex
 from scorebox.llm.decontamination import SpacedSeeds, contamination, without_contaminated
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpus import documents, mutated, odd_rows, prose, runs_in_the_jvm
+from tests.llm.corpus import documents, mutated, odd_rows, prose, runs_in_the_jvm, words
 
 ITEMS = [(n, prose(f"item {n}", size)) for n, size in enumerate([13, 30, 11, 10, 60])]
 ITEMS += [(5, None), (6, ""), (7, ITEMS[1][1]), (None, prose("nameless", 40)), ITEMS[0]]
@@ -29,10 +29,10 @@ def most_equal_words(text, item, window):
     return max(counts, default=0)
 
 
-def brute_force(rows, seeds):
+def brute_force(rows, seeds, items=ITEMS):
     expected = []
     for doc_id, text in rows:
-        scored = [(most_equal_words(text, item, seeds.window), n) for n, item in ITEMS]
+        scored = [(most_equal_words(text, item, seeds.window), n) for n, item in items]
         hits = [(equal, n) for equal, n in scored if equal >= seeds.window - seeds.substitutions]
         first = min((n for _, n in hits if n is not None), default=None)
         expected.append((doc_id, bool(hits), first, max((e for e, _ in hits), default=None)))
@@ -52,7 +52,9 @@ def rows():
     return [*enumerate(texts), *odd_rows(1000)]
 
 
-@pytest.mark.parametrize("seeds", [SpacedSeeds(), SpacedSeeds(8, 1, ("###-#",), sieve_rows=2)])
+@pytest.mark.parametrize(
+    "seeds", [SpacedSeeds(), SpacedSeeds(8, 1, ("###-#",), sieve_rows=2), SpacedSeeds(crowd=0)]
+)
 def test_overlaps_equal_brute_force(spark, rows, seeds, monkeypatch):
     docs, items = documents(spark, rows), benchmark(spark)
     found = runs_in_the_jvm(lambda: contamination(docs, items, seeds), monkeypatch)
@@ -60,6 +62,22 @@ def test_overlaps_equal_brute_force(spark, rows, seeds, monkeypatch):
     assert {row.contaminated for row in found} == {True, False}
 
 
+def test_a_stock_phrase_gives_the_same_result_when_it_is_crowded(spark):
+    rng, phrase = random.Random(3), prose("stock phrase", 8)
+
+    def around_phrase():
+        before, after = (words(rng, rng.randrange(5), vocabulary=6) for _ in range(2))
+        return " ".join([*before, phrase, *after])
+
+    items = [(n or None, around_phrase()) for n in range(40)]
+    rows = [(n, around_phrase()) for n in range(60)]
+    docs, tests = documents(spark, rows), benchmark(spark, items)
+    found = contamination(docs, tests, SpacedSeeds(crowd=10)).collect()
+    assert_same_rows([row[:4] for row in found], brute_force(rows, SpacedSeeds(), items))
+    assert_same_rows(contamination(docs, tests), list(map(tuple, found)))
+    assert {row.contaminated for row in found} == {True, False}
+
+
 def test_the_filter_judges_each_text_of_an_id_and_keeps_all_columns(spark):
     docs = documents(spark, [(1, ITEMS[0][1]), (1, "clean"), (1, "clean"), (None, None)])
     kept = without_contaminated(docs, benchmark(spark))
