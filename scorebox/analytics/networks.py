@@ -58,7 +58,7 @@ def teammate_components(roster: DataFrame) -> DataFrame:
     # Linking everyone to one member of their side connects the same players as linking all pairs.
     anchors = members.groupBy("group").agg(F.min("node").alias("a"))
     links = members.join(anchors, "group").select("a", F.col("node").alias("b")).distinct()
-    labels = checkpointed(graphs.connected_components(saved(links)))
+    labels = graphs.connected_components(saved(links))
     sizes = labels.groupBy("component").agg(F.count("*").alias("component_size"))
     return join_on(labels, sizes, ["component"]).select(
         F.col("node").alias("player_id"), "component", "component_size"

@@ -1,8 +1,9 @@
 """Graph algorithms as loops of joins and aggregations, with no limit on depth.
 
 Every step is written to the shared scratch folder, so plans stay short and a lost executor costs
-one step at most. No step gathers a node's neighbours: a hub is only ever a skewed join key, which
-adaptive execution splits, or the key of an aggregate that is combined before the shuffle.
+one step at most. Only what a result reads stays there. No step gathers a node's neighbours: a hub
+is only ever a skewed join key, which adaptive execution splits, or the key of an aggregate that is
+combined before the shuffle.
 """
 
 import itertools
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from scorebox.functions.numbers import or_zero
 from scorebox.operators.relational import join_on, union_all
-from scorebox.sources.scratch import saved, saved_and_measured
+from scorebox.sources.scratch import saved, saved_and_measured, temporary_folder
 
 _WHOLE_VOTE = 10**9
 # Label propagation is given up once this many sweeps in a row have brought it no nearer its end.
@@ -26,8 +27,13 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     Returns (node, end, hops), where both are null if the chain runs into a loop. Each step doubles
     the reach of every pointer, so a chain of n links takes about log2(n) steps.
     """
+    with temporary_folder(pointers.sparkSession, "chains") as folder:
+        return saved(_chain_ends(pointers, folder))
+
+
+def _chain_ends(pointers: DataFrame, folder: str) -> DataFrame:
     start = pointers.selectExpr("node", "target", "1L AS hops", "false AS settled")
-    state, unsettled = _save_chains(start)
+    state, unsettled = _save_chains(start, folder)
     while unsettled:
         onward = state.select(
             F.col("node").alias("target"), F.struct("target", "hops", "settled").alias("onward")
@@ -42,7 +48,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
                 F.coalesce("onward.settled", F.lit(True)).alias("settled"),
             )
         )
-        state, remaining = _save_chains(state.where("settled").union(advanced))
+        state, remaining = _save_chains(state.where("settled").union(advanced), folder)
         # The shortest open chain always settles, so no progress means that only loops are left.
         unsettled = remaining if remaining < unsettled else 0
     settled = F.col("settled")
@@ -53,13 +59,13 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     )
 
 
-def _save_chains(state: DataFrame) -> tuple[DataFrame, int]:
-    state, measures = saved_and_measured(state, unsettled=F.count_if(~F.col("settled")))
+def _save_chains(state: DataFrame, folder: str) -> tuple[DataFrame, int]:
+    state, measures = saved_and_measured(state, folder, unsettled=F.count_if(~F.col("settled")))
     return state, measures["unsettled"]
 
 
-def _save_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    rows, measures = saved_and_measured(rows, count=F.count("*"))
+def _save_counted(rows: DataFrame, folder: str | None = None) -> tuple[DataFrame, int]:
+    rows, measures = saved_and_measured(rows, folder, count=F.count("*"))
     return rows, measures["count"]
 
 
@@ -72,14 +78,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     labels = nodes.withColumn("component", F.col("node"))
-    open_links, count = _save_counted(_distinct_links(links))
-    while count:
-        smallest = open_links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("target"))
-        merges = follow_pointers(smallest)
-        labels = relabelled(labels, "component", merges)
-        contracted = relabelled(relabelled(open_links, "a", merges), "b", merges)
-        open_links, count = _save_counted(_distinct_links(contracted))
-    return labels.select("node", "component")
+    with temporary_folder(links.sparkSession, "components") as folder:
+        open_links, count = _save_counted(_distinct_links(links), folder)
+        while count:
+            smallest = open_links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("target"))
+            merges = _chain_ends(smallest, folder)
+            labels = relabelled(labels, "component", merges)
+            contracted = relabelled(relabelled(open_links, "a", merges), "b", merges)
+            open_links, count = _save_counted(_distinct_links(contracted), folder)
+        return saved(labels.select("node", "component"))
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
@@ -120,10 +127,16 @@ def communities(links: DataFrame) -> DataFrame:
     to change. A node has one vote, divided over its links, so a hub cannot glue groups together.
     Labels are only ever returned settled; if they go round in circles, that is an error.
     """
+    with temporary_folder(links.sparkSession, "communities") as folder:
+        return saved(_settled_labels(links, folder))
+
+
+def _settled_labels(links: DataFrame, folder: str) -> DataFrame:
     strengths = links.groupBy("neighbour").agg(F.sum("weight").alias("strength"))
     # Whole numbers add up the same in any order, which keeps ties independent of partitioning.
     share = (F.col("weight") / F.col("strength") * _WHOLE_VOTE).cast("long").alias("vote")
-    votes = saved(join_on(links, strengths, ["neighbour"]).select("node", "neighbour", share))
+    votes = join_on(links, strengths, ["neighbour"]).select("node", "neighbour", share)
+    votes = saved(votes, folder)
     labels = votes.select("node", F.col("node").alias("label")).distinct()
     fewest_restless, best_sweep = math.inf, 0
     for sweep in itertools.count():
@@ -135,7 +148,7 @@ def communities(links: DataFrame) -> DataFrame:
             F.when(takes_turn, F.col("favourite")).otherwise(F.col("label")).alias("label"),
             wants_change.alias("wanted_change"),
         )
-        swept, measures = saved_and_measured(swept, restless=F.count_if("wanted_change"))
+        swept, measures = saved_and_measured(swept, folder, restless=F.count_if("wanted_change"))
         labels = swept.select("node", "label")
         if not measures["restless"]:
             return labels

@@ -13,6 +13,8 @@ from scorebox.operators.markov import expected_rewards
 from scorebox.operators.neighbours import nearest_neighbours
 from scorebox.operators.ordered_groups import OrderedGroups
 from scorebox.operators.relational import join_on, with_rank
+from scorebox.sources.filesystem import list_names
+from scorebox.sources.scratch import shared_folder
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of, settings
 
@@ -124,3 +126,18 @@ def test_labels_that_never_settle_are_an_error(spark, monkeypatch):
     monkeypatch.setattr(graphs, "_FRUITLESS_SWEEPS", 2)
     with pytest.raises(ArithmeticError, match="do not settle"):
         graphs.communities(frame(spark, [(1, 1, 1)], "node INT, neighbour INT, weight INT"))
+
+
+@pytest.mark.parametrize(
+    ("solve", "columns"),
+    [
+        (graphs.follow_pointers, "node INT, target INT, weight INT"),
+        (graphs.connected_components, "a INT, b INT, weight INT"),
+        (graphs.communities, "node INT, neighbour INT, weight INT"),
+    ],
+)
+def test_a_graph_loop_leaves_only_its_result_behind(spark, solve, columns):
+    before = list_names(spark, shared_folder(spark))
+    result = solve(frame(spark, [(1, 2, 1), (2, 1, 1)], columns))
+    assert len(list_names(spark, shared_folder(spark))) == len(before) + 1
+    assert_same_rows(result.select("node"), [(1,), (2,)])
