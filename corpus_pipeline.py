@@ -7,6 +7,7 @@ an empty one, ids may be null or repeated, and no rows in gives no rows out.
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorebox.llm import curriculum, jobs
 from scorebox.llm.decontamination import without_contaminated
@@ -46,9 +47,11 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def _stored_order(docs: DataFrame) -> list[Column]:
+    """The numbers in Spark's file names outgrow their padding, so text order alone will not do."""
     try:
         origin = docs.metadataColumn("_metadata")
-        order = [origin["file_path"], origin["row_index"]]
+        part = F.regexp_extract(origin["file_name"], r"^part-(\d+)", 1).try_cast("long")
+        order = [part, F.length(origin["file_path"]), origin["file_path"], origin["row_index"]]
         docs.select(*order)
     except AnalysisException:
         return [docs["doc_id"]]
