@@ -6,6 +6,8 @@ from collections import Counter
 
 import duckdb
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -96,5 +98,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     ]
 
 
+def test_tokens_keep_the_order_of_very_many_files(spark, tmp_path):
+    numbers = [(20_000, 0), (99_999, 999), (99_999, 1000), (100_000, 0)]
+    for place, (part, file) in enumerate(numbers):
+        rows = pa.table({"doc_id": [-2 * place, -2 * place - 1], "text": ["one", "two"]})
+        pq.write_table(rows, tmp_path / f"part-{part:05d}-job-c{file:03d}.parquet")
+    stored = corpus_pipeline.write_tokens(spark, spark.read.parquet(str(tmp_path)), str(tmp_path))
+    assert [row.doc_id for row in stored.orderBy("start").collect()] == list(range(0, -8, -1))
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_folder(spark, tmp_path, []))) == []
