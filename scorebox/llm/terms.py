@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from scorebox.llm.arrays import offsets_of, ranges, run_starts
 
 _STEM_LENGTHS = (4, 5, 6, 7)
+SHORTEST_STEM = min(_STEM_LENGTHS)
 _SEPARATORS = r"[^\pL\pN\pM]+"
 _ASCII_SEPARATORS_AS_SPACES = bytes(
     byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)

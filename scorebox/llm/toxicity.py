@@ -4,6 +4,7 @@
 2. All voters vote on all documents, and :mod:`label_model` learns whom to believe.
 3. A logistic regression on words, stems and votes is fitted to the posterior labels.
 
+Copying a text adds no evidence: equal texts count once, and so do labelled near copies.
 A score depends on the whole text and on nothing else. A text without words gets the base rate.
 """
 
@@ -19,11 +20,12 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebox.llm.arrays import listed, run_starts, small_batches
+from scorebox.llm.arrays import listed, small_batches
 from scorebox.llm.documents import KEY, keyed, unicode_text, without
+from scorebox.llm.jaccard import similarity_groups
 from scorebox.llm.label_model import LabelModel, logistic
 from scorebox.llm.staging import Stage, broadcast_if_small, staged, temporary_stages
-from scorebox.llm.terms import Terms, without_overlaps
+from scorebox.llm.terms import SHORTEST_STEM, Terms, without_overlaps
 from scorebox.llm.voters import DEFAULT_VOTERS, Lexicon, Voter
 from scorebox.operators.relational import join_on, latest
 
@@ -66,36 +68,38 @@ def fit_toxicity(
     labels: DataFrame,
     voters: Sequence[Voter] = DEFAULT_VOTERS,
     training_rows: int = 30_000,
-    most_terms: int = 2_000,
 ) -> ToxicityModel:
     """Learn from the documents and from (doc_id, toxic) rows, of which there may be none.
 
-    Labels that are null or contradict each other are ignored. Lexicons and the label model
-    use every row. The regression is fitted on a sample of about ``training_rows`` at most,
-    half of them likely toxic, weighted to stand for all. ``most_terms`` bounds the size of the
-    model: both the learned lexicons and the terms with a weight.
+    A label holds for every copy of its text, and those that are null or contradict each other are
+    ignored. Lexicons and the label model use every text. The regression is fitted on a sample of
+    about ``training_rows`` at most, half of them likely toxic, weighted to stand for all. The model
+    holds every term that earns a vote or a weight, however many there are.
     """
     if len(voters) > _MOST_VOTERS:
         raise ValueError(f"At most {_MOST_VOTERS} voters can be given; merge some lexicons.")
     texts = _texts(docs)
     with temporary_stages(docs.sparkSession) as stage:
-        agreed = labels.groupBy("doc_id").agg(F.avg(F.col("toxic").cast("int")).alias("label"))
-        known = broadcast_if_small(stage(agreed.where("label IN (0, 1)")))
-        labelled = texts.join(known, "doc_id")
-        voters = (*voters, *_learned_lexicons(labelled, most_terms, stage))
+        labelled = _labelled_texts(texts, labels, stage)
+        voters = (*voters, *_learned_lexicons(labelled, stage))
 
         votes = texts.mapInArrow(partial(_vote, voters), "doc_id long, text_hash long, votes long")
-        votes = stage(votes.join(known, "doc_id", "left"))
+        votes = votes.join(broadcast_if_small(stage(labelled.drop("text"))), "text_hash", "left")
+        # Near copies that got the same votes are one example, and the first stands for them.
+        alike = votes.groupBy("family", F.coalesce("family", "text_hash"), "votes", "label")
+        votes = alike.agg(F.min("text_hash").alias("text_hash"))
+        votes = stage(votes.select("text_hash", "family", "votes", "label"))
         label_model, patterns = _fit_label_model(votes, voters, training_rows)
 
-        draw = F.pmod(F.xxhash64(*KEY), F.lit(1 << 52)) / (1 << 52)
+        draw = F.pmod(F.xxhash64("text_hash"), F.lit(1 << 52)) / (1 << 52)
         drawn = join_on(votes, patterns, ["votes", "label"]).where(draw < F.col("rate"))
-        sample = join_on(texts, broadcast_if_small(stage(drawn.distinct())), KEY)
-        sample = stage(latest(sample, KEY, ["votes"]).withColumn("label", F.col("posterior")))
+        sample = texts.join(broadcast_if_small(stage(drawn)), "text_hash")
+        sample = latest(sample, ["text_hash"], ["doc_id"])
+        sample = stage(sample.withColumn("label", F.col("posterior")))
         if sample.isEmpty():
             share = label_model.toxic_share
             return ToxicityModel(voters, label_model, math.log(share / (1 - share)), {})
-        intercept, weights = _fit_regression(sample, voters, most_terms, stage)
+        intercept, weights = _fit_regression(sample, voters, stage)
     return ToxicityModel(voters, label_model, intercept, weights)
 
 
@@ -109,6 +113,19 @@ def _texts(docs: DataFrame) -> DataFrame:
     return keyed(docs).withColumn("text", unicode_text())
 
 
+def _labelled_texts(texts: DataFrame, labels: DataFrame, stage: Stage) -> DataFrame:
+    """Each labelled text once, with its ``label`` and, if it has near copies, their ``family``."""
+    agreed = labels.groupBy("doc_id").agg(F.avg(F.col("toxic").cast("int")).alias("label"))
+    known = broadcast_if_small(stage(agreed.where("label IN (0, 1)")))
+    copies = texts.join(known, "doc_id").groupBy("text_hash", "text")
+    distinct = stage(copies.agg(F.avg("label").alias("label")).where("label IN (0, 1)"))
+    groups = similarity_groups(distinct.selectExpr("text_hash AS doc_id", "text"))
+    members = groups.selectExpr("doc_id AS text_hash", "component_id AS family")
+    families = members.groupBy("family").count().where("count > 1")
+    members = stage(join_on(members, families, ["family"], "left_semi"))
+    return distinct.join(broadcast_if_small(members), "text_hash", "left")
+
+
 def _with_terms(
     wanted: Sequence[str] | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[pa.RecordBatch, Terms]]:
@@ -173,16 +190,28 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _telling_terms(
-    labelled: DataFrame, least_precision: float, most_terms: int, stage: Stage
-) -> dict[str, float]:
-    """The terms that lean furthest towards toxic texts, each with its log-likelihood ratio.
+def _term_rows(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by one row for each ``term`` that it has."""
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, found in _with_terms(None, batches):
+            rows = batch.drop_columns("text").take(found.rows)
+            yield rows.append_column("term", found.vocabulary.take(found.ids))
+
+    return texts.mapInArrow(extract, f"{texts.drop('text').schema.toDDL()}, term string")
+
 
+def _telling_terms(labelled: DataFrame, least_precision: float, stage: Stage) -> DataFrame:
+    """Every ``term`` that leans towards toxic texts, with its log-likelihood ratio as ``evidence``.
+
+    A family of near copies counts, per label, as one text with the terms of them all.
     The base rate is the toxic share of all terms rather than of texts, as long texts have more.
     """
-    counted = labelled.select("text", "label").mapInArrow(
-        _count_terms, "term string, texts long, toxic long"
-    )
+    alone = labelled.where("family IS NULL").select("text", "label")
+    copied = labelled.where("family IS NOT NULL")
+    merged = _term_rows(copied.selectExpr("text", "family", "int(label > 0.5) AS toxic")).distinct()
+    counted = alone.mapInArrow(_count_terms, "term string, texts long, toxic long")
+    counted = counted.union(merged.select("term", F.lit(1), "toxic"))
     totals = counted.groupBy("term").agg(*[F.sum(name).alias(name) for name in ("texts", "toxic")])
     totals = stage(totals.where(F.col("texts") >= _LEAST_TOXIC_TEXTS))
     toxic, texts = totals.agg(F.sum("toxic"), F.sum("texts")).first()
@@ -192,32 +221,43 @@ def _telling_terms(
     against = F.when(clean > 0, clean * F.log((1 - precision) / (1 - base))).otherwise(0)
     evidence = (toxic * F.log(precision / base) + against).alias("evidence")
     leaning = totals.where((toxic >= _LEAST_TOXIC_TEXTS) & (precision > max(base, least_precision)))
+    return leaning.select("term", evidence)
+
+
+def _strongest_forms(terms: DataFrame) -> DataFrame:
+    """The terms that share no word with a stronger one, each with a ``rank``; the least is best."""
     # On equal evidence the longer term wins: "pathetic" should not make "path-" toxic.
-    order = [F.desc("evidence"), F.length(F.rtrim("term", F.lit("-"))).desc(), "term"]
-    return dict(leaning.select("term", evidence).orderBy(*order).limit(most_terms).collect())
+    rank = F.expr("struct(-evidence AS doubt, -length(rtrim('-', term)) AS brevity, term)")
+    ranked = terms.withColumn("rank", rank)
+
+    def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = [term for own in batch["terms"].to_pylist() for term in without_overlaps(own)]
+            yield pa.record_batch({"term": pa.array(kept, pa.string())})
+
+    # Only terms with the same shortest stem can share a word.
+    related = ranked.groupBy(F.substring("term", 1, SHORTEST_STEM))
+    in_order = related.agg(F.sort_array(F.collect_list("rank"))["term"].alias("terms"))
+    return ranked.join(in_order.select("terms").mapInArrow(prune, "term string"), "term")
 
 
-def _learned_lexicons(labelled: DataFrame, most_terms: int, stage: Stage) -> list[Lexicon]:
+def _learned_lexicons(labelled: DataFrame, stage: Stage) -> list[Lexicon]:
     """Lexicons of the terms that hardly occur but in toxic texts.
 
-    A toxic text with many copies makes all its rare words look guilty. So a term is only trusted
+    A passage that toxic texts share makes all its rare words look guilty. So a term is only trusted
     by itself if it is also the best explanation of some toxic text.
     """
-    evidence = _telling_terms(labelled, _LEAST_PRECISION, most_terms, stage)
-    likely = without_overlaps([term for term, strength in evidence.items() if strength >= _LIKELY])
-
-    def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, found in _with_terms(likely, batches):
-            strongest = np.unique(found.ids[run_starts(found.rows)])
-            yield pa.record_batch({"term": found.vocabulary.take(strongest)})
-
-    explanations = labelled.where("label = 1").select("text").mapInArrow(explain, "term string")
+    telling = _telling_terms(labelled, _LEAST_PRECISION, stage)
+    likely = stage(_strongest_forms(telling.where(F.col("evidence") >= _LIKELY)))
+    found = _term_rows(labelled.where("label = 1").select("text_hash", "text")).join(likely, "term")
+    explanations = found.groupBy("text_hash").agg(F.min("rank").alias("best")).select("best.term")
     best = frozenset(term for (term,) in explanations.distinct().collect())
+    evidence = dict(likely.select("term", "evidence").collect())
     certain = frozenset(term for term in best if evidence[term] >= _CERTAIN)
     return [
         Lexicon("learned, certain", 5.0, certain),
         Lexicon("learned, likely", 2.0, best - certain),
-        Lexicon("learned, several", 2.0, frozenset(likely), at_least=2),
+        Lexicon("learned, several", 2.0, frozenset(evidence), at_least=2),
     ]
 
 
@@ -238,19 +278,22 @@ def _fit_label_model(
 
 
 def _fit_regression(
-    sample: DataFrame, voters: Sequence[Voter], most_terms: int, stage: Stage
+    sample: DataFrame, voters: Sequence[Voter], stage: Stage
 ) -> tuple[float, dict[str, float]]:
     """Fit soft labels: a text is both a toxic and a clean example, weighted by its posterior."""
-    vocabulary = [*map(_feature, voters), *_telling_terms(sample, 0.0, most_terms, stage)]
-    featured = _features(sample.select("text", "posterior", "rate"), voters, vocabulary)
-    examples = featured.selectExpr(
-        "features", "stack(2, 1D, posterior / rate, 0D, (1 - posterior) / rate) AS (label, weight)"
+    terms = _telling_terms(sample, 0.0, stage).select("term").toArrow()["term"].to_pylist()
+    vocabulary = [*map(_feature, voters), *sorted(terms)]
+    rows = sample.select("text_hash", "text", "posterior", "rate")
+    examples = _features(rows, voters, vocabulary).selectExpr(
+        "text_hash",
+        "features",
+        "stack(2, 1D, posterior / rate, 0D, (1 - posterior) / rate) AS (label, weight)",
     )
+    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "features", "vector")
+    examples = vectors.transform(examples.where("weight > 0")).drop("features")
     # The sample is small, and summing it in one fixed order makes every run give the same model.
-    examples = stage(examples.where("weight > 0")).coalesce(1)
-    examples = examples.sortWithinPartitions(*examples.columns)
+    examples = stage(examples).coalesce(1).sortWithinPartitions("text_hash", "label")
     (total,) = examples.agg(F.sum("weight")).first()
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "features", "vector")
     fitted = LogisticRegression(
         featuresCol="vector",
         weightCol="weight",
@@ -258,6 +301,6 @@ def _fit_regression(
         elasticNetParam=0.9,
         standardization=False,
         maxIter=60,
-    ).fit(vectors.transform(examples))
+    ).fit(examples)
     weights = zip(vocabulary, fitted.coefficients.toArray().tolist(), strict=True)
     return fitted.intercept, {feature: weight for feature, weight in weights if weight}

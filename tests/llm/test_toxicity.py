@@ -15,7 +15,7 @@ from scorebox.llm.toxicity import THRESHOLD, fit_toxicity, without_toxic
 from scorebox.llm.voters import DEFAULT_VOTERS
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpus import documents, odd_rows, prose, words
+from tests.llm.corpus import documents, mutated, odd_rows, prose, words
 
 ENGLISH = ["idiot", "stupid", "scum", "moron", "pathetic"]
 INVENTED = ["grubnak", "grubnel", "grubnoth", "zarkof", "zarkim"]
@@ -52,6 +52,31 @@ def test_held_out_documents_are_judged_right(spark, rows, model):
     assert flagged(model, documents(spark, rows)) == set(range(0, 900, 5))
 
 
+@pytest.mark.parametrize("changes", [0, 3])
+def test_copies_of_a_long_toxic_text_do_not_crowd_out_insults(spark, rows, changes):
+    rng = random.Random(4)
+    harmless = " ".join(f"{n:04d}calm" for n in range(1000))
+    copies = [(2000 + n, f"{mutated(rng, harmless, changes)} stupid idiot") for n in range(300)]
+    known = [(n, int(n % 5 == 0)) for n in range(500)] + [(n, 1) for n, _ in copies]
+    model = fit_toxicity(documents(spark, rows + copies), labels(spark, known))
+    judged = documents(spark, [*rows, copies[0], (3000, harmless)])
+    assert flagged(model, judged) == {*range(0, 900, 5), 2000}
+
+
+def test_thousands_of_insults_are_all_learned(spark):
+    rng, insults = random.Random(5), [f"{n:04d}grub" for n in range(2100)]
+    dealt = [word for _ in range(8) for word in rng.sample(insults, len(insults))]
+    texts = [" ".join(dealt[start : start + 30]) for start in range(0, len(dealt), 30)]
+    known = [(n, int(n < len(texts))) for n in range(len(texts) + 1000)]
+    texts += [prose(n, 200) for n in range(1000)]
+    model = fit_toxicity(documents(spark, list(enumerate(texts))), labels(spark, known))
+    assert model.voters[-1].terms == set(insults)
+    unseen = [(n, " ".join(insults[n : n + 30])) for n in range(0, len(insults), 30)]
+    scored = model.score(documents(spark, [*unseen, (-1, "calm words")]))
+    scores = dict(rows_of(scored.select("doc_id", "score")))
+    assert 100 * scores.pop(-1) < min(scores.values())
+
+
 def test_the_voters_alone_teach_english_insults_the_same_way_every_time(spark, rows):
     docs = documents(spark, rows)
     model = fit_toxicity(docs, labels(spark, []))
