@@ -28,7 +28,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that share no 11 of 13 consecutive words with an item of the benchmark."""
+    """Keep the rows without 11 of 13 consecutive words of a benchmark item, or a shorter item."""
     return without_contaminated(docs, jobs.read_table(spark, sf_dir, "benchmark"))
 
 

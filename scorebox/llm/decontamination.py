@@ -2,8 +2,9 @@
 
 A document overlaps a benchmark item if the two can be lined up so that, of ``window`` consecutive
 places, all but ``substitutions`` hold equal words. Words are lower-cased runs of letters and
-digits. A place beyond the end of either text is unequal, so with the defaults a text of fewer than
-11 words, an empty or null one included, overlaps nothing.
+digits. A place beyond the end of either text is unequal. An item too short for that, with the
+defaults one of fewer than 11 words, overlaps the documents that have all its words in a row. A text
+without words, an empty or null one included, overlaps nothing.
 
 Both sides are hashed through *spaced seeds* (Burkhardt and Kärkkäinen, 2003): masks that ignore
 some places. The masks are chosen so that one of them always fits around the replaced words, which
@@ -15,17 +16,19 @@ long seed overlap the same documents there, so the first stands for all and no r
 """
 
 import itertools
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebox.llm.documents import KEY, keyed, plain_text, without
-from scorebox.llm.staging import broadcast_if_small, staged, temporary_stages
+from scorebox.llm.staging import Stage, broadcast_if_small, staged, temporary_stages
 from scorebox.operators.relational import join_on
 
 _WORD = r"[\p{L}\p{N}\p{M}]+"
 _SIEVE_BITS_PER_SEED = 3
+_HIT = (*KEY, "place", "item_id", "equal_words")
 
 
 def _hashed_places(mask: str) -> list[int]:
@@ -83,8 +86,9 @@ def without_contaminated(
 def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """One row per contaminated document. Only seeds that pass the sieve are ever shuffled."""
     with temporary_stages(docs.sparkSession) as stage:
+        items = benchmark.select("item_id", plain_text().alias("text"))
         contexts = stage(
-            _seeded(benchmark.select("item_id", plain_text().alias("text")), seeds)
+            _seeded(items, seeds.masks)
             .groupBy("seed", _surroundings(seeds).alias("words"))
             .agg(F.min("item_id").alias("item_id"))
         )
@@ -92,20 +96,17 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
         crowded = broadcast_if_small(stage(crowded.where("crowded")))
         tests = stage(_representatives(_lengthened(contexts, crowded, seeds)))
 
-        row, bits = _sieve_address(seeds)
-        sieve = contexts.groupBy(row.alias("row")).agg(F.bit_or(bits).alias("bits"))
-        passes = (row == F.col("row")) & (F.col("bits").bitwiseAND(bits) == bits)
-        sieved = (
-            _seeded(keyed(docs), seeds)
-            .join(F.broadcast(sieve), passes)
-            .select(*KEY, "place", "seed", _surroundings(seeds).alias("words"))
-        )
+        sieved = _sieved(_seeded(keyed(docs), seeds.masks), contexts, seeds)
+        sieved = sieved.select(*KEY, "place", "seed", _surroundings(seeds).alias("words"))
         hits = (
             _lengthened(sieved, crowded, seeds)
             .join(tests, "seed")
             .withColumn("equal_words", _best_window(seeds))
             .where(F.col("equal_words") >= seeds.window - seeds.substitutions)
+            .select(*_HIT)
         )
+        if (whole := _short_item_hits(docs, items, seeds, stage)) is not None:
+            hits = hits.union(whole)
         overlaps = hits.groupBy(*KEY).agg(
             F.min("item_id").alias("item_id"),
             F.max("equal_words").alias("equal_words"),
@@ -115,20 +116,55 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
         return broadcast_if_small(staged(overlaps))
 
 
+def _short_item_hits(
+    docs: DataFrame, items: DataFrame, seeds: SpacedSeeds, stage: Stage
+) -> DataFrame | None:
+    """Where documents have all of an item too short for a window; None if there is no such item."""
+    length = F.size("test_words")
+    short = items.select("item_id", _words().alias("test_words"))
+    short = short.where(length.between(1, seeds.window - seeds.substitutions - 1))
+    short = stage(short.groupBy("test_words").agg(F.min("item_id").alias("item_id")))
+    masks = sorted("#" * size for (size,) in short.select(length).distinct().collect())
+    if not masks:
+        return None
+    # An array is hashed like its elements in turn, so this is the seed under a mask without gaps.
+    tests = short.withColumn("seed", F.xxhash64(F.repeat(F.lit("#"), length), "test_words"))
+    following = F.slice("words", F.col("place") + 1, len(masks[-1]))
+    return (
+        _sieved(_seeded(keyed(docs), masks), tests, seeds)
+        .select(*KEY, "place", "seed", following.alias("words"))
+        .join(tests, "seed")
+        .where(F.slice("words", 1, length) == F.col("test_words"))
+        .withColumn("equal_words", length)
+        .select(*_HIT)
+    )
+
+
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
+
+
 def _word(distance: int) -> Column:
     return F.get("words", F.col("place") + distance)
 
 
-def _seeded(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+def _seeded(texts: DataFrame, masks: Sequence[str]) -> DataFrame:
     """One row per word and mask. Generated code passes ``words`` along without copying it."""
-    words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
-    hashes = [F.xxhash64(F.lit(mask), *map(_word, _hashed_places(mask))) for mask in seeds.masks]
+    hashes = [F.xxhash64(F.lit(mask), *map(_word, _hashed_places(mask))) for mask in masks]
     # An inner explode would make Spark split every text once more, to test it for being empty.
-    places = texts.withColumn("words", words).drop("text")
+    places = texts.withColumn("words", _words()).drop("text")
     places = places.select("*", F.posexplode_outer("words").alias("place", "word"))
     return places.withColumn("seed", F.explode(F.array(*hashes)))
 
 
+def _sieved(seeded: DataFrame, wanted: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """The rows whose seed passes a Bloom filter of the wanted seeds."""
+    row, bits = _sieve_address(seeds)
+    sieve = wanted.groupBy(row.alias("row")).agg(F.bit_or(bits).alias("bits"))
+    passes = (row == F.col("row")) & (F.col("bits").bitwiseAND(bits) == bits)
+    return seeded.join(F.broadcast(sieve), passes)
+
+
 def _sieve_address(seeds: SpacedSeeds) -> tuple[Column, Column]:
     """A seed's row of the Bloom filter, and its bits there. Shifts count modulo 64."""
     shifts = [f"int(seed >> {58 - 6 * bit} & 63)" for bit in range(_SIEVE_BITS_PER_SEED)]

@@ -19,8 +19,12 @@ def benchmark(spark, items=ITEMS):
     return frame(spark, items, "item_id long, text string")
 
 
+def words_of(text):
+    return regex.findall(r"[\p{L}\p{N}\p{M}]+", (text or "").lower())
+
+
 def most_equal_words(text, item, window):
-    text, item = [regex.findall(r"[\p{L}\p{N}\p{M}]+", (t or "").lower()) for t in (text, item)]
+    text, item = words_of(text), words_of(item)
     diagonals = {}
     for (i, word), (j, other) in itertools.product(enumerate(text), enumerate(item)):
         if word == other:
@@ -30,10 +34,11 @@ def most_equal_words(text, item, window):
 
 
 def brute_force(rows, seeds, items=ITEMS):
-    expected = []
+    expected, least = [], seeds.window - seeds.substitutions
+    needed = [min(least, len(words_of(item)) or least) for _, item in items]
     for doc_id, text in rows:
         scored = [(most_equal_words(text, item, seeds.window), n) for n, item in items]
-        hits = [(equal, n) for equal, n in scored if equal >= seeds.window - seeds.substitutions]
+        hits = [(equal, n) for (equal, n), need in zip(scored, needed) if equal >= need]
         first = min((n for _, n in hits if n is not None), default=None)
         expected.append((doc_id, bool(hits), first, max((e for e, _ in hits), default=None)))
     return expected
@@ -71,13 +76,32 @@ def test_a_stock_phrase_gives_the_same_result_when_it_is_crowded(spark):
 
     items = [(n or None, around_phrase()) for n in range(40)]
     rows = [(n, around_phrase()) for n in range(60)]
-    docs, tests = documents(spark, rows), benchmark(spark, items)
+    docs = documents(spark, rows)
+    found = contamination(docs, benchmark(spark, items), SpacedSeeds(crowd=10)).collect()
+    assert_same_rows([row[:4] for row in found], brute_force(rows, SpacedSeeds(), items))
+
+    # The bare phrase is an item that every document has whole. Padded, it needs a window too.
+    items = [(n, f"{item} in no document") for n, item in items]
+    tests = benchmark(spark, items)
     found = contamination(docs, tests, SpacedSeeds(crowd=10)).collect()
     assert_same_rows([row[:4] for row in found], brute_force(rows, SpacedSeeds(), items))
     assert_same_rows(contamination(docs, tests), list(map(tuple, found)))
     assert {row.contaminated for row in found} == {True, False}
 
 
+def test_a_short_item_is_found_whole_and_only_whole(spark, monkeypatch):
+    items = [(size, " ".join(f"s{size}w{n}" for n in range(size))) for size in range(1, 11)]
+    rows, expected = [(0, None)], [(0, False, None, None, None, None)]
+    for size, item in items:
+        rows += [(size, f"{item.upper()}, and then: {item}"), (20 + size, f"so {item}x end")]
+        rows += [(40 + size, item.rpartition(" ")[0])]
+        expected += [(size, True, size, size, 0, size + 2)]
+        expected += [(first + size, False, None, None, None, None) for first in (20, 40)]
+    docs = documents(spark, rows)
+    tests = benchmark(spark, [*items, (11, items[3][1]), (12, "?!"), (13, None)])
+    assert_same_rows(runs_in_the_jvm(lambda: contamination(docs, tests), monkeypatch), expected)
+
+
 def test_the_filter_judges_each_text_of_an_id_and_keeps_all_columns(spark):
     docs = documents(spark, [(1, ITEMS[0][1]), (1, "clean"), (1, "clean"), (None, None)])
     kept = without_contaminated(docs, benchmark(spark))
