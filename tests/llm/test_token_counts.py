@@ -1,5 +1,7 @@
 """Every stored count is what encoding that prefix alone gives."""
 
+import itertools
+from functools import cache
 from pathlib import Path
 
 import pytest
@@ -38,12 +40,20 @@ def prefix_counts():
 @given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=25).map("".join))
 @example("Unbelievably, internationalization isn't they've\n\n\n  done " + "=" * 200 + " " * 40)
 @example("a\U00010940b \U000323b0's \U00011de01")
+@example("\n\n'll")
+@example("Title\n\n'very well'")
 def test_every_prefix_equals_the_library(count, prefix_counts, text):
     batch = [text, text[: len(text) // 2], "", text[len(text) // 2 :]]
     for own, counts in zip(batch, prefix_counts(batch), strict=True):
         assert counts.tolist() == [count(own[:n]) for n in range(len(own) + 1)]
 
 
+def test_every_string_of_up_to_four_fragments_equals_the_library(count, prefix_counts):
+    texts, count = list(map("".join, itertools.product(FRAGMENTS, repeat=4))), cache(count)
+    for text, counts in zip(texts, prefix_counts(texts), strict=True):
+        assert counts.tolist() == [count(text[:n]) for n in range(len(text) + 1)], text
+
+
 def test_whole_texts_equal_the_library(spark, count):
     rows = [(1, prose("long", 100_000)), *odd_rows(2)]
     found = prefix_token_counts(documents(spark, rows), tokenizer_file(BYTE_BPE))
