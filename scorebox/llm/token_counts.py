@@ -8,29 +8,20 @@ than there. With these counts stored, questions about budgets are look-ups in Sp
 """
 
 import itertools
-import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebox.llm.arrays import listed, offsets_of, once_per_worker, packed, small_batches
+from scorebox.llm.arrays import listed, offsets_of, once_per_worker, small_batches
+from scorebox.llm.byte_level import SYMBOL_OF_BYTE, Splitter, cut_at, read_definition
 from scorebox.llm.documents import unicode_text
 from scorebox.llm.encoding import Lists, WordMemory, load_tokenizer
 
-# Tokens never cross a piece: a contraction, a run of white space, or a run of letters, of digits
-# or of anything else, together with one space before it.
-_CONTRACTION = re.compile("'(?:s|t|re|ve|m|ll|d)")
-_UNSEEN, _LETTER, _DIGIT, _OTHER, _BLANK = range(5)
-_EXAMPLES = {_LETTER: "a", _DIGIT: "1", _OTHER: "!"}
-# The bytes that a vocabulary writes as themselves; the others are numbered from U+0100 on.
-_PRINTABLE = frozenset([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
-
 _REMEMBERED_PAIRS = 1 << 18
 _TEXT_BYTES_AT_ONCE = 2 << 20
 
@@ -40,10 +31,11 @@ def prefix_token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     Entry i of ``prefix_counts``, from 0, is what the ``tokenizers`` library would count for the
     first i characters alone, adding no special tokens. A special string in a text is one token.
+
+    A null text is empty, a repeated row is counted each time, and an empty table gives no rows. A
+    very long text is counted whole by one task, which needs some tens of times its size.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    _check_supported(json.loads(definition))
-    counter = once_per_worker(docs.sparkSession, definition, PrefixCounter)
+    counter = once_per_worker(docs.sparkSession, read_definition(tokenizer_path), PrefixCounter)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, _TEXT_BYTES_AT_ONCE):
@@ -82,34 +74,15 @@ def truncated_to(budget: Column | int) -> Column:
     return F.left("text", longest_prefix_within(budget))
 
 
-def _check_supported(definition: dict) -> None:
-    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
-    model_options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-    token_options = ("single_word", "lstrip", "rstrip")
-    specials = [token["content"] for token in definition["added_tokens"]]
-    if (
-        (model.get("type"), splitter.get("type")) != ("BPE", "ByteLevel")
-        or definition["normalizer"]
-        or splitter["add_prefix_space"]
-        or not splitter.get("use_regex", True)
-        or any(map(model.get, model_options))
-        or any(token[option] for token in definition["added_tokens"] for option in token_options)
-        or any(inner in outer for inner, outer in itertools.permutations(specials, 2))
-    ):
-        raise ValueError("Prefix counts need a plain byte-level BPE tokenizer.")
-
-
 class PrefixCounter:
     """Counts prefixes, remembering for each piece how its characters move the count."""
 
     def __init__(self, definition: str) -> None:
         tokenizer = load_tokenizer(definition)
-        self._model, self._splitter = tokenizer.model, tokenizer.pre_tokenizer
+        self._model, self._splitter = tokenizer.model, Splitter()
         self._tokens = {token: token for token in tokenizer.get_vocab(with_added_tokens=False)}
-        self._alphabet = dict(zip(sorted(set(range(256)) - _PRINTABLE), itertools.count(0x100)))
         specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self._special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
-        self._kinds = np.full(0x110000, _UNSEEN, np.uint8)
         self._follows = lru_cache(_REMEMBERED_PAIRS)(self._is_encoding)
         self._steps = WordMemory(self._steps_of_pieces, np.int16)
 
@@ -135,13 +108,9 @@ class PrefixCounter:
 
     def _ordinary_counts(self, texts: list[str]) -> Iterator[np.ndarray]:
         joined, edges = "".join(texts), offsets_of(list(map(len, texts)))
-        codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-        starts, last_blanks = self._piece_starts(codes, edges)
-        contractions = _cut_contractions(joined, codes, edges, starts)
-        data = np.frombuffer(joined.encode(), np.uint8)
-        byte_offsets = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
+        starts, last_blanks, contractions = self._splitter.split(joined, edges)
         starts = np.flatnonzero(starts)
-        pieces = packed(data, byte_offsets[starts]).view(pa.string())
+        pieces = cut_at(joined, starts)
 
         # A prefix can split in another way than the text: white space at its end stays one piece,
         # and a contraction that is cut short is an apostrophe and a letter.
@@ -153,28 +122,6 @@ class PrefixCounter:
         counts[runs[1]] = counts[runs[0]] + np.diff(counts[offsets_of(lengths)[len(pieces) :]])
         return (counts[start : end + 1] - counts[start] for start, end in itertools.pairwise(edges))
 
-    def _piece_starts(self, codes: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which places start a piece, and where white space gives up its last character."""
-        for code in np.unique(codes[self._kinds[codes] == _UNSEEN]):
-            self._kinds[code] = self._kind_of(chr(code))
-        kinds = self._kinds[codes]
-        starts = np.zeros(len(codes) + 1, bool)
-        starts[edges] = True
-        before_word = (kinds[:-1] == _BLANK) & (kinds[1:] != _BLANK) & ~starts[1:-1]
-        last_blanks = np.flatnonzero(before_word)
-        starts[1:-1] |= kinds[1:] != kinds[:-1]
-        given_up = last_blanks[~starts[last_blanks]]
-        starts[last_blanks] = True
-        starts[last_blanks + 1] = codes[last_blanks] != ord(" ")
-        return starts, given_up
-
-    def _kind_of(self, character: str) -> int:
-        """Asking the library makes its version of Unicode the one that counts."""
-        for kind, example in _EXAMPLES.items():
-            if len(self._splitter.pre_tokenize_str(example + character)) == 1:
-                return kind
-        return _BLANK
-
     def _is_encoding(self, left: str, right: str) -> bool:
         encoded = [token.value for token in self._model.tokenize(left + right)]
         return encoded == ([left, right] if left else [right])
@@ -185,7 +132,7 @@ class PrefixCounter:
         Pieces come sorted, and each starts from the rows that it shares with the one before.
         """
         data = "".join(pieces).encode()
-        symbols = data.decode("latin-1").translate(self._alphabet)
+        symbols = data.decode("latin-1").translate(SYMBOL_OF_BYTE)
         edges = offsets_of([len(piece.encode()) for piece in pieces])
         token_for, follows = self._tokens.get, self._follows
         last, counts, all_counts, shared = [""], [0], [], ""
@@ -212,16 +159,3 @@ class PrefixCounter:
 
 def _common_length(left: str, right: str) -> int:
     return next(itertools.compress(itertools.count(), map(str.__ne__, left, right)), len(left))
-
-
-def _cut_contractions(
-    joined: str, codes: np.ndarray, edges: np.ndarray, starts: np.ndarray
-) -> np.ndarray:
-    """Make each contraction a piece in ``starts``, and return where the longer ones begin."""
-    apostrophes, long = np.flatnonzero((codes == ord("'")) & starts[:-1]), []
-    for place, limit in zip(apostrophes, edges[np.searchsorted(edges, apostrophes, "right")]):
-        if found := _CONTRACTION.match(joined, place, limit):
-            starts[place + 1], starts[found.end()] = False, True
-            if len(found[0]) == 3:
-                long.append(place)
-    return np.array(long, np.int64)
