@@ -6,3 +6,5 @@ _FOLDER = Path(__file__).with_name("sql")
 
 NEAREST_VECTORS = (_FOLDER / "nearest_vectors.sql").read_text("utf-8")
 NEAR_DUPLICATE_GROUPS = (_FOLDER / "near_duplicate_groups.sql").read_text("utf-8")
+FILL_IN_MIDDLE = (_FOLDER / "fill_in_middle.sql").read_text("utf-8")
+BEST_COLLOCATIONS = (_FOLDER / "best_collocations.sql").read_text("utf-8")

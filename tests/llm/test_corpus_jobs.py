@@ -24,8 +24,10 @@ from tests.llm.corpus import documents, mutated, odd_rows, prose
     [
         (jobs.nearest_vectors, expected.NEAREST_VECTORS),
         (jobs.near_duplicate_groups, expected.NEAR_DUPLICATE_GROUPS),
+        (jobs.fill_in_middle_examples, expected.FILL_IN_MIDDLE),
+        (jobs.best_collocations, expected.BEST_COLLOCATIONS),
     ],
-    ids=["nearest_vectors", "near_duplicate_groups"],
+    ids=["nearest_vectors", "near_duplicate_groups", "fill_in_middle", "collocations"],
 )
 def test_job_returns_what_its_sql_states(spark, sample_folder, job, statement):
     connection = duckdb.connect()
