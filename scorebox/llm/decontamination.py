@@ -3,8 +3,11 @@
 A document overlaps a benchmark item if the two can be lined up so that, of ``window`` consecutive
 places, all but ``substitutions`` hold equal words. Words are lower-cased runs of letters and
 digits. A place beyond the end of either text is unequal. An item too short for that, with the
-defaults one of fewer than 11 words, overlaps the documents that have all its words in a row. A text
-without words, an empty or null one included, overlaps nothing.
+defaults one of fewer than 11 words, overlaps the documents that have all its words in a row, if it
+is *distinctive*. One that is not, such as "A" or "None of the above", is in clean documents too: it
+is reported where it occurs, but contaminates nothing. A text without words, an empty or null one
+included, overlaps nothing, and an empty table gives no rows. A very long text is read whole by one
+task, which holds its words.
 
 Both sides are hashed through *spaced seeds* (Burkhardt and Kärkkäinen, 2003): masks that ignore
 some places. The masks are chosen so that one of them always fits around the replaced words, which
@@ -39,6 +42,8 @@ def _hashed_places(mask: str) -> list[int]:
 class SpacedSeeds:
     """What counts as an overlap, and the masks that find it: ``#`` is hashed and ``-`` ignored.
 
+    A short item is distinctive if it has ``distinctive_words`` different words or more.
+
     The other fields only affect speed. ``sieve_rows`` bounds the broadcast Bloom filter of the
     benchmark's seeds, with 64 bits a row. It sieves well up to about five seeds a row; beyond that
     more rows are shuffled. A seed is crowded if the benchmark has it in over ``crowd`` contexts.
@@ -49,6 +54,7 @@ class SpacedSeeds:
     masks: tuple[str, ...] = ("#####-#", "#-##---###")
     sieve_rows: int = 1 << 20
     crowd: int = 1024
+    distinctive_words: int = 6
 
     def __post_init__(self) -> None:
         placed = [
@@ -69,11 +75,19 @@ def contamination(
     """Per row, whether it overlaps any (item_id, text) row of the benchmark.
 
     Returns doc_id, ``contaminated`` and, for those that are, the smallest ``item_id`` overlapped,
-    the most ``equal_words`` in a window, and the first and last hit as word numbers from 0.
+    the most ``equal_words`` in a window, and the first and last hit as word numbers from 0. For any
+    row, ``common_item_id`` is the smallest id among the :func:`items_set_aside` that it has whole.
     """
     rows = join_on(keyed(docs).drop("text"), _overlaps(docs, benchmark, seeds), KEY, "left")
+    with temporary_stages(docs.sparkSession) as stage:
+        if (hits := _whole_hits(docs, items_set_aside(benchmark, seeds), seeds, stage)) is None:
+            rows = rows.withColumn("common_item_id", F.when(F.lit(False), F.col("item_id")))
+        else:
+            common = hits.groupBy(*KEY).agg(F.min("item_id").alias("common_item_id"))
+            rows = join_on(rows, broadcast_if_small(staged(common)), KEY, "left")
     found = F.col("equal_words").isNotNull().alias("contaminated")
-    return rows.select("doc_id", found, "item_id", "equal_words", "first_hit", "last_hit")
+    details = ("item_id", "equal_words", "first_hit", "last_hit", "common_item_id")
+    return rows.select("doc_id", found, *details)
 
 
 def without_contaminated(
@@ -83,6 +97,20 @@ def without_contaminated(
     return without(docs, _overlaps(docs, benchmark, seeds))
 
 
+def items_set_aside(benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
+    """The (item_id, text) rows that contaminate nothing, being neither long nor distinctive."""
+    items = benchmark.select("item_id", plain_text().alias("text"))
+    return items.where(_is_short(seeds) & ~_is_distinctive(seeds))
+
+
+def _is_short(seeds: SpacedSeeds) -> Column:
+    return F.size(_words()) < seeds.window - seeds.substitutions
+
+
+def _is_distinctive(seeds: SpacedSeeds) -> Column:
+    return F.size(F.array_distinct(_words())) >= seeds.distinctive_words
+
+
 def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """One row per contaminated document. Only seeds that pass the sieve are ever shuffled."""
     with temporary_stages(docs.sparkSession) as stage:
@@ -105,7 +133,8 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
             .where(F.col("equal_words") >= seeds.window - seeds.substitutions)
             .select(*_HIT)
         )
-        if (whole := _short_item_hits(docs, items, seeds, stage)) is not None:
+        short = items.where(_is_short(seeds) & _is_distinctive(seeds))
+        if (whole := _whole_hits(docs, short, seeds, stage)) is not None:
             hits = hits.union(whole)
         overlaps = hits.groupBy(*KEY).agg(
             F.min("item_id").alias("item_id"),
@@ -116,13 +145,12 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
         return broadcast_if_small(staged(overlaps))
 
 
-def _short_item_hits(
+def _whole_hits(
     docs: DataFrame, items: DataFrame, seeds: SpacedSeeds, stage: Stage
 ) -> DataFrame | None:
-    """Where documents have all of an item too short for a window; None if there is no such item."""
+    """Where documents have all of a short item; None if no item has words."""
     length = F.size("test_words")
-    short = items.select("item_id", _words().alias("test_words"))
-    short = short.where(length.between(1, seeds.window - seeds.substitutions - 1))
+    short = items.select("item_id", _words().alias("test_words")).where(length > 0)
     short = stage(short.groupBy("test_words").agg(F.min("item_id").alias("item_id")))
     masks = sorted("#" * size for (size,) in short.select(length).distinct().collect())
     if not masks:

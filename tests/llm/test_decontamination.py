@@ -6,13 +6,19 @@ import random
 import pytest
 import regex
 
-from scorebox.llm.decontamination import SpacedSeeds, contamination, without_contaminated
+from scorebox.llm.decontamination import (
+    SpacedSeeds,
+    contamination,
+    items_set_aside,
+    without_contaminated,
+)
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import documents, mutated, odd_rows, prose, runs_in_the_jvm, words
 
 ITEMS = [(n, prose(f"item {n}", size)) for n, size in enumerate([13, 30, 11, 10, 60])]
 ITEMS += [(5, None), (6, ""), (7, ITEMS[1][1]), (None, prose("nameless", 40)), ITEMS[0]]
+CLEAN = (False, None, None, None, None)
 
 
 def benchmark(spark, items=ITEMS):
@@ -91,17 +97,27 @@ def test_a_stock_phrase_gives_the_same_result_when_it_is_crowded(spark):
 
 def test_a_short_item_is_found_whole_and_only_whole(spark, monkeypatch):
     items = [(size, " ".join(f"s{size}w{n}" for n in range(size))) for size in range(1, 11)]
-    rows, expected = [(0, None)], [(0, False, None, None, None, None)]
+    rows, expected = [(0, None)], [(0, *CLEAN, None)]
     for size, item in items:
         rows += [(size, f"{item.upper()}, and then: {item}"), (20 + size, f"so {item}x end")]
         rows += [(40 + size, item.rpartition(" ")[0])]
-        expected += [(size, True, size, size, 0, size + 2)]
-        expected += [(first + size, False, None, None, None, None) for first in (20, 40)]
+        hit = (True, size, size, 0, size + 2, None) if size >= 6 else (*CLEAN, size)
+        expected += [(size, *hit)]
+        expected += [(first + size, *CLEAN, None) for first in (20, 40)]
     docs = documents(spark, rows)
     tests = benchmark(spark, [*items, (11, items[3][1]), (12, "?!"), (13, None)])
     assert_same_rows(runs_in_the_jvm(lambda: contamination(docs, tests), monkeypatch), expected)
 
 
+def test_a_trivial_item_drops_nothing_while_a_distinctive_short_one_does(spark):
+    question = "Which river runs through the capital of Peru?"
+    items = [(1, "A"), (2, "No."), (3, question), (4, "no no no no no no no no"), (5, None)]
+    docs = documents(spark, [(1, "A cat? No, a dog."), (2, f"A quiz: {question}"), (3, "no " * 9)])
+    tests = benchmark(spark, items)
+    assert_same_rows(without_contaminated(docs, tests).select("doc_id"), [(1,), (3,)])
+    assert_same_rows(items_set_aside(tests).select("item_id"), [(1,), (2,), (4,), (5,)])
+
+
 def test_the_filter_judges_each_text_of_an_id_and_keeps_all_columns(spark):
     docs = documents(spark, [(1, ITEMS[0][1]), (1, "clean"), (1, "clean"), (None, None)])
     kept = without_contaminated(docs, benchmark(spark))
@@ -112,7 +128,7 @@ def test_the_filter_judges_each_text_of_an_id_and_keeps_all_columns(spark):
 def test_empty_tables_give_no_overlap(spark):
     assert rows_of(contamination(documents(spark, []), benchmark(spark))) == []
     found = contamination(documents(spark, [(1, ITEMS[0][1])]), benchmark(spark, []))
-    assert rows_of(found) == [(1, False, None, None, None, None)]
+    assert rows_of(found) == [(1, *CLEAN, None)]
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():
