@@ -13,27 +13,33 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebox.llm.arrays import flattened
 from scorebox.llm.staging import staged, temporary_stages
 
-HIGHEST_SCORE = 2**62 - 1
-_NO_SCORE = -HIGHEST_SCORE - 1
+_LONG_RANGE = 2**63
 _SCORES_AT_ONCE = 1 << 20
 
 
 def quantised(embeddings: DataFrame, scale: float = 256) -> DataFrame:
     """(vec_id, vector) with floor(scale * x) for each component x of ``embedding``.
 
-    A row with a null id or vector, or with a null or non-finite component, is left out.
+    A row with a null id or vector, or with a null or non-finite component, is left out. A
+    component that does not fit in 64 bits is an error.
     """
+
+    def whole(x: Column) -> Column:
+        fits = (x * scale >= -float(_LONG_RANGE)) & (x * scale < float(_LONG_RANGE))
+        too_large = F.raise_error("A component does not fit in 64 bits.")
+        return F.when(fits, F.floor(x * scale)).otherwise(too_large)
+
     components = F.col("embedding").cast("array<double>")
     finite = F.forall(components, lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     return embeddings.where(F.col("vec_id").isNotNull() & finite).select(
         F.col("vec_id").cast("long").alias("vec_id"),
-        F.transform(components, lambda x: F.floor(x * scale)).alias("vector"),
+        F.transform(components, whole).alias("vector"),
     )
 
 
@@ -48,9 +54,9 @@ def top_k(
 
     Both inputs are as :func:`quantised` gives them. A candidate with the query's id is skipped,
     and ties go to the smaller vec_id. A repeated query is answered once; a repeated candidate
-    takes a rank each time. Short vectors are padded with zeros, and scores stop at plus or minus
-    ``HIGHEST_SCORE``. A pass settles ``bin_bits`` bits of the kth score, and a block holds about
-    ``block_components`` numbers.
+    takes a rank each time. Short vectors are padded with zeros, and an empty input gives no rows.
+    Scores are exact, and one that does not fit in 64 bits is an error. A pass settles ``bin_bits``
+    bits of the kth score. A block holds about ``block_components`` numbers, or one longer vector.
     """
     if k < 1 or bin_bits < 1:
         raise ValueError("Both k and bin_bits must be at least 1.")
@@ -64,10 +70,10 @@ def top_k(
         columns = max(columns, spark.sparkContext.defaultParallelism // rows)
         over_tiles = partial(_over_tiles, candidates, rows, columns)
 
-        # No score exceeds the product of the lengths; the margin covers their rounding.
-        bound = min(int(longest_query * longest_candidate * 1.001) + 1, HIGHEST_SCORE)
+        # No score reaches beyond the product of the lengths; the margin covers their rounding.
+        bound = min(int(longest_query * longest_candidate * 1.001) + 1, _LONG_RANGE)
         asked = queries.withColumn("floor", F.lit(-bound).cast("long"))
-        for shift in reversed(range(0, (2 * bound).bit_length(), bin_bits)):
+        for shift in reversed(range(0, (2 * bound - 1).bit_length(), bin_bits)):
             count = partial(_histograms, k, shift, 1 << bin_bits)
             histograms = over_tiles(asked, count, "row long, edge long, count long")
             asked = queries.join(stage(_raised_floors(histograms, k)), "row")
@@ -92,10 +98,13 @@ def _over_tiles(
     rows: int,
     columns: int,
     queries: DataFrame,
-    use: Callable[[pa.Table, np.ndarray, np.ndarray], pa.RecordBatch],
+    use: Callable[[pa.Table, np.ndarray, np.ndarray, np.ndarray], pa.RecordBatch],
     schema: str,
 ) -> DataFrame:
-    """Apply ``use(queries, candidate ids, scores)`` to strips that cover all scores once."""
+    """Apply ``use(queries, candidate ids, scores, others)`` to strips that cover all scores once.
+
+    ``others`` marks the scores that are not those of a query with itself.
+    """
 
     def dealt(vectors: DataFrame, own: str, blocks: int, other: str, copies: int) -> DataFrame:
         block = F.pmod(F.xxhash64("row"), F.lit(blocks)).cast("int").alias(own)
@@ -111,9 +120,9 @@ def _over_tiles(
         step = 1 + _SCORES_AT_ONCE // len(both)
         for start in range(0, len(asking), step):
             strip = asking[start : start + step]
-            scores = scorer(vectors[strip])
-            scores[ids[strip, None] == candidate_ids] = _NO_SCORE
-            yield use(both.drop_columns("vector").take(strip), candidate_ids, scores)
+            others = ids[strip, None] != candidate_ids
+            scores = scorer(vectors[strip], others)
+            yield use(both.drop_columns("vector").take(strip), candidate_ids, scores, others)
 
     tiles = dealt(queries, "down", rows, "across", columns).unionByName(
         dealt(candidates, "across", columns, "down", rows), allowMissingColumns=True
@@ -131,32 +140,43 @@ def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     return matrix
 
 
-def _scorer(candidates: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-    """Exact scores: by the fast product of doubles while no sum can pass 2**53, else by longs."""
+def _scorer(candidates: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Exact scores, in the fastest kind of number that no sum on the way can outgrow."""
     doubles = candidates.astype(float).T
     largest = np.abs(doubles).max(initial=0)
 
-    def score(queries: np.ndarray) -> np.ndarray:
-        rough = queries.astype(float) @ doubles
-        if np.abs(queries.astype(float)).sum(axis=1).max() * largest < 2**53:
-            return rough.astype(np.int64)
-        exact = np.clip(queries @ candidates.T, -HIGHEST_SCORE, HIGHEST_SCORE)
-        wrapped = np.abs(rough) > 1.5 * HIGHEST_SCORE
-        return np.where(wrapped, np.sign(rough).astype(np.int64) * HIGHEST_SCORE, exact)
+    def score(queries: np.ndarray, others: np.ndarray) -> np.ndarray:
+        reach = np.abs(queries.astype(float)).sum(axis=1).max() * largest
+        if reach < 2**53:
+            return (queries.astype(float) @ doubles).astype(np.int64)
+        if reach < 2**62:
+            return queries @ candidates.T
+        exact = np.where(others, queries.astype(object) @ candidates.astype(object).T, 0)
+        if np.any((exact < -_LONG_RANGE) | (exact >= _LONG_RANGE)):
+            raise OverflowError("A score does not fit in 64 bits.")
+        return exact.astype(np.int64)
 
     return score
 
 
 def _histograms(
-    k: int, shift: int, bins: int, queries: pa.Table, _: np.ndarray, scores: np.ndarray
+    k: int,
+    shift: int,
+    bins: int,
+    queries: pa.Table,
+    _: np.ndarray,
+    scores: np.ndarray,
+    others: np.ndarray,
 ) -> pa.RecordBatch:
     """Count each query's scores in bins from its floor up; one more bin takes all higher scores.
 
-    A bin with k scores above it cannot hold the kth, so it is not sent.
+    A bin with k scores above it cannot hold the kth, so it is not sent. The distance from a
+    floor can need all 64 bits, so it is unsigned.
     """
     floors = queries["floor"].to_numpy()
-    query, candidate = np.nonzero(scores >= floors[:, None])
-    bin_of = np.minimum((scores[query, candidate] - floors[query]) >> shift, bins)
+    query, candidate = np.nonzero(others & (scores >= floors[:, None]))
+    distances = (scores[query, candidate] - floors[query]).view(np.uint64)
+    bin_of = np.minimum(distances >> shift, bins).astype(np.int64)
     counts = np.bincount(query * (bins + 1) + bin_of, minlength=len(floors) * (bins + 1))
     counts = counts.reshape(len(floors), bins + 1)
     above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
@@ -179,12 +199,12 @@ def _raised_floors(histograms: DataFrame, k: int) -> DataFrame:
 
 
 def _reaching_floor(
-    k: int, queries: pa.Table, candidate_ids: np.ndarray, scores: np.ndarray
+    k: int, queries: pa.Table, candidate_ids: np.ndarray, scores: np.ndarray, others: np.ndarray
 ) -> pa.RecordBatch:
     """Scores above the floor, and of any number of ties at it the k with the smallest ids."""
     floors = queries["floor"].to_numpy()[:, None]
-    tied = scores == floors
-    query, candidate = np.nonzero((scores > floors) | tied & (tied.cumsum(axis=1) <= k))
+    tied = others & (scores == floors)
+    query, candidate = np.nonzero(others & (scores > floors) | tied & (tied.cumsum(axis=1) <= k))
     return pa.record_batch(
         {
             "row": queries["row"].to_numpy()[query],

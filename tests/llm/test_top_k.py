@@ -6,7 +6,7 @@ import struct
 
 import pytest
 
-from scorebox.llm.top_k import HIGHEST_SCORE, quantised, top_k
+from scorebox.llm.top_k import quantised, top_k
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents
 
@@ -26,7 +26,7 @@ def brute_force(rows, k):
     expected = []
     for query_id, query in {row for row in vectors if row[0] % 10 == 0}:
         products = [(sum(map(int.__mul__, query, v)), n) for n, v in vectors if n != query_id]
-        ranked = sorted((-max(-HIGHEST_SCORE, min(HIGHEST_SCORE, s)), n) for s, n in products)
+        ranked = sorted((-score, n) for score, n in products)
         expected += [(query_id, rank, n, -cost) for rank, (cost, n) in enumerate(ranked[:k], 1)]
     return expected
 
@@ -41,10 +41,25 @@ def test_many_ties_copies_and_ragged_vectors(spark, options):
 
 
 def test_scores_beyond_the_precision_of_doubles_stay_exact(spark):
-    rows = [(n, [2.0**21, n / 256]) for n in range(12)] + [(12, [2.0**40]), (13, [-(2.0**40)])]
+    rows = [(n, [2.0**21, n / 256]) for n in range(12)] + [(12, [2.0**25]), (13, [-(2.0**25)])]
     assert_same_rows(search(spark, rows, 20, bin_bits=16), brute_force(rows, 20))
 
 
+def test_scores_are_exact_over_the_whole_range_of_a_long(spark):
+    rows = [(0, [2.0**24, 1 / 256]), (1, [5.3e6]), (2, [6.6e6]), (3, [-6.6e6])]
+    rows += [(4, [2.0**23, -1 / 256]), (5, [-(2.0**23)])]
+    expected = brute_force(rows, 5)
+    assert (expected[0][3], expected[-1][3]) == (2**63 - 1, -(2**63))
+    assert_same_rows(search(spark, rows, 5, bin_bits=16), expected)
+    assert_same_rows(search(spark, rows, 2, bin_bits=16), expected[:2])
+
+
+@pytest.mark.parametrize("component", [2.0**40, -(2.0**40), 2.0**60])
+def test_what_does_not_fit_in_a_long_is_an_error(spark, component):
+    with pytest.raises(Exception, match="does not fit in 64 bits"):
+        search(spark, [(0, [2.0**21]), (1, [component])], 1)
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(1, [1.0])], [(0, [1.0]), (1, [-1.0])]])
 def test_fewer_candidates_than_asked_for(spark, rows):
     assert_same_rows(search(spark, rows, 5), brute_force(rows, 5))
