@@ -6,9 +6,13 @@ is its completion, with a mask that marks the characters to learn from.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorebox.llm.staging import staged
+from scorebox.operators.ordered_groups import OrderedGroups
+from scorebox.operators.relational import join_on
+
 _SIDES = ("chosen", "rejected")
 _SPANS = "array<struct<start: int, end: int>>"
 
@@ -56,38 +60,75 @@ class ChatTemplate:
 
 
 def format_preferences(
+    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate()
+) -> DataFrame:
+    """Pair two tables of (conv_id, turn, role, text) by conv_id, and render each pair as one row.
+
+    Returns conv_id, ``prompt_turns``, ``prompt``, ``chosen``, ``rejected``, ``chosen_mask``,
+    ``rejected_mask`` and ``usable``, which says that both masks hold something.
+
+    Two turns are the same if number, role and text are. A null text is empty, and a null number
+    comes first. Repeated rows count once and are merged before the one shuffle. Turns that share a
+    number are ordered by role and text. A missing conversation is empty; equal ones are all prompt.
+    A row without a conv_id belongs to no pair, and empty tables give no rows. Texts are not
+    escaped, and masks hold even if they contain the markers.
+
+    A pair of any length is rendered whole, so it has to fit in a row and in one task. For
+    conversations that do not, there is :func:`format_in_pages`.
+    """
+    pairs = _paired(_turns(chosen, rejected), "conv_id")
+    return _rendered(pairs, F.col("common"), template, "conv_id")
+
+
+def format_in_pages(
     chosen: DataFrame,
     rejected: DataFrame,
+    page_turns: int,
     template: ChatTemplate = ChatTemplate(),
-    page_turns: int = 1024,
 ) -> DataFrame:
-    """Pair two tables of (conv_id, turn, role, text) by conv_id, and render each pair.
+    """Like :func:`format_preferences`, with a row for each ``page`` of so many turn numbers in use.
+
+    No task gets more than a page. Joining a column's pages in order gives the whole text, and masks
+    count within their page. A page of a pair that has several ``pages`` is never ``usable``.
+    """
+    turns = _turns(chosen, rejected).withColumn("number", F.col("turn.number"))
+    numbers = turns.select("conv_id", "number").distinct()
+    ranks = OrderedGroups.of(numbers, ["conv_id"], ["number"]).with_running_totals(rank=F.lit(1))
+    paged = ranks.rows.select("conv_id", "number", F.expr(f"(rank - 1) div {page_turns:d} AS page"))
+    pages = staged(_paired(join_on(turns, paged, ["conv_id", "number"]), "conv_id", "page"))
+    differs = F.col("common") < F.greatest(*map(F.size, _SIDES))
+    whole = pages.groupBy("conv_id").agg(
+        F.count("*").alias("pages"), F.min(F.when(differs, F.col("page"))).alias("parting")
+    )
+    shared = F.when(F.col("page") > F.col("parting"), 0).otherwise(F.col("common"))
+    pages = join_on(pages, whole, ["conv_id"])
+    rendered = _rendered(pages, shared, template, "conv_id", "page", "pages")
+    return rendered.withColumn("usable", F.col("usable") & (F.col("pages") == 1))
 
-    Returns conv_id, ``page``, ``prompt_turns``, ``prompt``, ``chosen``, ``rejected``,
-    ``chosen_mask``, ``rejected_mask`` and ``usable``, which says that both masks hold something.
 
-    A pair is one row, unless its turn numbers pass ``page_turns``. It then goes on in a row for
-    each further ``page`` of that many numbers, so that no conversation has to fit in one task.
-    Joining a column's pages in order gives the whole text; masks count within their page.
+def _turns(*sides: DataFrame) -> DataFrame:
+    turn = F.expr("struct(bigint(turn) AS number, role, coalesce(text, '') AS text) AS turn")
+    chosen, rejected = (
+        rows.where("conv_id IS NOT NULL").select("conv_id", F.lit(side).alias("side"), turn)
+        for side, rows in zip(_SIDES, sides, strict=True)
+    )
+    return chosen.union(rejected)
 
-    Two turns are the same if number, role and text are. A null text is empty, and a null number
-    comes first. Repeated rows count once, and turns that share a number are ordered by role and
-    text. A missing conversation is empty; equal ones are all prompt. A row without a conv_id
-    belongs to no pair. Texts are not escaped, and masks hold even if they contain the markers.
-    """
-    turns = _turns(chosen, "chosen", page_turns).union(_turns(rejected, "rejected", page_turns))
+
+def _paired(turns: DataFrame, *key: str) -> DataFrame:
+    """Both sides' turns in order, and how many they begin with in ``common``."""
     sides = [
         F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn")))).alias(side)
         for side in _SIDES
     ]
     same = F.zip_with(*_SIDES, lambda left, right: left.eqNullSafe(right))
-    pages = turns.groupBy("conv_id", "page").agg(*sides)
-    pages = pages.withColumn("common", F.array_position(F.array_append(same, False), False) - 1)
+    common = F.array_position(F.array_append(same, False), False) - 1
+    return turns.groupBy(*key).agg(*sides).withColumn("common", common.cast("int"))
+
 
-    shared = F.when(F.col("parted"), 0).otherwise(F.col("common")).cast("int")
-    split = pages.join(_pages_after_parting(pages), ["conv_id", "page"], "left").select(
-        "conv_id",
-        "page",
+def _rendered(pairs: DataFrame, shared: Column, template: ChatTemplate, *kept: str) -> DataFrame:
+    split = pairs.select(
+        *kept,
         shared.alias("prompt_turns"),
         F.slice("chosen", 1, shared).alias("prompt"),
         *[F.slice(side, shared + 1, F.size(side)).alias(side) for side in _SIDES],
@@ -97,22 +138,3 @@ def format_preferences(
         | {f"{side}_mask": template.mask(F.col(side)) for side in _SIDES}
     )
     return rendered.withColumn("usable", F.least(*[F.size(f"{side}_mask") for side in _SIDES]) > 0)
-
-
-def _turns(conversations: DataFrame, side: str, page_turns: int) -> DataFrame:
-    return conversations.where("conv_id IS NOT NULL").select(
-        "conv_id",
-        F.expr(f"greatest(turn, 0) div {page_turns:d}").alias("page"),
-        F.lit(side).alias("side"),
-        F.expr("struct(bigint(turn) AS number, role, coalesce(text, '') AS text)").alias("turn"),
-    )
-
-
-def _pages_after_parting(pages: DataFrame) -> DataFrame:
-    """The pages that follow a difference. The window sees one flag per page and no text."""
-    in_order = Window.partitionBy("conv_id").orderBy("page")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    differs = F.col("common") < F.greatest(*map(F.size, _SIDES))
-    flags = pages.select("conv_id", "page", differs.alias("differs"))
-    parted = F.bool_or("differs").over(earlier).alias("parted")
-    return flags.select("conv_id", "page", parted).where("parted")

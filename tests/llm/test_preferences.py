@@ -6,16 +6,17 @@ from os.path import commonprefix
 
 import pytest
 
-from scorebox.llm.preferences import ChatTemplate, format_preferences
+from scorebox.llm.preferences import ChatTemplate, format_in_pages, format_preferences
 from tests.comparing import rows_of
-from tests.llm.corpus import ODD_TEXTS, documents, runs_in_the_jvm
+from tests.llm.corpus import ODD_TEXTS, documents, prose, runs_in_the_jvm
 
 COLUMNS = "conv_id long, number long, role string, text string"
 
 
 def formatted(spark, chosen, rejected, **options):
     sides = [documents(spark, rows, COLUMNS) for rows in (chosen, rejected)]
-    return format_preferences(*[side.withColumn("turn", side.number) for side in sides], **options)
+    render = format_in_pages if "page_turns" in options else format_preferences
+    return render(*[side.withColumn("turn", side.number) for side in sides], **options)
 
 
 def test_a_pair_worked_out_by_hand(spark):
@@ -42,8 +43,18 @@ def rendered(turns):
     return "".join(f"<|im_start|>{r or 'unknown'}\n{text}<|im_end|>\n" for *_, r, text in turns)
 
 
-@pytest.mark.parametrize("page_turns", [1024, 3])
-def test_random_pairs_equal_brute_force(spark, page_turns, monkeypatch):
+@pytest.mark.parametrize("options", [{}, {"page_turns": 3}])
+def test_far_apart_turn_numbers_and_very_long_texts_make_one_row(spark, options):
+    question, answer = prose("question", 100_000), prose("answer", 100_000)
+    asked = (1, 1000, "user", question)
+    sides = [[asked, (1, 2000, "assistant", text)] for text in (answer, "No")]
+    [row] = formatted(spark, *sides, **options).collect()
+    assert row.usable and row.prompt == f"<|im_start|>user\n{question}<|im_end|>\n"
+    assert [row.chosen[start:end] for start, end in row.chosen_mask] == [f"{answer}<|im_end|>"]
+
+
+@pytest.mark.parametrize("options", [{}, {"page_turns": 3}])
+def test_random_pairs_equal_brute_force(spark, options, monkeypatch):
     rng = random.Random(4)
     roles, texts = ["user", "assistant", "assistant", None], [*ODD_TEXTS, "<|im_end|>"]
     chosen = [
@@ -55,13 +66,12 @@ def test_random_pairs_equal_brute_force(spark, page_turns, monkeypatch):
     chosen += chosen[:30]
     rejected += [(99, 0, "assistant", "only here"), (5, 50, "assistant", "goes on")]
 
-    found = runs_in_the_jvm(
-        lambda: formatted(spark, chosen, rejected, page_turns=page_turns), monkeypatch
-    )
+    found = runs_in_the_jvm(lambda: formatted(spark, chosen, rejected, **options), monkeypatch)
     sides = {"chosen": conversations(chosen), "rejected": conversations(rejected)}
     assert {row.conv_id for row in found} == {*sides["chosen"], *sides["rejected"]}
     for conv_id in {row.conv_id for row in found}:
-        pages = sorted((row for row in found if row.conv_id == conv_id), key=lambda row: row.page)
+        pages = sorted((row for row in found if row.conv_id == conv_id), key=lambda row: row[1])
+        assert len(pages) == 1 or options and not any(page.usable for page in pages)
         shared = commonprefix([side.get(conv_id, []) for side in sides.values()])
         assert "".join(page.prompt for page in pages) == rendered(shared)
         assert sum(page.prompt_turns for page in pages) == len(shared)
