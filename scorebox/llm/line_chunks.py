@@ -1,12 +1,12 @@
-"""Remove runs of lines that are repeated anywhere in the corpus.
+"""Remove chunks of lines that are repeated anywhere in the corpus.
 
 Texts are cut into content-defined chunks. Every gap between two lines gets a rolling hash of the
 hashes of the lines there, and the text is cut where that is lower than at the gaps around it. A
 cut thus depends on nearby lines only, and a passage is chunked alike wherever it stands. Chunks
 with equal hashes are then compared byte for byte, and all copies but the first are removed.
 
-A short run, or the end of a long one, seldom fills a chunk. So every two successive lines that are
-not blank are compared in the same way, which finds a repeated run whatever its neighbours are.
+Only whole chunks go. Between different neighbours, a repeated run of two or three lines seldom
+holds one and a run of ten nearly always does; a few lines stay at either end of a long run.
 """
 
 from collections.abc import Callable
@@ -36,10 +36,20 @@ class Chunking:
         if not 1 <= self.window <= 64 or self.radius < 1:
             raise ValueError("The window must be 1 to 64 lines and the radius at least 1.")
 
-    def cuts(self, lines: Column) -> Column:
-        """The lines that start a chunk, and then the number of lines."""
-        rolling = _let(F.transform(lines, lambda line: F.xxhash64(line)), self._rolling_hashes)
-        return _let(rolling, self._minima)
+    def chunks(self, text: Column) -> Column:
+        """The text's chunks, which give it back when they are joined with line feeds."""
+
+        def between(lines: Column, cuts: Column) -> Column:
+            return F.transform(
+                F.slice(cuts, 2, F.size(cuts)),
+                lambda end, i: F.array_join(F.slice(lines, cuts[i] + 1, end - cuts[i]), "\n"),
+            )
+
+        def of_lines(lines: Column) -> Column:
+            rolling = _let(F.transform(lines, lambda line: F.xxhash64(line)), self._rolling_hashes)
+            return _let(_let(rolling, self._cuts), lambda cuts: between(lines, cuts))
+
+        return _let(F.split(text, "\n"), of_lines)
 
     def _rolling_hashes(self, hashes: Column) -> Column:
         """The cyclic polynomial hash of the window that ends with each line."""
@@ -51,8 +61,8 @@ class Chunking:
 
         return F.transform(hashes, ending_at)
 
-    def _minima(self, rolling: Column) -> Column:
-        """Both ends of the text, and the gaps whose hash is lower than those around them."""
+    def _cuts(self, rolling: Column) -> Column:
+        """The lines that start a chunk, and then the number of lines."""
         count, radius = F.size(rolling), self.radius
 
         def is_cut(line: Column) -> Column:
@@ -66,52 +76,48 @@ class Chunking:
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Per row: doc_id, the remaining ``text``, ``n_chunks``, ``n_removed`` and ``removed_bytes``.
 
-    Lines end at line feeds. Only a run with two or more lines that are not blank can be removed,
+    Lines end at line feeds. Only a chunk with two or more lines that are not blank can be removed,
     so single lines and empty texts stay. The first copy is that with the smallest doc_id, null
     last, and then the earliest in its text; texts that share an id are ordered by their hash. Rows
-    equal in id and text are one document, and all get its result. Where copies overlap, the later
-    one goes whole. A chunk in which a removed run starts or ends counts as divided there.
+    equal in id and text are one document, and all get its result. A null text is empty, and an
+    empty table gives no rows. A very long text is chunked whole by one task, which holds its lines.
     """
     texts = keyed(docs)
-    covered = F.transform("places", _line_numbers)
-    marked = _with_places(texts, _later_copies(texts, chunking), "left").select(
+    chunks = chunking.chunks(F.col("text"))
+    marked = _with_places(texts, _later_copies(texts, chunks), "left").select(
         "doc_id",
         F.octet_length("text").alias("n_bytes"),
-        _lines().alias("lines"),
-        F.coalesce(F.array_distinct(F.flatten(covered)), F.array()).alias("gone"),
+        chunks.alias("chunks"),
+        F.coalesce("places", F.array()).alias("places"),
     )
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
-    text = F.array_join(F.transform(kept, lambda line: F.col("lines")[line]), "\n")
-    after = F.transform("gone", lambda line: line + 1)
-    edges = F.concat(F.array_except("gone", after), F.array_except(after, "gone"))
-    cuts = F.array_union(chunking.cuts(F.col("lines")), edges)
-    return marked.withColumns({"text": text, "cuts": cuts}).select(
+    kept = F.array_except(F.sequence(F.lit(0), F.size("chunks") - 1), "places")
+    text = F.array_join(F.transform(kept, lambda place: F.col("chunks")[place]), "\n")
+    return marked.withColumn("text", text).select(
         "doc_id",
         "text",
-        (F.size("cuts") - 1).cast("long").alias("n_chunks"),
-        F.size(F.array_intersect("cuts", "gone")).cast("long").alias("n_removed"),
+        F.size("chunks").cast("long").alias("n_chunks"),
+        F.size("places").cast("long").alias("n_removed"),
         (F.col("n_bytes") - F.octet_length("text")).cast("long").alias("removed_bytes"),
     )
 
 
-def _later_copies(texts: DataFrame, chunking: Chunking) -> DataFrame:
-    """Per document that has any, the ``places`` of the chunks and pairs of lines to remove.
+def _later_copies(texts: DataFrame, chunks: Column) -> DataFrame:
+    """Per document that has any, the ``places`` of the chunks to remove.
 
     A chunk in very many documents is only the key of aggregates, which are combined before the
     shuffle, and of joins that adaptive execution splits.
     """
-    pieces = _let(_lines(), lambda lines: _picked(lines, _all_places(lines, chunking)))
+    pieces = F.posexplode(chunks).alias("place", "chunk")
     places = F.collect_set("place").alias("places")
-    filled_lines = F.size(F.filter(F.split("chunk", "\n"), _is_filled))
+    filled_lines = F.size(F.filter(F.split("chunk", "\n"), lambda line: line.rlike(r"\S")))
     hashed = staged(
-        texts.select(*KEY, F.inline(pieces))
+        texts.select(*KEY, pieces)
         .where(filled_lines > 1)
         .select(*KEY, "place", _fingerprint(F.col("chunk")).alias("hash"))
     )
     repeated = hashed.groupBy("hash").count().where("count > 1")
     wanted = staged(join_on(hashed, repeated, ["hash"], "left_semi").groupBy(*KEY).agg(places))
-    picked = _let(_lines(), lambda lines: _picked(lines, F.col("places")))
-    suspects = _with_places(texts, wanted, "inner").select(*KEY, F.inline(picked))
+    suspects = _with_places(texts, wanted, "inner").select(*KEY, F.inline(_let(chunks, _picked)))
     turn = F.struct(F.col("doc_id").isNull().alias("no_id"), *KEY, "place")
     firsts = suspects.groupBy("chunk").agg(F.min(turn).alias("first"))
     later = join_on(suspects, firsts, ["chunk"]).where(turn > F.col("first"))
@@ -128,43 +134,8 @@ def _fingerprint(chunk: Column) -> Column:
     return F.xxhash64(chunk)
 
 
-def _lines() -> Column:
-    return F.split("text", "\n")
-
-
-def _is_filled(line: Column) -> Column:
-    return line.rlike(r"\S")
-
-
-def _all_places(lines: Column, chunking: Chunking) -> Column:
-    """Every chunk, and every stretch from a line that is not blank through the next such line.
-
-    A place packs start and length into one number, as Spark's set functions are slow on structs.
-    """
-
-    def between(edges: Column, beyond: int) -> Column:
-        return F.transform(
-            F.slice(edges, 2, F.size(edges)),
-            lambda end, i: F.shiftleft(edges[i].cast("long"), 32) + (end + beyond - edges[i]),
-        )
-
-    filled = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda at: _is_filled(lines[at]))
-    chunks = _let(chunking.cuts(lines), lambda cuts: between(cuts, 0))
-    return F.array_union(chunks, _let(filled, lambda numbers: between(numbers, 1)))
-
-
-def _line_numbers(place: Column) -> Column:
-    start, length = F.shiftright(place, 32).cast("int"), place.bitwiseAND(0xFFFFFFFF).cast("int")
-    return F.sequence(start, start + length - 1)
-
-
-def _picked(lines: Column, places: Column) -> Column:
-    def piece(place: Column) -> Column:
-        # Inside a lambda, a slice would copy all the text's lines for every place.
-        own = F.transform(_line_numbers(place), lambda at: lines[at])
-        return F.struct(place.alias("place"), F.array_join(own, "\n").alias("chunk"))
-
-    return F.transform(places, piece)
+def _picked(chunks: Column) -> Column:
+    return F.transform("places", lambda at: F.struct(at.alias("place"), chunks[at].alias("chunk")))
 
 
 def _rotated(value: Column, bits: int) -> Column:

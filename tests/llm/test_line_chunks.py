@@ -2,7 +2,6 @@
 
 import math
 import random
-from itertools import accumulate, pairwise
 
 import pytest
 import xxhash
@@ -44,19 +43,15 @@ def brute_force(rows, chunking):
     rows = [(doc_id, text or "") for doc_id, text in rows]
     seen, results = set(), {}
     for doc_id, text in sorted(set(rows), key=turn):
-        lines, gone = text.split("\n"), set()
-        cuts = [0, *accumulate(chunk.count("\n") + 1 for chunk in chunks_of(text, chunking))]
-        filled = [n for n, line in enumerate(lines) if line.encode().strip()]
-        for start, end in sorted({*pairwise(cuts), *[(a, b + 1) for a, b in pairwise(filled)]}):
-            run = "\n".join(lines[start:end])
-            if run in seen:
-                gone.update(range(start, end))
-            if sum(bool(line.strip()) for line in run.encode().split(b"\n")) > 1:
-                seen.add(run)
-        cuts = {*cuts, *[n for n in range(len(lines)) if (n in gone) != (n - 1 in gone)]}
-        rest = "\n".join(line for n, line in enumerate(lines) if n not in gone)
+        chunks, kept = chunks_of(text, chunking), []
+        for chunk in chunks:
+            if chunk not in seen:
+                kept.append(chunk)
+            if sum(bool(line.strip()) for line in chunk.encode().split(b"\n")) > 1:
+                seen.add(chunk)
+        rest = "\n".join(kept)
         lost = len(text.encode()) - len(rest.encode())
-        results[doc_id, text] = (doc_id, rest, len(cuts) - 1, len(cuts & gone), lost)
+        results[doc_id, text] = (doc_id, rest, len(chunks), len(chunks) - len(kept), lost)
     return [results[row] for row in rows]
 
 
@@ -92,17 +87,19 @@ def test_a_passage_is_found_however_far_it_is_shifted(spark):
         assert text.count("own") == n and not set(text.split("\n")) & set(PASSAGE[8:])
 
 
-def test_a_run_of_any_length_goes_whole_between_different_neighbours(spark):
-    rows, expected = [], []
-    for n in range(80):
-        run = [f"run {n} {k}" for k in range(1 + n % 8)]
-        before, after = ([f"{side} {n} {k}" for k in range(1 + n % 5)] for side in "ab")
-        first = (n, "\n".join([f"head {n}", *run, f"tail {n}"]))
-        rows += [first, (100 + n, "\n".join([*before, *run, *after]))]
-        left = run if len(run) == 1 else []
-        expected += [first, (100 + n, "\n".join([*before, *left, *after]))]
-    found = remove_repeated_chunks(documents(spark, rows))
-    assert_same_rows(found.select("doc_id", "text"), expected)
+def test_longer_runs_between_different_neighbours_are_found_more_surely(spark):
+    rows = []
+    for n in range(300):
+        run = [f"run {n} {k}" for k in range([1, 5, 12][n % 3])]
+        for doc_id in (-1 - n, n):
+            before, after = ([f"{side} {doc_id} {k}" for k in range(3 + n % 4)] for side in "ab")
+            rows.append((doc_id, "\n".join([*before, *run, *after])))
+    found = remove_repeated_chunks(documents(spark, rows)).where("n_removed > 0").collect()
+    single, short, long = (sum(row.doc_id % 3 == kind for row in found) for kind in range(3))
+    assert 0 == single < short < 90 < long
+    for row in found:
+        gone = set(dict(rows)[row.doc_id].split("\n")) - set(row.text.split("\n"))
+        assert row.doc_id >= 0 and all(line.startswith("run") for line in gone)
 
 
 def test_an_empty_table_gives_no_rows(spark):
