@@ -2,7 +2,9 @@
 
 Words are runs of anything but ASCII white space, with A to Z lower-cased. A document's set is its
 distinct shingles, compared by 64-bit hash. With too few words it is the whole sequence as one;
-without words, or with a null text, it is empty and links with nothing, not even its copies.
+without words, or with a null text, it is empty and links with nothing, not even its copies. An
+empty table gives no rows. A very long text is shingled whole by one task, which needs some tens of
+times its size.
 
 Documents with equal sets become one *node*. Each node is indexed under the shingles of its prefix
 (see :mod:`shingles`), and two nodes are verified only if their prefixes have as many shingles in

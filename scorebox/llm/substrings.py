@@ -92,7 +92,9 @@ def remove_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> D
     Returns per row: doc_id, ``n_bytes``, ``n_removed``, the maximal removed ``spans`` as byte
     offsets with the end excluded, the ``kept`` bytes, and those as ``text``, where what is left of
     a cut character is U+FFFD. Strings are judged on the input and never cross documents. Rows with
-    equal ids remove nothing from each other, nor does a text from itself. Null ids come last.
+    equal ids remove nothing from each other, nor does a text from itself. Null ids come last. An
+    empty table gives no rows. A very long text is read whole by one task, which needs some tens of
+    times its size.
     """
     blocks = Blocks.of(docs, staged, repeats.block_bytes)
     messages = blocks.with_counts(

@@ -160,7 +160,8 @@ def write_token_store(
     """Encode every row, append ``end_id`` to it, and write a store in a new folder.
 
     Rows are stored in ascending ``order``, nulls first, with ties ordered by the text's hash.
-    A null or empty text is just the end id. Each range partition becomes a shard.
+    A null or empty text is just the end id. Each range partition becomes a shard, and an empty
+    table gives a store without any. A very long text is encoded whole by one task.
     """
     spark = docs.sparkSession
     folder = qualified(spark, folder)
