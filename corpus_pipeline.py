@@ -2,11 +2,14 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the labels and
 the benchmark. All but the last return rows of ``docs`` with exactly their columns. A null text is
-an empty one, ids may be null or repeated, and no rows in gives no rows out.
+an empty one, ids may be null or repeated, and no rows in gives no rows out. A very long text is
+read whole, by one task.
 """
 
+import re
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebox.llm import curriculum, jobs
@@ -28,7 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows without 11 of 13 consecutive words of a benchmark item, or a shorter item."""
+    """Keep the rows without 11 of 13 consecutive words of an item, or a distinctive short one."""
     return without_contaminated(docs, jobs.read_table(spark, sf_dir, "benchmark"))
 
 
@@ -40,22 +43,26 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Store every row's ids in a new ``tokens-*`` folder inside ``spark.checkpoint.dir``.
 
-    Rows keep the order of their Parquet files, which is the curriculum's; rows that come from no
-    file are ordered by doc_id. Returns doc_id, start, n_tokens, ids_crc32 and copy, as read back.
+    Rows keep their order, which is the curriculum's: that of their Parquet files, or else the one
+    in which they come. Returns doc_id, start, n_tokens, ids_crc32 and copy, as read back.
     """
-    return jobs.stored_and_checked(docs, *_stored_order(docs))
+    if not _is_as_stored(docs):
+        docs = staged(docs.select("doc_id", "text"))
+    origin = docs.metadataColumn("_metadata")
+    path = origin["file_path"]
+    # The numbers in Spark's file names outgrow their padding, so text order alone will not do.
+    part = F.regexp_extract(origin["file_name"], r"^part-(\d+)", 1).try_cast("long")
+    return jobs.stored_and_checked(docs, part, F.length(path), path, origin["row_index"])
 
 
-def _stored_order(docs: DataFrame) -> list[Column]:
-    """The numbers in Spark's file names outgrow their padding, so text order alone will not do."""
+def _is_as_stored(docs: DataFrame) -> bool:
+    """Whether the rows know their place in a Parquet file, and have not been sorted since."""
     try:
-        origin = docs.metadataColumn("_metadata")
-        part = F.regexp_extract(origin["file_name"], r"^part-(\d+)", 1).try_cast("long")
-        order = [part, F.length(origin["file_path"]), origin["file_path"], origin["row_index"]]
-        docs.select(*order)
+        docs.select(docs.metadataColumn("_metadata")["row_index"])
     except AnalysisException:
-        return [docs["doc_id"]]
-    return order
+        return False
+    plan = docs._jdf.queryExecution().analyzed().treeString()
+    return not re.search(r"^\W*Sort ", plan, re.MULTILINE)
 
 
 STAGES = [
