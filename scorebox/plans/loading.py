@@ -14,7 +14,7 @@ from scorebox.ingest.exporting import export_documents
 from scorebox.keys import BALL, MATCH
 from scorebox.plans import _inputs
 from scorebox.scoring.balls import BALL_PLAYERS
-from scorebox.sources.csv_files import read_csv, write_csv
+from scorebox.sources.csv_files import read_csv, read_csv_parts, write_csv
 from scorebox.sources.match_folder import read_match_folder, write_match_folder
 from scorebox.sources.scratch import checkpointed, new_folder
 from scorebox.sources.tables import read_snapshot, read_table
@@ -32,7 +32,7 @@ def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "export")
     Dataset.build(_inputs.archive(spark, data_dir), new_folder(spark, "quarantine")).to_csv(folder)
     return inventory.column_profile(
-        {name: read_csv(spark, posixpath.join(folder, name)) for name in CSV_NAMES.values()},
+        {name: read_csv_parts(spark, posixpath.join(folder, name)) for name in CSV_NAMES.values()},
         filled_count=F.count,
         total_length=lambda column: or_zero(F.sum(F.length(column))),
     ).withColumnRenamed("table_name", "csv_name")

@@ -3,9 +3,12 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from scorebox.functions.sql_text import quoted
 from scorebox.sources import filesystem
+from scorebox.sources.csv_splits import header_of, read_in_splits
 
 # RFC 4180: a header line, and a quote inside a field written doubled.
 _DIALECT = {
@@ -16,6 +19,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _WRITTEN_BY_SPARK = re.compile(r"part-.*\.csv|_SUCCESS|_temporary")
+_COMPRESSED = (".gz", ".bz2", ".deflate", ".lz4", ".snappy", ".zst")
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -29,12 +33,31 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     rows.write.options(**_DIALECT, emptyValue="").mode("overwrite").csv(folder)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    block_bytes: int = 32 << 20,
+) -> DataFrame:
     """Read a CSV file or a folder of parts, failing if it is missing or malformed.
 
     Without a schema the header names the columns and all of them are text, since guessing types
-    would turn the id '1e000002' into 100. An empty field is null. Fields may span lines, so each
-    file is read by one task: deliver a very large table as several parts.
+    would turn the id '1e000002' into 100. An empty field is null. A file of any size is read by a
+    task for each ``block_bytes``, unless it is compressed and so cannot be entered in the middle.
     """
+    sizes = filesystem.file_sizes(spark, path)
+    if not sizes or any(name.endswith(_COMPRESSED) for name in sizes):
+        return read_csv_parts(spark, path, schema)
+    if schema is None:
+        return read_in_splits(spark, sizes, header_of(min(sizes)), block_bytes)
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    texts = read_in_splits(spark, sizes, columns.names, block_bytes)
+    return texts.select(*[F.col(quoted(column.name)).cast(column.dataType) for column in columns])
+
+
+def read_csv_parts(
+    spark: SparkSession, path: str, schema: StructType | str | None = None
+) -> DataFrame:
+    """Like :func:`read_csv` in one pass, with a task for each file. That suits an export."""
     reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST")
     return reader.csv(path, schema=schema)

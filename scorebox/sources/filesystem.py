@@ -33,6 +33,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def file_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """The size of a file, or of each part in a folder, by full path. Empty ones are left out."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        raise FileNotFoundError(f"There is no file or folder {path}.")
+    return {
+        status.getPath().toString(): status.getLen()
+        for status in file_system.listStatus(location)
+        if status.isFile() and status.getLen() and status.getPath().getName()[0] not in "_."
+    }
+
+
 def in_arrow(location: str) -> tuple[FileSystem, str]:
     """Arrow's file system and path for a :func:`qualified` location, for use inside tasks."""
     if location.startswith("/"):
@@ -50,11 +62,21 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file, failing if it already exists."""
+def create_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
+    """Write a small UTF-8 file, by default failing if it already exists."""
     file_system, location = locate(spark, path)
-    stream = file_system.create(location, False)
+    stream = file_system.create(location, overwrite)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def rename_to_new(spark: SparkSession, path: str, new_path: str) -> bool:
+    """Rename a file, or return False if the new path is taken. HDFS does both in one step."""
+    (file_system, old), (_, new) = locate(spark, path), locate(spark, new_path)
+    if not file_system.exists(new) and file_system.rename(old, new):
+        return True
+    if not file_system.exists(new):
+        raise OSError(f"Cannot rename {path} to {new_path}.")
+    return False
