@@ -9,8 +9,17 @@ from scorebox.ingest.validation import InvalidMatchFiles
 from scorebox.session import local_session
 from scorebox.warehouse.database import Database
 from scorebox.warehouse.publishing import publish
+from scorebox.warehouse.tables import ConflictingEdit
 
-__all__ = ["Archive", "Database", "Dataset", "InvalidMatchFiles", "local_session", "publish"]
+__all__ = [
+    "Archive",
+    "ConflictingEdit",
+    "Database",
+    "Dataset",
+    "InvalidMatchFiles",
+    "local_session",
+    "publish",
+]
 
 # The few helpers that run in Python workers travel with their tasks, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

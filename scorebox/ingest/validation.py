@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebox.ingest.documents import FILE, is_sound, parse_documents
 from scorebox.keys import MATCH
 from scorebox.operators.relational import join_on, latest, union_all
 from scorebox.sources import filesystem
-from scorebox.sources.scratch import saved
+from scorebox.sources.scratch import own_folder, saved
+from scorebox.sources.season_folders import as_folder, from_folder
 
 # Of several sound files for one match, the greatest by these columns is the current one.
 FILE_VERSION = ("received_at", "file_id")
 DUPLICATE_MATCH = "duplicate_match"
 _VERDICT = ("readable", "faults", "body")
+_COMPLETE = "_complete"
 
 
 class InvalidMatchFiles(ValueError):
@@ -40,24 +42,51 @@ class StagedFiles:
     Versions of a match are compared on their keys alone, so no document is shuffled to choose one.
     """
 
-    _documents: DataFrame
+    _sound: DataFrame
+    _faulty: DataFrame
     _superseded: DataFrame
 
     @classmethod
     def of(cls, documents: DataFrame) -> StagedFiles:
         """Compute and store parsed documents, or at least their file, match, faults and body."""
-        marks = {"sound": is_sound(), "row": F.monotonically_increasing_id()}
-        staged = saved(documents.withColumns(marks))
-        versions = staged.where("sound").select("row", *FILE, *MATCH)
+        staged = saved(_marked(documents))
+        return cls._compared(staged.where("sound"), staged.where("NOT sound"))
+
+    @classmethod
+    def by_season(cls, documents: DataFrame, folder: str) -> StagedFiles:
+        """Like :meth:`of`, but in a new folder from which one season can be read alone.
+
+        If it :meth:`is_at` the folder already, what is there is taken for the documents.
+        """
+        spark = documents.sparkSession
+        part = F.when(F.col("sound"), F.expr(as_folder("season")))
+        marked = _marked(documents).withColumn("part", part)
+        if not cls.is_at(spark, folder):
+            with own_folder(spark, folder):
+                marked.write.partitionBy("part").parquet(folder)
+                filesystem.create_text(spark, f"{folder}/{_COMPLETE}", "")
+        staged = spark.read.schema(marked.schema).parquet(folder)
+        sound = staged.where("part IS NOT NULL").withColumn("season", F.expr(from_folder("part")))
+        return cls._compared(sound.drop("part"), staged.where("part IS NULL"))
+
+    @staticmethod
+    def is_at(spark: SparkSession, folder: str) -> bool:
+        """Whether :meth:`by_season` has finished writing the folder."""
+        return filesystem.exists(spark, f"{folder}/{_COMPLETE}")
+
+    @classmethod
+    def _compared(cls, sound: DataFrame, faulty: DataFrame) -> StagedFiles:
+        versions = sound.select("row", *FILE, *MATCH)
         current = latest(versions, MATCH, (*FILE_VERSION, "row")).select(
             *MATCH, F.struct("row", "file_id", "file_name").alias("current")
         )
-        return cls(staged, saved(join_on(versions, current, MATCH).where("row <> current.row")))
+        superseded = join_on(versions, current, MATCH).where("row <> current.row")
+        return cls(sound, faulty, saved(superseded))
 
     def current(self) -> DataFrame:
         """Per match, the sound document that was received last."""
-        sound = self._documents.where("sound")
-        return sound.join(self._superseded, "row", "left_anti").drop("row", "sound", *_VERDICT)
+        current = self._sound.join(self._superseded, "row", "left_anti")
+        return current.drop("row", "sound", *_VERDICT)
 
     def rejected(self) -> DataFrame:
         """One row per file that is not loaded, with its ``faults`` and, if it is faulty, its body.
@@ -66,7 +95,7 @@ class StagedFiles:
         """
         detail = F.format_string("replaced by %s (file %d)", "current.file_name", "current.file_id")
         fault = F.struct(F.lit(DUPLICATE_MATCH).alias("rule"), detail.alias("detail"))
-        faulty = self._documents.where("NOT sound").select(*FILE, *MATCH, "faults", "body")
+        faulty = self._faulty.select(*FILE, *MATCH, "faults", "body")
         replaced = self._superseded.select(*FILE, *MATCH, F.array(fault).alias("faults"))
         return union_all([faulty, replaced])
 
@@ -80,6 +109,10 @@ class StagedFiles:
         new.hint("rebalance").write.mode("append").parquet(quarantine)
 
 
+def _marked(documents: DataFrame) -> DataFrame:
+    return documents.withColumns({"sound": is_sound(), "row": F.monotonically_increasing_id()})
+
+
 def violations(files: DataFrame) -> DataFrame:
     """Check every match file: one row per file and rule broken, with a detail locating it."""
     verdicts = StagedFiles.of(parse_documents(files).select(*FILE, *MATCH, "faults", "body"))

@@ -23,6 +23,20 @@ def join_on(
     return joined.drop(*twins.values())
 
 
+def join_in_buckets(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join stored tables on keys that include ``match_number``, where null matches null.
+
+    A null-safe comparison would make Spark shuffle both tables. So the rows with a number are
+    joined bucket by bucket, and those without, which lie in one bucket, by the other keys.
+    """
+    numbered = F.isnotnull("match_number")
+    others = [key for key in keys if key != "match_number"]
+    rest = left.where(~numbered).join(right.where(~numbered).drop("match_number"), others, how)
+    return left.where(numbered).join(right.where(numbered), list(keys), how).unionByName(rest)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack the rows by column name; a column that a part lacks is null there."""
     return reduce(lambda top, part: top.unionByName(part, allowMissingColumns=True), parts)

@@ -10,6 +10,7 @@ from scorebox.ingest.validation import current_matches
 from scorebox.sources.scratch import new_folder
 from scorebox.sources.tables import read_table, read_tables
 from scorebox.warehouse.database import Database
+from scorebox.warehouse.definitions import unique_name
 
 
 def archive(spark: SparkSession, data_dir: str) -> Archive:
@@ -27,3 +28,11 @@ def new_database(spark: SparkSession, tables: Mapping[str, DataFrame] | None = N
     database = Database.open(spark, new_folder(spark, "database"))
     database.replace_all(tables or {})
     return database
+
+
+def reopened(spark: SparkSession, location: str) -> Database:
+    """A database as found from its location alone.
+
+    Sessions of one application share a catalog, so only a new name starts out knowing nothing.
+    """
+    return Database.open(spark, location, name=unique_name("reopened"))

@@ -1,24 +1,29 @@
 """Jobs that query and change a stored database, each starting from the folder's snapshot."""
 
 from collections.abc import Mapping
-from contextlib import suppress
 
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebox.functions.cricket import NO_RESULT
+from scorebox.functions.numbers import or_zero
 from scorebox.ingest.dataset import match_table, roster_table
 from scorebox.ingest.flatten import MATCH_TABLES
 from scorebox.ingest.validation import load_matches
 from scorebox.keys import BALL, INDEX, MATCH
+from scorebox.operators.numbering import numbered
 from scorebox.operators.relational import join_on, union_all
 from scorebox.plans import _inputs
+from scorebox.scoring.balls import BALL_PLAYERS
 from scorebox.scoring.scorecards import scorecards_from_tables
+from scorebox.sources.scratch import saved
 from scorebox.sources.tables import SNAPSHOT_NAMES, read_snapshot, read_table, read_tables
 from scorebox.warehouse import inventory, maintenance, publishing, register
 from scorebox.warehouse.database import Database, run_statements
-from scorebox.warehouse.indexing import ROW_KEYS, numbered
+from scorebox.warehouse.indexing import ROW_KEYS
+from scorebox.warehouse.tables import Tables
+from scorebox.warehouse.transactions import Transaction
 
 _BOWLER_FIELDER_PAIRS = """
     WITH taken AS (
@@ -71,9 +76,56 @@ _SCRIPT = (
 )
 _FAILING_INSERT = """
     INSERT INTO delivery
-    SELECT * FROM delivery WHERE IF(runs = 6, raise_error('Stopped on purpose.'), true)
+    SELECT * FROM delivery
+    UNION ALL
+    SELECT raise_error('Stopped on purpose.'), NULL, '', 0, 0, '', '', '', 0, 0, 0, 0, ''
 """
 
+_TIDYING = (
+    "UPDATE match SET eliminator = NULL, winner = eliminator WHERE eliminator IS NOT NULL",
+    "DELETE FROM match WHERE winner = :outcome",
+    """DELETE FROM delivery d WHERE NOT EXISTS (
+           SELECT * FROM match m
+           WHERE m.season = d.season AND m.match_number <=> d.match_number)""",
+    "DELETE FROM wickets WHERE type = 'retired hurt'",
+    """UPDATE delivery d SET wickets = (
+           SELECT count(DISTINCT w.player_out) FROM wickets w
+           WHERE w.season = d.season AND w.match_number <=> d.match_number
+             AND w.team_batting = d.team_batting AND w.over = d.over AND w.number = d.number)""",
+)
+
+_MIGRATION = (
+    "ALTER TABLE delivery ADD COLUMN status STRING DEFAULT 'unchecked'",
+    "ALTER TABLE delivery ADD COLUMN fix_id BIGINT",
+    "ALTER TABLE delivery RENAME COLUMN runs TO bat_runs",
+    "ALTER TABLE delivery DROP COLUMN match_id",
+    "ALTER TABLE delivery RENAME TO ball",
+)
+_COPIED_FROM_FIXES = ", ".join([*BALL, *BALL_PLAYERS, "extras", "total_runs", "wickets", "fix_id"])
+_LOADING_FIXES = (
+    f"""INSERT INTO ball ({_COPIED_FROM_FIXES}, bat_runs)
+        SELECT {_COPIED_FROM_FIXES}, runs FROM delivery_fixes WHERE NOT deleted""",
+    f"""INSERT INTO ball ({_COPIED_FROM_FIXES}, bat_runs, status)
+        SELECT {_COPIED_FROM_FIXES}, runs, NULL FROM delivery_fixes WHERE deleted""",
+)
+
+# Each transaction's statement for a table, and how it ends.
+_TRANSACTIONS = (
+    (
+        """DELETE FROM IDENTIFIER(:name) t WHERE EXISTS (
+               SELECT * FROM match m WHERE m.city IS NULL
+               AND m.season = t.season AND m.match_number <=> t.match_number)""",
+        Transaction.commit,
+    ),
+    ("DELETE FROM IDENTIFIER(:name) WHERE contains(season, '/')", Transaction.rollback),
+    ("INSERT INTO IDENTIFIER(:name) SELECT * FROM IDENTIFIER(:name)", Transaction.close),
+    (
+        """UPDATE IDENTIFIER(:name) SET season = replace(season, '/', '-')
+           WHERE contains(season, '/')""",
+        Transaction.commit,
+    ),
+)
+
 
 def _restored(spark: SparkSession, data_dir: str, *tables: str) -> Database:
     return _inputs.new_database(spark, read_snapshot(spark, data_dir, *tables))
@@ -145,10 +197,72 @@ def run_sql_script(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     stored = _restored(spark, data_dir, "match", "delivery", "extras")
     run_statements(spark, stored.location, _SCRIPT)
-    with suppress(SparkRuntimeException):
+    try:
         run_statements(spark, stored.location, [_FAILING_INSERT])
-    found = Database.open(spark, stored.location, name=f"{stored.name}_reopened")
-    return inventory.objects_by_season(found)
+    except SparkRuntimeException:
+        return inventory.objects_by_season(_inputs.reopened(spark, stored.location))
+    raise AssertionError("The insert that was meant to fail went through.")
+
+
+def run_sql_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tidy results and dismissals with UPDATE and DELETE in SQL; sum up each match that is left.
+
+    Super overs decide ties, matches without a result go with their balls, and a ball's wickets are
+    counted again without the batters who retired hurt.
+    """
+    earlier = spark.newSession()
+    location = _restored(earlier, data_dir, "match", "delivery", "wickets").location
+    run_statements(earlier, location, _TIDYING, {"outcome": NO_RESULT})
+    found = _inputs.reopened(spark, location).tables()
+    matches = found["match"].groupBy(*MATCH, "winner", "eliminator")
+    summary = matches.agg(F.count("*").alias("match_rows"))
+    totals = {
+        "delivery": [F.count("*").alias("deliveries"), F.sum("wickets").alias("wickets")],
+        "wickets": [F.count("*").alias("dismissals")],
+    }
+    for name, measures in totals.items():
+        summary = join_on(summary, found[name].groupBy(*MATCH).agg(*measures), MATCH, "left")
+    counts = [or_zero(name).alias(name) for name in ("deliveries", "dismissals", "wickets")]
+    return summary.select(*MATCH, "winner", "eliminator", "match_rows", *counts)
+
+
+def migrate_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reshape and rename the delivery table in SQL, add the fixes to it, and return all its rows.
+
+    Each of the three steps finds the database by its location, in a session of its own.
+    """
+    altering, inserting = spark.newSession(), spark.newSession()
+    location = _restored(altering, data_dir, "delivery").location
+    run_statements(altering, location, _MIGRATION)
+    read_table(inserting, data_dir, "delivery_fixes").createTempView("delivery_fixes")
+    run_statements(inserting, location, _LOADING_FIXES)
+    return _inputs.reopened(spark, location).table("ball")
+
+
+def edit_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commit, roll back and abandon edits of three tables; count what each session sees when.
+
+    Per transaction, table and season: the rows inside the transaction, for another session at that
+    moment, and for a new one after the transaction has ended.
+    """
+    # The match table comes last, because the others' edits consult it.
+    names = ("delivery", "wickets", "match")
+    location, counts = _restored(spark, data_dir, *names).location, []
+
+    def count_now(number: int, label: str, seen: Tables) -> None:
+        rows = inventory.rows_by_season(seen.tables(*names), label)
+        counts.append(saved(rows).withColumn("transaction_no", F.lit(number)))
+
+    for number, (statement, end) in enumerate(_TRANSACTIONS, start=1):
+        with Database.open(spark, location).transaction() as transaction:
+            for name in names:
+                transaction.sql(statement, {"name": name})
+            count_now(number, "rows_inside", transaction)
+            count_now(number, "rows_outside", _inputs.reopened(spark.newSession(), location))
+            end(transaction)
+        count_now(number, "rows_after", _inputs.reopened(spark.newSession(), location))
+    sums = [or_zero(F.sum(own)).alias(own) for own in ("rows_inside", "rows_outside", "rows_after")]
+    return union_all(counts).groupBy("transaction_no", "table_name", "season").agg(*sums)
 
 
 def edit_indexed_tables(spark: SparkSession, data_dir: str) -> DataFrame:

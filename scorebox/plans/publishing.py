@@ -92,8 +92,7 @@ def open_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the snapshot, find it again from its location alone, and profile every column."""
     earlier = spark.newSession()
     stored = _inputs.new_database(earlier, read_snapshot(earlier, data_dir, *SNAPSHOT_NAMES))
-    # Sessions of one application share a catalog, so only a new name starts out knowing nothing.
-    found = Database.open(spark, stored.location, name=f"{stored.name}_reopened")
+    found = _inputs.reopened(spark, stored.location)
     return inventory.column_profile(found.tables(), null_count=lambda of: F.count_if(of.isNull()))
 
 

@@ -11,6 +11,11 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Match documents compress so well that a few megabytes are work for many cores.
+    "spark.sql.files.openCostInBytes": str(256 << 10),
+    "spark.sql.files.maxPartitionBytes": str(32 << 20),
+    # Lets stored tables be joined bucket by bucket on more keys than the one they are bucketed by.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -13,10 +13,11 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from scorebox.sources.filesystem import locate
+from scorebox.sources.filesystem import exists, locate
 
 _SETTING = "spark.checkpoint.dir"
 _choosing_folder = threading.Lock()
+_own_folders: set[str] = set()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,6 +57,36 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
+@contextmanager
+def own_folder(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A new folder for the block to fill, which this run may remove. It does so on an error."""
+    if exists(spark, folder):
+        raise FileExistsError(f"{folder} is not new.")
+    _own_folders.add(folder)
+    try:
+        yield folder
+    except Exception:
+        remove_own(spark, folder)
+        raise
+
+
+def own_folders(prefix: str) -> list[str]:
+    """The folders from :func:`own_folder` that are still there and whose paths start so."""
+    return [folder for folder in _own_folders.copy() if folder.startswith(prefix)]
+
+
+def remove_own(spark: SparkSession, path: str) -> bool:
+    """Remove an :func:`own_folder` or something in one. For any other path, just return False."""
+    steps = path.split("/")
+    enclosing = ("/".join(steps[: depth + 1]) for depth in range(len(steps)))
+    if ".." in steps or _own_folders.isdisjoint(enclosing):
+        return False
+    file_system, location = locate(spark, path)
+    file_system.delete(location, True)
+    _own_folders.discard(path)
+    return True
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them, for a result that is read several times."""
     shared_folder(rows.sparkSession)

@@ -12,6 +12,7 @@ from scorebox.scoring.balls import BALL_PLAYERS, ball_rows
 from scorebox.sources.scratch import saved
 from scorebox.warehouse.database import Database
 from scorebox.warehouse.indexing import with_index_of
+from scorebox.warehouse.tables import Tables
 
 # The columns that hold people's ids, by table.
 ID_COLUMNS = {
@@ -116,17 +117,19 @@ def apply_merges(database: Database, changes: DataFrame) -> None:
     """
     survivors = _survivors(changes).where(F.isnotnull("end")).select("node", "end")
 
-    def rewrite(name: str) -> None:
+    def rewrite(tables: Tables, name: str) -> None:
         def with_survivors(rows: DataFrame) -> DataFrame:
             for column in ID_COLUMNS[name]:
                 rows = relabelled(rows, column, survivors)
             return rows
 
-        mentions = database.table(name).withColumn("node", F.explode(F.array(*ID_COLUMNS[name])))
+        mentions = tables.table(name).withColumn("node", F.explode(F.array(*ID_COLUMNS[name])))
         per_match = mentions.select(*MATCH, "node").distinct()
-        database.rewrite(name, per_match.join(survivors, "node", "left_semi"), with_survivors)
+        affected = per_match.join(survivors, "node", "left_semi").select(*MATCH).distinct()
+        tables.rewrite(name, saved(affected), with_survivors)
 
-    database.for_each(ID_COLUMNS, rewrite)
+    with database.transaction() as together:
+        together.for_each(ID_COLUMNS, lambda name: rewrite(together, name))
 
 
 def merged_ids(changes: DataFrame, delivery: DataFrame) -> DataFrame:

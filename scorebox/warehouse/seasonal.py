@@ -2,105 +2,105 @@
 
 import hashlib
 import posixpath
+from datetime import UTC, datetime
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from scorebox.ingest.dataset import Archive, match_table
-from scorebox.ingest.documents import FILE
+from scorebox.ingest.dataset import Archive, match_tables
+from scorebox.ingest.documents import FILE, parse_documents
 from scorebox.ingest.flatten import MATCH_TABLES
-from scorebox.ingest.validation import load_matches
-from scorebox.sources.scratch import saved_and_measured
+from scorebox.ingest.validation import StagedFiles
+from scorebox.sources import filesystem, scratch
 from scorebox.warehouse.database import Database
+from scorebox.warehouse.definitions import ColumnDefinition, unique_name
 from scorebox.warehouse.publishing import quarantine_folder
 
 PUBLISHED_SEASONS = "published_seasons"
-_NOTE = (
-    StructType()
-    .add("season", "string")
-    .add("run", "integer")
-    .add("read", "long")
-    .add("written", "string")
-)
+_NOTE = "VALUES (:season, :run, BIGINT(:read), :written) AS note(season, run, read, written)"
 
 
 class SeasonalPublication:
     """One run of publishing an archive by season, in text order.
 
     Each season is noted in the table ``published_seasons`` as soon as its rows are stored, with
-    fingerprints of the match files that were read and of the data files that were written. A later
+    fingerprints of the match files that were read and of the folders that were written. A later
     run skips a season while both still hold. It writes any other afresh: a half-written one, and
     also one that another load or an edit has changed since.
 
-    The parsed documents are kept at the database's location until another archive is published,
-    so a restart only checksums the files and parses nothing again.
+    The parsed documents are written once, by season, at the database's location, so a restart only
+    checksums the files and parses nothing again. The application that wrote them removes them when
+    it has published them all.
     """
 
     def __init__(self, archive: Archive, database: Database) -> None:
-        self._database = database
-        self._people = archive.people
-        self._matches = _staged_matches(archive.files, database)
-        self._read = dict(self._matches.groupBy("season").agg(F.bit_xor("checksum")).collect())
-
-        for name in set(MATCH_TABLES).difference(database.names()):
-            database.create_if_absent(name, match_table(self._matches, name).schema)
-        database.create_if_absent(PUBLISHED_SEASONS, _NOTE)
-        notes = database.table(PUBLISHED_SEASONS).collect()
+        self._database, self._people = database, archive.people
+        checksums, self._staging = _checksums(archive.files, database)
+        self._staged = StagedFiles.by_season(parse_documents(archive.files), self._staging)
+        matches = self._staged.current()
+        self._tables = match_tables(matches)
+        read = matches.join(checksums, list(FILE)).groupBy("season").agg(F.bit_xor("checksum"))
+        self._read = dict(read.collect())
+
+        notes = database.table(PUBLISHED_SEASONS).collect() if PUBLISHED_SEASONS in database else []
         self._finished = {note.season: (note.read, note.written) for note in notes}
-        self._run = max((note.run for note in notes), default=0) + 1
+        shapes = {**self._tables, PUBLISHED_SEASONS: self._note("", 0, 0, "")}
+        with database.transaction() as together:
+            for name in shapes.keys() - set(together.names()):
+                together.create(name, list(map(ColumnDefinition.of, shapes[name].schema)))
 
     def pending(self) -> list[str]:
         """The seasons that are still to be published, in text order."""
-        return sorted(
-            season
-            for season in self._read
-            if season not in self._finished or self._finished[season] != self._fingerprints(season)
-        )
+        return [own for own in sorted(self._read) if self._finished.get(own) != self._state(own)]
 
     def publish(self) -> None:
         """Publish the pending seasons, remove those that the archive lacks, store the register."""
+        run = self._begin_run()
+        self._staged.set_aside(quarantine_folder(self._database))
         for season in self.pending():
-            self._publish_season(season)
+            self._publish_season(season, run)
+        with self._database.transaction() as together:
+            for name in (*MATCH_TABLES, PUBLISHED_SEASONS):
+                gone = together.definition(name).seasons().keys() - self._read.keys()
+                together.replace_seasons(name, gone, None)
+            together.replace("player", self._people)
+        scratch.remove_own(self._database.spark, self._staging)
+
+    def _begin_run(self) -> int:
+        """A run takes its number at the start, so one that finishes no season counts too."""
+        spark, folder = self._database.spark, self._database.catalog.path("publication-runs")
+        run = len(filesystem.list_names(spark, folder)) + 1
+        filesystem.create_text(spark, f"{folder}/{run}", datetime.now(UTC).isoformat())
+        return run
+
+    def _publish_season(self, season: str, run: int) -> None:
         database = self._database
-        gone = ~F.col("season").isin(*self._read).eqNullSafe(True)
-        divided = (*MATCH_TABLES, PUBLISHED_SEASONS)
-        database.for_each(divided, lambda name: database.delete(name, gone))
-        database.replace("player", self._people)
-
-    def _publish_season(self, season: str) -> None:
-        database, matches = self._database, self._matches.where(F.col("season") == season)
-        database.for_each(
-            MATCH_TABLES,
-            lambda name: database.replace_seasons(name, [season], match_table(matches, name)),
-        )
-        fingerprints = self._fingerprints(season)
-        note = pa.table([[value] for value in (season, self._run, *fingerprints)], _NOTE.names)
-        rows = database.spark.createDataFrame(note, _NOTE)
-        database.replace_seasons(PUBLISHED_SEASONS, [season], rows)
-        self._finished[season] = fingerprints
-
-    def _fingerprints(self, season: str) -> tuple[int, str]:
-        """Every write gives its files new names, so the names tell whether a season has changed."""
-        tables = self._database.tables(*MATCH_TABLES).values()
-        paths = [rows.where(F.col("season") == season).inputFiles() for rows in tables]
-        names = [sorted(map(posixpath.basename, own)) for own in paths]
-        return self._read[season], hashlib.sha256(repr(names).encode()).hexdigest()
-
-
-def _staged_matches(files: DataFrame, database: Database) -> DataFrame:
-    """The current documents with their files' checksums, laid out by season."""
-    checksums, overall = saved_and_measured(
+        rows = {name: own.where(F.col("season") == season) for name, own in self._tables.items()}
+        database.for_each(rows, lambda name: database.replace_seasons(name, [season], rows[name]))
+        state = self._state(season)
+        database.replace_seasons(PUBLISHED_SEASONS, [season], self._note(season, run, *state))
+        self._finished[season] = state
+
+    def _note(self, season: str, run: int, read: int, written: str) -> DataFrame:
+        values = {"season": season, "run": run, "read": read, "written": written}
+        return self._database.spark.sql(_NOTE, values)
+
+    def _state(self, season: str) -> tuple[int, str]:
+        """Every write has a new folder, so the definitions tell whether a season has changed."""
+        tables = map(self._database.definition, MATCH_TABLES)
+        parts = [sorted(own.only(own.seasons().get(season, ())).parts.items()) for own in tables]
+        return self._read[season], hashlib.sha256(repr(parts).encode()).hexdigest()
+
+
+def _checksums(files: DataFrame, database: Database) -> tuple[DataFrame, str]:
+    """Each file's checksum, and the folder that has their documents, or else a new one for them."""
+    checksums, overall = scratch.saved_and_measured(
         files.select(*FILE, F.xxhash64(*FILE, "body").alias("checksum")).distinct(),
         checksum=F.lower(F.hex(F.bit_xor("checksum"))),
     )
-    name = f"documents_{overall['checksum'] or 'none'}"
-    staging = Database.open(database.spark, posixpath.join(database.location, "staged-documents"))
-    if name not in staging:
-        per_file = checksums.groupBy(*FILE).agg(F.bit_xor("checksum").alias("checksum"))
-        matches = load_matches(files, quarantine_folder(database))
-        staging.replace(name, matches.join(per_file, list(FILE)))
-    for outdated in set(staging.names()) - {name}:
-        staging.drop(outdated)
-    return staging.table(name)
+    label, parent = overall["checksum"] or "none", database.catalog.path("staged-documents")
+    for name in filesystem.list_names(database.spark, parent):
+        folder = posixpath.join(parent, name)
+        if name.startswith(f"{label}_") and StagedFiles.is_at(database.spark, folder):
+            return checksums, folder
+    return checksums, posixpath.join(parent, unique_name(label))

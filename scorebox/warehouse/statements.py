@@ -1,52 +1,172 @@
-"""Ask Spark's own parser what an SQL statement does, and to which table."""
+"""Ask Spark's own parser what an SQL statement does, and hand out its parts."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from typing import Any
 
-from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaObject, is_instance_of
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-INSERT, DROP_TABLE, DROP_VIEW = "InsertIntoStatement", "DropTable", "DropView"
-CREATE_TABLE, CREATE_VIEW = ("CreateTable", "CreateTableAsSelect"), "CreateView"
+from scorebox.warehouse.definitions import ColumnDefinition
+
+Parameters = dict[str, Any] | list[Any] | None
+
+_PLANS = "org.apache.spark.sql.catalyst.plans.logical"
+_NOT_QUERIES = ("Command", "ParsedStatement", "CompoundBody", "InsertIntoDir")
+_NAMED_TARGETS = ("Identifier", "Table", "View", "TableOrView")
+
+
+def listed(sequence: JavaObject) -> list:
+    """A Scala sequence as a list."""
+    return [sequence.apply(place) for place in range(sequence.size())]
+
+
+def optional(option: JavaObject) -> Any:
+    """The content of a Scala option, or None."""
+    return option.get() if option.isDefined() else None
 
 
 @dataclass(frozen=True)
 class Statement:
-    """SQL text and its unresolved plan, without any leading WITH clause."""
+    """An unresolved plan with its parameters bound. ``plan`` lacks any leading WITH clause."""
 
-    text: str
-    _plan: JavaObject
+    spark: SparkSession
+    plan: JavaObject
+    _with_clause: JavaObject | None
 
     @classmethod
-    def of(cls, spark: SparkSession, text: str) -> Statement:
+    def of(cls, spark: SparkSession, text: str, parameters: Parameters = None) -> Statement:
         """Parse the text, raising Spark's error if it is not one statement."""
-        plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(text)
-        return cls(text, plan.child() if plan.nodeName() == "UnresolvedWith" else plan)
+        parser = spark._jsparkSession.sessionState().sqlParser()
+        if parameters:
+            plan = parser.parsePlanWithParameters(text, _parameter_context(spark, parameters))
+        else:
+            plan = parser.parsePlan(text)
+        if plan.nodeName() == "UnresolvedWith":
+            return cls(spark, _named(spark, plan.child()), plan)
+        return cls(spark, _named(spark, plan), None)
 
     @property
     def kind(self) -> str:
         """Spark's name for this kind of statement."""
-        return self._plan.nodeName()
+        return self.plan.nodeName()
+
+    @property
+    def is_query(self) -> bool:
+        """Whether it only returns rows. An INSERT into several tables looks like a union."""
+        gateway = self.spark.sparkContext._gateway
+        plans = [self.plan, *[_named(self.spark, own) for own in listed(self.plan.children())]]
+        return "ExecuteImmediate" not in self.kind and not any(
+            is_instance_of(gateway, plan, f"{_PLANS}.{kind}")
+            for plan in plans
+            for kind in _NOT_QUERIES
+        )
 
     @property
     def target(self) -> list[str]:
-        """The lower-cased parts of the name that it creates, fills or drops; none for others."""
-        if self.kind == INSERT:
-            parts = self._plan.table().multipartIdentifier()
-        elif self.kind in (*CREATE_TABLE, CREATE_VIEW, DROP_TABLE, DROP_VIEW):
-            parts = self._plan.children().head().nameParts()
-        else:
-            return []
-        return [parts.apply(place).lower() for place in range(parts.size())]
+        """The lower-cased parts of the name that it acts on; none if that is not plain to see."""
+        node = self._target_node()
+        if self.alias:
+            node = _named(self.spark, node.child())
+        if node and node.nodeName() == "UnresolvedRelation":
+            return [part.lower() for part in listed(node.multipartIdentifier())]
+        if node and node.nodeName().removeprefix("Unresolved") in _NAMED_TARGETS:
+            is_new = node.nodeName() == "UnresolvedIdentifier"
+            parts = node.nameParts() if is_new else node.multipartIdentifier()
+            return [part.lower() for part in listed(parts)]
+        return []
 
     @property
-    def overwrites(self) -> bool:
-        """Whether an INSERT replaces the table's rows."""
-        return self._plan.overwrite()
-
-    def redirected(self, table: str) -> str:
-        """The text of an INSERT with another table in place of its target."""
-        origin = self._plan.table().origin()
-        start, stop = origin.startIndex().get(), origin.stopIndex().get()
-        return f"{self.text[:start]}{table}{self.text[stop + 1 :]}"
+    def alias(self) -> str | None:
+        """The other name that an UPDATE or DELETE gives its table."""
+        node = self._target_node()
+        return node.alias() if node and node.nodeName() == "SubqueryAlias" else None
+
+    def column(self, expression: JavaObject) -> Column:
+        """One of its expressions."""
+        return Column(self._sql.classic.ExpressionUtils.column(expression))
+
+    def rows(self, query: JavaObject) -> DataFrame:
+        """One of its queries, resolved in the session's current database."""
+        resolved = self._sql.classic.Dataset.ofRows(self.spark._jsparkSession, query)
+        return DataFrame(resolved, self.spark)
+
+    def named_queries(self) -> Iterator[tuple[str, DataFrame]]:
+        """The queries of its WITH clause, by name."""
+        for entry in listed(self._with_clause.cteRelations()) if self._with_clause else []:
+            yield entry._1(), self.rows(self._after_with(self._relation([entry._1()])))
+
+    def inserted_rows(self, stand_in: str) -> DataFrame:
+        """The rows that an INSERT would give another table, with its defaults, casts and checks."""
+        plan = self.plan
+        redirected = plan.copy(
+            self._relation(stand_in.split(".")),
+            plan.partitionSpec(),
+            plan.userSpecifiedCols(),
+            plan.query(),
+            False,
+            plan.ifPartitionNotExists(),
+            plan.byName(),
+        )
+        state = self.spark._jsparkSession.sessionState()
+        not_run = self._sql.execution.CommandExecutionMode.SKIP()
+        resolved = state.executePlan(self._after_with(redirected), not_run).analyzed()
+        return self.rows(resolved.query()).toDF(*listed(resolved.outputColumnNames()))
+
+    @property
+    def _sql(self) -> JavaObject:
+        return self.spark._jvm.org.apache.spark.sql
+
+    def _target_node(self) -> JavaObject | None:
+        if self.kind == "InsertIntoStatement":
+            return _named(self.spark, self.plan.table())
+        first = optional(self.plan.children().headOption())
+        return first and _named(self.spark, first)
+
+    def _after_with(self, plan: JavaObject) -> JavaObject:
+        return self._with_clause.withNewChildInternal(plan) if self._with_clause else plan
+
+    def _relation(self, name: list[str]) -> JavaObject:
+        parts = self.spark._jvm.PythonUtils.toSeq(name)
+        no_options = self._sql.util.CaseInsensitiveStringMap.empty()
+        return self._sql.catalyst.analysis.UnresolvedRelation(parts, no_options, False)
+
+
+def column_definition(name: str, parsed: JavaObject, default: JavaObject) -> ColumnDefinition:
+    """A column as CREATE TABLE or ADD COLUMNS states it."""
+    return ColumnDefinition(
+        name,
+        parsed.dataType().sql(),
+        required=not parsed.nullable(),
+        default=default.get().originalSQL() if default.isDefined() else None,
+        comment=optional(parsed.comment()),
+    )
+
+
+def _constant(spark: SparkSession, value: Any) -> JavaObject:
+    """A value or constant column as the literal that Spark folds it to."""
+    selected = spark.range(1).select(F.lit(value).alias("value"))
+    return selected._jdf.queryExecution().optimizedPlan().projectList().head().child()
+
+
+def _named(spark: SparkSession, plan: JavaObject) -> JavaObject:
+    """The plan itself, or the one that waits for the name in an IDENTIFIER clause."""
+    if plan.nodeName() != "PlanWithUnresolvedIdentifier":
+        return plan
+    columns = spark._jvm.org.apache.spark.sql.classic.ExpressionUtils
+    name = _constant(spark, Column(columns.column(plan.identifierExpr()))).value().toString()
+    parts = spark._jsparkSession.sessionState().sqlParser().parseMultipartIdentifier(name)
+    return plan.planBuilder().apply(parts, plan.children())
+
+
+def _parameter_context(spark: SparkSession, parameters: Parameters) -> JavaObject:
+    value = partial(_constant, spark)
+    parser, convert = spark._jvm.org.apache.spark.sql.catalyst.parser, spark._jvm.PythonUtils
+    if isinstance(parameters, dict):
+        values = {name: value(given) for name, given in parameters.items()}
+        return parser.NamedParameterContext(convert.toScalaMap(values))
+    return parser.PositionalParameterContext(convert.toSeq(list(map(value, parameters))))

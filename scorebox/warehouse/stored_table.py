@@ -1,250 +1,148 @@
-"""A partitioned Parquet table whose edits rewrite only the partitions they touch.
+"""Read and write one version of a table, which is Parquet divided by season and bucketed.
 
-Every write is one of Spark's dynamic partition overwrites, which computes all new files before it
-replaces any. A job that fails therefore leaves the old rows in place, and a table can be rewritten
-from its own rows.
+No file is ever changed. An edit finds the files that hold the rows in question, writes what becomes
+of those files' rows to a new folder, and returns a definition with that folder in their place.
+Until the database records that definition, nobody sees any of it.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
-from typing import Any
+import posixpath
+from collections.abc import Collection, Iterable
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from scorebox.keys import INDEX, MATCH
-from scorebox.operators.relational import join_on
-from scorebox.sources import filesystem
-from scorebox.sources.scratch import saved
+from scorebox.functions.sql_text import literal, quoted
+from scorebox.keys import INDEX
+from scorebox.sources import filesystem, scratch
+from scorebox.sources.season_folders import SEASON, as_folder
+from scorebox.warehouse.catalog import FILE_PATH, Catalog, is_among
+from scorebox.warehouse.definitions import TableDefinition, unique_name
 
-Change = Callable[[DataFrame], DataFrame]
-
-SEASON = "season"
-SHARD = "storage_shard"
-
-# Spark reads an empty partition value back as null, so an empty season is stored under this name.
-_EMPTY_SEASON = "__EMPTY__"
-
-
-def quoted(name: str) -> str:
-    """A name as a Spark SQL identifier, whatever characters it has."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def plain_schema(schema: StructType) -> StructType:
-    """The names and types of the columns, without nullability or metadata."""
-    return StructType([StructField(f.name, f.dataType) for f in schema]).toNullable()
-
-
-@dataclass(frozen=True)
-class Layout:
-    """A table's columns and how its rows are divided into folders.
-
-    Rows are divided by season, if they have one, and then into shards by a hash of ``shard_key``.
-    Seasons keep growing, so shards are what keeps a small edit from rewriting a whole season.
-    """
-
-    schema: StructType
-    shard_key: tuple[str, ...]
-    shards: int
-
-    @classmethod
-    def for_schema(cls, schema: StructType, shards: int) -> Layout:
-        """Shard by match if the rows have a match key, or else by the first column of their own."""
-        first = min(schema.names, key=lambda name: name == INDEX)
-        shard_key = MATCH if set(MATCH) <= set(schema.names) else (first,)
-        return cls(plain_schema(schema), shard_key, shards)
-
-    @classmethod
-    def from_json(cls, stored: dict[str, Any]) -> Layout:
-        """The inverse of :meth:`to_json`."""
-        schema = StructType.fromJson(stored["schema"])
-        return cls(schema, tuple(stored["shard_key"]), stored["shards"])
-
-    def to_json(self) -> dict[str, Any]:
-        """The layout as plain values."""
-        return {**vars(self), "schema": self.schema.jsonValue()}
-
-    @property
-    def by_season(self) -> bool:
-        """Whether each season has folders of its own."""
-        return StructField(SEASON, StringType()) in self.schema.fields and len(self.schema) > 1
-
-    @property
-    def partition_columns(self) -> list[str]:
-        """The columns that become folder names."""
-        return [SEASON, SHARD] if self.by_season else [SHARD]
-
-    @property
-    def placing_columns(self) -> set[str]:
-        """The columns whose values decide which folder a row is in."""
-        return {*self.shard_key, *self.partition_columns} - {SHARD}
-
-    @property
-    def file_schema(self) -> StructType:
-        """The columns that are stored inside the files."""
-        return StructType([f for f in self.schema if f.name not in self.partition_columns])
+# The column of located rows that says which file each is in.
+FILE = "_stored_in_file"
+_BUCKET = "_stored_in_bucket"
+# Spark ends the name of a bucket's file with the bucket's number.
+_BUCKET_OF_FILE = "substring_index(substring_index(_metadata.file_name, '.', 1), '_', -1)"
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """The catalog table that holds a layout's rows, with its partition columns last."""
+    """A table as one definition has it. Its rows stay the same whatever is edited later."""
 
-    spark: SparkSession
-    identifier: str
-    layout: Layout
+    catalog: Catalog
+    definition: TableDefinition
 
-    def register(self, folder: str) -> None:
-        """Enter the table in the catalog, along with any partitions that are already in its folder.
+    def rows(self) -> DataFrame:
+        """All rows."""
+        return self.catalog.spark.sql(self.catalog.query(self.definition))
 
-        ``folder`` must be where the catalog puts a managed table of this name.
-        """
-        found = filesystem.exists(self.spark, folder)
-        season = f"{SEASON} STRING, " if self.layout.by_season else ""
-        self.spark.sql(
-            f"""
-            CREATE TABLE IF NOT EXISTS {self.identifier} ({self.layout.file_schema.toDDL()})
-            USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
-            PARTITIONED BY ({season}{SHARD} INT) {"LOCATION :folder" if found else ""}
-            """,
-            {"folder": folder},
-        )
-        if found:
-            self.spark.catalog.recoverPartitions(self.identifier)
-
-    def select_statement(self) -> str:
-        """SQL for the rows as they were given: in their own column order, without the shard."""
-        return f"SELECT {', '.join(self._given_columns())} FROM {self.identifier}"
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows in new files."""
-        self._insert(self._arranged(rows), overwrite=False)
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows."""
-        self._overwrite(self._partitions_of(self._stored()), self._arranged(rows))
-
-    def overwrite_seasons(self, seasons: Iterable[str], rows: DataFrame) -> None:
-        """Replace the rows of some seasons with others of those seasons."""
-        in_scope = F.col(SEASON).isin([season or _EMPTY_SEASON for season in seasons])
-        partitions = self._partitions_of(self._stored().where(in_scope))
-        self._overwrite(partitions, self._arranged(rows, within=in_scope))
-
-    def rewrite(self, touching: DataFrame, change: Change) -> None:
-        """Pass the rows of some partitions through ``change`` and store the result in their place.
-
-        Those are the partitions that the rows of ``touching`` belong in, or all of them if it lacks
-        the columns to tell. No other is read, and a new row that belongs in another is an error.
-        """
-        if not self.layout.placing_columns <= set(touching.columns):
-            self.overwrite(change(self._stored().selectExpr(*self._given_columns())))
-        else:
-            self._rewrite(self._partitions_of(self._placed(touching)), change)
+    def located(self, *conditions: str) -> DataFrame:
+        """The rows of the files that meet the conditions, each with its :data:`FILE`."""
+        extra = f"{FILE_PATH} AS {FILE}"
+        return self.catalog.spark.sql(self.catalog.query(self.definition, conditions, [extra]))
 
-    def upsert(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Replace the rows that match ``keys`` by ``rows``, each of which must match one.
+    def located_near(self, keys: DataFrame) -> DataFrame:
+        """The :meth:`located` rows of the seasons and buckets that the keys belong in.
 
-        Only partitions that hold one of the keys are rewritten; others just get new files. To find
-        them, the key columns of the partitions where the keys belong are read.
+        What comes to the driver is at most a row for each bucket of each season.
         """
-
-        def with_rows(new: DataFrame) -> Change:
-            return lambda old: join_on(old, keys, keys.columns, "left_anti").unionByName(new)
-
-        if not self.layout.placing_columns <= set(keys.columns):
-            self.rewrite(keys, with_rows(rows))
-            return
-        touched = self._partitions_of(self._placed(keys))
-        in_scope = self._partition().isin(touched)
-        nearby = self._stored().where(in_scope).selectExpr(*self._given_columns())
-        replaced = join_on(nearby.select(*keys.columns).distinct(), keys, keys.columns, "left_semi")
-        held = self._partitions_of(self._placed(replaced))
-        if held and held != touched:
-            rows = saved(rows)
-        is_held = self._partition().isin(held)
-        if held != touched:
-            self._insert(self._arranged(self._where(rows, ~is_held), in_scope), overwrite=False)
-            rows = self._where(rows, is_held)
-        self._rewrite(held, with_rows(rows))
-
-    def drop(self) -> None:
-        """Remove the table and its rows."""
-        # Spark keeps the files of a table that it found rather than created.
-        if self.spark.catalog.getTable(self.identifier).tableType != "MANAGED":
-            self.overwrite(self._stored().selectExpr(*self._given_columns()).where(F.lit(False)))
-        self.spark.sql(f"DROP TABLE {self.identifier}")
-
-    def _rewrite(self, partitions: set[str], change: Change) -> None:
-        if partitions:
-            in_scope = self._partition().isin(partitions)
-            changed = change(self._stored().where(in_scope).selectExpr(*self._given_columns()))
-            self._overwrite(partitions, self._arranged(changed, within=in_scope))
-
-    def _where(self, rows: DataFrame, in_partitions: Column) -> DataFrame:
-        return self._placed(rows).where(in_partitions).selectExpr(*self._given_columns())
-
-    def _stored(self) -> DataFrame:
-        return self.spark.table(self.identifier)
-
-    def _overwrite(self, partitions: set[str], arranged: DataFrame) -> None:
-        """Overwrite the partitions that get rows, then empty the rest of ``partitions``."""
-        written = Observation()
-        filled = F.to_json(F.collect_set(self._partition())).alias("filled")
-        self._insert(arranged.observe(written, filled), overwrite=True)
-        for partition in partitions.difference(json.loads(written.get["filled"])):
-            self._empty(partition)
-
-    def _empty(self, partition: str) -> None:
-        season, separator, shard = partition.rpartition("/")
-        columns = ", ".join(map(quoted, self.layout.file_schema.names))
-        which = ", ".join(f"{name} = :{name}" for name in self.layout.partition_columns)
-        self.spark.sql(
-            f"INSERT OVERWRITE {self.identifier} PARTITION ({which})"
-            f" SELECT {columns} FROM (SELECT inline(from_json('[]', :no_rows)))",
-            {
-                SEASON: season if separator else None,
-                SHARD: int(shard),
-                "no_rows": f"ARRAY<STRUCT<{self.layout.file_schema.toDDL()}>>",
-            },
-        )
-
-    def _insert(self, arranged: DataFrame, overwrite: bool) -> None:
-        arranged.write.insertInto(self.identifier, overwrite)
-        # The rows may belong to a stream's own session, which refreshes only its own caches.
-        self.spark.catalog.refreshTable(self.identifier)
-
-    def _given_columns(self) -> list[str]:
-        columns = {name: quoted(name) for name in self.layout.schema.names}
-        if self.layout.by_season:
-            columns[SEASON] = f"IF({SEASON} = '{_EMPTY_SEASON}', '', {SEASON}) AS {SEASON}"
-        return list(columns.values())
-
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        key_fields = [self.layout.schema[name] for name in self.layout.shard_key]
-        key = F.xxhash64(*[F.col(quoted(f.name)).cast(f.dataType) for f in key_fields])
-        place = {SHARD: F.pmod(key, self.layout.shards).cast("int")}
-        if self.layout.by_season:
-            place[SEASON] = F.when(F.col(SEASON) == "", _EMPTY_SEASON).otherwise(F.col(SEASON))
-        return rows.withColumns(place)
-
-    def _arranged(self, rows: DataFrame, within: Column | None = None) -> DataFrame:
-        """Rebalancing gives a small partition one file and splits a large one over many tasks."""
-        placed = self._placed(rows)
-        if within is not None:
-            stray = F.raise_error("A row falls outside the partitions that are being rewritten.")
-            placed = placed.withColumn(SHARD, F.when(within, F.col(SHARD)).otherwise(stray))
-        partition_columns = self.layout.partition_columns
-        in_order = placed.select(*map(quoted, self.layout.file_schema.names), *partition_columns)
-        return in_order.hint("rebalance", *partition_columns)
-
-    def _partition(self) -> Column:
-        """A label for a placed row's partition: 'season/shard', or just the shard."""
-        return F.concat_ws("/", *self.layout.partition_columns)
-
-    def _partitions_of(self, placed: DataFrame) -> set[str]:
-        """One label per folder, which is no more than the catalog itself keeps."""
-        return {label for (label,) in placed.select(self._partition()).distinct().collect()}
+        table = self.definition
+        season, key = map(table.name_of, (table.division, table.bucket_key))
+        places = {}
+        if (season, "string") in keys.dtypes:
+            places[SEASON] = F.col(quoted(season))
+        if (key, "string") in keys.dtypes:
+            places[_BUCKET] = F.pmod(F.hash(quoted(key)), F.lit(table.buckets))
+        if not places or not table.parts:
+            return self.located()
+        found = keys.select(*[own.alias(name) for name, own in places.items()]).distinct().collect()
+        near = self.in_seasons({place[SEASON] for place in found}) if SEASON in places else self
+        buckets = {f"{place[_BUCKET]:05d}" for place in found if _BUCKET in places}
+        if 0 < len(buckets) < table.buckets:
+            return near.located(is_among(_BUCKET_OF_FILE, buckets))
+        return near.located()
+
+    def in_seasons(self, seasons: Iterable[str | None]) -> StoredTable:
+        """The table without its other seasons."""
+        parts = self.definition.seasons()
+        return self._only(part for season in seasons for part in parts.get(season, ()))
+
+    def rows_in(self, files: Collection[str]) -> DataFrame:
+        """The rows of some files. No other is opened."""
+        holding = self._only(map(posixpath.dirname, files))
+        return holding.located(is_among(FILE_PATH, files)).drop(FILE)
+
+    def written(self, rows: DataFrame) -> StoredTable:
+        """A table like this one that holds just these rows, in a new folder."""
+        table, spark = self.definition, self.catalog.spark
+        name = unique_name(table.identity)
+        with scratch.own_folder(spark, self.catalog.path(name)) as folder:
+            with self.catalog.writable(table, folder) as target:
+                self._arranged(rows).write.insertInto(target)
+            parts = [own for own in filesystem.list_names(spark, folder) if "=" in own]
+        return self._with(parts={f"{name}/{part}": [] for part in parts})
+
+    def replacing_files(self, files: Collection[str], new: StoredTable | None) -> TableDefinition:
+        """The definition with what was :meth:`written` in place of some files."""
+        parts, retired = dict(self.definition.parts), {}
+        for file in files:
+            retired.setdefault(posixpath.dirname(file), []).append(file)
+        for part, own in retired.items():
+            parts[part] = sorted([*parts[part], *own])
+            present = filesystem.list_names(self.catalog.spark, self.catalog.path(part))
+            if {f"{part}/{name}" for name in present} <= set(parts[part]):
+                del parts[part]
+        return self._combined(parts, new, self.rows_in(files) if files else None)
+
+    def replacing_parts(self, old: StoredTable, new: StoredTable | None) -> TableDefinition:
+        """The definition with what was :meth:`written` in place of whole parts."""
+        kept = self.definition.only(self.definition.parts.keys() - old.definition.parts.keys())
+        return self._combined(kept.parts, new, old.rows() if old.definition.parts else None)
+
+    def _combined(
+        self, kept: dict[str, list[str]], new: StoredTable | None, removed: DataFrame | None
+    ) -> TableDefinition:
+        """The other rows' indexes are only read if the edit takes away the greatest."""
+        combined = self._with(parts=kept | (new.definition.parts if new else {}))
+        if (before := self.definition.next_index) is None:
+            return combined.definition
+        after = _next_index(new.rows()) if new else 0
+        if after < before:
+            lost_greatest = removed is not None and _next_index(removed) == before
+            after = _next_index(combined.rows()) if lost_greatest else before
+        return replace(combined.definition, next_index=after)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a small bucket one file and splits a large one over many tasks."""
+        table, values = self.definition, {}
+        for column in table.columns:
+            value = quoted(column.name)
+            if column.required:
+                value = f"coalesce({value}, raise_error({literal(f'{value} cannot be null.')}))"
+            values[column.stored_as] = value
+        division = values.pop(table.division, None)
+        values[table.division] = as_folder(division) if division else "'all'"
+        stored = rows.selectExpr(*[f"{value} AS {quoted(name)}" for name, value in values.items()])
+        if table.bucket_key is None:
+            return stored.hint("rebalance", *[table.division] * bool(division))
+        bucket = F.pmod(F.hash(table.bucket_key), F.lit(table.buckets))
+        placed = stored.withColumn(_BUCKET, bucket)
+        return placed.hint("rebalance", table.division, _BUCKET).drop(_BUCKET)
+
+    def _only(self, parts: Iterable[str]) -> StoredTable:
+        return replace(self, definition=self.definition.only(parts))
+
+    def _with(self, parts: dict[str, list[str]]) -> StoredTable:
+        return replace(self, definition=replace(self.definition, parts=parts))
+
+
+def rows_per_file(located: DataFrame) -> dict[str, int]:
+    """The files that located rows are in, and how many of them each has."""
+    return dict(located.groupBy(FILE).count().collect())
+
+
+def _next_index(rows: DataFrame) -> int:
+    return rows.agg(F.coalesce(F.max(INDEX) + 1, F.lit(0))).first()[0]

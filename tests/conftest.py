@@ -5,7 +5,8 @@ import pytest
 
 from scorebox import Database, local_session
 from tests.awkward import awkward_tables
-from tests.building import write_data_folder
+from tests.building import frame, write_data_folder
+from tests.storing import COLUMNS, ROWS
 
 BULKY_EVENTS = [
     "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
@@ -56,5 +57,12 @@ def data_folder(request):
 
 @pytest.fixture
 def database(spark, tmp_path):
-    """An empty database with several shards, as it would have on a cluster."""
-    return Database.open(spark, str(tmp_path / "my database"), shards=3)
+    """An empty database with a space in its location."""
+    return Database.open(spark, str(tmp_path / "my database"), buckets=3)
+
+
+@pytest.fixture
+def scores(spark, database):
+    """A database with one small table, ``scores``."""
+    database.replace("scores", frame(spark, ROWS, COLUMNS))
+    return database
