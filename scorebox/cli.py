@@ -61,7 +61,13 @@ def _upsert(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     parameters = dict(pair.split("=", 1) for pair in arguments.parameter)
-    return Database.open(spark, arguments.database).sql(arguments.statement, parameters)
+    with Database.open(spark, arguments.database).transaction() as together:
+        return [together.sql(statement, parameters) for statement in arguments.statements][-1]
+
+
+def _superseded(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    for path in Database.open(spark, arguments.database).superseded():
+        print(path)
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -93,9 +99,10 @@ def _parser() -> argparse.ArgumentParser:
     command("publish", _publish, "replace the seven tables", folder, database, building)
     command("publish-seasons", _publish_seasons, "publish by season, or resume", folder, database)
     command("upsert", _upsert, "add and replace whole matches", folder, database, showing)
-    sql = command("sql", _sql, "run an SQL statement on a database", database, showing)
-    sql.add_argument("statement", help="Spark SQL, with :name for each parameter")
+    sql = command("sql", _sql, "run SQL statements as one transaction", database, showing)
+    sql.add_argument("statements", nargs="+", help="Spark SQL, with :name for each parameter")
     sql.add_argument("--parameter", action="append", default=[], metavar="NAME=TEXT")
+    command("superseded", _superseded, "list the data that no table uses any more", database)
     run = command("run", _run, "run a job over a folder of Parquet tables", showing)
     run.add_argument("job", choices=jobs(), metavar="job", help="a name that 'jobs' lists")
     run.add_argument("data_dir", help="the folder of Parquet tables")

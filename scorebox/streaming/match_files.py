@@ -29,8 +29,8 @@ def start_loading(files: DataFrame, database: Database, **trigger: Any) -> Strea
 def load_batch(database: Database, files: DataFrame) -> None:
     """Load the batch's sound files, other than those for which a later file is already loaded.
 
-    The record of loaded files is written last. If the job stops before that, the replayed batch
-    replaces the same matches again; if it stops after, the replay finds nothing newer to load.
+    The six tables and the record of loaded files change in one transaction. If the job stops before
+    it commits, nothing has changed; if it stops after, the replay finds nothing newer to load.
     """
     matches = load_matches(files, quarantine_folder(database))
     if LOADED_FILES in database:
@@ -39,5 +39,6 @@ def load_batch(database: Database, files: DataFrame) -> None:
         compared = join_on(matches, loaded, MATCH, "left")
         newer = compared.where(F.isnull("loaded") | (version > F.col("loaded")))
         matches = checkpointed(newer.drop("loaded"))
-    replace_matches(database, matches)
-    database.upsert(LOADED_FILES, matches.select(*MATCH), matches.select(*MATCH, *FILE_VERSION))
+    with database.transaction() as together:
+        replace_matches(together, matches)
+        together.upsert(LOADED_FILES, matches.select(*MATCH), matches.select(*MATCH, *FILE_VERSION))

@@ -83,6 +83,8 @@ class StoredTable:
             with self.catalog.writable(table, folder) as target:
                 self._arranged(rows).write.insertInto(target)
             parts = [own for own in filesystem.list_names(spark, folder) if "=" in own]
+        if not parts:
+            scratch.remove_own(spark, folder)
         return self._with(parts={f"{name}/{part}": [] for part in parts})
 
     def replacing_files(self, files: Collection[str], new: StoredTable | None) -> TableDefinition:

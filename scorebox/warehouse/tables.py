@@ -18,6 +18,7 @@ from scorebox.keys import INDEX
 from scorebox.operators.numbering import numbered
 from scorebox.operators.parallel import for_each_concurrently
 from scorebox.operators.relational import join_on
+from scorebox.sources import scratch
 from scorebox.warehouse.catalog import Catalog, Namespace, naming_lock
 from scorebox.warehouse.definitions import (
     ColumnDefinition,
@@ -94,6 +95,19 @@ class Tables(ABC):
     def apply(self, edit: Edit) -> None:
         """Make an edit take effect, or raise :class:`ConflictingEdit`."""
 
+    def submit(self, edit: Edit) -> None:
+        """Apply an edit. Its files go if it conflicts; after any other failure it may have held."""
+        try:
+            self.apply(edit)
+        except ConflictingEdit:
+            self.discard(edit)
+            raise
+
+    def discard(self, edit: Edit) -> None:
+        """Remove the files of an edit that will never be applied."""
+        for folder in edit.written:
+            scratch.remove_own(self.spark, self.catalog.path(folder))
+
     def own_names(self) -> list[str]:
         """The names of the catalog databases by which SQL may qualify these tables."""
         return [self.name]
@@ -170,6 +184,7 @@ class Tables(ABC):
         table, seasons = self._stored(name), set(seasons)
         new = None if rows is None else table.written(_fitted(name, table, rows))
         if new and not seasons >= new.definition.seasons().keys():
+            self.discard(Edit.of({}, {name: new.definition}))
             raise ValueError("A row falls outside the seasons that are being replaced.")
         self._define(name, table.definition, table.replacing_parts(table.in_seasons(seasons), new))
 
@@ -297,7 +312,7 @@ class Tables(ABC):
         """Give a table or view another name."""
         self.require_free(new_name)
         meaning = self._meaning(name)
-        self.apply(Edit.of({name: meaning, new_name: None}, {name: None, new_name: meaning}))
+        self.submit(Edit.of({name: meaning, new_name: None}, {name: None, new_name: meaning}))
 
     def drop(self, name: str) -> None:
         """Remove a view, or a table with its rows."""
@@ -338,7 +353,7 @@ class Tables(ABC):
 
     def _define(self, name: str, old: Definition | None, new: Definition | None) -> None:
         if new != old:
-            self.apply(Edit.of({name: old}, {name: new}))
+            self.submit(Edit.of({name: old}, {name: new}))
 
     def _meaning(self, name: str) -> Definition:
         if definition := self.definitions().get(name):

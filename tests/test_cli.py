@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from scorebox import Database
 from scorebox.cli import main
 from scorebox.plans.catalogue import jobs
 from tests.building import GOLDEN_FOLDER
@@ -14,12 +15,13 @@ from tests.building import GOLDEN_FOLDER
 REPOSITORY = Path(__file__).parents[1]
 
 
-def test_a_published_database_can_be_queried_by_another_process(spark, tmp_path):
+def test_a_published_database_can_be_edited_and_queried_by_another_process(spark, tmp_path, capsys):
     location = str(tmp_path / "database")
     main(["publish", str(GOLDEN_FOLDER), location, "--strict"])
     statement = "SELECT sum(runs_scored) AS career_runs FROM player_match WHERE name = :name"
+    script = ["UPDATE player_match SET name = :name WHERE name = 'A'", statement]
     answer = subprocess.run(
-        [sys.executable, "-m", "scorebox", "sql", location, statement, "--parameter", "name=A"],
+        [sys.executable, "-m", "scorebox", "sql", location, *script, "--parameter", "name=Zed"],
         cwd=REPOSITORY,
         capture_output=True,
         text=True,
@@ -27,6 +29,10 @@ def test_a_published_database_can_be_queried_by_another_process(spark, tmp_path)
         timeout=300,
     )
     assert "|16|" in answer.stdout.replace(" ", "")
+    assert Database.open(spark, location).sql(statement, {"name": "Zed"}).first()[0] == 16
+    main(["superseded", location])
+    listed = capsys.readouterr().out.splitlines()
+    assert listed and all("/player_match_" in path for path in listed)
 
 
 def test_a_refused_export_exits_with_the_reason(spark, tmp_path):
