@@ -18,12 +18,20 @@ _SETTINGS = {
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load runs the same few plans for several tables and seasons, so their code is kept.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+}
+_LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
 def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine, in UTC, with one shuffle partition per core and no web UI."""
-    local = {"spark.driver.memory": "8g", "spark.sql.shuffle.partitions": str(cores)}
+    local = {**_LOCAL_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
     builder = SparkSession.builder.master(f"local[{cores}]")
     return builder.config(map={**_SETTINGS, **local, **(settings or {})}).getOrCreate()
 
