@@ -40,22 +40,20 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def _written(rows: DataFrame, folder: str) -> DataFrame:
-    with _freeing_shuffles(rows.sparkSession):
+    """Nothing reads a step's shuffle files once its table exists, so Spark may free them then."""
+    with default_setting(rows.sparkSession, _FREE_SHUFFLES, "true"):
         rows.write.options(**_PARQUET).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Nothing reads a step's shuffle files once its table exists, so Spark may free them then.
-
-    A session's own choice is respected.
-    """
-    if spark.conf.get(_FREE_SHUFFLES, None) is not None:
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting a value for the length of a block, unless the session has chosen one."""
+    if spark.conf.get(name, None) is not None:
         yield
         return
-    spark.conf.set(_FREE_SHUFFLES, "true")
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(_FREE_SHUFFLES)
+        spark.conf.unset(name)

@@ -1,7 +1,8 @@
 """The terms of texts: their lower-cased words, and stems such as ``idio-`` of 4 to 7 letters.
 
-Words are runs of letters and digits. A batch of texts is first cut roughly, at ASCII separators,
-so that the costlier steps see each different word only once.
+A word or stem that a text has more than once is also a term with a plus, such as ``idio-+``: one
+odd word can be chance, but two seldom are. Words are runs of letters and digits. A batch of texts
+is first cut roughly, at ASCII separators, so that the costlier steps see each word only once.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from scorebox.llm.arrays import offsets_of, ranges, run_starts
 
 _STEM_LENGTHS = (4, 5, 6, 7)
 SHORTEST_STEM = min(_STEM_LENGTHS)
+REPEATED = "+"
 _SEPARATORS = r"[^\pL\pN\pM]+"
 _ASCII_SEPARATORS_AS_SPACES = bytes(
     byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)
@@ -32,38 +34,61 @@ class Terms:
     vocabulary: pa.Array
 
     @classmethod
-    def of(cls, texts: pa.Array, wanted: Sequence[str] | None = None) -> Terms:
+    def of(cls, texts: pa.Array, wanted: pa.Array | None = None) -> Terms:
         """Find all terms, or only the wanted ones, which are then the vocabulary."""
-        raw = texts.cast(pa.binary()).to_pylist()
-        spaced = pa.array([text.translate(_ASCII_SEPARATORS_AS_SPACES) for text in raw])
-        pieces = pc.ascii_split_whitespace(spaced.view(pa.string()))
-        coded = pieces.flatten().dictionary_encode()
-        terms, piece_of = _terms_of_pieces(coded.dictionary)
-        vocabulary = terms.unique() if wanted is None else pa.array(wanted, pa.string())
-        ids = pc.index_in(terms, vocabulary).fill_null(-1).to_numpy()
-        ids, piece_of = ids[ids >= 0], piece_of[ids >= 0]
-
-        counts = np.bincount(piece_of, minlength=len(coded.dictionary))
-        places = np.flatnonzero((counts > 0)[coded.indices.to_numpy()])
-        piece = coded.indices.to_numpy()[places]
-        rows = np.repeat(pc.list_parent_indices(pieces).to_numpy()[places], counts[piece])
-        ids = ids[np.argsort(piece_of)][ranges(offsets_of(counts)[piece], counts[piece])]
-        pairs = np.sort(rows << 32 | ids)
-        pairs = pairs[run_starts(pairs)]
-        return cls(pairs >> 32, pairs & 0xFFFFFFFF, vocabulary)
+        plain = None if wanted is None else pc.utf8_rtrim(wanted, REPEATED)
+        rows, ids, repeats, terms = _occurrences(texts, plain)
+        repeated, numbers = np.unique(ids[repeats], return_inverse=True)
+        marked = pc.binary_join_element_wise(terms.take(repeated), REPEATED, "")
+        rows, ids = np.append(rows, rows[repeats]), np.append(ids, len(terms) + numbers)
+        terms = pa.concat_arrays([terms, marked])
+        if wanted is not None:
+            ids, terms = pc.index_in(terms, wanted).fill_null(-1).to_numpy()[ids], wanted
+        pairs = np.sort((rows << 32 | ids)[ids >= 0])
+        return cls(pairs >> 32, pairs & 0xFFFFFFFF, terms)
 
 
 def without_overlaps(terms: Sequence[str]) -> list[str]:
-    """The terms, less each that shares a word with an earlier one, so that no word counts twice."""
+    """The terms, less each that shares a word with an earlier one, so that no word counts twice.
+
+    A repeated term only overlaps other repeated ones.
+    """
     kept, stems_of_kept = {}, set()
     for term in terms:
-        stems = {f"{term[:length]}-" for length in _STEM_LENGTHS if length <= len(term.rstrip("-"))}
+        plain, mark, _ = term.partition(REPEATED)
+        letters = plain.rstrip("-")
+        stems = {f"{letters[:size]}-{mark}" for size in _STEM_LENGTHS if size <= len(letters)}
         if term not in stems_of_kept and stems.isdisjoint(kept):
             kept[term] = True
             stems_of_kept |= stems
     return list(kept)
 
 
+def _occurrences(
+    texts: pa.Array, wanted: pa.Array | None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """The distinct (row, id) pairs of words and stems, which of them repeat, and the ids' terms."""
+    raw = texts.cast(pa.binary()).to_pylist()
+    spaced = pa.array([text.translate(_ASCII_SEPARATORS_AS_SPACES) for text in raw])
+    pieces = pc.ascii_split_whitespace(spaced.view(pa.string()))
+    coded = pieces.flatten().dictionary_encode()
+    terms, piece_of = _terms_of_pieces(coded.dictionary)
+    if wanted is not None:
+        is_wanted = pc.is_in(terms, wanted).to_numpy(zero_copy_only=False)
+        terms, piece_of = terms.filter(is_wanted), piece_of[is_wanted]
+    terms = terms.dictionary_encode()
+
+    counts = np.bincount(piece_of, minlength=len(coded.dictionary))
+    places = np.flatnonzero((counts > 0)[coded.indices.to_numpy()])
+    piece = coded.indices.to_numpy()[places]
+    rows = np.repeat(pc.list_parent_indices(pieces).to_numpy()[places], counts[piece])
+    ids = terms.indices.to_numpy()[np.argsort(piece_of)]
+    pairs = np.sort(rows << 32 | ids[ranges(offsets_of(counts)[piece], counts[piece])])
+    firsts = run_starts(pairs)
+    repeats = np.diff(firsts, append=len(pairs)) > 1
+    return pairs[firsts] >> 32, pairs[firsts] & 0xFFFFFFFF, repeats, terms.dictionary
+
+
 def _terms_of_pieces(pieces: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All terms, and the number of the piece that each is from."""
     split = pc.split_pattern_regex(pc.utf8_lower(pieces), _SEPARATORS)

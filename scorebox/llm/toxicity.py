@@ -1,44 +1,47 @@
 """Score toxicity with a linear classifier that is trained by weak supervision.
 
-1. Such true labels as there are yield more lexicon voters, in whatever language the texts are.
+1. Such true labels as there are yield more voters; see :mod:`lexicons`.
 2. All voters vote on all documents, and :mod:`label_model` learns whom to believe.
-3. A logistic regression on words, stems and votes is fitted to the posterior labels.
+3. A logistic regression on terms and votes is fitted to the posterior labels.
 
 Copying a text adds no evidence: equal texts count once, and so do labelled near copies.
-A score depends on the whole text and on nothing else. A text without words gets the base rate.
+A score depends on the whole text and on nothing else. A text that is null or has no words gets the
+base rate, and an empty table gives no scores. A very long text is read whole by one task, which
+needs about a hundred times its size.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+import pickle
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebox.llm.arrays import listed, small_batches
+from scorebox.llm.arrays import flattened, listed, once_per_worker, small_batches
 from scorebox.llm.documents import KEY, keyed, unicode_text, without
 from scorebox.llm.jaccard import similarity_groups
 from scorebox.llm.label_model import LabelModel, logistic
-from scorebox.llm.staging import Stage, broadcast_if_small, staged, temporary_stages
-from scorebox.llm.terms import SHORTEST_STEM, Terms, without_overlaps
-from scorebox.llm.voters import DEFAULT_VOTERS, Lexicon, Voter
+from scorebox.llm.lexicons import FOLDS, NO_FOLD, learned_lexicons, telling_terms
+from scorebox.llm.regression import fit_weights
+from scorebox.llm.staging import (
+    Stage,
+    broadcast_if_small,
+    default_setting,
+    staged,
+    temporary_stages,
+)
+from scorebox.llm.voters import DEFAULT_VOTERS, Panel, Voter
 from scorebox.operators.relational import join_on, latest
 
 THRESHOLD = 0.7
 
 # The count of each pattern of votes is collected, and this bounds how many there can be.
 _MOST_VOTERS = 16
-_LEAST_PRECISION = 0.9
-_LEAST_TOXIC_TEXTS = 3
-# The log-likelihood ratios from which a term is worth a vote, and from which it is beyond doubt.
-_LIKELY, _CERTAIN = 8.0, 20.0
-_PENALTY = 0.3
-_TEXT_BYTES_AT_ONCE = 3 << 20
+_ARROW_BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
 
 
 @dataclass(frozen=True)
@@ -52,13 +55,17 @@ class ToxicityModel:
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: its key and ``score``, from 0 to 1, higher where it is likelier toxic."""
+        voters = [voter for voter in self.voters if _feature(voter) in self.weights]
+        terms = sorted(self.weights.keys() - set(map(_feature, voters)))
+        weights = np.array([self.weights[name] for name in (*map(_feature, voters), *terms)])
+        pruned = _shared(docs.sparkSession, (Panel(voters, terms), self.intercept, weights))
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            weights = np.array(list(self.weights.values()))
-            for batch, found in _with_features(self.voters, list(self.weights), batches):
-                sums = np.bincount(found.rows, weights[found.ids], len(batch))
-                scores = pa.array(logistic(self.intercept + sums))
-                yield batch.select(KEY).append_column("score", scores)
+            panel, intercept, weights = pruned()
+            for batch in small_batches(batches):
+                rows, features = panel.features(batch["text"])
+                sums = np.bincount(rows, weights[features], len(batch))
+                yield batch.select(KEY).append_column("score", pa.array(logistic(intercept + sums)))
 
         return _texts(docs).mapInArrow(score, "doc_id long, text_hash long, score double")
 
@@ -72,193 +79,93 @@ def fit_toxicity(
     """Learn from the documents and from (doc_id, toxic) rows, of which there may be none.
 
     A label holds for every copy of its text, and those that are null or contradict each other are
-    ignored. Lexicons and the label model use every text. The regression is fitted on a sample of
-    about ``training_rows`` at most, half of them likely toxic, weighted to stand for all. The model
-    holds every term that earns a vote or a weight, however many there are.
+    ignored. Lexicons and the label model use every text. The regression is fitted by one task on a
+    sample of about ``training_rows`` at most, half of them likely toxic, weighted to stand for all.
+    The model holds every term that earns a vote or a weight, however many there are.
     """
     if len(voters) > _MOST_VOTERS:
         raise ValueError(f"At most {_MOST_VOTERS} voters can be given; merge some lexicons.")
-    texts = _texts(docs)
-    with temporary_stages(docs.sparkSession) as stage:
+    spark, texts = docs.sparkSession, _texts(docs)
+    with temporary_stages(spark) as stage:
         labelled = _labelled_texts(texts, labels, stage)
-        voters = (*voters, *_learned_lexicons(labelled, stage))
-
-        votes = texts.mapInArrow(partial(_vote, voters), "doc_id long, text_hash long, votes long")
-        votes = votes.join(broadcast_if_small(stage(labelled.drop("text"))), "text_hash", "left")
-        # Near copies that got the same votes are one example, and the first stands for them.
-        alike = votes.groupBy("family", F.coalesce("family", "text_hash"), "votes", "label")
-        votes = alike.agg(F.min("text_hash").alias("text_hash"))
-        votes = stage(votes.select("text_hash", "family", "votes", "label"))
-        label_model, patterns = _fit_label_model(votes, voters, training_rows)
-
-        draw = F.pmod(F.xxhash64("text_hash"), F.lit(1 << 52)) / (1 << 52)
-        drawn = join_on(votes, patterns, ["votes", "label"]).where(draw < F.col("rate"))
-        sample = texts.join(broadcast_if_small(stage(drawn)), "text_hash")
-        sample = latest(sample, ["text_hash"], ["doc_id"])
-        sample = stage(sample.withColumn("label", F.col("posterior")))
-        if sample.isEmpty():
-            share = label_model.toxic_share
-            return ToxicityModel(voters, label_model, math.log(share / (1 - share)), {})
-        intercept, weights = _fit_regression(sample, voters, stage)
+        with default_setting(spark, *_ARROW_BATCH_BYTES):
+            panels = [Panel((*voters, *own)) for own in learned_lexicons(labelled, stage)]
+            voters = panels[NO_FOLD].voters
+            votes = stage(_votes_of_examples(texts, labelled, panels, stage))
+            label_model, patterns = _fit_label_model(votes, voters, training_rows)
+
+            draw = F.pmod(F.xxhash64("text_hash"), F.lit(1 << 52)) / (1 << 52)
+            drawn = join_on(votes, patterns, ["votes", "label"]).where(draw < F.col("rate"))
+            sample = texts.join(broadcast_if_small(stage(drawn)), "text_hash")
+            sample = stage(latest(sample, ["text_hash"], ["doc_id"]))
+            weights = _fit_regression(sample, voters, stage)
+    share = label_model.toxic_share
+    intercept = weights.pop(None, math.log(share / (1 - share)))
     return ToxicityModel(voters, label_model, intercept, weights)
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below the threshold."""
     rejected = model.score(docs).where(F.col("score") >= threshold).select(*KEY).distinct()
-    return without(docs, broadcast_if_small(staged(rejected)))
+    with default_setting(docs.sparkSession, *_ARROW_BATCH_BYTES):
+        return without(docs, broadcast_if_small(staged(rejected)))
 
 
 def _texts(docs: DataFrame) -> DataFrame:
     return keyed(docs).withColumn("text", unicode_text())
 
 
-def _labelled_texts(texts: DataFrame, labels: DataFrame, stage: Stage) -> DataFrame:
-    """Each labelled text once, with its ``label`` and, if it has near copies, their ``family``."""
-    agreed = labels.groupBy("doc_id").agg(F.avg(F.col("toxic").cast("int")).alias("label"))
-    known = broadcast_if_small(stage(agreed.where("label IN (0, 1)")))
-    copies = texts.join(known, "doc_id").groupBy("text_hash", "text")
-    distinct = stage(copies.agg(F.avg("label").alias("label")).where("label IN (0, 1)"))
-    groups = similarity_groups(distinct.selectExpr("text_hash AS doc_id", "text"))
-    members = groups.selectExpr("doc_id AS text_hash", "component_id AS family")
-    families = members.groupBy("family").count().where("count > 1")
-    members = stage(join_on(members, families, ["family"], "left_semi"))
-    return distinct.join(broadcast_if_small(members), "text_hash", "left")
-
-
-def _with_terms(
-    wanted: Sequence[str] | None, batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple[pa.RecordBatch, Terms]]:
-    for batch in small_batches(batches, _TEXT_BYTES_AT_ONCE):
-        yield batch, Terms.of(batch["text"], wanted)
-
-
-def _with_features(
-    voters: Sequence[Voter], wanted: list[str], batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple[pa.RecordBatch, Terms]]:
-    """Like :func:`_with_terms`, with each wanted vote as one more term."""
-    for batch, found in _with_terms(wanted + _listed_terms(voters), batches):
-        rows, ids = found.rows, found.ids
-        for voter in voters:
-            if _feature(voter) in wanted:
-                voted = np.flatnonzero(voter.votes(batch["text"], found))
-                rows = np.append(rows, voted)
-                ids = np.append(ids, np.full(len(voted), wanted.index(_feature(voter))))
-        order = np.lexsort((ids, rows))
-        order = order[ids[order] < len(wanted)]
-        yield batch, Terms(rows[order], ids[order], found.vocabulary)
-
-
-def _listed_terms(voters: Sequence[Voter]) -> list[str]:
-    return [term for voter in voters if isinstance(voter, Lexicon) for term in voter.terms]
-
-
 def _feature(voter: Voter) -> str:
     return f"[{voter.name}]"
 
 
-def _features(texts: DataFrame, voters: Sequence[Voter], wanted: list[str]) -> DataFrame:
-    """Replace ``text`` by the list of the wanted ``features`` that it has."""
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, found in _with_features(voters, wanted, batches):
-            offsets = np.searchsorted(found.rows, np.arange(len(batch) + 1))
-            column = listed(found.vocabulary.take(found.ids), offsets)
-            yield batch.drop_columns("text").append_column("features", column)
-
-    return texts.mapInArrow(extract, f"{texts.drop('text').schema.toDDL()}, features array<string>")
-
-
-def _vote(voters: Sequence[Voter], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's votes as the bits of one number."""
-    for batch, found in _with_terms(_listed_terms(voters), batches):
-        votes = np.stack([voter.votes(batch["text"], found) for voter in voters], axis=1)
-        bits = pa.array(votes @ (1 << np.arange(len(voters))))
-        yield batch.select(KEY).append_column("votes", bits)
-
-
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count within each batch first, so that a common term is one row of it."""
-    for batch, found in _with_terms(None, batches):
-        is_toxic = batch["label"].to_numpy()[found.rows] > 0.5
-        yield pa.record_batch(
-            {
-                "term": found.vocabulary,
-                "texts": np.bincount(found.ids),
-                "toxic": np.bincount(found.ids[is_toxic], minlength=len(found.vocabulary)),
-            }
-        )
-
-
-def _term_rows(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by one row for each ``term`` that it has."""
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, found in _with_terms(None, batches):
-            rows = batch.drop_columns("text").take(found.rows)
-            yield rows.append_column("term", found.vocabulary.take(found.ids))
-
-    return texts.mapInArrow(extract, f"{texts.drop('text').schema.toDDL()}, term string")
+def _shared(spark: SparkSession, value: object) -> Callable:
+    """Send a value to each executor once, with the code of its classes."""
+    return once_per_worker(spark, cloudpickle.dumps(value), pickle.loads)
 
 
-def _telling_terms(labelled: DataFrame, least_precision: float, stage: Stage) -> DataFrame:
-    """Every ``term`` that leans towards toxic texts, with its log-likelihood ratio as ``evidence``.
-
-    A family of near copies counts, per label, as one text with the terms of them all.
-    The base rate is the toxic share of all terms rather than of texts, as long texts have more.
-    """
-    alone = labelled.where("family IS NULL").select("text", "label")
-    copied = labelled.where("family IS NOT NULL")
-    merged = _term_rows(copied.selectExpr("text", "family", "int(label > 0.5) AS toxic")).distinct()
-    counted = alone.mapInArrow(_count_terms, "term string, texts long, toxic long")
-    counted = counted.union(merged.select("term", F.lit(1), "toxic"))
-    totals = counted.groupBy("term").agg(*[F.sum(name).alias(name) for name in ("texts", "toxic")])
-    totals = stage(totals.where(F.col("texts") >= _LEAST_TOXIC_TEXTS))
-    toxic, texts = totals.agg(F.sum("toxic"), F.sum("texts")).first()
-    base = ((toxic or 0) + 1) / ((texts or 0) + 2)
-    toxic, clean = F.col("toxic"), F.col("texts") - F.col("toxic")
-    precision = toxic / F.col("texts")
-    against = F.when(clean > 0, clean * F.log((1 - precision) / (1 - base))).otherwise(0)
-    evidence = (toxic * F.log(precision / base) + against).alias("evidence")
-    leaning = totals.where((toxic >= _LEAST_TOXIC_TEXTS) & (precision > max(base, least_precision)))
-    return leaning.select("term", evidence)
-
-
-def _strongest_forms(terms: DataFrame) -> DataFrame:
-    """The terms that share no word with a stronger one, each with a ``rank``; the least is best."""
-    # On equal evidence the longer term wins: "pathetic" should not make "path-" toxic.
-    rank = F.expr("struct(-evidence AS doubt, -length(rtrim('-', term)) AS brevity, term)")
-    ranked = terms.withColumn("rank", rank)
-
-    def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = [term for own in batch["terms"].to_pylist() for term in without_overlaps(own)]
-            yield pa.record_batch({"term": pa.array(kept, pa.string())})
-
-    # Only terms with the same shortest stem can share a word.
-    related = ranked.groupBy(F.substring("term", 1, SHORTEST_STEM))
-    in_order = related.agg(F.sort_array(F.collect_list("rank"))["term"].alias("terms"))
-    return ranked.join(in_order.select("terms").mapInArrow(prune, "term string"), "term")
-
-
-def _learned_lexicons(labelled: DataFrame, stage: Stage) -> list[Lexicon]:
-    """Lexicons of the terms that hardly occur but in toxic texts.
-
-    A passage that toxic texts share makes all its rare words look guilty. So a term is only trusted
-    by itself if it is also the best explanation of some toxic text.
-    """
-    telling = _telling_terms(labelled, _LEAST_PRECISION, stage)
-    likely = stage(_strongest_forms(telling.where(F.col("evidence") >= _LIKELY)))
-    found = _term_rows(labelled.where("label = 1").select("text_hash", "text")).join(likely, "term")
-    explanations = found.groupBy("text_hash").agg(F.min("rank").alias("best")).select("best.term")
-    best = frozenset(term for (term,) in explanations.distinct().collect())
-    evidence = dict(likely.select("term", "evidence").collect())
-    certain = frozenset(term for term in best if evidence[term] >= _CERTAIN)
-    return [
-        Lexicon("learned, certain", 5.0, certain),
-        Lexicon("learned, likely", 2.0, best - certain),
-        Lexicon("learned, several", 2.0, frozenset(evidence), at_least=2),
-    ]
+def _labelled_texts(texts: DataFrame, labels: DataFrame, stage: Stage) -> DataFrame:
+    """Each labelled text once, with ``label``, ``fold`` and the ``family`` of any near copies."""
+    agreed = labels.groupBy("doc_id").agg(F.avg(F.col("toxic").cast("int")).alias("label"))
+    with temporary_stages(texts.sparkSession) as briefly:
+        known = broadcast_if_small(briefly(agreed.where("label IN (0, 1)")))
+        copies = texts.join(known, "doc_id").groupBy("text_hash", "text")
+        distinct = briefly(copies.agg(F.avg("label").alias("label")).where("label IN (0, 1)"))
+        groups = similarity_groups(distinct.selectExpr("text_hash AS doc_id", "text"))
+        members = groups.selectExpr("doc_id AS text_hash", "component_id AS family")
+        families = members.groupBy("family").count().where("count > 1")
+        members = briefly(join_on(members, families, ["family"], "left_semi"))
+        fold = F.pmod(F.coalesce("family", "text_hash"), F.lit(FOLDS)).cast("int")
+        labelled = distinct.join(broadcast_if_small(members), "text_hash", "left")
+        return stage(labelled.withColumn("fold", fold))
+
+
+def _votes_of_examples(
+    texts: DataFrame, labelled: DataFrame, panels: Sequence[Panel], stage: Stage
+) -> DataFrame:
+    """Each different text's ``votes``, as the bits of one number, from the panel of its fold."""
+    shared = _shared(texts.sparkSession, panels)
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            folds = batch["fold"].to_numpy()
+            for fold in np.unique(folds):
+                own = batch.filter(folds == fold)
+                rows, voters = shared()[fold].features(own["text"])
+                bits = np.bincount(rows, 1 << voters, len(own)).astype(np.int64)
+                yield own.drop_columns(["text", "fold"]).append_column("votes", pa.array(bits))
+
+    def with_votes(rows: DataFrame, *kept: str) -> DataFrame:
+        schema = f"{rows.select(*kept).schema.toDDL()}, votes long"
+        return rows.select(*kept, "text", "fold").mapInArrow(vote, schema)
+
+    known = stage(with_votes(labelled, "text_hash", "family", "label"))
+    others = with_votes(texts.withColumn("fold", F.lit(NO_FOLD)), "text_hash")
+    others = others.join(broadcast_if_small(known), "text_hash", "left_anti")
+    votes = known.unionByName(others, allowMissingColumns=True)
+    # Near copies that got the same votes are one example, and the first stands for them.
+    alike = votes.groupBy("family", F.coalesce("family", "text_hash"), "votes", "label")
+    return alike.agg(F.min("text_hash").alias("text_hash")).select(*known.columns)
 
 
 def _fit_label_model(
@@ -268,7 +175,7 @@ def _fit_label_model(
     patterns = votes.groupBy("votes", "label").count().toArrow()
     patterns = patterns.sort_by([("votes", "ascending"), ("label", "ascending")])
     bits, labels, counts = (column.to_numpy() for column in patterns.columns)
-    matrix = bits[:, None] >> np.arange(len(voters)) & 1
+    matrix = _vote_matrix(bits, len(voters))
     model = LabelModel.fit(matrix, counts, labels, np.array([voter.lean for voter in voters]))
     posterior = np.where(np.isnan(labels), model.posterior(matrix), labels)
     likely = (posterior > 0.5).astype(int)
@@ -277,30 +184,38 @@ def _fit_label_model(
     return model, F.broadcast(votes.sparkSession.createDataFrame(pa.table(columns)))
 
 
+def _vote_matrix(bits: np.ndarray, voters: int) -> np.ndarray:
+    return bits[:, None] >> np.arange(voters) & 1
+
+
 def _fit_regression(
     sample: DataFrame, voters: Sequence[Voter], stage: Stage
-) -> tuple[float, dict[str, float]]:
-    """Fit soft labels: a text is both a toxic and a clean example, weighted by its posterior."""
-    terms = _telling_terms(sample, 0.0, stage).select("term").toArrow()["term"].to_pylist()
-    vocabulary = [*map(_feature, voters), *sorted(terms)]
-    rows = sample.select("text_hash", "text", "posterior", "rate")
-    examples = _features(rows, voters, vocabulary).selectExpr(
-        "text_hash",
-        "features",
-        "stack(2, 1D, posterior / rate, 0D, (1 - posterior) / rate) AS (label, weight)",
-    )
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "features", "vector")
-    examples = vectors.transform(examples.where("weight > 0")).drop("features")
-    # The sample is small, and summing it in one fixed order makes every run give the same model.
-    examples = stage(examples).coalesce(1).sortWithinPartitions("text_hash", "label")
-    (total,) = examples.agg(F.sum("weight")).first()
-    fitted = LogisticRegression(
-        featuresCol="vector",
-        weightCol="weight",
-        regParam=_PENALTY / total,
-        elasticNetParam=0.9,
-        standardization=False,
-        maxIter=60,
-    ).fit(examples)
-    weights = zip(vocabulary, fitted.coefficients.toArray().tolist(), strict=True)
-    return fitted.intercept, {feature: weight for feature, weight in weights if weight}
+) -> dict[str | None, float]:
+    """The weights of the votes and of the sample's telling terms, and the intercept under None."""
+    judged = sample.withColumns({"label": F.col("posterior"), "fold": F.lit(0)})
+    terms = sorted(telling_terms(judged, 0, stage).select("term").toArrow()["term"].to_pylist())
+    panel, voter_count = _shared(sample.sparkSession, Panel((), terms)), len(voters)
+
+    def with_term_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            rows, ids = panel().features(batch["text"])
+            column = listed(ids.astype(np.int32), np.searchsorted(rows, np.arange(len(batch) + 1)))
+            yield batch.drop_columns("text").append_column("ids", column)
+
+    def fit(examples: pa.Table) -> pa.Table:
+        examples = examples.sort_by("text_hash")
+        ids, lengths = flattened(examples["ids"])
+        rows, voted = np.nonzero(_vote_matrix(examples["votes"].to_numpy(), voter_count))
+        intercept, weights = fit_weights(
+            np.concatenate([rows, np.repeat(np.arange(len(lengths)), lengths)], dtype=np.int32),
+            np.concatenate([voted, ids + voter_count], dtype=np.int32),
+            examples["posterior"].to_numpy(),
+            1 / examples["rate"].to_numpy(),
+        )
+        return pa.table({"feature": [*weights, -1], "weight": [*weights.values(), intercept]})
+
+    rows = sample.select("text_hash", "votes", "posterior", "rate", "text")
+    examples = rows.mapInArrow(with_term_ids, f"{rows.drop('text').schema.toDDL()}, ids array<int>")
+    fitted = examples.groupBy().applyInArrow(fit, "feature long, weight double")
+    names = [*map(_feature, voters), *terms, None]
+    return {names[feature]: weight for feature, weight in fitted.collect()}

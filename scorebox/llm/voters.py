@@ -1,17 +1,18 @@
 """Cheap, noisy rules that each vote on whether a text is toxic, or keep silent."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from scorebox.llm.terms import Terms
+from scorebox.llm.terms import REPEATED, Terms
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Votes on texts with ``at_least`` different ones of the terms.
+    """Votes on texts with ``at_least`` different ones of the terms; a repeated one counts twice.
 
     ``lean`` is a first guess at the vote's log-odds for toxic, so it is negative for a clean vote.
     """
@@ -24,8 +25,9 @@ class Lexicon:
     def votes(self, texts: pa.Array, found: Terms) -> np.ndarray:
         """Which of the texts, in which these terms were found, get a vote."""
         listed = pc.is_in(found.vocabulary, pa.array(self.terms, pa.string()))
-        rows = found.rows[listed.to_numpy(zero_copy_only=False)[found.ids]]
-        return np.bincount(rows, minlength=len(texts)) >= self.at_least
+        worth = pc.add(pc.ends_with(found.vocabulary, REPEATED).cast(pa.int8()), 1)
+        worth = pc.if_else(listed, worth, 0).to_numpy()
+        return np.bincount(found.rows, worth[found.ids], len(texts)) >= self.at_least
 
 
 @dataclass(frozen=True)
@@ -43,6 +45,25 @@ class Pattern:
 
 Voter = Lexicon | Pattern
 
+
+class Panel:
+    """Voters and single terms, numbered in that order as the features of a text."""
+
+    def __init__(self, voters: Sequence[Voter], terms: Sequence[str] = ()) -> None:
+        self.voters, self._own_terms = tuple(voters), len(terms)
+        listed = {term for voter in voters if isinstance(voter, Lexicon) for term in voter.terms}
+        self._wanted = pa.array([*terms, *sorted(listed.difference(terms))], pa.string())
+
+    def features(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted (row, feature) pairs of the votes that texts get and the terms they have."""
+        found = Terms.of(texts, self._wanted)
+        pairs = [(found.rows << 32 | found.ids + len(self.voters))[found.ids < self._own_terms]]
+        for number, voter in enumerate(self.voters):
+            pairs.append(np.flatnonzero(voter.votes(texts, found)) << 32 | number)
+        pairs = np.sort(np.concatenate(pairs))
+        return pairs >> 32, pairs & 0xFFFFFFFF
+
+
 # Common English insults, abuse and swearing, and the words of polite or formal writing.
 _NAMES = frozenset(
     "buffoon clown coward creep cretin dimwit fool freak halfwit idiot idiots imbecile jerk loser "

@@ -3,16 +3,22 @@
 The insults, those of an invented language included, are made up for the test.
 """
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 
 from scorebox.llm.label_model import LabelModel
+from scorebox.llm.lexicons import FOLDS, learned_lexicons
+from scorebox.llm.regression import fit_weights
+from scorebox.llm.staging import staged
 from scorebox.llm.terms import Terms, without_overlaps
 from scorebox.llm.toxicity import THRESHOLD, fit_toxicity, without_toxic
-from scorebox.llm.voters import DEFAULT_VOTERS
+from scorebox.llm.voters import DEFAULT_VOTERS, Lexicon, Panel
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import documents, mutated, odd_rows, prose, words
@@ -52,6 +58,59 @@ def test_held_out_documents_are_judged_right(spark, rows, model):
     assert flagged(model, documents(spark, rows)) == set(range(0, 900, 5))
 
 
+def plain_terms(text):
+    counts = Counter()
+    for word in regex.findall(r"[\p{L}\p{N}\p{M}]+", "".join(c.lower()[0] for c in text)):
+        counts.update([word, *[f"{word[:size]}-" for size in range(4, min(len(word), 7) + 1)]])
+    return {*counts, *[f"{term}+" for term, count in counts.items() if count > 1]}
+
+
+def plain_vote(voter, text):
+    if isinstance(voter, Lexicon):
+        found = plain_terms(text) & voter.terms
+        return len(found) + sum(term.endswith("+") for term in found) >= voter.at_least
+    return bool(regex.search(voter.expression, text, regex.ASCII))
+
+
+def test_terms_votes_and_scores_equal_plain_python(spark, rows, model):
+    texts = [text or "" for _, text in rows] + ["You are an IDIOT, idiot. Shut up!", "zarkof " * 2]
+    found, terms = Terms.of(pa.array(texts)), [set() for _ in texts]
+    for row, term in zip(found.rows, found.vocabulary.take(found.ids).to_pylist()):
+        terms[row].add(term)
+    assert terms == list(map(plain_terms, texts))
+
+    votes = np.array([[plain_vote(voter, text) for voter in model.voters] for text in texts])
+    assert np.array_equal(Panel(model.voters).features(pa.array(texts)), np.nonzero(votes))
+
+    expected = []
+    for doc_id, (own, voted) in enumerate(zip(terms, votes)):
+        features = [*own, *[f"[{voter.name}]" for voter, vote in zip(model.voters, voted) if vote]]
+        log_odds = model.intercept + sum(model.weights.get(feature, 0) for feature in features)
+        expected.append((doc_id, 1 / (1 + math.exp(-log_odds))))
+    scores = model.score(documents(spark, list(enumerate(texts))))
+    assert_same_rows(scores.select("doc_id", "score"), expected)
+
+
+def test_a_fold_s_lexicons_know_nothing_of_its_own_labels(spark):
+    texts = [(prose(n, 50), 0.0, n % FOLDS) for n in range(200)]
+    texts += [(f"f{fold} all", 1.0, fold) for fold in range(FOLDS) for _ in range(6)]
+    texts += [("plain and simple", 0.0, n % FOLDS) for n in range(100)]
+    columns = "text_hash long, family long, text string, label double, fold int"
+    labelled = frame(spark, [(n, None, *row) for n, row in enumerate(texts)], columns)
+    for left_out, lexicons in enumerate(learned_lexicons(labelled, staged)):
+        assert lexicons[-1].terms == {"all", *[f"f{n}" for n in range(FOLDS) if n != left_out]}
+
+
+def test_the_regression_recovers_the_weights_behind_soft_labels():
+    rng, weights = np.random.default_rng(2), np.array([3.0, -2.0, 0.0, 1.0])
+    has = rng.random((5000, 4)) < 0.2
+    targets = 1 / (1 + np.exp(2.5 - has @ weights))
+    intercept, found = fit_weights(*np.nonzero(has), targets, rng.uniform(1, 9, len(has)))
+    assert [intercept, *[found.get(n, 0) for n in range(4)]] == pytest.approx(
+        [-2.5, *weights], abs=0.01
+    )
+
+
 @pytest.mark.parametrize("changes", [0, 3])
 def test_copies_of_a_long_toxic_text_do_not_crowd_out_insults(spark, rows, changes):
     rng = random.Random(4)
@@ -74,7 +133,7 @@ def test_thousands_of_insults_are_all_learned(spark):
     unseen = [(n, " ".join(insults[n : n + 30])) for n in range(0, len(insults), 30)]
     scored = model.score(documents(spark, [*unseen, (-1, "calm words")]))
     scores = dict(rows_of(scored.select("doc_id", "score")))
-    assert 100 * scores.pop(-1) < min(scores.values())
+    assert 100 * scores.pop(-1) < THRESHOLD <= min(scores.values())
 
 
 def test_the_voters_alone_teach_english_insults_the_same_way_every_time(spark, rows):
@@ -130,12 +189,14 @@ def test_a_learned_insult_does_not_taint_innocent_words_with_its_stem(spark, mod
 
 def test_terms_are_words_and_stems_once_per_text():
     texts = pa.array(["skipped", "«ÉCOLE»—a_b, école!", "", "…", "B"])[1:]
+    school = ["école", "écol-", "école-", "école+", "écol-+", "école-+"]
     for wanted, expected in [
-        (None, {(0, "école"), (0, "écol-"), (0, "école-"), (0, "a"), (0, "b"), (3, "b")}),
+        (None, {*[(0, term) for term in school], (0, "a"), (0, "b"), (3, "b")}),
         (["x", "b", "écol-", "b"], {(0, "écol-"), (0, "b"), (3, "b")}),
+        (["b+", "écol-+"], {(0, "écol-+")}),
         ([], set()),
     ]:
-        found = Terms.of(texts, wanted)
+        found = Terms.of(texts, None if wanted is None else pa.array(wanted, pa.string()))
         pairs = zip(found.rows, found.vocabulary.take(found.ids).to_pylist())
         assert sorted(pairs) == sorted(expected)
 
@@ -143,6 +204,7 @@ def test_terms_are_words_and_stems_once_per_text():
 def test_a_word_is_in_a_learned_lexicon_only_once():
     terms = ["grubn-", "grubnak", "grub-", "zarkof", "zarko-", "zarkim", "zark"]
     assert without_overlaps(terms) == ["grubn-", "zarkof", "zarkim", "zark"]
+    assert without_overlaps(["grub-+", "grubnak+", "grubnak"]) == ["grub-+", "grubnak"]
 
 
 @pytest.mark.parametrize(
