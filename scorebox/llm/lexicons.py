@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from scorebox.llm.arrays import small_batches
 from scorebox.llm.staging import Stage
 from scorebox.llm.terms import REPEATED, SHORTEST_STEM, Terms, without_overlaps
-from scorebox.llm.voters import Lexicon
+from scorebox.llm.voters import DenseLexicon, Lexicon
 
 FOLDS = 4
 # The fold of the texts without a label. Leaving it out leaves all labelled texts.
@@ -140,5 +140,5 @@ def _lexicons(terms: dict[str, bool | None]) -> tuple[Lexicon, ...]:
         Lexicon("learned, certain", 5.0, certain),
         Lexicon("learned, likely", 2.0, likely),
         Lexicon("learned, several", 2.0, frozenset(terms), at_least=2),
-        Lexicon("learned, many", 2.0, frozenset(terms), at_least=4),
+        DenseLexicon("learned, dense", 2.0, frozenset(terms), at_least=2),
     )

@@ -27,25 +27,26 @@ _ASCII_SEPARATORS_AS_SPACES = bytes(
 
 @dataclass(frozen=True)
 class Terms:
-    """Text ``rows[i]`` has the term ``vocabulary[ids[i]]``. Pairs are distinct and sorted."""
+    """Text ``rows[i]`` has ``vocabulary[ids[i]]`` ``counts[i]`` times. No pair is there twice."""
 
     rows: np.ndarray
     ids: np.ndarray
+    counts: np.ndarray
     vocabulary: pa.Array
 
     @classmethod
     def of(cls, texts: pa.Array, wanted: pa.Array | None = None) -> Terms:
         """Find all terms, or only the wanted ones, which are then the vocabulary."""
         plain = None if wanted is None else pc.utf8_rtrim(wanted, REPEATED)
-        rows, ids, repeats, terms = _occurrences(texts, plain)
+        rows, ids, counts, terms = _occurrences(texts, plain)
+        repeats = counts > 1
         repeated, numbers = np.unique(ids[repeats], return_inverse=True)
         marked = pc.binary_join_element_wise(terms.take(repeated), REPEATED, "")
         rows, ids = np.append(rows, rows[repeats]), np.append(ids, len(terms) + numbers)
-        terms = pa.concat_arrays([terms, marked])
+        counts, terms = np.append(counts, counts[repeats]), pa.concat_arrays([terms, marked])
         if wanted is not None:
             ids, terms = pc.index_in(terms, wanted).fill_null(-1).to_numpy()[ids], wanted
-        pairs = np.sort((rows << 32 | ids)[ids >= 0])
-        return cls(pairs >> 32, pairs & 0xFFFFFFFF, terms)
+        return cls(rows[ids >= 0], ids[ids >= 0], counts[ids >= 0], terms)
 
 
 def without_overlaps(terms: Sequence[str]) -> list[str]:
@@ -67,7 +68,7 @@ def without_overlaps(terms: Sequence[str]) -> list[str]:
 def _occurrences(
     texts: pa.Array, wanted: pa.Array | None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
-    """The distinct (row, id) pairs of words and stems, which of them repeat, and the ids' terms."""
+    """The distinct (row, id) pairs of words and stems, their counts, and the ids' terms."""
     raw = texts.cast(pa.binary()).to_pylist()
     spaced = pa.array([text.translate(_ASCII_SEPARATORS_AS_SPACES) for text in raw])
     pieces = pc.ascii_split_whitespace(spaced.view(pa.string()))
@@ -85,8 +86,8 @@ def _occurrences(
     ids = terms.indices.to_numpy()[np.argsort(piece_of)]
     pairs = np.sort(rows << 32 | ids[ranges(offsets_of(counts)[piece], counts[piece])])
     firsts = run_starts(pairs)
-    repeats = np.diff(firsts, append=len(pairs)) > 1
-    return pairs[firsts] >> 32, pairs[firsts] & 0xFFFFFFFF, repeats, terms.dictionary
+    times = np.diff(firsts, append=len(pairs))
+    return pairs[firsts] >> 32, pairs[firsts] & 0xFFFFFFFF, times, terms.dictionary
 
 
 def _terms_of_pieces(pieces: pa.Array) -> tuple[pa.Array, np.ndarray]:

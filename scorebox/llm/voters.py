@@ -24,10 +24,25 @@ class Lexicon:
 
     def votes(self, texts: pa.Array, found: Terms) -> np.ndarray:
         """Which of the texts, in which these terms were found, get a vote."""
+        worth = pc.add(pc.ends_with(found.vocabulary, REPEATED).cast(pa.int8()), 1).to_numpy()
+        return self._totals(texts, found, worth[found.ids]) >= self.at_least
+
+    def _totals(self, texts: pa.Array, found: Terms, amounts: np.ndarray) -> np.ndarray:
         listed = pc.is_in(found.vocabulary, pa.array(self.terms, pa.string()))
-        worth = pc.add(pc.ends_with(found.vocabulary, REPEATED).cast(pa.int8()), 1)
-        worth = pc.if_else(listed, worth, 0).to_numpy()
-        return np.bincount(found.rows, worth[found.ids], len(texts)) >= self.at_least
+        listed = listed.to_numpy(zero_copy_only=False)[found.ids]
+        return np.bincount(found.rows[listed], amounts[listed], len(texts))
+
+
+@dataclass(frozen=True)
+class DenseLexicon(Lexicon):
+    """Counts all occurrences and wants one per ``bytes_each``, as long texts have stray ones."""
+
+    bytes_each: int = 1000
+
+    def votes(self, texts: pa.Array, found: Terms) -> np.ndarray:
+        """Which of the texts, in which these terms were found, get a vote."""
+        needed = np.maximum(self.at_least, pc.binary_length(texts).to_numpy() / self.bytes_each)
+        return self._totals(texts, found, found.counts) >= needed
 
 
 @dataclass(frozen=True)

@@ -3,6 +3,7 @@
 import random
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -39,12 +40,13 @@ def test_job_returns_what_its_sql_states(spark, sample_folder, job, statement):
 
 
 def test_toxicity_is_accurate_on_the_held_out_labels(spark, sample_folder):
-    labels = jobs.read_table(spark, sample_folder, "labels")
-    judged = jobs.toxicity_scores(spark, sample_folder).join(labels, "doc_id").collect()
+    folder = str(Path(sample_folder).with_name("sf0.1"))
+    labels = jobs.read_table(spark, folder, "labels")
+    judged = jobs.toxicity_scores(spark, folder).join(labels, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in judged)
     outcomes = Counter((row.toxic, row.predicted) for row in judged if row.held_out)
     assert outcomes[0, 1] <= 0.02 * outcomes[0, 0]
-    assert outcomes[1, 1] > outcomes[1, 0]
+    assert outcomes[1, 1] >= 9 * outcomes[1, 0], outcomes
 
 
 @pytest.mark.parametrize("job", [jobs.repeated_passages, jobs.repeated_lines, jobs.token_shards])
@@ -75,7 +77,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     rows += [(n, f"{prose(n, 80)} you stupid idiot") for n in range(100, 110)]
     rows += [(200 + n, mutated(rng, prose(n, 150), n % 2)) for n in range(10)]
     rows += [(n, f"{prose(n, 80)} {mutated(rng, item, 2)}") for n in range(300, 310)]
-    folder = write_folder(spark, tmp_path, rows + odd_rows(1000), [item])
+    long = prose("long", 30_000)
+    rows += [(90, long), (109, f"{long} you stupid idiot"), (209, f"{long} again")]
+    rows += [(309, f"{prose('another', 30_000)} {item}")]
+    odd = odd_rows(1000)
+    folder = write_folder(spark, tmp_path, rows + odd, [item])
 
     docs, results = jobs.read_table(spark, folder, "documents"), []
     columns = docs.columns
@@ -90,7 +96,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     for kept, first in zip(filtered, (100, 200, 300), strict=True):
         left -= set(range(first, first + 10))
         assert {row.doc_id for row in kept if row.doc_id in range(1000)} == left
-    assert set(mixed) <= set(filtered[-1])
+    # Awkward rows are clean, so they only go as later copies, which rows without words are not.
+    texts = [text for _, text in odd]
+    has_words = [bool((text or "").encode().split()) for text in texts]
+    firsts = [row for n, row in enumerate(odd) if texts.index(row[1]) == n or not has_words[n]]
+    for kept, wanted in zip(filtered, (odd, firsts, firsts), strict=True):
+        assert_same_rows([row[:2] for row in kept if row.doc_id not in range(1000)], wanted)
+    assert set(mixed) <= set(filtered[-1]) and 90 in {row.doc_id for row in mixed}
     assert max(Counter(mixed).values()) == 2
 
     tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
@@ -109,5 +121,15 @@ def test_tokens_keep_the_order_of_very_many_files(spark, tmp_path):
     assert [row.doc_id for row in stored.orderBy("start").collect()] == list(range(0, -8, -1))
 
 
+@pytest.mark.parametrize("from_files", [False, True])
+def test_tokens_keep_the_order_of_rows_that_were_sorted_in_memory(spark, tmp_path, from_files):
+    docs = documents(spark, [(n, "text") for n in range(30)])
+    if from_files:
+        docs.write.parquet(str(tmp_path / "docs"))
+        docs = spark.read.parquet(str(tmp_path / "docs"))
+    stored = corpus_pipeline.write_tokens(spark, docs.orderBy(-docs.doc_id), str(tmp_path))
+    assert [row.doc_id for row in stored.orderBy("start").collect()] == list(range(29, -1, -1))
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_folder(spark, tmp_path, []))) == []

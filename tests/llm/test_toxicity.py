@@ -18,7 +18,7 @@ from scorebox.llm.regression import fit_weights
 from scorebox.llm.staging import staged
 from scorebox.llm.terms import Terms, without_overlaps
 from scorebox.llm.toxicity import THRESHOLD, fit_toxicity, without_toxic
-from scorebox.llm.voters import DEFAULT_VOTERS, Lexicon, Panel
+from scorebox.llm.voters import DEFAULT_VOTERS, DenseLexicon, Lexicon, Panel
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import documents, mutated, odd_rows, prose, words
@@ -62,21 +62,24 @@ def plain_terms(text):
     counts = Counter()
     for word in regex.findall(r"[\p{L}\p{N}\p{M}]+", "".join(c.lower()[0] for c in text)):
         counts.update([word, *[f"{word[:size]}-" for size in range(4, min(len(word), 7) + 1)]])
-    return {*counts, *[f"{term}+" for term, count in counts.items() if count > 1]}
+    return {**counts, **{f"{term}+": count for term, count in counts.items() if count > 1}}
 
 
 def plain_vote(voter, text):
+    if isinstance(voter, DenseLexicon):
+        total = sum(count for term, count in plain_terms(text).items() if term in voter.terms)
+        return total >= max(voter.at_least, len(text.encode()) / voter.bytes_each)
     if isinstance(voter, Lexicon):
-        found = plain_terms(text) & voter.terms
+        found = plain_terms(text).keys() & voter.terms
         return len(found) + sum(term.endswith("+") for term in found) >= voter.at_least
     return bool(regex.search(voter.expression, text, regex.ASCII))
 
 
 def test_terms_votes_and_scores_equal_plain_python(spark, rows, model):
     texts = [text or "" for _, text in rows] + ["You are an IDIOT, idiot. Shut up!", "zarkof " * 2]
-    found, terms = Terms.of(pa.array(texts)), [set() for _ in texts]
-    for row, term in zip(found.rows, found.vocabulary.take(found.ids).to_pylist()):
-        terms[row].add(term)
+    found, terms = Terms.of(pa.array(texts)), [{} for _ in texts]
+    for row, term, count in zip(found.rows, found.vocabulary.take(found.ids), found.counts):
+        terms[row][term.as_py()] = count
     assert terms == list(map(plain_terms, texts))
 
     votes = np.array([[plain_vote(voter, text) for voter in model.voters] for text in texts])
