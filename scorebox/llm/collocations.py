@@ -120,11 +120,14 @@ def _judged(counts: DataFrame, mining: Mining) -> DataFrame:
 
 
 def _levels(judged: DataFrame, **ranks: int) -> DataFrame:
-    """Each language's score at the given ranks, or 0 if it has fewer phrases.
+    """Each language's score at the given ranks, rounded down, or 0 if it has fewer phrases.
 
-    The window sees one count per different score, of which there are at most a million and two.
+    Scores are tallied by their first two digits, so the window sees a few hundred rows at most. A
+    level that is a little low only makes the search a little wider.
     """
-    tallies = judged.groupBy("lang", "score").agg(F.count("score").alias("count"))
+    step = F.pow(10, F.greatest(F.length(F.col("score").cast("string")) - 2, F.lit(0))).cast("long")
+    rounded = judged.select("lang", (F.col("score") - F.col("score") % step).alias("score"))
+    tallies = rounded.groupBy("lang", "score").agg(F.count("score").alias("count"))
     reached = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("score")))
     levels = [
         F.max(F.when(F.col("reached") >= rank, F.col("score")).otherwise(0)).alias(name)
