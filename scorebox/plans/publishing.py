@@ -17,6 +17,7 @@ from scorebox.sources.tables import SNAPSHOT_NAMES, read_snapshot, read_table
 from scorebox.warehouse import inventory, publishing
 from scorebox.warehouse.database import Database
 from scorebox.warehouse.seasonal import PUBLISHED_SEASONS, SeasonalPublication
+from scorebox.warehouse.stored_table import StoredTable
 
 _ATTEMPT = """
     SELECT :number AS attempt, :faulty = 0 AS published, BIGINT(:faulty) AS faulty_files,
@@ -34,10 +35,10 @@ class _FailingDatabase(Database):
 
     failing_seasons: Sequence[str] = ()
 
-    def replace_seasons(self, name: str, seasons: Sequence[str], rows: DataFrame) -> None:
-        if name in MATCH_TABLES[1::2] and set(seasons) & set(self.failing_seasons):
+    def replace_seasons(self, name: str, seasons: Sequence[str], draft: StoredTable | None) -> None:
+        if name in MATCH_TABLES[3:] and set(seasons) & set(self.failing_seasons):
             raise _Outage(f"Cannot write {name}.")
-        super().replace_seasons(name, seasons, rows)
+        super().replace_seasons(name, seasons, draft)
 
 
 def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:

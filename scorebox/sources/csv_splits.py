@@ -110,7 +110,9 @@ def _parse(fields: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         with _opened(path) as file:
             # The empty line keeps Arrow from dropping a record's leading U+FEFF.
             records = b"\n" + _bytes_between(file, start, end)
-        whole = arrow_csv.ReadOptions(column_names=fields, block_size=len(records) + 1, use_threads=False)
+        whole = arrow_csv.ReadOptions(
+            column_names=fields, block_size=len(records) + 1, use_threads=False
+        )
         parsing = arrow_csv.ParseOptions(newlines_in_values=True)
         rows = arrow_csv.read_csv(pa.BufferReader(records), whole, parsing, as_text)
         yield from rows[1 if start == 0 else 0 :].to_batches()

@@ -77,14 +77,11 @@ class TableDefinition:
         cls, name: str, columns: Iterable[ColumnDefinition], buckets: int, numbered: bool
     ) -> TableDefinition:
         """An empty table. If ``numbered``, it looks after a first column ``index`` of BIGINT."""
-        stored = tuple(
-            replace(
-                column,
-                stored_as=unique_name("column") if column.name.lower() in _RESERVED else column.name,
-                backfill=None,
-            )
-            for column in columns
-        )
+
+        def in_files(column: ColumnDefinition) -> str:
+            return unique_name("column") if column.name.lower() in _RESERVED else column.name
+
+        stored = tuple(replace(own, stored_as=in_files(own), backfill=None) for own in columns)
         texts = [column.name for column in stored if column.type == "STRING"]
         has_index = [(column.name, column.type) for column in stored[:1]] == [(INDEX, "BIGINT")]
         return cls(
@@ -121,6 +118,10 @@ class TableDefinition:
         needed = {self.division, self.bucket_key} - {_UNDIVIDED, None}
         return needed <= stored and stored != {self.division}
 
+    def is_laid_out_like(self, other: TableDefinition) -> bool:
+        """Whether both are versions of one table with the same columns."""
+        return (self.identity, self.columns) == (other.identity, other.columns)
+
     def seasons(self) -> dict[str | None, list[str]]:
         """The parts of each season."""
         if self.division != SEASON:
@@ -132,8 +133,7 @@ class TableDefinition:
 
     def only(self, parts: Iterable[str]) -> TableDefinition:
         """The table without its other parts."""
-        wanted = set(parts)
-        return replace(self, parts={part: own for part, own in self.parts.items() if part in wanted})
+        return replace(self, parts={part: self.parts[part] for part in parts})
 
     def heading(self) -> str:
         """The column list of a view of the table."""

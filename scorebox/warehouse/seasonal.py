@@ -3,21 +3,23 @@
 import hashlib
 import posixpath
 from datetime import UTC, datetime
+from itertools import starmap
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebox.ingest.dataset import Archive, match_tables
+from scorebox.ingest.dataset import Archive, match_table
 from scorebox.ingest.documents import FILE, parse_documents
 from scorebox.ingest.flatten import MATCH_TABLES
 from scorebox.ingest.validation import StagedFiles
 from scorebox.sources import filesystem, scratch
 from scorebox.warehouse.database import Database
-from scorebox.warehouse.definitions import ColumnDefinition, unique_name
+from scorebox.warehouse.definitions import ColumnDefinition, TableDefinition, unique_name
 from scorebox.warehouse.publishing import quarantine_folder
 
 PUBLISHED_SEASONS = "published_seasons"
-_NOTE = "VALUES (:season, :run, BIGINT(:read), :written) AS note(season, run, read, written)"
+_NOTE = {"season": "STRING", "run": "INT", "read": "BIGINT", "written": "STRING"}
 
 
 class SeasonalPublication:
@@ -37,28 +39,31 @@ class SeasonalPublication:
         self._database, self._people = database, archive.people
         checksums, self._staging = _checksums(archive.files, database)
         self._staged = StagedFiles.by_season(parse_documents(archive.files), self._staging)
-        matches = self._staged.current()
-        self._tables = match_tables(matches)
-        read = matches.join(checksums, list(FILE)).groupBy("season").agg(F.bit_xor("checksum"))
-        self._read = dict(read.collect())
-
-        notes = database.table(PUBLISHED_SEASONS).collect() if PUBLISHED_SEASONS in database else []
-        self._finished = {note.season: (note.read, note.written) for note in notes}
-        shapes = {**self._tables, PUBLISHED_SEASONS: self._note("", 0, 0, "")}
-        with database.transaction() as together:
-            for name in shapes.keys() - set(together.names()):
-                together.create(name, list(map(ColumnDefinition.of, shapes[name].schema)))
+        self._matches = self._staged.current()
+        by_season = self._matches.join(checksums, list(FILE)).groupBy("season")
+        self._read = dict(by_season.agg(F.bit_xor("checksum")).collect())
 
     def pending(self) -> list[str]:
         """The seasons that are still to be published, in text order."""
-        return [own for own in sorted(self._read) if self._finished.get(own) != self._state(own)]
-
-    def publish(self) -> None:
-        """Publish the pending seasons, remove those that the archive lacks, store the register."""
-        run = self._begin_run()
+        database = self._database
+        if not {*MATCH_TABLES, PUBLISHED_SEASONS} <= set(database.names()):
+            return sorted(self._read)
+        notes = database.table(PUBLISHED_SEASONS).collect()
+        finished = {note.season: (note.read, note.written) for note in notes}
+        tables = list(map(database.definition, MATCH_TABLES))
+        return [own for own in sorted(self._read) if finished.get(own) != self._state(own, tables)]
+
+    def publish(self, seasons_at_once: int = 4) -> None:
+        """Publish the pending seasons, remove those that the archive lacks, store the register.
+
+        The files of ``seasons_at_once`` seasons are written together, to keep the cluster busy;
+        that is also the most work that a stop can cost.
+        """
+        run, pending = self._begin_run(), self.pending()
         self._staged.set_aside(quarantine_folder(self._database))
-        for season in self.pending():
-            self._publish_season(season, run)
+        self._create_absent_tables()
+        for start in range(0, len(pending), seasons_at_once):
+            self._publish_seasons(pending[start : start + seasons_at_once], run)
         with self._database.transaction() as together:
             for name in (*MATCH_TABLES, PUBLISHED_SEASONS):
                 gone = together.definition(name).seasons().keys() - self._read.keys()
@@ -73,21 +78,33 @@ class SeasonalPublication:
         filesystem.create_text(spark, f"{folder}/{run}", datetime.now(UTC).isoformat())
         return run
 
-    def _publish_season(self, season: str, run: int) -> None:
-        database = self._database
-        rows = {name: own.where(F.col("season") == season) for name, own in self._tables.items()}
-        database.for_each(rows, lambda name: database.replace_seasons(name, [season], rows[name]))
-        state = self._state(season)
-        database.replace_seasons(PUBLISHED_SEASONS, [season], self._note(season, run, *state))
-        self._finished[season] = state
-
-    def _note(self, season: str, run: int, read: int, written: str) -> DataFrame:
-        values = {"season": season, "run": run, "read": read, "written": written}
-        return self._database.spark.sql(_NOTE, values)
+    def _create_absent_tables(self) -> None:
+        with self._database.transaction() as together:
+            for name in set(MATCH_TABLES).difference(together.names()):
+                columns = match_table(self._matches, name).schema
+                together.create(name, list(map(ColumnDefinition.of, columns)))
+            if PUBLISHED_SEASONS not in together:
+                together.create(PUBLISHED_SEASONS, list(starmap(ColumnDefinition, _NOTE.items())))
+
+    def _publish_seasons(self, seasons: list[str], run: int) -> None:
+        database, drafts = self._database, {}
+        matches = self._matches.where(F.col("season").isin(seasons))
+
+        def write(name: str) -> None:
+            drafts[name] = database.draft(name, match_table(matches, name))
+
+        database.for_each(MATCH_TABLES, write)
+        written = [drafts[name].definition for name in MATCH_TABLES]
+        notes = [dict(zip(_NOTE, (own, run, *self._state(own, written)))) for own in seasons]
+        rows = database.spark.createDataFrame(pa.Table.from_pylist(notes))
+        typed = rows.select(*[F.col(name).cast(kind) for name, kind in _NOTE.items()])
+        drafts[PUBLISHED_SEASONS] = database.draft(PUBLISHED_SEASONS, typed)
+        for season in seasons:
+            for name in (*MATCH_TABLES, PUBLISHED_SEASONS):
+                database.replace_seasons(name, [season], drafts[name])
 
-    def _state(self, season: str) -> tuple[int, str]:
+    def _state(self, season: str, tables: list[TableDefinition]) -> tuple[int, str]:
         """Every write has a new folder, so the definitions tell whether a season has changed."""
-        tables = map(self._database.definition, MATCH_TABLES)
         parts = [sorted(own.only(own.seasons().get(season, ())).parts.items()) for own in tables]
         return self._read[season], hashlib.sha256(repr(parts).encode()).hexdigest()
 

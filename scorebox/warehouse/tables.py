@@ -5,7 +5,7 @@ from __future__ import annotations
 import posixpath
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -177,16 +177,23 @@ class Tables(ABC):
         old, columns = self.definitions().get(name), map(ColumnDefinition.of, rows.schema)
         self._define(name, old, self._filled(name, columns, rows, numbered))
 
+    def draft(self, name: str, rows: DataFrame) -> StoredTable:
+        """Write rows as a table's, without making them part of it yet."""
+        table = self._stored(name)
+        return table.written(_fitted(name, table, rows))
+
     def replace_seasons(
-        self, name: str, seasons: Iterable[str | None], rows: DataFrame | None
+        self, name: str, seasons: Collection[str | None], draft: StoredTable | None
     ) -> None:
-        """Make the rows, or none, the whole content of some seasons of a table."""
-        table, seasons = self._stored(name), set(seasons)
-        new = None if rows is None else table.written(_fitted(name, table, rows))
-        if new and not seasons >= new.definition.seasons().keys():
-            self.discard(Edit.of({}, {name: new.definition}))
-            raise ValueError("A row falls outside the seasons that are being replaced.")
-        self._define(name, table.definition, table.replacing_parts(table.in_seasons(seasons), new))
+        """Give some seasons of a table the rows that a :meth:`draft` has for them, or none.
+
+        No row is read or written, so one draft of several seasons can be put in force bit by bit.
+        """
+        table = self._stored(name)
+        if draft and not draft.definition.is_laid_out_like(table.definition):
+            raise ConflictingEdit(f"Table {name} has been redefined since the draft was written.")
+        old, new = table.in_seasons(seasons), draft and draft.in_seasons(seasons)
+        self._define(name, table.definition, table.replacing_parts(old, new))
 
     def insert(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
         """Add rows without reading or rewriting any, and return them as they are stored.
