@@ -24,7 +24,14 @@ _SETTINGS = {
 }
 _LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
-    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+    # Memory that is touched for the first time is dear, so the same is used again and again.
+    "spark.driver.extraJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+        " -Xms3g -Xmn1g -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+    ),
+    "spark.buffer.pageSize": "2m",
+    # Even a small table has a file for every bucket of every season, so several tasks write it.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
