@@ -30,7 +30,7 @@ _UP_TO_OPEN_QUOTE = re.compile(rb'(?:[^"]++|' + _QUOTE + rb")*+")
 _REST_OF_FIELD = re.compile(_REST_OF_QUOTED)
 _REST_OF_RECORD = re.compile(rb'(?:[^"\n]++|' + _QUOTE + rb")*+\n")
 _LOOK_AHEAD_BYTES = 1 << 14
-_SURVEY = """
+_BLOCK_FACTS = """
     path STRING, size BIGINT, block BIGINT, start BIGINT, start_if_quoted BIGINT,
     ends_quoted BOOLEAN, ends_quoted_if_quoted BOOLEAN
 """
@@ -54,13 +54,13 @@ def read_in_splits(
     count = sum(size // block_bytes + 1 for size in sizes.values())
     blocks = files.withColumn("block", F.expr(f"explode(sequence(0, size DIV {block_bytes:d}))"))
     blocks = blocks.repartition(count)
-    splits = saved(_splits(blocks.mapInArrow(partial(_survey, block_bytes), _SURVEY)))
+    splits = saved(_splits(blocks.mapInArrow(partial(_inspect, block_bytes), _BLOCK_FACTS)))
     fields = [f"field_{place}" for place in range(len(columns))]
     schema = ", ".join(f"{field} STRING" for field in fields)
     return splits.repartition(count).mapInArrow(partial(_parse, fields), schema).toDF(*columns)
 
 
-def _splits(surveyed: DataFrame) -> DataFrame:
+def _splits(inspected: DataFrame) -> DataFrame:
     """(path, start, end) from record start to record start. The windows see one row per block.
 
     A block with an odd number of quotes flips the state. One that ends alike however it begins,
@@ -68,7 +68,7 @@ def _splits(surveyed: DataFrame) -> DataFrame:
     """
     in_file = Window.partitionBy("path").orderBy("block")
     ends_quoted, if_quoted = F.col("ends_quoted"), F.col("ends_quoted_if_quoted")
-    flipped = surveyed.withColumn("flips", F.count_if(ends_quoted > if_quoted).over(in_file))
+    flipped = inspected.withColumn("flips", F.count_if(ends_quoted > if_quoted).over(in_file))
     afresh = F.when(ends_quoted == if_quoted, ends_quoted.cast("int") + F.col("flips"))
     last_set = F.coalesce(F.last(afresh, ignorenulls=True).over(in_file), F.lit(0))
     states = flipped.withColumn("quoted", (last_set + F.col("flips")) % 2 == 1)
@@ -84,7 +84,7 @@ def _splits(surveyed: DataFrame) -> DataFrame:
     return starts.select("path", "start", end.alias("end"))
 
 
-def _survey(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _inspect(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A block has the lines that start in its bytes."""
     for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
         path, size, number = block.to_pylist()[0].values()

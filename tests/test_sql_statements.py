@@ -5,8 +5,9 @@ import sqlite3
 import pytest
 from pyspark.sql import functions as F
 
+from scorebox.plans.editing import run_sql_script
 from scorebox.warehouse.database import run_statements
-from tests.building import frame
+from tests.building import frame, write_data_folder
 from tests.comparing import assert_same_rows, rows_of
 from tests.storing import COLUMNS, FAILING, ROWS, data_files, reopened
 
@@ -152,3 +153,10 @@ def test_temporary_views_stay_the_session_s_own(scores):
     scores.sql("DELETE FROM scores WHERE name IN (SELECT name FROM briefly)")
     scores.sql("DROP VIEW briefly")
     assert scores.names() == ["scores"] and scores.table("scores").count() == len(ROWS) - 2
+
+
+@pytest.mark.parametrize("balls", [0, 2])
+def test_the_script_s_last_insert_fails_whatever_the_balls_are(spark, tmp_path, balls):
+    folder = write_data_folder(tmp_path, {"db_delivery": [{"number": n} for n in range(balls)]})
+    counts = run_sql_script(spark, folder).where("object_name = 'delivery'")
+    assert rows_of(counts.select("row_count")) == [(balls,)]
