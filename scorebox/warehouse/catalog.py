@@ -87,6 +87,8 @@ class Catalog:
 
     def checked(self, columns: Sequence[ColumnDefinition]) -> list[ColumnDefinition]:
         """Let Spark check the columns, and work out what new ones are in the rows stored so far."""
+        if not columns:
+            raise ValueError("A table needs at least one column.")
         with self.stand_in(columns) as name:
             fixed = [own.metadata.get("EXISTS_DEFAULT") for own in self.spark.table(name).schema]
         return [
