@@ -11,22 +11,24 @@ import itertools
 import json
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from scorebox.llm import arrays
 from scorebox.llm.byte_level import SYMBOL_OF_BYTE, Splitter, cut_at, read_definition
 from scorebox.llm.documents import unicode_text
 from scorebox.llm.encoding import Lists, WordMemory
 
+_BatchMap = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 _PACKED_ID = np.dtype("<u4")
 _BYTE_OF_SYMBOL = {symbol: byte for byte, symbol in SYMBOL_OF_BYTE.items()}
 # The vocabulary has another symbol for a space, so no token can match across this.
@@ -48,9 +50,39 @@ def encode(docs: DataFrame, tokenizer_path: str, packed: bool = False) -> DataFr
     null or repeated id are encoded like any other, and an empty table gives no rows. A very long
     text is encoded whole by one task, which needs some tens of times its size. Nothing is shuffled.
     """
-    encoder = arrays.once_per_worker(
-        docs.sparkSession, read_definition(tokenizer_path), BacktrackingEncoder
-    )
+    encoded = _encoding(docs.sparkSession, read_definition(tokenizer_path), packed)
+    return _texts(docs).mapInArrow(encoded, _encoded_columns(packed))
+
+
+def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Add, or replace, the ``text`` of each row's ``ids``, in either form of :func:`encode`.
+
+    Special tokens are written out. Null ids give an empty text, an id that is null or unknown is
+    skipped, and bytes that are not UTF-8 become U+FFFD. An empty table gives no rows.
+    """
+    rows = rows.drop("text")
+    columns = StructType([*rows.schema, StructField("text", StringType())])
+    return rows.mapInArrow(_decoding(rows.sparkSession, read_definition(tokenizer_path)), columns)
+
+
+def round_trip(docs: DataFrame, tokenizer_path: str, packed: bool = False) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one Python worker per task instead of two."""
+    spark, definition = docs.sparkSession, read_definition(tokenizer_path)
+    encoded, decoded = _encoding(spark, definition, packed), _decoding(spark, definition)
+    columns = f"{_encoded_columns(packed)}, text string"
+    return _texts(docs).mapInArrow(lambda batches: decoded(encoded(batches)), columns)
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), unicode_text().alias("text"))
+
+
+def _encoded_columns(packed: bool) -> str:
+    return f"doc_id long, n_tokens long, ids {'binary' if packed else 'array<int>'}"
+
+
+def _encoding(spark: SparkSession, definition: str, packed: bool) -> _BatchMap:
+    encoder = arrays.once_per_worker(spark, definition, BacktrackingEncoder)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.small_batches(batches, _TEXT_BYTES_AT_ONCE):
@@ -62,30 +94,22 @@ def encode(docs: DataFrame, tokenizer_path: str, packed: bool = False) -> DataFr
                 column = arrays.listed(ids, offsets)
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": lengths, "ids": column})
 
-    texts = docs.select(F.col("doc_id").cast("long"), unicode_text().alias("text"))
-    ids_type = "binary" if packed else "array<int>"
-    return texts.mapInArrow(encoded, f"doc_id long, n_tokens long, ids {ids_type}")
-
+    return encoded
 
-def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Add, or replace, the ``text`` of each row's ``ids``, in either form of :func:`encode`.
 
-    Special tokens are written out. Null ids give an empty text, an id that is null or unknown is
-    skipped, and bytes that are not UTF-8 become U+FFFD. An empty table gives no rows.
-    """
-    table = arrays.once_per_worker(rows.sparkSession, read_definition(tokenizer_path), OffsetTable)
-    packed = rows.schema["ids"].dataType == BinaryType()
+def _decoding(spark: SparkSession, definition: str) -> _BatchMap:
+    table = arrays.once_per_worker(spark, definition, OffsetTable)
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, lengths = _packed_ids(batch["ids"]) if packed else _listed_ids(batch["ids"])
+            is_packed = batch["ids"].type == pa.binary()
+            ids, lengths = _packed_ids(batch["ids"]) if is_packed else _listed_ids(batch["ids"])
             offsets = arrays.offsets_of(lengths)
             for some in arrays.portions(lengths, _IDS_AT_ONCE):
                 texts = table().decode(ids[offsets[some.start] : offsets[some.stop]], lengths[some])
                 yield batch[some].append_column("text", pa.array(texts, pa.string()))
 
-    rows = rows.drop("text")
-    return rows.mapInArrow(decoded, StructType([*rows.schema, StructField("text", StringType())]))
+    return decoded
 
 
 def _packed_ids(column: pa.Array) -> Lists:
