@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebox.llm.phrase_counts import Counting, WordBlocks, words_in
-from scorebox.llm.staging import staged, temporary_stages
+from scorebox.llm.staging import Stage, broadcast_if_small, staged, temporary_stages
 
 _PHRASE = ["lang", "phrase"]
 _SCALE = 2_000_000
@@ -66,11 +66,13 @@ def collocations(
             judged = stage(_judged(counts, mining))
             # The depth doubles whenever growing the frontier to full length was not enough.
             depth = mining.top * 2 ** (1 + round_number // max(1, mining.most_words - 2))
-            frontier = stage(_frontier(judged, grown, mining, depth))
+            levels = broadcast_if_small(stage(_levels(judged, needed=mining.top, ahead=depth)))
+            judged = judged.join(levels, "lang")
+            frontier = stage(_frontier(judged, grown, mining, stage))
             if frontier.isEmpty():
                 break
             grown = grown.union(frontier)
-        best = _ranked(judged.where("score IS NOT NULL"), mining.top).join(corpus.languages, "lang")
+        best = _ranked(judged.where("score >= needed"), mining.top).join(corpus.languages, "lang")
         return staged(best.select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
 
 
@@ -136,17 +138,17 @@ def _levels(judged: DataFrame, **ranks: int) -> DataFrame:
     return tallies.withColumn("reached", reached).groupBy("lang").agg(*levels)
 
 
-def _frontier(judged: DataFrame, grown: DataFrame, mining: Mining, depth: int) -> DataFrame:
+def _frontier(judged: DataFrame, grown: DataFrame, mining: Mining, stage: Stage) -> DataFrame:
     """The phrases to grow next, of the languages that are not settled.
 
-    Absorption lowers the last score to report, and a pass is dear, so this looks ahead to the
-    score at rank ``depth``. A phrase's endings are grown with it, to count its extensions' parts.
+    Absorption lowers the last score to report, and a pass is dear, so this grows down to the level
+    ``ahead``. A phrase's endings are grown with it, to count the parts of its extensions.
     """
     size = words_in("phrase")
-    levels = _levels(judged, needed=mining.top, ahead=depth)
-    promising = judged.where(size < mining.most_words).join(levels, "lang").where("bound >= ahead")
+    promising = judged.where(size < mining.most_words).where("bound >= ahead")
     promising = promising.join(grown, _PHRASE, "left_anti")
     unsettled = promising.where("bound >= needed").select("lang").distinct()
+    unsettled = broadcast_if_small(stage(unsettled))
     endings = F.transform(
         F.sequence(F.lit(1), size - 1),
         lambda first: F.array_join(F.slice(F.split("phrase", " "), first, size), " "),
@@ -155,10 +157,9 @@ def _frontier(judged: DataFrame, grown: DataFrame, mining: Mining, depth: int) -
     return chosen.distinct().join(grown, _PHRASE, "left_anti")
 
 
-def _ranked(scored: DataFrame, top: int) -> DataFrame:
+def _ranked(best: DataFrame, top: int) -> DataFrame:
     """Any number of phrases can tie, so slices of a language choose their best first."""
-    slices = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    best = scored.join(_levels(scored, needed=top), "lang").where("score >= needed")
+    slices = int(best.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     for group in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(slices))], ["lang"]):
         order = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase")
         best = best.withColumn("rank", F.row_number().over(order).cast("long"))
