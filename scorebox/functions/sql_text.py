@@ -1,5 +1,8 @@
 """Names and values as they are written in Spark SQL."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 
 def quoted(name: str) -> str:
     """A name as an identifier, whatever characters it has."""
@@ -9,3 +12,8 @@ def quoted(name: str) -> str:
 def literal(text: str) -> str:
     """A text as a string literal. Spark would take ``${...}`` for a variable even there."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
+def expression(value: Column | str) -> Column:
+    """A column, which may be given as SQL text."""
+    return F.expr(value) if isinstance(value, str) else value

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -55,6 +56,20 @@ def declaration(name: str, data_type: str, default: str | None = None) -> str:
     return f"{quoted(name)} {data_type}" + (f" DEFAULT {default}" if default else "")
 
 
+@dataclass(frozen=True)
+class SummaryDefinition:
+    """What a table of totals sums up, and as of which version of the database.
+
+    ``digest`` stands for the table's own columns and files when the totals were last right.
+    """
+
+    source: str
+    keys: list[str]
+    sums: dict[str, str]
+    version: int
+    digest: str = ""
+
+
 @dataclass(frozen=True)
 class TableDefinition:
     """One version of a table: its columns, its layout and the files that hold its rows.
@@ -71,6 +86,7 @@ class TableDefinition:
     buckets: int
     next_index: int | None = None
     parts: dict[str, list[str]] = field(default_factory=dict)
+    summary: SummaryDefinition | None = None
 
     @classmethod
     def new(
@@ -100,6 +116,10 @@ class TableDefinition:
                 return column
         raise ValueError(f"The table has no column {name}.")
 
+    def settable_columns(self) -> list[ColumnDefinition]:
+        """All columns but an index that the table looks after itself."""
+        return [own for own in self.columns if own.name != INDEX or self.next_index is None]
+
     def name_of(self, stored_as: str | None) -> str | None:
         """What a column of the files is called now, if the table still has it."""
         return next((own.name for own in self.columns if own.stored_as == stored_as), None)
@@ -175,6 +195,8 @@ def from_json(stored: dict[str, Any]) -> Definitions:
     def definition(columns: list, **rest: Any) -> Definition:
         if "query" in rest:
             return ViewDefinition(columns=tuple(columns), **rest)
+        if rest.get("summary"):
+            rest["summary"] = SummaryDefinition(**rest["summary"])
         return TableDefinition(columns=tuple(ColumnDefinition(**own) for own in columns), **rest)
 
     return {name: definition(**own) for name, own in stored.items()}
@@ -187,9 +209,22 @@ def tables_in(definitions: Definitions) -> dict[str, TableDefinition]:
 
 def superseded(old: Definitions, new: Definitions) -> set[str]:
     """The parts and files that hold rows of the old tables, but none of the new."""
-    before, after = (
-        {part: files for table in tables_in(own).values() for part, files in table.parts.items()}
-        for own in (old, new)
-    )
+    before, after = _retired_files(old), _retired_files(new)
     kept = before.keys() & after.keys()
-    return (before.keys() - kept).union(*[set(after[part]) - set(before[part]) for part in kept])
+    return (before.keys() - kept).union(*[after[part] - before[part] for part in kept])
+
+
+def in_use(paths: Iterable[str], definitions: Definitions) -> set[str]:
+    """Those of some parts and files that hold rows of the tables."""
+    retired = _retired_files(definitions)
+
+    def is_used_file(path: str) -> bool:
+        part = posixpath.dirname(path)
+        return part in retired and path not in retired[part]
+
+    return {path for path in paths if path in retired or is_used_file(path)}
+
+
+def _retired_files(definitions: Definitions) -> dict[str, set[str]]:
+    tables = tables_in(definitions).values()
+    return {part: set(files) for table in tables for part, files in table.parts.items()}

@@ -82,10 +82,18 @@ class Statement:
 
     @property
     def alias(self) -> str | None:
-        """The other name that an UPDATE or DELETE gives its table."""
+        """The other name that an UPDATE, DELETE or MERGE gives its table."""
         node = self._target_node()
         return node.alias() if node and node.nodeName() == "SubqueryAlias" else None
 
+    @property
+    def source_name(self) -> str | None:
+        """The name by which a MERGE knows its source, if it has one."""
+        node = _named(self.spark, self.plan.sourceTable())
+        if node.nodeName() == "UnresolvedRelation":
+            return node.multipartIdentifier().last()
+        return node.alias() if node.nodeName() == "SubqueryAlias" else None
+
     def column(self, expression: JavaObject) -> Column:
         """One of its expressions."""
         return Column(self._sql.classic.ExpressionUtils.column(expression))
@@ -136,6 +144,19 @@ class Statement:
         return self._sql.catalyst.analysis.UnresolvedRelation(parts, no_options, False)
 
 
+def equated_columns(condition: JavaObject, first: str, second: str) -> dict[str, str]:
+    """The columns of one table that a condition plainly requires to equal one of another."""
+    kind, sides = condition.nodeName(), listed(condition.children())
+    if kind == "And":
+        return equated_columns(sides[0], first, second) | equated_columns(sides[1], first, second)
+    names = [listed(own.nameParts()) for own in sides if own.nodeName() == "UnresolvedAttribute"]
+    by_table = {parts[0].lower(): parts[1] for parts in names if len(parts) == 2}
+    is_across = len(by_table) == 2 and by_table.keys() == {first.lower(), second.lower()}
+    if kind in ("EqualTo", "EqualNullSafe") and is_across:
+        return {by_table[first.lower()]: by_table[second.lower()]}
+    return {}
+
+
 def column_definition(name: str, parsed: JavaObject, default: JavaObject) -> ColumnDefinition:
     """A column as CREATE TABLE or ADD COLUMNS states it."""
     return ColumnDefinition(

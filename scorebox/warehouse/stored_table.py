@@ -8,21 +8,21 @@ Until the database records that definition, nobody sees any of it.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebox.functions.sql_text import literal, quoted
+from scorebox.functions.sql_text import expression, literal, quoted
 from scorebox.keys import INDEX
 from scorebox.sources import filesystem, scratch
 from scorebox.sources.season_folders import SEASON, as_folder
 from scorebox.warehouse.catalog import FILE_PATH, Catalog, is_among
 from scorebox.warehouse.definitions import TableDefinition, unique_name
 
-# The column of located rows that says which file each is in.
-FILE = "_stored_in_file"
+# The columns of located rows that say which file each is in, and which of its rows it is.
+FILE, _ROW = LOCATION = ("_stored_in_file", "_stored_in_row")
 _BUCKET = "_stored_in_bucket"
 # Spark ends the name of a bucket's file with the bucket's number.
 _BUCKET_OF_FILE = "substring_index(substring_index(_metadata.file_name, '.', 1), '_', -1)"
@@ -40,9 +40,9 @@ class StoredTable:
         return self.catalog.spark.sql(self.catalog.query(self.definition))
 
     def located(self, *conditions: str) -> DataFrame:
-        """The rows of the files that meet the conditions, each with its :data:`FILE`."""
-        extra = f"{FILE_PATH} AS {FILE}"
-        return self.catalog.spark.sql(self.catalog.query(self.definition, conditions, [extra]))
+        """The rows of the files that meet the conditions, each with its :data:`LOCATION`."""
+        extra = [f"{FILE_PATH} AS {FILE}", f"_metadata.row_index AS {_ROW}"]
+        return self.catalog.spark.sql(self.catalog.query(self.definition, conditions, extra))
 
     def located_near(self, keys: DataFrame) -> DataFrame:
         """The :meth:`located` rows of the seasons and buckets that the keys belong in.
@@ -70,10 +70,29 @@ class StoredTable:
         parts = self.definition.seasons()
         return self._only(part for season in seasons for part in parts.get(season, ()))
 
+    def located_in(self, files: Collection[str]) -> DataFrame:
+        """The :meth:`located` rows of some files. No other is opened."""
+        return self._only(map(posixpath.dirname, files)).located(is_among(FILE_PATH, files))
+
     def rows_in(self, files: Collection[str]) -> DataFrame:
-        """The rows of some files. No other is opened."""
-        holding = self._only(map(posixpath.dirname, files))
-        return holding.located(is_among(FILE_PATH, files)).drop(FILE)
+        """The rows of some files."""
+        return self.located_in(files).drop(*LOCATION)
+
+    def rows_outside(self, other: StoredTable) -> DataFrame:
+        """The rows of the files that another version lacks. No other is opened."""
+        own, theirs = self.definition.parts, other.definition.parts
+        files = [file for part in own for file in set(theirs.get(part, ())) - set(own[part])]
+        return self._only(own.keys() - theirs.keys()).rows().union(self.rows_in(files))
+
+    def assigned(self, values: Mapping[str, Column | str]) -> dict[str, Column]:
+        """Values for some columns, cast to their types and under their names as declared."""
+        schema, typed = self.rows().schema, {}
+        for name, value in values.items():
+            column = self.definition.column(name)
+            if column not in self.definition.settable_columns():
+                raise ValueError("The table numbers its rows itself.")
+            typed[column.name] = expression(value).cast(schema[column.name].dataType)
+        return typed
 
     def written(self, rows: DataFrame) -> StoredTable:
         """A table like this one that holds just these rows, in a new folder."""

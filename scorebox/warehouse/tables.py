@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebox.functions.sql_text import quoted
+from scorebox.functions.sql_text import expression, quoted
 from scorebox.keys import INDEX
 from scorebox.operators.numbering import numbered
 from scorebox.operators.parallel import for_each_concurrently
@@ -29,7 +29,8 @@ from scorebox.warehouse.definitions import (
     superseded,
     tables_in,
 )
-from scorebox.warehouse.stored_table import FILE, StoredTable, rows_per_file
+from scorebox.warehouse.merging import Merge, MergeCounts, merged
+from scorebox.warehouse.stored_table import LOCATION, StoredTable, rows_per_file
 
 Change = Callable[[DataFrame], DataFrame]
 # What some names stand for, with None for one that is free.
@@ -152,7 +153,7 @@ class Tables(ABC):
 
         Only the seasons and buckets that the keys belong in are read.
         """
-        return _matching(self._stored(name), keys).drop(FILE)
+        return _matching(self._stored(name), keys).drop(*LOCATION)
 
     def broken_views(self) -> dict[str, AnalysisException]:
         """The views that no longer resolve, and why."""
@@ -221,13 +222,10 @@ class Tables(ABC):
         this one by ``alias`` or its name. Only the files with such a row are rewritten.
         """
         table = self._stored(name)
-        schema, updated = table.rows().schema, {}
-        for target, value in assignments.items():
-            column = table.definition.column(target).name
-            if column == INDEX and table.definition.next_index is not None:
-                raise ValueError(f"Table {name} numbers its rows itself.")
-            new = _expression(value).cast(schema[column].dataType)
-            updated[column] = F.when(F.col(_SELECTED), new).otherwise(F.col(quoted(column)))
+        updated = {
+            column: F.when(F.col(_SELECTED), new).otherwise(F.col(quoted(column)))
+            for column, new in table.assigned(assignments).items()
+        }
         return self._edit_where(name, table, condition, alias, lambda own: own.withColumns(updated))
 
     def delete(self, name: str, condition: Column | str, alias: str | None = None) -> int:
@@ -235,6 +233,17 @@ class Tables(ABC):
         table, stays = self._stored(name), ~F.col(_SELECTED)
         return self._edit_where(name, table, condition, alias, lambda rows: rows.where(stays))
 
+    def merge(self, name: str, source: DataFrame, how: Merge) -> MergeCounts:
+        """Update, delete and insert rows in one edit, by how they match those of a source.
+
+        A stored row may match several source rows only if at most one changes it or all that do
+        delete it. Only the files with a changed row are rewritten.
+        """
+        table = self._stored(name)
+        definition, counts = merged(table, source, how, self.as_current)
+        self._define(name, table.definition, definition)
+        return counts
+
     def truncate(self, name: str) -> None:
         """Remove all rows of a table, keeping its columns."""
         table = self._stored(name)
@@ -338,7 +347,7 @@ class Tables(ABC):
         alias: str | None,
         change: Change,
     ) -> int:
-        condition = _expression(condition).cast("boolean")
+        condition = expression(condition).cast("boolean")
         with self.as_current():
             selected = table.located().alias(alias or name).where(condition)
         files = rows_per_file(selected)
@@ -386,10 +395,6 @@ def checked_name(name: str) -> str:
     return name
 
 
-def _expression(value: Column | str) -> Column:
-    return F.expr(value) if isinstance(value, str) else value
-
-
 def _matching(table: StoredTable, keys: DataFrame) -> DataFrame:
     return join_on(table.located_near(keys), keys, keys.columns, "left_semi")
 
