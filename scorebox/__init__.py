@@ -10,12 +10,14 @@ from scorebox.session import local_session
 from scorebox.warehouse.database import Database
 from scorebox.warehouse.publishing import publish
 from scorebox.warehouse.tables import ConflictingEdit
+from scorebox.warehouse.versions import ExpiredVersion
 
 __all__ = [
     "Archive",
     "ConflictingEdit",
     "Database",
     "Dataset",
+    "ExpiredVersion",
     "InvalidMatchFiles",
     "local_session",
     "publish",

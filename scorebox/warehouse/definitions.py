@@ -226,5 +226,9 @@ def in_use(paths: Iterable[str], definitions: Definitions) -> set[str]:
 
 
 def _retired_files(definitions: Definitions) -> dict[str, set[str]]:
-    tables = tables_in(definitions).values()
-    return {part: set(files) for table in tables for part, files in table.parts.items()}
+    """A table restored under its old name shares parts with the renamed one."""
+    retired = {}
+    for table in tables_in(definitions).values():
+        for part, files in table.parts.items():
+            retired[part] = set(files).intersection(retired.get(part, files))
+    return retired

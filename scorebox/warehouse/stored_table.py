@@ -19,7 +19,7 @@ from scorebox.keys import INDEX
 from scorebox.sources import filesystem, scratch
 from scorebox.sources.season_folders import SEASON, as_folder
 from scorebox.warehouse.catalog import FILE_PATH, Catalog, is_among
-from scorebox.warehouse.definitions import TableDefinition, unique_name
+from scorebox.warehouse.definitions import TableDefinition, folder_value, unique_name
 
 # The columns of located rows that say which file each is in, and which of its rows it is.
 FILE, _ROW = LOCATION = ("_stored_in_file", "_stored_in_row")
@@ -84,6 +84,15 @@ class StoredTable:
         files = [file for part in own for file in set(theirs.get(part, ())) - set(own[part])]
         return self._only(own.keys() - theirs.keys()).rows().union(self.rows_in(files))
 
+    def small_files(self, smaller_than: int) -> list[str]:
+        """The files below a size in bytes that share their season and bucket with another such."""
+        by_place = {}
+        for file in rows_per_file(self.located(f"_metadata.file_size < {smaller_than:d}")):
+            part, name = posixpath.split(file)
+            bucket = self.definition.bucket_key and name.partition(".")[0].rpartition("_")[2]
+            by_place.setdefault((folder_value(part), bucket), []).append(file)
+        return [file for files in by_place.values() if len(files) > 1 for file in files]
+
     def assigned(self, values: Mapping[str, Column | str]) -> dict[str, Column]:
         """Values for some columns, cast to their types and under their names as declared."""
         schema, typed = self.rows().schema, {}

@@ -37,6 +37,7 @@ Change = Callable[[DataFrame], DataFrame]
 Meanings = Mapping[str, Definition | None]
 
 _SELECTED = "_selected_for_edit"
+_SMALL_FILE_BYTES = 8 << 20
 
 
 class ConflictingEdit(RuntimeError):
@@ -284,6 +285,17 @@ class Tables(ABC):
         new = table.written(change(table.rows()))
         self._define(name, table.definition, table.replacing_parts(table, new))
 
+    def combine_small_files(self, name: str, smaller_than: int = _SMALL_FILE_BYTES) -> int:
+        """Combine the small files that inserts leave in a bucket, and return how many there were.
+
+        The rows stay as they are, and no larger file is opened.
+        """
+        table = self._stored(name)
+        if files := table.small_files(smaller_than):
+            new = table.written(table.rows_in(files))
+            self._define(name, table.definition, table.replacing_files(files, new))
+        return len(files)
+
     def create(self, name: str, columns: Sequence[ColumnDefinition]) -> None:
         """Create an empty table."""
         self.require_free(name)
