@@ -14,6 +14,8 @@ from scorebox.sources.match_folder import read_match_folder
 from scorebox.warehouse import publishing
 from scorebox.warehouse.database import Database
 from scorebox.warehouse.seasonal import SeasonalPublication
+from scorebox.warehouse.summaries import refresh_summaries
+from scorebox.warehouse.versions import ExpiredVersion
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -25,7 +27,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     try:
         result = arguments.action(command_line_session(), arguments)
-    except InvalidMatchFiles as refusal:
+    except (InvalidMatchFiles, ExpiredVersion) as refusal:
         raise SystemExit(str(refusal)) from refusal
     if result is not None and arguments.output:
         result.write.parquet(arguments.output)
@@ -65,8 +67,27 @@ def _sql(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
         return [together.sql(statement, parameters) for statement in arguments.statements][-1]
 
 
+def _history(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    for commit in Database.open(spark, arguments.database).history():
+        print(commit.version, commit.committed_at or "", ", ".join(commit.changed), sep="\t")
+
+
+def _changes(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    database = Database.open(spark, arguments.database)
+    return database.changes(arguments.table, arguments.since, arguments.until)
+
+
+def _restore(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    Database.open(spark, arguments.database).restore(arguments.version, *arguments.tables)
+
+
+def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    for name, outcome in refresh_summaries(Database.open(spark, arguments.database)).items():
+        print(f"{name}: {outcome}")
+
+
 def _superseded(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    for path in Database.open(spark, arguments.database).superseded():
+    for path in Database.open(spark, arguments.database).superseded(arguments.keep_from):
         print(path)
 
 
@@ -102,7 +123,17 @@ def _parser() -> argparse.ArgumentParser:
     sql = command("sql", _sql, "run SQL statements as one transaction", database, showing)
     sql.add_argument("statements", nargs="+", help="Spark SQL, with :name for each parameter")
     sql.add_argument("--parameter", action="append", default=[], metavar="NAME=TEXT")
-    command("superseded", _superseded, "list the data that no table uses any more", database)
+    command("history", _history, "list the versions and what each changed", database)
+    changes = command("changes", _changes, "list the rows gained and lost", database, showing)
+    changes.add_argument("table", help="the table to compare")
+    changes.add_argument("since", type=int, help="the earlier version")
+    changes.add_argument("--until", type=int, help="the later version, by default the present")
+    restore = command("restore", _restore, "go back to an earlier version", database)
+    restore.add_argument("version", type=int, help="a version that 'history' lists")
+    restore.add_argument("tables", nargs="*", help="the tables to restore, by default all")
+    command("refresh", _refresh, "bring the summary tables up to date", database)
+    unused = command("superseded", _superseded, "list the data that no table uses now", database)
+    unused.add_argument("--keep-from", type=int, help="leave out what versions from this on need")
     run = command("run", _run, "run a job over a folder of Parquet tables", showing)
     run.add_argument("job", choices=jobs(), metavar="job", help="a name that 'jobs' lists")
     run.add_argument("data_dir", help="the folder of Parquet tables")

@@ -15,11 +15,15 @@ from scorebox.plans import (
     quality,
     records,
     tracing,
+    versioning,
 )
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (loading, publishing, editing, quality, matches, records, modelling, live, tracing)
+_MODULES = (
+    *(loading, publishing, editing, versioning, quality),
+    *(matches, records, modelling, live, tracing),
+)
 
 
 def jobs() -> dict[str, Job]:

@@ -94,6 +94,23 @@ _TIDYING = (
              AND w.team_batting = d.team_batting AND w.over = d.over AND w.number = d.number)""",
 )
 
+_MERGING_FIXES = """
+    MERGE INTO delivery d
+    USING (SELECT *, concat(season, ' ', coalesce(match_number, 'None')) AS match_id
+           FROM (SELECT *, row_number() OVER (
+                     PARTITION BY season, match_number, team_batting, over, number
+                     ORDER BY fixed_at DESC, fix_id DESC) AS age
+                 FROM delivery_fixes)
+           WHERE age = 1) f
+    ON d.season = f.season AND d.match_number <=> f.match_number
+       AND d.team_batting = f.team_batting AND d.over = f.over AND d.number = f.number
+    WHEN MATCHED AND f.deleted THEN DELETE
+    WHEN MATCHED THEN UPDATE SET
+        batter = f.batter, bowler = f.bowler, non_striker = f.non_striker,
+        extras = f.extras, runs = f.runs, total_runs = f.total_runs, wickets = f.wickets
+    WHEN NOT MATCHED AND NOT f.deleted THEN INSERT *
+"""
+
 _MIGRATION = (
     "ALTER TABLE delivery ADD COLUMN status STRING DEFAULT 'unchecked'",
     "ALTER TABLE delivery ADD COLUMN fix_id BIGINT",
@@ -226,6 +243,18 @@ def run_sql_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.select(*MATCH, "winner", "eliminator", "match_rows", *counts)
 
 
+def run_sql_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivery table after one MERGE in SQL has applied the latest fix of every ball.
+
+    The table still has the copies left by repeated loads, and a fix applies to each copy.
+    """
+    earlier = spark.newSession()
+    location = _restored(earlier, data_dir, "delivery").location
+    read_table(earlier, data_dir, "delivery_fixes").createTempView("delivery_fixes")
+    run_statements(earlier, location, [_MERGING_FIXES])
+    return _inputs.reopened(spark, location).table("delivery")
+
+
 def migrate_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reshape and rename the delivery table in SQL, add the fixes to it, and return all its rows.
 

@@ -10,6 +10,7 @@ import pytest
 from scorebox import Database
 from scorebox.cli import main
 from scorebox.plans.catalogue import jobs
+from scorebox.warehouse.summaries import create_summary
 from tests.building import GOLDEN_FOLDER
 
 REPOSITORY = Path(__file__).parents[1]
@@ -35,6 +36,21 @@ def test_a_published_database_can_be_edited_and_queried_by_another_process(spark
     assert listed and all("/player_match_" in path for path in listed)
 
 
+def test_an_edit_can_be_looked_up_and_taken_back(scores, capsys):
+    scores.delete("scores", "name = 'a'")
+    main(["history", scores.location])
+    lines = [line.split("\t") for line in capsys.readouterr().out.splitlines()]
+    assert [(line[0], line[2]) for line in lines] == [("1", "scores"), ("0", "scores")]
+    main(["changes", scores.location, "scores", "0"])
+    assert "|a|2014|1|1|-2|" in capsys.readouterr().out.replace(" ", "")
+    create_summary(scores, "totals", "scores", ["name"], {})
+    main(["restore", scores.location, "0", "scores"])
+    main(["refresh", scores.location])
+    main(["superseded", scores.location, "--keep-from", "0"])
+    assert capsys.readouterr().out == "totals: adjusted\n"
+    assert scores.rows_where("totals", "name = 'a'").first().row_count == 2
+
+
 def test_a_refused_export_exits_with_the_reason(spark, tmp_path):
     (tmp_path / "people.csv").write_text("identifier\n")
     (tmp_path / "empty.json").write_text("")
