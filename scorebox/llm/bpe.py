@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from scorebox.llm import arrays
-from scorebox.llm.byte_level import SYMBOL_OF_BYTE, Splitter, cut_at, read_definition
+from scorebox.llm.byte_level import SYMBOL_OF_BYTE, Splitter, cut_at
 from scorebox.llm.documents import unicode_text
 from scorebox.llm.encoding import Lists, WordMemory
+from scorebox.llm.vocabularies import Specials, read_vocabulary
 
 _BatchMap = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -40,21 +41,24 @@ _TEXT_BYTES_AT_ONCE = 2 << 20
 _IDS_AT_ONCE = 1 << 18
 
 
-def encode(docs: DataFrame, tokenizer_path: str, packed: bool = False) -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer_path: str, packed: bool = False, specials: Specials = None
+) -> DataFrame:
     """Per row: doc_id, ``n_tokens`` and the ``ids`` that the ``tokenizers`` library would give.
 
     ``ids`` is an array or, if ``packed``, little-endian unsigned 32-bit integers in one binary.
-    No special tokens are added, and a special string in a text is its one token.
+    No special tokens are added, and a special string in a text is its one token. See
+    :func:`read_vocabulary` for the kinds of file and for ``specials``.
 
     A null text is empty and has no ids, and bytes that are not UTF-8 count as U+FFFD. Rows with a
     null or repeated id are encoded like any other, and an empty table gives no rows. A very long
     text is encoded whole by one task, which needs some tens of times its size. Nothing is shuffled.
     """
-    encoded = _encoding(docs.sparkSession, read_definition(tokenizer_path), packed)
+    encoded = _encoding(docs.sparkSession, read_vocabulary(tokenizer_path, specials), packed)
     return _texts(docs).mapInArrow(encoded, _encoded_columns(packed))
 
 
-def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
+def decode(rows: DataFrame, tokenizer_path: str, specials: Specials = None) -> DataFrame:
     """Add, or replace, the ``text`` of each row's ``ids``, in either form of :func:`encode`.
 
     Special tokens are written out. Null ids give an empty text, an id that is null or unknown is
@@ -62,12 +66,15 @@ def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     rows = rows.drop("text")
     columns = StructType([*rows.schema, StructField("text", StringType())])
-    return rows.mapInArrow(_decoding(rows.sparkSession, read_definition(tokenizer_path)), columns)
+    decoded = _decoding(rows.sparkSession, read_vocabulary(tokenizer_path, specials))
+    return rows.mapInArrow(decoded, columns)
 
 
-def round_trip(docs: DataFrame, tokenizer_path: str, packed: bool = False) -> DataFrame:
+def round_trip(
+    docs: DataFrame, tokenizer_path: str, packed: bool = False, specials: Specials = None
+) -> DataFrame:
     """:func:`encode` and then :func:`decode`, in one Python worker per task instead of two."""
-    spark, definition = docs.sparkSession, read_definition(tokenizer_path)
+    spark, definition = docs.sparkSession, read_vocabulary(tokenizer_path, specials)
     encoded, decoded = _encoding(spark, definition, packed), _decoding(spark, definition)
     columns = f"{_encoded_columns(packed)}, text string"
     return _texts(docs).mapInArrow(lambda batches: decoded(encoded(batches)), columns)
