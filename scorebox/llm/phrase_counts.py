@@ -4,7 +4,7 @@ The corpus is split into words once, and kept as *blocks*: the distinct words of
 language, and a number for each occurrence. In a pass, each block counts its phrases and sends them
 to hash buckets, in one packed row per bucket, where equal phrases are added up by their bytes. A
 language has buckets in proportion to its size, and however common a phrase is, a block sends it
-once.
+once. A bucket adds up its rows as they arrive, so its memory does not grow with their number.
 
 Which phrases to extend is told to the blocks by a Bloom filter of bounded size. It lets a few
 others through, but then at all their occurrences, so that every count is complete.
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from scorebox.llm import arrays
 from scorebox.llm.documents import unicode_text
-from scorebox.llm.staging import Stage
+from scorebox.llm.staging import Stage, default_setting
 
 UNKNOWN_LANGUAGE = "und"
 
@@ -38,6 +38,10 @@ _SPARK_HASH_SEED = 42
 _ROTATION = 13
 _FILTER_BIT_SHIFTS = (58, 52, 46)
 _COUNTS = "lang string, phrase string, a long"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+# Some phrases, and a count for each.
+_Counted = tuple[pa.Array, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -92,10 +96,13 @@ class WordBlocks:
         schema = "lang string, bucket long, phrases binary, counts binary"
         messages = self._blocks.mapInArrow(partial(_messages, bloom, sizes), schema)
 
-        def add_up(bucket: pa.Table) -> pa.Table:
-            return _frequent(bucket, least_count)
+        def add_up(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield _frequent(bucket, least_count)
 
-        return self._stage(messages.groupBy("lang", "bucket").applyInArrow(add_up, _COUNTS))
+        # Workers take one block at a time, so larger batches would only wait in their memory.
+        batch_bytes = str(self._counting.block_bytes)
+        with default_setting(messages.sparkSession, _ARROW_BATCH_BYTES, batch_bytes):
+            return self._stage(messages.groupBy("lang", "bucket").applyInArrow(add_up, _COUNTS))
 
 
 def words_in(phrase: str) -> Column:
@@ -223,17 +230,31 @@ def _addressed(
     )
 
 
-def _frequent(bucket: pa.Table, least_count: int) -> pa.Table:
-    phrases = pc.split_pattern(bucket["phrases"].combine_chunks(), b"\n").flatten()
-    coded = phrases.dictionary_encode()
-    totals = np.zeros(len(coded.dictionary), np.int64)
-    counts = arrays.unpacked(bucket["counts"], np.uint32).astype(np.int64)
-    np.add.at(totals, coded.indices.to_numpy(), counts)
+def _frequent(bucket: Iterator[pa.RecordBatch], least_count: int) -> pa.RecordBatch:
+    """Arrivals are added to the totals once they outnumber them, which keeps the work linear."""
+    held, distinct, waiting = [], 0, 0
+    for batch in bucket:
+        if waiting > distinct:
+            held = [_added_up(held)]
+            distinct, waiting = len(held[0][0]), 0
+        lang, phrases = batch["lang"][0], pc.split_pattern(batch["phrases"], b"\n").flatten()
+        held.append((phrases, arrays.unpacked(batch["counts"], np.uint32)))
+        waiting += len(phrases)
+    phrases, totals = _added_up(held)
     kept = np.flatnonzero(totals >= least_count)
-    return pa.table(
+    return pa.record_batch(
         {
-            "lang": pa.repeat(bucket["lang"][0], len(kept)),
-            "phrase": coded.dictionary.take(kept).cast(pa.string()),
+            "lang": pa.repeat(lang, len(kept)),
+            "phrase": phrases.take(kept).cast(pa.string()),
             "a": totals[kept],
         }
     )
+
+
+def _added_up(parts: list[_Counted]) -> _Counted:
+    phrases, counts = zip(*parts)
+    coded = pa.chunked_array(phrases).dictionary_encode().chunks
+    totals = np.zeros(len(coded[-1].dictionary), np.int64)
+    for own, amounts in zip(coded, counts, strict=True):
+        np.add.at(totals, own.indices.to_numpy(), amounts.astype(np.int64))
+    return coded[-1].dictionary, totals

@@ -4,9 +4,12 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from scorebox.llm import collocations as search
+from scorebox.llm import phrase_counts
 from scorebox.llm.collocations import Mining, collocations
 from scorebox.llm.phrase_counts import Counting, WordBlocks
 from tests.building import frame
@@ -116,6 +119,25 @@ def test_the_search_goes_deeper_when_the_best_phrases_are_absorbed(spark, passes
     assert found[0][2] == "weak pair" and len(passes) > 3
 
 
+def test_phrases_that_every_block_sends_do_not_fill_their_bucket_s_memory():
+    common, each = [f"of word{n}" for n in range(1000)], 2**32 - 1
+    message = {
+        "lang": ["en"],
+        "phrases": ["\n".join(common).encode()],
+        "counts": [np.full(len(common), each, np.uint32).tobytes()],
+    }
+    in_use = []
+
+    def arriving():
+        for _ in range(2000):
+            in_use.append(pa.total_allocated_bytes())
+            yield pa.record_batch(message)
+
+    found = phrase_counts._frequent(arriving(), least_count=30).to_pydict()
+    assert dict(zip(found["phrase"], found["a"])) == dict.fromkeys(common, 2000 * each)
+    assert max(in_use) <= max(in_use[:20])
+
+
 def test_products_beyond_64_bits_stay_exact(spark):
     a, left, right = 2**62 + 1, 2**63 - 1, 2**63 - 7
     counts = [("en", "x", left), ("en", "y", right), ("en", "x y", a)]
