@@ -32,7 +32,7 @@ def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def undo_edit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take back a mistaken DELETE but keep a later edit; count the rows as they were after each step.
+    """Take back a mistaken DELETE but keep a later edit; count the rows after each step.
 
     Step 0 is the load, 1 deletes the balls without a run, 2 the matches without a result, and 3
     restores the balls. There is a row for each step, table and season that has any rows.
