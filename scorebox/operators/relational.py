@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scorebox.functions.sql_text import quoted
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -16,7 +18,7 @@ def join_on(
     shuffle, and adaptive execution can then neither see how small they are nor split a hot key.
     """
     twins = {key: f"_right_{key}" for key in keys}
-    equal = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    equal = [F.col(quoted(key)).eqNullSafe(F.col(quoted(twin))) for key, twin in twins.items()]
     joined = left.join(right.withColumnsRenamed(twins), equal, how)
     if how in ("full", "right"):
         joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})

@@ -56,6 +56,58 @@ def declaration(name: str, data_type: str, default: str | None = None) -> str:
     return f"{quoted(name)} {data_type}" + (f" DEFAULT {default}" if default else "")
 
 
+@dataclass(frozen=True)
+class Check:
+    """No row makes ``condition`` false. It is SQL over the row alone, and may be null."""
+
+    condition: str
+
+
+@dataclass(frozen=True)
+class Unique:
+    """No two rows agree in the columns.
+
+    As in SQL, a row with a null there is exempt, or refused if the key is ``primary``. With
+    ``nulls_equal``, null is a value like any other, which is what a match number needs.
+    """
+
+    columns: Sequence[str]
+    primary: bool = False
+    nulls_equal: bool = False
+
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "columns", _key_columns(self.columns))
+
+
+@dataclass(frozen=True)
+class ForeignKey:
+    """Every row's columns equal ``parent_columns``, by default their namesakes, in a parent row.
+
+    A row with a null there is exempt, unless ``nulls_equal`` makes that a value like any other.
+    """
+
+    columns: Sequence[str]
+    parent: str
+    parent_columns: Sequence[str] = ()
+    nulls_equal: bool = False
+
+    def __post_init__(self) -> None:
+        own, theirs = _key_columns(self.columns), _key_columns(self.parent_columns or self.columns)
+        if len(own) != len(theirs):
+            raise ValueError("A foreign key has as many columns as it refers to.")
+        object.__setattr__(self, "columns", own)
+        object.__setattr__(self, "parent_columns", theirs)
+
+
+Constraint = Check | Unique | ForeignKey
+
+
+def _key_columns(columns: Sequence[str]) -> tuple[str, ...]:
+    if isinstance(columns, str) or not 0 < len(columns) == len(set(map(str.lower, columns))):
+        raise ValueError("A key is a list of one or more different columns.")
+    return tuple(columns)
+
+
 @dataclass(frozen=True)
 class SummaryDefinition:
     """What a table of totals sums up, and as of which version of the database.
@@ -87,6 +139,7 @@ class TableDefinition:
     next_index: int | None = None
     parts: dict[str, list[str]] = field(default_factory=dict)
     summary: SummaryDefinition | None = None
+    constraints: dict[str, Constraint] = field(default_factory=dict)
 
     @classmethod
     def new(
@@ -120,6 +173,11 @@ class TableDefinition:
         """All columns but an index that the table looks after itself."""
         return [own for own in self.columns if own.name != INDEX or self.next_index is None]
 
+    def primary_key(self) -> Unique | None:
+        """The primary key, if one is declared."""
+        keys = (own for own in self.constraints.values() if isinstance(own, Unique))
+        return next((key for key in keys if key.primary), None)
+
     def name_of(self, stored_as: str | None) -> str | None:
         """What a column of the files is called now, if the table still has it."""
         return next((own.name for own in self.columns if own.stored_as == stored_as), None)
@@ -192,11 +250,17 @@ def to_json(definitions: Definitions) -> dict[str, Any]:
 def from_json(stored: dict[str, Any]) -> Definitions:
     """The inverse of :func:`to_json`."""
 
+    def constraint(fields: dict[str, Any]) -> Constraint:
+        kind = Check if "condition" in fields else ForeignKey if "parent" in fields else Unique
+        return kind(**fields)
+
     def definition(columns: list, **rest: Any) -> Definition:
         if "query" in rest:
             return ViewDefinition(columns=tuple(columns), **rest)
         if rest.get("summary"):
             rest["summary"] = SummaryDefinition(**rest["summary"])
+        declared = rest.get("constraints", {})
+        rest["constraints"] = {label: constraint(own) for label, own in declared.items()}
         return TableDefinition(columns=tuple(ColumnDefinition(**own) for own in columns), **rest)
 
     return {name: definition(**own) for name, own in stored.items()}

@@ -132,6 +132,8 @@ class Statement:
     def _target_node(self) -> JavaObject | None:
         if self.kind == "InsertIntoStatement":
             return _named(self.spark, self.plan.table())
+        if self.kind == "AddCheckConstraint":
+            return _named(self.spark, self.plan.child().child())
         first = optional(self.plan.children().headOption())
         return first and _named(self.spark, first)
 

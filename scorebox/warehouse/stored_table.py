@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from scorebox.functions.sql_text import expression, literal, quoted
 from scorebox.keys import INDEX
+from scorebox.operators.relational import join_on
 from scorebox.sources import filesystem, scratch
 from scorebox.sources.season_folders import SEASON, as_folder
 from scorebox.warehouse.catalog import FILE_PATH, Catalog, is_among
@@ -65,6 +66,10 @@ class StoredTable:
             return near.located(is_among(_BUCKET_OF_FILE, buckets))
         return near.located()
 
+    def located_matching(self, keys: DataFrame) -> DataFrame:
+        """The :meth:`located` rows that equal a row of ``keys`` in its columns, nulls included."""
+        return join_on(self.located_near(keys), keys, keys.columns, "left_semi")
+
     def in_seasons(self, seasons: Iterable[str | None]) -> StoredTable:
         """The table without its other seasons."""
         parts = self.definition.seasons()

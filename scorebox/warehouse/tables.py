@@ -7,7 +7,7 @@ import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
@@ -22,9 +22,11 @@ from scorebox.sources import scratch
 from scorebox.warehouse.catalog import Catalog, Namespace, naming_lock
 from scorebox.warehouse.definitions import (
     ColumnDefinition,
+    Constraint,
     Definition,
     Definitions,
     TableDefinition,
+    Unique,
     ViewDefinition,
     superseded,
     tables_in,
@@ -154,7 +156,7 @@ class Tables(ABC):
 
         Only the seasons and buckets that the keys belong in are read.
         """
-        return _matching(self._stored(name), keys).drop(*LOCATION)
+        return self._stored(name).located_matching(keys).drop(*LOCATION)
 
     def broken_views(self) -> dict[str, AnalysisException]:
         """The views that no longer resolve, and why."""
@@ -174,7 +176,7 @@ class Tables(ABC):
         """Make the rows the whole content of a table, creating or redefining it as needed.
 
         If ``numbered``, a first column ``index`` of BIGINT is the table's own: it cannot be
-        updated, and inserted rows get the next numbers.
+        updated, and inserted rows get the next numbers. The table's constraints stay in force.
         """
         old, columns = self.definitions().get(name), map(ColumnDefinition.of, rows.schema)
         self._define(name, old, self._filled(name, columns, rows, numbered))
@@ -250,9 +252,9 @@ class Tables(ABC):
         table = self._stored(name)
         self._define(name, table.definition, table.replacing_parts(table, None))
 
-    def delete_matching(self, name: str, keys: DataFrame) -> None:
-        """Remove the :meth:`rows_matching` the keys."""
-        self.rewrite(name, keys, lambda rows: join_on(rows, keys, keys.columns, "left_anti"))
+    def delete_matching(self, name: str, keys: DataFrame) -> int:
+        """Remove the :meth:`rows_matching` the keys, and return their number."""
+        return self.rewrite(name, keys, lambda rows: join_on(rows, keys, keys.columns, "left_anti"))
 
     def upsert(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
         """Remove the :meth:`rows_matching` the keys and add ``rows``, creating an absent table.
@@ -269,15 +271,17 @@ class Tables(ABC):
         else:
             self.replace(name, rows)
 
-    def rewrite(self, name: str, keys: DataFrame, change: Change) -> None:
+    def rewrite(self, name: str, keys: DataFrame, change: Change) -> int:
         """Any other edit: ``change`` gets all rows of the files where a row matches the keys.
 
-        What it returns is stored in their place, and may include rows of any season.
+        What it returns is stored in their place, and may include rows of any season. The result is
+        the number of rows that matched.
         """
         table = self._stored(name)
-        files = rows_per_file(_matching(table, keys))
+        files = rows_per_file(table.located_matching(keys))
         new = table.written(change(table.rows_in(files)))
         self._define(name, table.definition, table.replacing_files(files, new))
+        return sum(files.values())
 
     def rewrite_all(self, name: str, change: Change) -> None:
         """Like :meth:`rewrite` for all rows. Unlike :meth:`replace`, it keeps the defaults."""
@@ -336,6 +340,24 @@ class Tables(ABC):
             new = self._filled(name, columns, rows, new.next_index is not None)
         self._define(name, table.definition, new)
 
+    def add_constraint(self, name: str, label: str, constraint: Constraint) -> None:
+        """Declare a rule that the table's rows must keep at this commit and at every later one."""
+        table, label = self.definition(name), label.lower()
+        if label in table.constraints:
+            raise ValueError(f"Table {name} already has a constraint {label}.")
+        if isinstance(constraint, Unique) and constraint.primary and table.primary_key():
+            raise ValueError(f"Table {name} already has a primary key.")
+        constraints = {**table.constraints, label: constraint}
+        self._define(name, table, replace(table, constraints=constraints))
+
+    def drop_constraint(self, name: str, label: str) -> None:
+        """Stop enforcing a constraint."""
+        table = self.definition(name)
+        constraints = dict(table.constraints)
+        if not constraints.pop(label.lower(), None):
+            raise KeyError(f"Table {name} has no constraint {label}.")
+        self._define(name, table, replace(table, constraints=constraints))
+
     def rename(self, name: str, new_name: str) -> None:
         """Give a table or view another name."""
         self.require_free(new_name)
@@ -376,6 +398,8 @@ class Tables(ABC):
         self, name: str, columns: Iterable[ColumnDefinition], rows: DataFrame, numbered: bool
     ) -> TableDefinition:
         definition = TableDefinition.new(checked_name(name), columns, self.buckets, numbered)
+        if former := tables_in(self.definitions()).get(name):
+            definition = replace(definition, constraints=former.constraints)
         empty = StoredTable(self.catalog, definition)
         return empty.replacing_files([], empty.written(rows))
 
@@ -407,10 +431,6 @@ def checked_name(name: str) -> str:
     return name
 
 
-def _matching(table: StoredTable, keys: DataFrame) -> DataFrame:
-    return join_on(table.located_near(keys), keys, keys.columns, "left_semi")
-
-
 def _fitted(name: str, table: StoredTable, rows: DataFrame) -> DataFrame:
     expected = table.rows()
     if sorted(expected.dtypes) != sorted(rows.dtypes):

@@ -134,7 +134,8 @@ def test_what_would_not_last_is_refused_and_changes_nothing(scores):
         "ALTER TABLE scores SET TBLPROPERTIES ('a' = 'b')": "cannot run",
         "CREATE TABLE t (n INT) USING csv": "lays out its tables itself",
         "CREATE TABLE t (n INT, m INT) PARTITIONED BY (n)": "lays out its tables itself",
-        "CREATE TABLE t (n INT PRIMARY KEY)": "keeps only their columns",
+        "CREATE TABLE t (n INT) COMMENT 'mine'": "keeps no such clause",
+        "CREATE TABLE t (n INT PRIMARY KEY NOT ENFORCED)": "enforces every constraint",
         "CREATE VIEW v AS SELECT absent FROM scores": "UNRESOLVED_COLUMN",
         "CREATE OR REPLACE VIEW scores AS SELECT 1 AS n": "is a table",
         "EXECUTE IMMEDIATE 'CREATE TABLE t (n INT)'": "cannot run",
