@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebox.plans import (
+    constrained,
     editing,
     live,
     loading,
@@ -21,7 +22,7 @@ from scorebox.plans import (
 Job = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (
-    *(loading, publishing, editing, versioning, quality),
+    *(loading, publishing, editing, versioning, constrained, quality),
     *(matches, records, modelling, live, tracing),
 )
 

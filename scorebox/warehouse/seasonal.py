@@ -2,6 +2,7 @@
 
 import hashlib
 import posixpath
+from contextlib import nullcontext
 from datetime import UTC, datetime
 from itertools import starmap
 
@@ -99,9 +100,12 @@ class SeasonalPublication:
         rows = database.spark.createDataFrame(pa.Table.from_pylist(notes))
         typed = rows.select(*[F.col(name).cast(kind) for name, kind in _NOTE.items()])
         drafts[PUBLISHED_SEASONS] = database.draft(PUBLISHED_SEASONS, typed)
+        # A foreign key need not hold while a season is new in some tables and old in others.
+        at_once = any(table.constraints for table in written)
         for season in seasons:
-            for name in (*MATCH_TABLES, PUBLISHED_SEASONS):
-                database.replace_seasons(name, [season], drafts[name])
+            with database.transaction() if at_once else nullcontext(database) as tables:
+                for name in (*MATCH_TABLES, PUBLISHED_SEASONS):
+                    tables.replace_seasons(name, [season], drafts[name])
 
     def _state(self, season: str, tables: list[TableDefinition]) -> tuple[int, str]:
         """Every write has a new folder, so the definitions tell whether a season has changed."""
