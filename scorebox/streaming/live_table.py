@@ -5,67 +5,100 @@ import posixpath
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scorebox.operators.relational import join_on, union_all
+from scorebox.operators.relational import union_all
 from scorebox.sources import filesystem
 
+# Folders that name no first batch are from a release in which every 64th held the whole table.
+_FORMER_SNAPSHOT_INTERVAL = 64
+
+
+class _Run(NamedTuple):
+    """A folder with the net effect of the batches from ``first`` to ``last``."""
+
+    first: int
+    last: int
+    folder: str
+
 
 @dataclass(frozen=True)
 class LiveTable:
     """Parquet folders, one per batch, in which a key's rows are those of its newest batch.
 
     Folders are only ever added, and readers take one complete folder per batch, so a batch that is
-    replayed or half written changes nothing. Every ``snapshot_every``-th batch holds the whole
-    table; nothing older than the last of those is read, so it may be expired.
+    replayed or half written changes nothing. With ``merge_every`` at 16, every 16th batch takes in
+    the 15 before it, every 256th the 255 before it, and so on. So both the number of times that a
+    row is written and the number of folders to read grow with the logarithm of the stream's age.
     """
 
     spark: SparkSession
     folder: str
     keys: Sequence[str]
-    snapshot_every: int = 64
+    merge_every: int = 16
+
+    def __post_init__(self) -> None:
+        if self.merge_every < 2:
+            raise ValueError("A merge takes at least two batches.")
 
     def upsert(self, batch_id: int, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Replace all rows of the keys that occur in ``rows``, or in ``keys``, by ``rows``."""
         changes = rows.withColumn("is_row", F.lit(True))
         if keys is not None:
             changes = union_all([changes, keys.withColumn("is_row", F.lit(False))])
-        if self._is_snapshot(batch_id) and (earlier := self._batch_folders(before=batch_id)):
-            changed_keys = changes.select(*self.keys)
-            unchanged = join_on(self._merged(earlier), changed_keys, self.keys, "left_anti")
-            changes = unchanged.unionByName(rows).withColumn("is_row", F.lit(True))
-        folder = posixpath.join(self.folder, f"{batch_id:012d}-{uuid.uuid4().hex}")
-        numbered = changes.withColumn("batch", F.lit(batch_id).cast("long"))
+        changes, first = changes.withColumn("batch", F.lit(batch_id).cast("long")), batch_id
+        if absorbed := self._absorbed_by(batch_id):
+            changes = self._newest(self._stored(absorbed).unionByName(changes))
+            first = absorbed[-1].first
+        # A removal must be remembered for as long as an older folder may have the key.
+        if first == 0:
+            changes = changes.where("is_row")
+        folder = posixpath.join(self.folder, f"{batch_id:012d}-{first:012d}-{uuid.uuid4().hex}")
         # Sorted files let a reader who filters on the first key skip most of them.
-        numbered.sortWithinPartitions(*self.keys).write.parquet(folder)
+        changes.sortWithinPartitions(*self.keys).write.parquet(folder)
 
     def read(self) -> DataFrame:
         """The table as of the last complete batch."""
-        if folders := self._batch_folders():
-            return self._merged(folders)
+        if runs := self._in_force():
+            return self._newest(self._stored(runs)).where("is_row").drop("is_row", "batch")
         raise FileNotFoundError(f"No batch has been published to {self.folder} yet.")
 
-    def _merged(self, folders: list[str]) -> DataFrame:
+    def superseded(self) -> list[str]:
+        """The folders that may be expired: neither a new reader nor a replay will need them."""
+        newest = max((run.last for run in self._in_force()), default=0)
+        needed = self._in_force(before=newest)
+        return [run.folder for run in self._runs() if run.last < newest and run not in needed]
+
+    def _stored(self, runs: list[_Run]) -> DataFrame:
+        return self.spark.read.parquet(*[run.folder for run in runs])
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("batch"))
-        return (
-            self.spark.read.parquet(*folders)
-            .withColumn("age", F.rank().over(newest_first))
-            .where("age = 1 AND is_row")
-            .drop("age", "is_row", "batch")
-        )
-
-    def _batch_folders(self, before: float = math.inf) -> list[str]:
-        """One complete folder for each batch, from the newest back to the last snapshot."""
-        found = {}
-        for name in reversed(filesystem.list_names(self.spark, self.folder)):
-            batch_id, folder = int(name.partition("-")[0]), posixpath.join(self.folder, name)
-            if batch_id < before and filesystem.exists(self.spark, f"{folder}/_SUCCESS"):
-                found[batch_id] = folder
-                if self._is_snapshot(batch_id):
-                    break
-        return list(found.values())
-
-    def _is_snapshot(self, batch_id: int) -> bool:
-        return batch_id % self.snapshot_every == 0
+        return changes.withColumn("age", F.rank().over(newest_first)).where("age = 1").drop("age")
+
+    def _absorbed_by(self, batch_id: int) -> list[_Run]:
+        span = 1
+        while (batch_id + 1) % (span * self.merge_every) == 0:
+            span *= self.merge_every
+        earlier = self._in_force(before=batch_id) if span > 1 else []
+        return [run for run in earlier if run.last > batch_id - span]
+
+    def _in_force(self, before: float = math.inf) -> list[_Run]:
+        """Complete folders that cover each batch once, newest first."""
+        found = []
+        for run in reversed(self._runs()):
+            if run.last < before and filesystem.exists(self.spark, f"{run.folder}/_SUCCESS"):
+                found.append(run)
+                before = run.first
+        return found
+
+    def _runs(self) -> list[_Run]:
+        runs = []
+        for name in filesystem.list_names(self.spark, self.folder):
+            last, *named = map(int, name.split("-")[:-1])
+            first = named[0] if named else last if last % _FORMER_SNAPSHOT_INTERVAL else 0
+            runs.append(_Run(first, last, posixpath.join(self.folder, name)))
+        return runs

@@ -2,6 +2,7 @@
 
 import re
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,6 +15,7 @@ from scorebox.streaming.live_table import LiveTable
 from scorebox.streaming.running import in_instalments, read_inbox, replay
 from tests.building import at, frame, table
 from tests.comparing import assert_same_rows, connect, rows_of, settings
+from tests.storing import unreadable
 
 FEED_JOBS = {
     "stream_feed_to_delivery": lambda people: feed.deliveries(),
@@ -108,8 +110,8 @@ def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(send, monkeypa
     assert rows_of(send(job).select("messages")) == [(2,)]
 
 
-def test_a_live_table_reads_no_further_back_than_its_last_snapshot(spark, tmp_path):
-    live = LiveTable(spark, str(tmp_path), ["key"], snapshot_every=2)
+def test_a_live_table_reads_no_further_back_than_its_last_merge(spark, tmp_path):
+    live = LiveTable(spark, str(tmp_path), ["key"], merge_every=3)
     rows = partial(frame, spark, columns="key STRING, value INT")
     live.upsert(0, rows([("kept", 1), ("gone", 2), (None, 3), (None, 4)]))
     live.upsert(1, rows([(None, 5)]))
@@ -121,3 +123,29 @@ def test_a_live_table_reads_no_further_back_than_its_last_snapshot(spark, tmp_pa
 
     assert_same_rows(live.read(), [("kept", 1), (None, 5), ("new", 7)])
     assert {int(path.split("/")[-2][:12]) for path in live.read().inputFiles()} == {2, 3}
+
+
+def test_a_live_table_rewrites_old_rows_ever_less_often_and_remembers_removals(spark, tmp_path):
+    live = LiveTable(spark, str(tmp_path), ["id"], merge_every=3)
+
+    def add_a_key_and_remove_an_old_odd_one(batch):
+        added = spark.range(batch, batch + 1, numPartitions=1)
+        live.upsert(batch, added, keys=added.selectExpr("id - 6 AS id").where("id % 2 = 1"))
+
+    for batch in range(15):
+        add_a_key_and_remove_an_old_odd_one(batch)
+    assert spark.read.parquet(f"{tmp_path}/*").where("id = 0").count() == 3
+    expired = [Path(folder) for folder in live.superseded()]
+    assert set(range(15)) - {int(folder.name[:12]) for folder in expired} == {8, 11, 12, 13, 14}
+    with unreadable(path for folder in expired for path in folder.glob("*.parquet")):
+        add_a_key_and_remove_an_old_odd_one(14)
+        assert_same_rows(live.read(), [(n,) for n in range(15) if n % 2 == 0 or n > 8])
+
+
+def test_a_live_table_goes_on_from_folders_that_name_no_first_batch(spark, tmp_path):
+    for batch in (63, 64, 65):
+        stored = spark.sql(f"SELECT {batch}L AS id, true AS is_row, {batch}L AS batch")
+        stored.write.parquet(str(tmp_path / f"{batch:012d}-abc"))
+    live = LiveTable(spark, str(tmp_path), ["id"])
+    live.upsert(79, spark.range(1))
+    assert_same_rows(live.read(), [(0,), (64,), (65,)])
