@@ -20,6 +20,7 @@ from scorebox.functions import cricket
 from scorebox.functions.cricket import EXTRA_KINDS
 from scorebox.functions.numbers import or_zero
 from scorebox.keys import BALL, BALL_ORDER, INNINGS
+from scorebox.operators.lookups import sieved
 from scorebox.operators.relational import join_on, union_all
 
 BALL_PLAYERS = ("batter", "bowler", "non_striker")
@@ -43,10 +44,16 @@ def ball_rows(
     whatever the data, and its key travels once. Its balls then come out together and in order, so
     the next aggregate shrinks them on the spot.
     """
+    return _gathered(delivery, values, extras, wickets).drop("_has_extras")
+
+
+def _gathered(
+    delivery: DataFrame, values: Sequence[str], extras: DataFrame | None, wickets: DataFrame | None
+) -> DataFrame:
     tables = {"_balls": delivery, "_extras": extras, "_wickets": wickets}
     entries = {
         "_balls": F.struct(*BALL_ORDER, *values),
-        "_extras": _entry_of(*EXTRA_KINDS),
+        "_extras": _entry_of(*EXTRA_KINDS).withField("place", F.struct(*BALL_ORDER)),
         "_wickets": _entry_of("player_out", "type"),
     }
     given = [name for name, table in tables.items() if table is not None]
@@ -60,6 +67,8 @@ def ball_rows(
     if extras is not None:
         recorded = F.get("_extras", F.array_position("_extras_on", F.col("sequence")) - 1)["row"]
         details += [or_zero(recorded[kind]).alias(kind) for kind in EXTRA_KINDS]
+        places = F.col("_extras")["place"]
+        details.append(F.array_contains(places, F.struct(*BALL_ORDER)).alias("_has_extras"))
     if wickets is not None:
         details.append(_dismissals_on_ball().alias("dismissals"))
     return (
@@ -82,14 +91,16 @@ def _dismissals_on_ball() -> Column:
 
 
 def deliveries_of(details: DataFrame, delivery: DataFrame) -> DataFrame:
-    """The few deliveries that have a row in ``details``; a semi-join never broadcasts them all."""
-    return join_on(delivery, details.select(*BALL).distinct(), BALL, "left_semi")
+    """All deliveries that have a row in ``details`` and a few others, found without a shuffle."""
+    likely, _ = sieved(delivery, details.select(*BALL))
+    return likely
 
 
 def extras_with_balls(delivery: DataFrame, extras: DataFrame) -> DataFrame:
     """Each extras row with its ball's batter, bowler and runs, marked as wide or no-ball."""
     values = ("batter", "bowler", "runs", "extras")
-    balls = ball_rows(deliveries_of(extras, delivery), values, extras).drop("sequence")
+    likely = _gathered(deliveries_of(extras, delivery), values, extras, None)
+    balls = likely.where("_has_extras").drop("sequence", "_has_extras")
     return balls.withColumns({"is_wide": cricket.is_wide(), "is_noball": cricket.is_noball()})
 
 
@@ -105,7 +116,7 @@ def dismissals_with_balls(delivery: DataFrame, wickets: DataFrame) -> DataFrame:
 def with_fielders(dismissals: DataFrame, fielders: DataFrame) -> DataFrame:
     """Add ``fielders``: the ids on the ball, ascending and joined by commas, or null."""
     ids = F.array_join(F.sort_array(F.collect_set("id")), ",").alias("fielders")
-    return join_on(dismissals, fielders.groupBy(*BALL).agg(ids), BALL, "left")
+    return join_on(dismissals, fielders.groupBy(*BALL).agg(ids).hint("merge"), BALL, "left")
 
 
 def in_ball_order(*within: str) -> WindowSpec:
