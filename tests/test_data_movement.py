@@ -84,6 +84,7 @@ def broadcasts_other_than_sieves(rows):
     "job",
     [
         "bowler_extras",
+        "filter_illegal_balls",
     ],
 )
 def test_details_find_their_balls_without_moving_either_table_whole(spark, folder, work, job):
