@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebox.functions.sql_text import expression, quoted
+from scorebox.operators.lookups import sieved
 from scorebox.operators.numbering import numbered
 from scorebox.sources.scratch import saved, temporary_folder
 from scorebox.warehouse.definitions import TableDefinition
@@ -91,9 +92,13 @@ def merged(
     Expressions find the tables that they query inside a ``resolving()`` block.
     """
     with temporary_folder(source.sparkSession, "merge") as folder:
-        source = saved(source, folder).alias(merge.source)
+        source = saved(source, folder).hint("merge").alias(merge.source)
         keys = source.select(*[F.col(quoted(own)).alias(key) for key, own in merge.equated.items()])
-        near = table.located_near(keys).alias(merge.target)
+        near = table.located_near(keys)
+        if merge.equated:
+            near, _ = sieved(near, keys)
+        # Compressed files make a large table look small enough to broadcast.
+        near = near.hint("merge").alias(merge.target)
         with resolving():
             changes = _changes(table, near, source, merge)
             added = _new_rows(table, source.join(near, expression(merge.on), "left_anti"), merge)
@@ -185,5 +190,7 @@ def _changed(located: DataFrame, changes: DataFrame) -> DataFrame:
         for name in changes.schema[_VALUES].dataType.names
         if name != _DELETED
     }
-    kept = located.join(changes, list(LOCATION), "left").where(~values[_DELETED].eqNullSafe(True))
-    return kept.withColumns(updates).drop(*LOCATION, _VALUES)
+    likely, untouched = sieved(located, changes.select(*LOCATION))
+    paired = likely.join(changes.hint("merge"), list(LOCATION), "left")
+    kept = paired.where(~values[_DELETED].eqNullSafe(True)).withColumns(updates).drop(_VALUES)
+    return kept.unionByName(untouched).drop(*LOCATION)

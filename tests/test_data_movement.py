@@ -91,3 +91,17 @@ def broadcasts_other_than_sieves(rows):
 def test_details_find_their_balls_without_moving_either_table_whole(spark, folder, work, job):
     assert broadcasts_other_than_sieves(jobs()[job](spark, folder)) == []
     assert work(lambda: jobs()[job](spark, folder)).shuffled < BALLS / 10
+
+
+def test_a_merge_broadcasts_no_table_for_the_size_of_its_files(scores, monkeypatch):
+    steps = []
+
+    def noted(rows, folder):
+        steps.append(broadcasts_other_than_sieves(rows))
+        return saved(rows, folder)
+
+    monkeypatch.setattr("scorebox.warehouse.merging.saved", noted)
+    source = scores.table("scores").where("name IN ('b', 'c')").replace("c", "z", "name")
+    how = Merge.by_keys(["name"], matched=[Assign()], not_matched=[Assign()])
+    assert scores.merge("scores", source, how) == (1, 0, 1)
+    assert steps == [[], [], []]
