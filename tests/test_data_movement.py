@@ -93,6 +93,16 @@ def test_details_find_their_balls_without_moving_either_table_whole(spark, folde
     assert work(lambda: jobs()[job](spark, folder)).shuffled < BALLS / 10
 
 
+@pytest.mark.parametrize(
+    ("job", "shuffles"),
+    [
+        ("delete_with_dependents", 2),
+    ],
+)
+def test_all_balls_are_only_shuffled_to_store_or_order_them(spark, folder, work, job, shuffles):
+    assert work(lambda: jobs()[job](spark, folder)).shuffled < (shuffles + 0.75) * BALLS
+
+
 def test_a_merge_broadcasts_no_table_for_the_size_of_its_files(scores, monkeypatch):
     steps = []
 
