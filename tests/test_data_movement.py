@@ -115,3 +115,9 @@ def test_a_merge_broadcasts_no_table_for_the_size_of_its_files(scores, monkeypat
     how = Merge.by_keys(["name"], matched=[Assign()], not_matched=[Assign()])
     assert scores.merge("scores", source, how) == (1, 0, 1)
     assert steps == [[], [], []]
+
+
+def test_rows_are_numbered_in_order_with_one_shuffle(spark, work):
+    rows = spark.range(5000).selectExpr("4999 - id AS place")
+    assert work(lambda: numbered(rows, ["place"])).shuffled < 5100
+    assert sorted(rows_of(numbered(rows, ["place"], 7))) == [(n + 7, n) for n in range(5000)]
