@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from scorebox.functions.numbers import or_zero, sum_if
 from scorebox.llm.documents import plain_text
-from scorebox.llm.staging import staged
+from scorebox.llm.staging import staged, temporary_stages, written
 from scorebox.operators.ordered_groups import OrderedGroups
 from scorebox.operators.relational import join_on
 
@@ -71,9 +71,38 @@ def plan_mix(docs: DataFrame, schedules: DataFrame, mix: Mix = Mix()) -> DataFra
 
 def in_training_order(docs: DataFrame, schedules: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """The rows that :func:`plan_mix` takes, once per copy, range-sorted by position."""
+    return _sorted_copies(_placed(docs, F.struct("*"), schedules, mix)).select("row.*")
+
+
+def write_mix(docs: DataFrame, schedules: DataFrame, folder: str, mix: Mix = Mix()) -> DataFrame:
+    """Write the mix to a new folder in training order, and account for each document from there.
+
+    The Parquet files hold every copy's ``position``, its document as ``row``, and an ``entry`` that
+    the copies of one document share. Returns the columns of :func:`plan_mix`, with ``taken`` and
+    ``positions`` from the copies that were written.
+    """
     placed = _placed(docs, F.struct("*"), schedules, mix)
-    copies = placed.select("row", "draw", F.explode_outer("positions").alias("position"))
-    return copies.where("position IS NOT NULL").orderBy("position", "draw").select("row.*")
+    figures = ("size", "source_size", "target")
+    entry = F.monotonically_increasing_id().alias("entry")
+    with temporary_stages(docs.sparkSession) as stage:
+        placed = stage(placed.select(entry, "row", "draw", "positions", *figures))
+        copies = written(_sorted_copies(placed).select("position", "entry", "size", "row"), folder)
+        offered = staged(placed.select("entry", "row.doc_id", "row.source", *figures))
+    used = copies.groupBy("entry").agg(
+        F.sum("size").alias("taken"), F.sort_array(F.collect_list("position")).alias("positions")
+    )
+    return offered.join(used.hint("merge"), "entry", "left").select(
+        "doc_id",
+        *figures,
+        or_zero("taken").alias("taken"),
+        "source",
+        F.coalesce("positions", F.array()).alias("positions"),
+    )
+
+
+def _sorted_copies(placed: DataFrame) -> DataFrame:
+    copies = placed.withColumn("position", F.explode_outer("positions"))
+    return copies.where("position IS NOT NULL").orderBy("position", "draw")
 
 
 def _placed(docs: DataFrame, row: Column, schedules: DataFrame, mix: Mix) -> DataFrame:

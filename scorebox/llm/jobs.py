@@ -58,9 +58,10 @@ def stored_and_checked(docs: DataFrame, *order: str | Column) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a curriculum of 1.5 times the corpus, in at most two epochs, takes of each document."""
+    """Write a curriculum of 1.5 times the corpus, in at most two epochs; list what it takes."""
     docs = read_table(spark, data_dir, "documents")
-    return curriculum.plan_mix(docs, curriculum.cyclic_schedules(docs, SCHEDULES))
+    schedules = curriculum.cyclic_schedules(docs, SCHEDULES)
+    return curriculum.write_mix(docs, schedules, new_folder(spark, "mix"))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
