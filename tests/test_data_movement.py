@@ -123,3 +123,15 @@ def test_rows_are_numbered_in_order_with_one_shuffle(spark, work):
     rows = spark.range(5000).selectExpr("4999 - id AS place")
     assert work(lambda: numbered(rows, ["place"])).shuffled < 5100
     assert sorted(rows_of(numbered(rows, ["place"], 7))) == [(n + 7, n) for n in range(5000)]
+
+
+def test_a_bucket_is_compacted_by_several_tasks(spark, folder, tmp_path, work):
+    database = Database.open(spark, str(tmp_path), buckets=1)
+    database.replace("delivery", read_table(spark, folder, "db_delivery"))
+
+    def compacted():
+        maintenance.compact(database, ["delivery"])
+        return database.table("delivery")
+
+    assert work(compacted).most_scanned < 0.6 * BALLS
+    assert database.table("delivery").count() == BALLS
