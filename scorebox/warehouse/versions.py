@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebox.functions.sql_text import quoted
+from scorebox.keys import MATCH
+from scorebox.operators.parallel import tasks_for
 from scorebox.warehouse.definitions import Definitions, unique_name
 from scorebox.warehouse.stored_table import StoredTable
 from scorebox.warehouse.tables import Edit
@@ -74,5 +76,8 @@ def signed_rows(old: StoredTable, new: StoredTable, sign: str) -> DataFrame:
 def net_changes(old: StoredTable, new: StoredTable, count_as: str) -> DataFrame:
     """Each different row that is more or less frequent in the new version, and by how much."""
     rows, count = signed_rows(old, new, count_as), F.col(quoted(count_as))
+    if set(MATCH) <= set(rows.columns[:-1]):
+        # A match's rows stay side by side, where they compress to a fraction of their size.
+        rows = rows.repartition(tasks_for(rows), *MATCH)
     netted = rows.groupBy(*map(quoted, rows.columns[:-1])).agg(F.sum(count).alias(count_as))
     return netted.where(count != 0)

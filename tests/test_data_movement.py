@@ -135,3 +135,12 @@ def test_a_bucket_is_compacted_by_several_tasks(spark, folder, tmp_path, work):
 
     assert work(compacted).most_scanned < 0.6 * BALLS
     assert database.table("delivery").count() == BALLS
+
+
+def test_two_versions_of_a_bucket_are_compared_by_several_tasks(spark, folder, tmp_path, work):
+    database = Database.open(spark, str(tmp_path), buckets=1)
+    database.replace("delivery", read_table(spark, folder, "db_delivery"))
+    loaded = database.version()
+    database.update("delivery", "over = 3 AND number = 0", {"runs": "1"})
+    done = work(lambda: database.changes("delivery", loaded), partitions=1)
+    assert max(done.most_scanned, done.most_received) < BALLS
