@@ -144,3 +144,16 @@ def test_two_versions_of_a_bucket_are_compared_by_several_tasks(spark, folder, t
     database.update("delivery", "over = 3 AND number = 0", {"runs": "1"})
     done = work(lambda: database.changes("delivery", loaded), partitions=1)
     assert max(done.most_scanned, done.most_received) < BALLS
+
+
+def test_a_larger_table_is_stored_in_more_buckets(spark, folder, monkeypatch):
+    monkeypatch.setattr("scorebox.warehouse.database._ROWS_PER_BUCKET", BALLS // 10)
+    buckets, create_table = [], Database.create_table
+
+    def noted(database, name, query):
+        buckets.append(database.definition("delivery").buckets)
+        create_table(database, name, query)
+
+    monkeypatch.setattr(Database, "create_table", noted)
+    assert jobs()["derived_tables"](spark, folder).count() == 4
+    assert buckets == [11, 11]
