@@ -5,19 +5,21 @@ fielding side's goes to the bowler, less the fielders' share of a dismissal. The
 season's credits sum to zero. Nobody is credited with the step between the two innings.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebox.analytics.innings import innings_of
 from scorebox.functions import cricket
 from scorebox.functions.cricket import EXTRA_KINDS
 from scorebox.functions.numbers import sum_if
-from scorebox.keys import BALL, INNINGS, MATCH
+from scorebox.keys import BALL, BALL_ORDER, INNINGS, MATCH
 from scorebox.models import win_chance
 from scorebox.models.win_chance import WinModel
+from scorebox.operators.key_sets import without_copies
 from scorebox.operators.ordered_groups import OrderedGroups
+from scorebox.operators.parallel import tasks_for
 from scorebox.operators.relational import join_on, union_all
-from scorebox.scoring.balls import ball_rows, total_so_far
+from scorebox.scoring.balls import ball_rows
 from scorebox.sources.scratch import saved
 
 FULL_INNINGS_BALLS = 120
@@ -38,19 +40,26 @@ def ball_swings(
     only where the state is unknown: the match table does not say which innings the ball is in, or
     there is neither a target nor a first innings.
     """
-    balls = saved(
-        ball_rows(delivery, ("batter", "bowler", "total_runs", "wickets"), extras, wickets)
-        .withColumn("legal", cricket.is_legal().cast("int"))
-        .withColumns(
-            {
-                "score": total_so_far("total_runs"),
-                "bowled": total_so_far("legal"),
-                "wickets_down": total_so_far("wickets"),
-            }
-        )
-        .drop("sequence", *EXTRA_KINDS)
+    values, tasks = ("batter", "bowler", "total_runs", "wickets"), tasks_for(delivery)
+
+    def by_innings(rows: DataFrame) -> DataFrame:
+        # The key is never null, so that the window and the join can share one shuffle.
+        keyed = rows.withColumn("innings", F.struct(*INNINGS)).drop(*INNINGS)
+        return keyed.repartition(tasks, "innings")
+
+    known = saved(_known_innings(match, without_copies(delivery.select(*BALL, *values))))
+    balls = ball_rows(delivery, values, extras, wickets)
+    balls = balls.withColumn("legal", cricket.is_legal().cast("int"))
+    in_order = Window.partitionBy("innings").orderBy(*BALL_ORDER)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {"score": "total_runs", "bowled": "legal", "wickets_down": "wickets"}
+    states = saved(
+        by_innings(balls.drop("sequence", *EXTRA_KINDS))
+        .withColumns({name: F.sum(amount).over(so_far) for name, amount in running.items()})
+        .join(by_innings(known).hint("merge"), "innings", "left")
+        .select("innings.*", "*")
+        .drop("innings")
     )
-    states = join_on(balls, saved(_known_innings(match, balls)), INNINGS, "left")
     states = states.withColumn("balls_left", F.col("quota") - F.col("bowled"))
     unknown = states.where(F.isnull("is_chase")).select(*_PLAY)
     return union_all([_swings(states, chasing=False), _swings(states, chasing=True), unknown])
@@ -112,8 +121,10 @@ def season_credits(swings: DataFrame, fielders: DataFrame) -> DataFrame:
     credit = F.col("credit") / F.array_size("players")
     credits = [sum_if(F.col("discipline") == name, credit).alias(name) for name in _DISCIPLINES]
     totals = [F.sum(name).alias(name) for name in (*_DISCIPLINES, "unscored_balls")]
+    nobody_out = has_dismissal.eqNullSafe(False)
+    dismissed = join_on(swings.where(~nobody_out), on_ball.hint("merge"), BALL, "left")
     seasons = (
-        join_on(swings, on_ball, BALL, "left")
+        union_all([dismissed, swings.where(nobody_out)])
         .select(*MATCH, F.inline(shares))
         .withColumn("player_id", F.explode("players"))
         .groupBy(*MATCH, "player_id")
