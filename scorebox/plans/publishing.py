@@ -10,6 +10,7 @@ from scorebox.ingest.dataset import Archive
 from scorebox.ingest.flatten import MATCH_TABLES
 from scorebox.ingest.validation import InvalidMatchFiles
 from scorebox.keys import MATCH
+from scorebox.operators.key_sets import without_copies
 from scorebox.operators.relational import join_on, union_all
 from scorebox.plans import _inputs
 from scorebox.sources.scratch import checkpointed, new_folder
@@ -100,7 +101,8 @@ def open_database(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_match_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the match files into the snapshot's tables, and say what became of every match."""
     snapshot = read_snapshot(spark, data_dir, *MATCH_TABLES)
-    database = _inputs.new_database(spark, {name: snapshot[name].distinct() for name in snapshot})
+    different = {name: without_copies(rows) for name, rows in snapshot.items()}
+    database = _inputs.new_database(spark, different)
     actions = publishing.upsert_files(database, read_table(spark, data_dir, "match_files"))
     stored = inventory.contents(database.tables(*MATCH_TABLES), MATCH).drop("match_count")
     return join_on(stored, actions, MATCH, "left").select(
