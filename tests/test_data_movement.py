@@ -102,6 +102,7 @@ def test_details_find_their_balls_without_moving_either_table_whole(spark, folde
         ("load_with_constraints", 1),
         ("win_probability_added", 1),
         ("upsert_match_files", 1),
+        ("player_pagerank", 0),
     ],
 )
 def test_all_balls_are_only_shuffled_to_store_or_order_them(spark, folder, work, job, shuffles):
