@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from scorebox.functions.cricket import EXTRA_KINDS
 from scorebox.keys import BALL, MATCH
-from scorebox.operators.relational import join_on, union_all
-from scorebox.scoring.balls import BALL_COUNTS, BALL_PLAYERS, ball_rows, deliveries_of
-from scorebox.sources.scratch import checkpointed
+from scorebox.operators.key_sets import missing_from, without_copies
+from scorebox.operators.lookups import with_keys
+from scorebox.operators.relational import union_all
+from scorebox.scoring.balls import BALL_COUNTS, BALL_PLAYERS, ball_rows
+from scorebox.sources.scratch import saved
 
 _BALL_DETAILS = ("wickets", "extras", "fielder_wickets")
 
@@ -23,21 +25,17 @@ def broken_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     - ``no_dismissal``: a fielder on a ball that is not in the wickets table.
     - ``not_on_roster``: a ball whose batter, bowler or non-striker is not on the match's roster.
     """
-    delivery = tables["delivery"]
-    # Distinct balls are only needed as a count per match and trio of players, which is far smaller.
-    trios = checkpointed(ball_rows(delivery, BALL_PLAYERS).groupBy(*MATCH, *BALL_PLAYERS).count())
-    others = checkpointed(
-        _labelled({name: rows.distinct() for name, rows in tables.items() if name != "delivery"})
-    )
-    distinct = union_all([others, _labelled({"delivery": trios})])
-    details = others.where(F.col("table_name").isin(*_BALL_DETAILS))
-    fielders = others.where("table_name = 'fielder_wickets'")
+    delivery = tables["delivery"].select(*BALL, *BALL_PLAYERS)
+    once = {name: without_copies(rows) for name, rows in {**tables, "delivery": delivery}.items()}
+    details = saved(_labelled({name: once.pop(name) for name in _BALL_DETAILS}))
+    distinct = saved(_per_match(union_all([details, _labelled(once)])))
+    fielders = details.where("table_name = 'fielder_wickets'")
     breaking = {
         "copy": union_all([_labelled(tables), distinct.withColumn("count", -F.col("count"))]),
-        "no_match": _not_in(_per_match(distinct), tables["match"], MATCH),
-        "no_ball": _not_in(details, deliveries_of(details, delivery), BALL),
+        "no_match": _not_in(distinct, tables["match"], MATCH),
+        "no_ball": _not_in(details, delivery, BALL),
         "no_dismissal": _not_in(fielders, tables["wickets"], BALL),
-        "not_on_roster": _labelled({"delivery": _off_roster(trios, tables["player_match"])}),
+        "not_on_roster": _labelled({"delivery": _off_roster(delivery, tables["player_match"])}),
     }
     findings = union_all(rows.withColumn("rule", F.lit(rule)) for rule, rows in breaking.items())
     return _per_match(findings, "rule").where("count > 0").withColumnRenamed("count", "bad_rows")
@@ -60,11 +58,11 @@ def _per_match(rows: DataFrame, *also: str) -> DataFrame:
 
 
 def _not_in(rows: DataFrame, table: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    return join_on(rows, table.select(*keys).distinct(), keys, "left_anti")
+    return with_keys(rows, saved(missing_from(rows.select(*keys), table.select(*keys))))
 
 
-def _off_roster(trios: DataFrame, roster: DataFrame) -> DataFrame:
-    involved = trios.withColumn("player_id", F.explode(F.array(*BALL_PLAYERS)))
+def _off_roster(delivery: DataFrame, roster: DataFrame) -> DataFrame:
+    involved = delivery.withColumn("player_id", F.explode(F.array(*BALL_PLAYERS)))
     return _not_in(involved, roster, (*MATCH, "player_id")).drop("player_id").distinct()
 
 
