@@ -87,6 +87,7 @@ def broadcasts_other_than_sieves(rows):
         "filter_illegal_balls",
         "join_delivery_extras",
         "join_delivery_wickets",
+        "dismissal_profile",
     ],
 )
 def test_details_find_their_balls_without_moving_either_table_whole(spark, folder, work, job):
