@@ -88,6 +88,7 @@ def broadcasts_other_than_sieves(rows):
         "join_delivery_extras",
         "join_delivery_wickets",
         "dismissal_profile",
+        "filter_bowler_wickets",
     ],
 )
 def test_details_find_their_balls_without_moving_either_table_whole(spark, folder, work, job):
