@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebox.functions.numbers import or_zero
+from scorebox.operators.lookups import sieved
 from scorebox.operators.relational import join_on, union_all
 from scorebox.sources.scratch import saved, saved_and_measured, temporary_folder
 
@@ -105,13 +106,14 @@ def distances_through_groups(members: DataFrame, sources: DataFrame) -> DataFram
 
     Takes (node, group) rows and the source nodes, and returns (node, distance) for the nodes that
     can be reached. It steps from nodes to groups and back, so the pairs in a group never exist.
-    ``members`` is read twice per level, so pass a saved table.
+    ``members`` is read twice per level, so pass a saved table. Only the rows at that level are
+    shuffled, with a few others.
     """
     frontier, count = _save_counted(sources.select("node", F.lit(0).alias("distance")))
     levels = [frontier]
     while count:
-        groups = members.join(frontier, "node", "left_semi").select("group").distinct()
-        reached = members.join(groups, "group", "left_semi").select("node").distinct()
+        groups = _step(members, frontier.select("node"), "group")
+        reached = _step(members, groups, "node")
         # A neighbour of the frontier is new, on the frontier or one level behind it.
         fresh = reached.join(union_all(levels[-2:]), "node", "left_anti")
         frontier, count = _save_counted(fresh.withColumn("distance", F.lit(len(levels))))
@@ -119,6 +121,11 @@ def distances_through_groups(members: DataFrame, sources: DataFrame) -> DataFram
     return union_all(levels)
 
 
+def _step(members: DataFrame, start: DataFrame, to: str) -> DataFrame:
+    likely, _ = sieved(members, start)
+    return likely.join(start.hint("merge"), start.columns, "left_semi").select(to).distinct()
+
+
 def communities(links: DataFrame) -> DataFrame:
     """Find densely linked groups by label propagation (Raghavan, Albert and Kumara, 2007).
 

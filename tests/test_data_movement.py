@@ -165,3 +165,9 @@ def test_a_larger_table_is_stored_in_more_buckets(spark, folder, monkeypatch):
     monkeypatch.setattr(Database, "create_table", noted)
     assert jobs()["derived_tables"](spark, folder).count() == 4
     assert buckets == [11, 11]
+
+
+def test_a_search_does_not_shuffle_all_members_at_every_level(spark, work):
+    members = saved(spark.range(20_000).selectExpr("id AS node", "id DIV 10 AS group"))
+    sources = spark.range(1).toDF("node")
+    assert work(lambda: distances_through_groups(members, sources)).shuffled < 1000
