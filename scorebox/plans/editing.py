@@ -316,7 +316,7 @@ def edit_indexed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_delivery_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored delivery table after scorers' corrections have been merged into it."""
     delivery, fixes = read_tables(spark, data_dir, "db_delivery", "delivery_fixes")
-    database = _inputs.new_database(spark, {"delivery": delivery.distinct()})
+    database = _inputs.new_database(spark, {"delivery": without_copies(delivery)})
     maintenance.merge_fixes(database, fixes)
     return database.table("delivery")
 
