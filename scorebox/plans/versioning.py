@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebox.functions.cricket import NO_RESULT
+from scorebox.operators.key_sets import without_copies
 from scorebox.operators.relational import union_all
 from scorebox.plans import _inputs
 from scorebox.sources.tables import read_snapshot, read_table
@@ -15,7 +16,7 @@ _BATTING_SUMS = {"runs": "runs", "fours": "runs = 4", "sixes": "runs = 6"}
 
 
 def _stored_balls(spark: SparkSession, data_dir: str) -> Database:
-    balls = read_table(spark, data_dir, "db_delivery").distinct()
+    balls = without_copies(read_table(spark, data_dir, "db_delivery"))
     return _inputs.new_database(spark, {"delivery": balls})
 
 

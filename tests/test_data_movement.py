@@ -108,6 +108,7 @@ def test_details_find_their_balls_without_moving_either_table_whole(spark, folde
         ("audit_keys", 0),
         ("refresh_fixed_scorecards", 2),
         ("merge_delivery_fixes", 2),
+        ("refresh_batting_totals", 2),
     ],
 )
 def test_all_balls_are_only_shuffled_to_store_or_order_them(spark, folder, work, job, shuffles):
