@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scorebox.ingest.validation import FILE_VERSION, load_matches
 from scorebox.keys import MATCH
+from scorebox.operators.lookups import without_keys
 from scorebox.operators.relational import join_on
-from scorebox.sources.scratch import checkpointed
+from scorebox.sources.scratch import saved
 from scorebox.streaming.running import start_stream
 from scorebox.warehouse.database import Database
 from scorebox.warehouse.publishing import quarantine_folder, replace_matches
@@ -36,9 +37,10 @@ def load_batch(database: Database, files: DataFrame) -> None:
     if LOADED_FILES in database:
         version = F.struct(*FILE_VERSION)
         loaded = database.table(LOADED_FILES).select(*MATCH, version.alias("loaded"))
-        compared = join_on(matches, loaded, MATCH, "left")
-        newer = compared.where(F.isnull("loaded") | (version > F.col("loaded")))
-        matches = checkpointed(newer.drop("loaded"))
+        # Versions are compared on their keys alone, so that no document is copied for it.
+        compared = join_on(matches.select(*MATCH, *FILE_VERSION), loaded.hint("merge"), MATCH)
+        stale = saved(compared.where(version <= F.col("loaded")).select(*MATCH))
+        matches = without_keys(matches, stale)
     with database.transaction() as together:
         replace_matches(together, matches)
         together.upsert(LOADED_FILES, matches.select(*MATCH), matches.select(*MATCH, *FILE_VERSION))

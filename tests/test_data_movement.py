@@ -173,3 +173,10 @@ def test_a_search_does_not_shuffle_all_members_at_every_level(spark, work):
     members = saved(spark.range(20_000).selectExpr("id AS node", "id DIV 10 AS group"))
     sources = spark.range(1).toDF("node")
     assert work(lambda: distances_through_groups(members, sources)).shuffled < 1000
+
+
+def test_a_batch_is_compared_with_earlier_ones_without_copying_it(spark, database, monkeypatch):
+    load_batch(database, files(spark, golden_document(), first_id=5))
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda _: pytest.fail("copied"))
+    load_batch(database, files(spark, golden_document(), first_id=2))
+    assert rows_of(database.table(LOADED_FILES).select("file_id")) == [(5,)]
