@@ -7,6 +7,7 @@ from scorebox.functions import cricket
 from scorebox.functions.cricket import BALLS_PER_OVER, EXTRA_KINDS, TIE, WICKETS_PER_INNINGS
 from scorebox.functions.numbers import or_zero, rate, sum_if
 from scorebox.keys import BALL, BALL_ORDER, INNINGS, MATCH
+from scorebox.operators.parallel import tasks_for
 from scorebox.operators.relational import join_on, with_rank
 from scorebox.scoring import scorecards
 from scorebox.scoring.balls import (
@@ -152,6 +153,7 @@ def fall_of_wickets(delivery: DataFrame, wickets: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*INNINGS).orderBy(*BALL_ORDER, "player_out", "type")
     return (
         ball_rows(delivery, ["total_runs"], wickets=wickets)
+        .repartition(tasks_for(delivery), *INNINGS)
         .withColumn("score", total_so_far("total_runs"))
         .select("*", F.inline("dismissals"))
         .select(

@@ -180,3 +180,8 @@ def test_a_batch_is_compared_with_earlier_ones_without_copying_it(spark, databas
     monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda _: pytest.fail("copied"))
     load_batch(database, files(spark, golden_document(), first_id=2))
     assert rows_of(database.table(LOADED_FILES).select("file_id")) == [(5,)]
+
+
+def test_scores_at_wickets_are_added_up_by_several_tasks(spark, folder, work):
+    done = work(lambda: jobs()["fall_of_wickets"](spark, folder), partitions=1)
+    assert done.most_received < BALLS / 2
