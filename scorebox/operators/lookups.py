@@ -13,23 +13,32 @@ from scorebox.functions.sql_text import quoted
 from scorebox.operators.relational import join_on
 
 _MOST_BROADCAST_VALUES = 1_000_000
-_SIEVE_WORDS = 1 << 20
+_BITS_PER_KEY = 10
+_UNCOUNTED_KEYS = 7_000_000
+# Spark's driver makes objects of every row that it broadcasts, so a row holds a page of words.
+_PAGE_WORDS = 64
+# These just fit in 32 MiB.
+_MOST_PAGES = 59_000
 _CODE = "_sieve_code"
-_SLOT = f"{_CODE} & {_SIEVE_WORDS - 1}"
-_MASK = " | ".join(f"shiftleft(1L, int(shiftright({_CODE}, {at}) & 63))" for at in (32, 40, 48))
+_SLOT = f"{_CODE} & {(1 << 32) - 1}"
+_MASK = " | ".join(f"shiftleft(1L, int(shiftright({_CODE}, {at}) & 63))" for at in (32, 40, 48, 56))
 
 
-def sieved(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+def sieved(
+    rows: DataFrame, keys: DataFrame, expected_keys: int = _UNCOUNTED_KEYS
+) -> tuple[DataFrame, DataFrame]:
     """Divide rows into those that may equal a row of ``keys`` and those that surely do not.
 
-    No row is shuffled: the keys become a Bloom filter of 2**26 bits. About one row in a hundred
-    passes it falsely at 4 million keys, and one in three at 25 million.
+    No row is shuffled: the keys become a Bloom filter of ten bits for each expected key, which
+    about one row in fifty passes falsely. It stops growing at 24 million keys; then more pass.
     """
+    pages = min(expected_keys * _BITS_PER_KEY // (64 * _PAGE_WORDS) + 1, _MOST_PAGES)
+    page, place = f"(({_SLOT}) DIV {_PAGE_WORDS}) % {pages}", f"int(({_SLOT}) % {_PAGE_WORDS})"
     alike = [quoted(name) for name, _ in sorted(_hashable(rows) & _hashable(keys))]
     code = F.xxhash64(F.lit(0), *alike).alias(_CODE)
-    words = keys.select(code).groupBy(F.expr(_SLOT).alias("_sieve_slot"))
-    sieve = F.broadcast(words.agg(F.bit_or(F.expr(_MASK)).alias("_sieve_word")))
-    passes = F.expr(f"({_SLOT}) = _sieve_slot AND (({_MASK}) & ~_sieve_word) = 0")
+    bits = keys.select(code).selectExpr(page, place, _MASK).toDF("_sieve_slot", "place", "mask")
+    sieve = F.broadcast(_in_pages(bits))
+    passes = F.expr(f"{page} = _sieve_slot AND (({_MASK}) & ~_sieve_words[{place}]) = 0")
     coded = rows.select("*", code)
     return tuple(coded.join(sieve, passes, how).drop(_CODE) for how in ("left_semi", "left_anti"))
 
@@ -48,7 +57,7 @@ def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal a row of ``keys`` in its columns; null equals null."""
     if is_small(keys):
         return join_on(rows, F.broadcast(keys), keys.columns, "left_semi")
-    likely, _ = sieved(rows, keys)
+    likely, _ = sieved(rows, keys, keys.count())
     return join_on(likely, keys.hint("merge"), keys.columns, "left_semi")
 
 
@@ -56,10 +65,19 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that are not :func:`with_keys`. They are read twice if the keys are many."""
     if is_small(keys):
         return join_on(rows, F.broadcast(keys), keys.columns, "left_anti")
-    likely, others = sieved(rows, keys)
+    likely, others = sieved(rows, keys, keys.count())
     return others.union(join_on(likely, keys.hint("merge"), keys.columns, "left_anti"))
 
 
+def _in_pages(bits: DataFrame) -> DataFrame:
+    """Combine the masks into words, and the words into one array for each page that has any."""
+    words = bits.groupBy("_sieve_slot", "place").agg(F.bit_or("mask").alias("word"))
+    by_place = F.map_from_entries(F.collect_list(F.struct("place", "word"))).alias("words")
+    filled = f"transform(sequence(0, {_PAGE_WORDS - 1}), place -> coalesce(words[place], 0L))"
+    pages = words.groupBy("_sieve_slot").agg(by_place)
+    return pages.selectExpr("_sieve_slot", f"{filled} AS _sieve_words")
+
+
 def _hashable(rows: DataFrame) -> set[tuple[str, str]]:
     """The names and types of the columns in which equal values have equal hashes."""
     return {

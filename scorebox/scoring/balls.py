@@ -92,7 +92,7 @@ def _dismissals_on_ball() -> Column:
 
 def deliveries_of(details: DataFrame, delivery: DataFrame) -> DataFrame:
     """All deliveries that have a row in ``details`` and a few others, found without a shuffle."""
-    likely, _ = sieved(delivery, details.select(*BALL))
+    likely, _ = sieved(delivery, details.select(*BALL), details.count())
     return likely
 
 
