@@ -14,19 +14,23 @@ empty table gives no rows. A very long text is counted and taken whole, like any
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
+from math import inf
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebox.functions.numbers import or_zero, sum_if
 from scorebox.llm.documents import plain_text
-from scorebox.llm.staging import staged, temporary_stages, written
+from scorebox.llm.staging import staged, temporary_stages, written_in_turn
 from scorebox.operators.ordered_groups import OrderedGroups
 from scorebox.operators.relational import join_on
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SLICE = ["queue", "slice"]
 _SLICES_PER_PARTITION = 16
+_STRETCHES = 4
+_CODEC = "zstd"
 
 
 @dataclass(frozen=True)
@@ -80,13 +84,17 @@ def write_mix(docs: DataFrame, schedules: DataFrame, folder: str, mix: Mix = Mix
     The Parquet files hold every copy's ``position``, its document as ``row``, and an ``entry`` that
     the copies of one document share. Returns the columns of :func:`plan_mix`, with ``taken`` and
     ``positions`` from the copies that were written.
+
+    One stretch of training is sorted and written at a time, so the disk never holds a shuffle of
+    the whole mix beside the mix itself.
     """
     placed = _placed(docs, F.struct("*"), schedules, mix)
     figures = ("size", "source_size", "target")
     entry = F.monotonically_increasing_id().alias("entry")
-    with temporary_stages(docs.sparkSession) as stage:
+    with temporary_stages(docs.sparkSession, compression=_CODEC) as stage:
         placed = stage(placed.select(entry, "row", "draw", "positions", *figures))
-        copies = written(_sorted_copies(placed).select("position", "entry", "size", "row"), folder)
+        stretches = [own.select("position", "entry", "size", "row") for own in _stretches(placed)]
+        copies = written_in_turn(stretches, folder, compression=_CODEC)
         offered = staged(placed.select("entry", "row.doc_id", "row.source", *figures))
     used = copies.groupBy("entry").agg(
         F.sum("size").alias("taken"), F.sort_array(F.collect_list("position")).alias("positions")
@@ -100,6 +108,19 @@ def write_mix(docs: DataFrame, schedules: DataFrame, folder: str, mix: Mix = Mix
     )
 
 
+def _stretches(placed: DataFrame) -> list[DataFrame]:
+    """The sorted copies, divided by position into consecutive runs of about equally many."""
+    shares = [turn / _STRETCHES for turn in range(1, _STRETCHES)]
+    cuts = placed.select(F.explode("positions").alias("at")).approxQuantile("at", shares, 0.01)
+
+    def stretch(start: float, end: float) -> DataFrame:
+        # The last stretch has no end, since Spark sorts NaN after infinity.
+        inside = F.filter("positions", lambda at: (at >= start) & ((at < end) | (end == inf)))
+        return _sorted_copies(placed.withColumn("positions", inside))
+
+    return [stretch(start, end) for start, end in pairwise([-inf, *cuts, inf])]
+
+
 def _sorted_copies(placed: DataFrame) -> DataFrame:
     copies = placed.withColumn("position", F.explode_outer("positions"))
     return copies.where("position IS NOT NULL").orderBy("position", "draw")
