@@ -3,7 +3,7 @@
 import pytest
 
 from scorebox.operators import lookups
-from scorebox.scoring.balls import extras_with_balls
+from scorebox.scoring.balls import deliveries_of, extras_with_balls
 from tests.building import frame, table
 from tests.comparing import assert_same_rows
 
@@ -33,3 +33,13 @@ def test_only_balls_with_an_extras_row_are_joined_even_an_empty_one(spark, any_s
     extras = table(spark, "db_extras", [{"number": 1, "wides": 2}, {"number": 2}, {"number": 3}])
     joined = extras_with_balls(delivery, extras).select("number", "wides")
     assert_same_rows(joined, [(1, 2), (2, 0)])
+
+
+def test_few_other_balls_pass_for_millions_of_dismissals(spark):
+    def balls(first, last):
+        innings = ["'2020' AS season", "'1' AS match_number", "'Reds' AS team_batting"]
+        return spark.range(first, last).selectExpr(*innings, "int(id) AS over", "0 AS number")
+
+    passed = deliveries_of(balls(0, 12_000_000), balls(-10_000, 1000)).toArrow()["over"].to_numpy()
+    assert (passed >= 0).sum() == 1000
+    assert (passed < 0).sum() < 300
