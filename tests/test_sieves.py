@@ -33,6 +33,7 @@ def folder(tmp_path_factory):
         "filter_illegal_balls",
         "join_delivery_extras",
         "join_delivery_wickets",
+        "player_pagerank",
     ],
 )
 def test_a_job_broadcasts_a_few_bits_and_no_row_for_each_key(spark, folder, monkeypatch, job):
