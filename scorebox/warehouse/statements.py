@@ -146,6 +146,14 @@ class Statement:
         return self._sql.catalyst.analysis.UnresolvedRelation(parts, no_options, False)
 
 
+def has_repeatable_subquery(rows: DataFrame) -> bool:
+    """Whether the rows need a subquery, and each comes out the same again without the others."""
+    plan = rows._jdf.queryExecution().analyzed()
+    window = rows.sparkSession._jvm.org.apache.spark.sql.catalyst.trees.TreePattern.WINDOW()
+    is_repeatable = plan.deterministic() and not plan.containsPattern(window)
+    return is_repeatable and plan.subqueriesAll().nonEmpty()
+
+
 def equated_columns(condition: JavaObject, first: str, second: str) -> dict[str, str]:
     """The columns of one table that a condition plainly requires to equal one of another."""
     kind, sides = condition.nodeName(), listed(condition.children())

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from scorebox.functions.sql_text import expression, quoted
 from scorebox.keys import INDEX
-from scorebox.operators.lookups import without_keys
+from scorebox.operators.lookups import sieved, without_keys
 from scorebox.operators.numbering import numbered
 from scorebox.operators.parallel import for_each_concurrently
 from scorebox.sources import scratch
@@ -32,7 +32,8 @@ from scorebox.warehouse.definitions import (
     tables_in,
 )
 from scorebox.warehouse.merging import Merge, MergeCounts, merged
-from scorebox.warehouse.stored_table import LOCATION, StoredTable, rows_per_file
+from scorebox.warehouse.statements import has_repeatable_subquery
+from scorebox.warehouse.stored_table import LOCATION, StoredTable, row_marks, rows_per_file
 
 Change = Callable[[DataFrame], DataFrame]
 # What some names stand for, with None for one that is free.
@@ -40,6 +41,8 @@ Meanings = Mapping[str, Definition | None]
 
 _SELECTED = "_selected_for_edit"
 _SMALL_FILE_BYTES = 8 << 20
+# The types in which equal values are the same, unlike 0.0 and -0.0 or text under a collation.
+_EXACT_TYPES = r"(tiny|small|big)?int|boolean|string|binary|date|timestamp(_ntz)?|decimal\(.*\)"
 
 
 class ConflictingEdit(RuntimeError):
@@ -225,16 +228,22 @@ class Tables(ABC):
         this one by ``alias`` or its name. Only the files with such a row are rewritten.
         """
         table = self._stored(name)
+        values = table.assigned(assignments)
         updated = {
             column: F.when(F.col(_SELECTED), new).otherwise(F.col(quoted(column)))
-            for column, new in table.assigned(assignments).items()
+            for column, new in values.items()
         }
-        return self._edit_where(name, table, condition, alias, lambda own: own.withColumns(updated))
+        differs = _may_differ(table.rows(), values)
+        return self._edit_where(
+            name, table, condition, alias, lambda rows: rows.withColumns(updated), differs
+        )
 
     def delete(self, name: str, condition: Column | str, alias: str | None = None) -> int:
         """Like :meth:`update`, but remove the rows. Those whose condition is null stay."""
         table, stays = self._stored(name), ~F.col(_SELECTED)
-        return self._edit_where(name, table, condition, alias, lambda rows: rows.where(stays))
+        return self._edit_where(
+            name, table, condition, alias, lambda rows: rows.where(stays), F.lit(True)
+        )
 
     def merge(self, name: str, source: DataFrame, how: Merge) -> MergeCounts:
         """Update, delete and insert rows in one edit, by how they match those of a source.
@@ -380,19 +389,34 @@ class Tables(ABC):
         condition: Column | str,
         alias: str | None,
         change: Change,
+        differs: Column,
     ) -> int:
+        """Spark answers a subquery by a join, which would shuffle every row with all its columns.
+
+        So such an edit first marks the rows that change, from just the columns that it mentions.
+        """
         condition = expression(condition).cast("boolean")
+
+        def edited(rows: DataFrame) -> DataFrame:
+            with self.as_current():
+                marked = rows.alias(alias or name).withColumn(_SELECTED, condition.eqNullSafe(True))
+                return change(marked).drop(_SELECTED)
+
         with self.as_current():
             selected = table.located().alias(alias or name).where(condition)
-        files = rows_per_file(selected)
-        with self.as_current():
-            rows = table.rows_in(files).alias(alias or name)
-            marked = rows.withColumn(_SELECTED, condition.eqNullSafe(True))
-            changed = change(marked).drop(_SELECTED)
+            marks = row_marks(selected, differs)
+        if has_repeatable_subquery(marks):
+            with scratch.temporary_folder(self.spark, "edit") as folder:
+                marks = scratch.saved(marks, folder)
+                files, affected = table.files_marked(marks), marks.count()
+                new = table.rewritten(files, marks, edited) if files else None
+        else:
+            files = rows_per_file(selected)
+            affected = sum(files.values())
+            new = table.written(edited(table.rows_in(files))) if files else None
         if files:
-            new = table.written(changed)
             self._define(name, table.definition, table.replacing_files(files, new))
-        return sum(files.values())
+        return affected
 
     def _filled(
         self, name: str, columns: Iterable[ColumnDefinition], rows: DataFrame, numbered: bool
@@ -431,6 +455,16 @@ def checked_name(name: str) -> str:
     return name
 
 
+def _may_differ(rows: DataFrame, values: Mapping[str, Column]) -> Column:
+    """False for the rows that surely have these values already."""
+    kinds, differs = dict(rows.dtypes), F.lit(False)
+    for name, new in values.items():
+        old = F.col(quoted(name))
+        is_exact = re.fullmatch(_EXACT_TYPES, kinds[name])
+        differs |= ~new.eqNullSafe(old) if is_exact else new.isNotNull() | old.isNotNull()
+    return differs
+
+
 def _fitted(name: str, table: StoredTable, rows: DataFrame) -> DataFrame:
     expected = table.rows()
     if sorted(expected.dtypes) != sorted(rows.dtypes):
