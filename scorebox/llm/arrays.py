@@ -55,6 +55,23 @@ def small_batches(
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy()
         yield from (batch[portion] for portion in portions(sizes, text_bytes))
+        release_memory()
+
+
+def release_memory() -> None:
+    """Give the system what Arrow's allocator and NumPy's have freed.
+
+    Neither can use what the other keeps, and a Python worker outlives its task, so it would
+    otherwise hold the sum of both peaks for the rest of the application.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def released(result: pa.Table) -> pa.Table:
+    """A group's result, after a :func:`release_memory` of what it took to compute."""
+    release_memory()
+    return result
 
 
 def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:

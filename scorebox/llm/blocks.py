@@ -20,7 +20,15 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebox.llm.arrays import offsets_of, packed, portions, run_starts, unpacked
+from scorebox.llm.arrays import (
+    offsets_of,
+    packed,
+    portions,
+    release_memory,
+    released,
+    run_starts,
+    unpacked,
+)
 from scorebox.llm.documents import KEY, keyed
 from scorebox.llm.staging import Stage
 
@@ -79,7 +87,7 @@ class Blocks:
     ) -> DataFrame:
         """Apply ``use`` to each block and the messages whose ``block`` names it."""
         both = self.rows.groupBy("block").cogroup(messages.groupBy("block"))
-        return both.applyInArrow(lambda row, received: use(Block.of(row), received), schema)
+        return both.applyInArrow(lambda row, sent: released(use(Block.of(row), sent)), schema)
 
     def with_counts(
         self,
@@ -97,7 +105,7 @@ class Blocks:
         totals = (
             self.rows.mapInArrow(partial(_deal, fingerprints, buckets), f"{_COUNTS}, tags binary")
             .groupBy("bucket")
-            .applyInArrow(_add_up, _COUNTS)
+            .applyInArrow(lambda bucket: released(_add_up(bucket)), _COUNTS)
         )
         return self.with_messages(
             totals, lambda block, answers: use(block, partial(_look_up, answers, buckets)), schema
@@ -117,6 +125,7 @@ def _cut_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator
                     "data": [zstandard.compress(data)],
                 }
             )
+        release_memory()
 
 
 def _addresses(fingerprints: np.ndarray, buckets: int) -> np.ndarray:
@@ -147,6 +156,7 @@ def _deal(
                     "tags": packed(addresses.astype(np.uint32), offsets),
                 }
             )
+        release_memory()
 
 
 def _add_up(bucket: pa.Table) -> pa.Table:

@@ -1,6 +1,7 @@
 """Encode texts with a ``tokenizers`` file, looking at each distinct word only once."""
 
 import os
+from array import array
 from collections.abc import Callable
 from pathlib import Path
 
@@ -16,6 +17,7 @@ Lists = tuple[np.ndarray, np.ndarray]
 
 _REMEMBERED_WORDS = 1_500_000
 _REMEMBERED_BYTES = 64 << 20
+_CHUNK_BYTES = 1 << 20
 _ENCODED_AT_ONCE = 32
 _PROBE = " It's 10 o'clock,\n\nsaid  the\tumpire. "
 
@@ -39,7 +41,10 @@ def load_tokenizer(definition: str) -> Tokenizer:
 
 
 class WordMemory:
-    """Remembers a list of numbers for each word, in flat arrays of a bounded size."""
+    """Remembers a list of numbers for each word, in flat arrays of a bounded size.
+
+    They grow without being copied, since an allocator holds on to the space of outgrown copies.
+    """
 
     def __init__(self, work_out: Callable[[list[str]], Lists], dtype: type) -> None:
         self._work_out, self._dtype = work_out, dtype
@@ -58,7 +63,7 @@ class WordMemory:
         return self._numbers[ranges(starts[which], lengths)], lengths
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
+        self._words = pa.chunked_array([[]], pa.string())
         self._numbers = np.empty(0, self._dtype)
         self._offsets = np.zeros(1, np.int64)
 
@@ -70,12 +75,26 @@ class WordMemory:
         new = new[pc.sort_indices(distinct.take(new)).to_numpy()]
         places[new] = len(self._words) + np.arange(len(new))
         numbers, lengths = self._work_out(distinct.take(new).to_pylist())
-        self._words = pa.concat_arrays([self._words, distinct.take(new)])
-        self._offsets = np.append(self._offsets, len(self._numbers) + np.cumsum(lengths))
-        self._numbers = np.append(self._numbers, numbers.astype(self._dtype))
+        self._words = _with_chunk(self._words, distinct.take(new))
+        _extend(self._offsets, len(self._numbers) + np.cumsum(lengths))
+        _extend(self._numbers, numbers)
         return places
 
 
+def _with_chunk(words: pa.ChunkedArray, new: pa.Array) -> pa.ChunkedArray:
+    """Chunks live long, and in Arrow's own pool each would pin a large page of scratch space."""
+    *full, last = words.chunks
+    full, tail = (full, [last, new]) if last.nbytes < _CHUNK_BYTES else (words.chunks, [new])
+    return pa.chunked_array([*full, pa.concat_arrays(tail, pa.system_memory_pool())])
+
+
+def _extend(values: np.ndarray, more: np.ndarray) -> None:
+    """Lengthen an array in place. There must be no view of it."""
+    held = len(values)
+    values.resize(held + len(more), refcheck=False)
+    values[held:] = more
+
+
 class Encoder:
     """Gives the library's ids, without added special tokens.
 
@@ -100,10 +119,10 @@ class Encoder:
 
     def _ask_library(self, texts: list[str]) -> Lists:
         """Small batches and flat lists keep this in the processor's cache."""
-        ids, lengths = [], []
+        ids, lengths = array("I"), []
         for start in range(0, len(texts), _ENCODED_AT_ONCE):
             some = texts[start : start + _ENCODED_AT_ONCE]
             for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                ids += encoding.ids
+                ids.fromlist(encoding.ids)
                 lengths.append(len(encoding))
         return np.array(ids, np.uint32), np.array(lengths, np.int64)
