@@ -110,6 +110,8 @@ def player_pagerank(delivery: DataFrame, wickets: DataFrame, damping: float = 0.
 
     Random jumps and the scores of players who were never dismissed both go to everyone evenly. They
     only scale the result, so the iteration gives everyone a constant 1 and the end is normalised.
+    Players without a wicket stay at that 1. What they pass on is added up once, and only the links
+    between bowlers are followed again in every pass.
     """
     links = saved(
         dismissals_with_balls(delivery, wickets)
@@ -123,27 +125,37 @@ def player_pagerank(delivery: DataFrame, wickets: DataFrame, damping: float = 0.
     ]
     totals = [or_zero(F.sum(name)).alias(name) for name in ("wickets", "dismissals")]
     players = saved(union_all(ends).groupBy("node").agg(*totals))
-    flows = saved(
-        links.join(players, F.col("player_out") == F.col("node")).select(
-            "node", "bowler", (damping * F.col("count") / F.col("dismissals")).alias("share")
-        )
-    )
-    jumps = players.select("node", F.lit(1.0).alias("value"))
+    took_wickets = F.col("wickets") > 0
+    share = (damping * F.col("count") / F.col("dismissals")).alias("share")
+    dismissed = links.join(players.hint("merge"), F.col("player_out") == F.col("node"))
+    flows = saved(dismissed.select("node", "bowler", share, "wickets"))
+    jumps = players.where(took_wickets).select("node", F.lit(1.0).alias("value"))
+    steady = saved(_added(jumps, flows.where(~took_wickets).select("bowler", "share")))
 
-    with partitioned(flows, "node") as by_node:
+    with partitioned(flows.where(took_wickets).drop("wickets"), "node") as by_node:
 
         def pass_on(scores: DataFrame) -> DataFrame:
-            received = by_node.join(scores, "node").selectExpr("bowler", "share * value")
-            return jumps.union(received).groupBy("node").agg(F.sum("value").alias("value"))
+            followed = by_node.join(scores.hint("merge"), "node")
+            return _added(steady, followed.selectExpr("bowler", "share * value"))
 
         # Passing scores on costs less than saving and blending them, so a step does it three times.
-        scores = fixed_point(jumps, lambda scores: pass_on(pass_on(pass_on(scores))))
+        bowlers = fixed_point(steady, lambda scores: pass_on(pass_on(pass_on(scores))))
+    scores = (
+        players.where(F.isnotnull("node"))
+        .join(bowlers.hint("merge"), "node", "left")
+        .fillna(1.0, "value")
+    )
     score = F.col("value") / scores.agg(F.sum("value")).scalar()
-    return players.join(scores, "node").select(
+    return scores.select(
         F.col("node").alias("player_id"), "wickets", "dismissals", score.alias("score")
     )
 
 
+def _added(values: DataFrame, more: DataFrame) -> DataFrame:
+    """The sum for each node over two tables of (node, value) rows."""
+    return values.union(more).groupBy("node").agg(F.sum("value").alias("value"))
+
+
 def adjusted_rates(delivery: DataFrame, shrinkage: int = 200) -> DataFrame:
     """Runs per ball of every batter and bowler, adjusted for the quality of those they met.
 

@@ -91,7 +91,8 @@ def _advance(
 ) -> tuple[_History, float]:
     """Take one step, and measure its error against the earlier ones in the same pass."""
     stepped = step(guess.select("node", "value")).toDF("node", "result")
-    extended = guess.join(stepped, "node").selectExpr(
+    # A young history is mostly zeros, so its files are small enough for Spark to broadcast it.
+    extended = guess.join(stepped.hint("merge"), "node").selectExpr(
         "node",
         f"array_prepend(slice(results, 1, {_MEMORY - 1}), result) AS results",
         f"array_prepend(slice(errors, 1, {_MEMORY - 1}), result - value) AS errors",

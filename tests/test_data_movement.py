@@ -8,16 +8,17 @@ from types import SimpleNamespace
 
 import pytest
 
+from scorebox.analytics.ratings import player_pagerank
 from scorebox.operators.graphs import distances_through_groups
 from scorebox.operators.numbering import numbered
 from scorebox.plans.catalogue import jobs
-from scorebox.sources.scratch import saved
+from scorebox.sources.scratch import saved, saved_and_measured
 from scorebox.sources.tables import read_table
 from scorebox.streaming.match_files import LOADED_FILES, load_batch
 from scorebox.warehouse import maintenance
 from scorebox.warehouse.database import Database
 from scorebox.warehouse.merging import Assign, Merge
-from tests.building import file_rows, files, golden_document, write_data_folder
+from tests.building import file_rows, files, golden_document, table, write_data_folder
 from tests.comparing import rows_of, settings
 
 MATCHES, TEAMS, OVERS, NUMBERS = 96, ("Reds", "Blues"), 20, 6
@@ -129,6 +130,32 @@ def test_a_merge_broadcasts_no_table_for_the_size_of_its_files(scores, monkeypat
     assert steps == [[], [], []]
 
 
+def dismissals(spark, batters):
+    """Made up for the test: three bowlers dismiss each other, and batters who take no wicket."""
+    links = [("p", "q"), ("q", "p"), ("q", "r"), ("r", "p")]
+    links += [(f"batter {n}", "pqr"[n % 3]) for n in range(batters)]
+    balls = [{"over": n, "player_out": out, "bowler": by} for n, (out, by) in enumerate(links)]
+    return [saved(table(spark, name, balls)) for name in ("db_delivery", "db_wickets")]
+
+
+def test_players_without_a_wicket_are_not_shuffled_in_every_pass(spark, work):
+    tables = dismissals(spark, batters=2000)
+    assert work(lambda: player_pagerank(*tables)).shuffled < 10 * 2000
+
+
+def test_a_ranking_broadcasts_no_links_or_scores_for_the_size_of_their_files(spark, monkeypatch):
+    steps = []
+
+    def noted(rows, folder, **measures):
+        steps.append(broadcasts_other_than_sieves(rows))
+        return saved_and_measured(rows, folder, **measures)
+
+    monkeypatch.setattr("scorebox.operators.fixed_point.saved_and_measured", noted)
+    ranks = player_pagerank(*dismissals(spark, batters=3))
+    assert steps and not any(steps)
+    assert broadcasts_other_than_sieves(ranks) == []
+
+
 def test_rows_are_numbered_in_order_with_one_shuffle(spark, work):
     rows = spark.range(5000).selectExpr("4999 - id AS place")
     assert work(lambda: numbered(rows, ["place"])).shuffled < 5100
